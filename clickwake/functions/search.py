@@ -1,6 +1,6 @@
-"""Binary search in a constant array, as a column expression."""
+"""Binary search in a constant array, compiled with the rest of a query."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType
 
@@ -10,12 +10,17 @@ def array_constant(json_array: str, element_type: DataType) -> Column:
     return F.from_json(F.lit(json_array), ArrayType(element_type))
 
 
-def count_at_most(sorted_array: Column, length: int, value: Column) -> Column:
-    """Count the elements that are at most ``value``, in about ``log2(length)`` comparisons."""
-    strides = F.lit([1 << bit for bit in reversed(range(max(length, 1).bit_length()))])
+def with_rank(
+    rows: DataFrame, name: str, value: Column, sorted_array: Column, length: int
+) -> DataFrame:
+    """Add the number of array elements that are at most ``value``, which is 0 for null.
 
-    def advance(passed: Column, stride: Column) -> Column:
-        reached = passed + stride
-        return F.when(F.get(sorted_array, reached - 1) <= value, reached).otherwise(passed)
-
-    return F.aggregate(strides, F.lit(0), advance)
+    Each halving is a projection of its own, because a lambda would be interpreted and many times
+    slower. Do not filter on the new column: Spark would expand all halvings into one expression.
+    """
+    rows = rows.withColumns({"_sorted": sorted_array, "_sought": value, name: F.lit(0)})
+    for bit in reversed(range(length.bit_length())):
+        reached = f"{name} + {1 << bit}"
+        halved = f"if(get(_sorted, {reached} - 1) <= _sought, {reached}, {name})"
+        rows = rows.withColumn(name, F.expr(halved))
+    return rows.drop("_sorted", "_sought")

@@ -1,7 +1,7 @@
 """The shop's jobs, one package per subject.
 
 Two kinds of function live here. A *job* is named by a verb and takes the locations that it reads
-and writes; ``python -m clickwake run`` starts it. A *query* takes ``(spark, data_dir)``, where the
+and writes; ``python -m clickwake`` starts it. A *query* takes ``(spark, data_dir)``, where the
 folder holds one table per feed, and returns its result over all that history. The query of a
 streaming job replays the history through the job, with a stop and restart on the way.
 

@@ -21,7 +21,8 @@ from clickwake.streaming.replay import replay
 def _under_rules(actions: DataFrame, rules: DataFrame) -> DataFrame:
     newest = top_rows(rules, ["received_ms"], [F.desc("rule_id")], 1).drop("place")
     versions = newest.withColumnRenamed("received_ms", "valid_from_ms")
-    return version_in_force(with_previous_action(actions), ACTION_ARRIVAL, versions, "valid_from_ms")
+    steps = with_previous_action(actions)
+    return version_in_force(steps, ACTION_ARRIVAL, versions, "valid_from_ms")
 
 
 def _matches_rule() -> Column:
@@ -36,6 +37,11 @@ def rule_alerts(actions: DataFrame, rules: DataFrame) -> DataFrame:
     return matches.select("action_id", "user_id", previous_id, "rule_id", "action1", "action2")
 
 
+def action_rule_alerts_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The alerts that the stored rules raise on the stored actions."""
+    return rule_alerts(USER_ACTIONS.load(spark, data_dir), ACTION_RULES.load(spark, data_dir))
+
+
 def rule_hits(actions: DataFrame, rules: DataFrame) -> DataFrame:
     """Report how long each version of the rule held, and what it saw and matched in that time."""
     later_first = Timeline.of(rules, [], ["received_ms", "rule_id"]).reversed()

@@ -65,7 +65,8 @@ SELECT machine, action_id, user_id, state AS from_state FROM walk WHERE is_accep
 
 TRANSITION_MODEL = f"""
 SELECT *, pair_count / sum(pair_count) OVER (PARTITION BY action1) AS probability,
-       probability / (sum(pair_count) OVER (PARTITION BY action2) / sum(pair_count) OVER ()) AS lift,
+       probability / (sum(pair_count) OVER (PARTITION BY action2) / sum(pair_count) OVER ())
+           AS lift,
        row_number() OVER (PARTITION BY action1 ORDER BY pair_count DESC, action2) = 1
            AS is_predicted
 FROM (SELECT previous_name AS action1, action_name AS action2, count(*) AS pair_count

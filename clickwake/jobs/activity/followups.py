@@ -33,7 +33,8 @@ def follow_up_in_event_time(
 ) -> None:
     """Append each view at once, and a follow-up when event time is ``delay_ms`` further on."""
     job = StreamJob(spark, state, options)
-    stream = job.with_event_time(job.read(PAGE_VIEWS, views).select("view_id", "ts_ms"), disorder_ms)
+    times = job.read(PAGE_VIEWS, views).select("view_id", "ts_ms")
+    stream = job.with_event_time(times, disorder_ms)
     job.run({"log": appended(followups(stream, "view_id", "ts_ms", delay_ms), output)})
 
 

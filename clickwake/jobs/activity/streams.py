@@ -125,12 +125,13 @@ def report_user_totals(
     Active users are thus reported once per period at most, and idle users not at all.
     """
     job, reports = StreamJob(spark, state, options), AppendTable(spark, output)
-    stream = job.with_event_time(job.read(PAGE_VIEWS, views).select("user_id", "ts_ms"), disorder_ms)
+    stream = job.read(PAGE_VIEWS, views).select("user_id", "ts_ms")
+    events = user_views(job.with_event_time(stream, disorder_ms))
 
     def publish(totals: DataFrame, batch_id: int) -> None:
         reports.append(totals.withColumnRenamed("count", "view_count"), batch_id)
 
-    job.run(stream_periodic_totals(job, user_views(stream), ["user_id"], "ts_ms", period_ms, publish))
+    job.run(stream_periodic_totals(job, events, ["user_id"], "ts_ms", period_ms, publish))
 
 
 def periodic_user_totals_stream(spark: SparkSession, data_dir: str) -> DataFrame:

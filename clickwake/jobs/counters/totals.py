@@ -23,7 +23,7 @@ def running_sum(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def running_min_max_by(spark: SparkSession, data_dir: str) -> DataFrame:
-    """After every update, the updates that hold its counter's smallest and largest amount so far."""
+    """After every update, the updates with its counter's smallest and largest amount so far."""
     updates = _usable(COUNTER_UPDATES.load(spark, data_dir))
     holders = [
         F.col(f"{extreme}_row.{name}").alias(f"{extreme}_{name}")

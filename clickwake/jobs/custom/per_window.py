@@ -5,7 +5,7 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame, SparkSession
 
 from clickwake.functions.time import SECOND_MS
-from clickwake.operators.user_code import accumulate_windows, process_windows
+from clickwake.operators.user_code import accumulate_groups, process_windows
 from clickwake.operators.windows import WINDOW_START, Windows, window_counts
 from clickwake.sources.tables import PAGE_VIEWS
 
@@ -36,18 +36,15 @@ def custom_window_accumulator(spark: SparkSession, data_dir: str) -> DataFrame:
     same result, but for a hot URL that set would have to fit in one task.
     """
     views = PAGE_VIEWS.load(spark, data_dir).dropna(subset=["url", "user_id"])
-    visitors = window_counts(views, TEN_SECONDS, ["url", "user_id"])
-    return accumulate_windows(
-        visitors.select("url", WINDOW_START, "view_count"),
-        TEN_SECONDS,
-        ["url"],
-        ViewsPerVisitor(),
-        "view_count bigint, visitor_count bigint, whole_ratio bigint",
-        time=WINDOW_START,
-    )
-
-
-def longest_pause(key: tuple, start_ms: int, end_ms: int, views: Iterator[tuple]) -> Iterator[tuple]:
+    keys = ["url", WINDOW_START]
+    visitors = window_counts(views, TEN_SECONDS, ["url", "user_id"]).select(*keys, "view_count")
+    schema = "view_count bigint, visitor_count bigint, whole_ratio bigint"
+    return accumulate_groups(visitors, keys, ViewsPerVisitor(), schema)
+
+
+def longest_pause(
+    key: tuple, start_ms: int, end_ms: int, views: Iterator[tuple]
+) -> Iterator[tuple]:
     """Yield a window's view count, its first and last URL, and its longest time without a view."""
     first = last = next(views)
     count, longest = 1, first.ts_ms - start_ms
@@ -60,5 +57,5 @@ def custom_window_function(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's longest pause per ten-second window, from Python code that sees all its rows."""
     views = PAGE_VIEWS.load(spark, data_dir).dropna(subset=["user_id"]).drop("received_ms")
     schema = "view_count bigint, first_url string, last_url string, longest_pause_ms bigint"
-    order = ["ts_ms", "view_id"]
-    return process_windows(views, TEN_SECONDS, ["user_id"], order, longest_pause, schema)
+    placed, order = TEN_SECONDS.assign(views), ["ts_ms", "view_id"]
+    return process_windows(placed, TEN_SECONDS, ["user_id"], order, longest_pause, schema)

@@ -100,7 +100,8 @@ def click_document_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The search index after one export, with each document's only member parsed back out."""
     index = FileStore(spark, scratch_folder(spark, "index"))
     export_click_documents(spark, PAGE_VIEWS.path_in(data_dir), index)
-    member = F.explode(F.from_json("body", "map<string, string>")).alias("field_name", "field_value")
+    members = F.from_json("body", "map<string, string>")
+    member = F.explode(members).alias("field_name", "field_value")
     return index.read(spark, DOCUMENT_SCHEMA).select("index_name", "body", member)
 
 

@@ -23,7 +23,7 @@ def import_click_lines(
     separators: Mapping[str, str] = CLICK_SEPARATORS,
     default_separator: str = ",",
     strict: bool = False,
-) -> tuple[DataFrame, DataFrame]:
+) -> None:
     """Parse click lines into ``clicks`` and ``quarantine`` tables, replacing an earlier run.
 
     The quarantine keeps each bad line with the reason. With ``strict``, a bad line fails the job
@@ -33,16 +33,15 @@ def import_click_lines(
     if strict:
         parse_clicks(raw, separators, default_separator, strict=True).count()
     parsed = parse_clicks(raw, separators, default_separator)
-    return (
-        replace_table(well_formed(parsed), f"{output}/clicks"),
-        replace_table(malformed(parsed), f"{output}/quarantine"),
-    )
+    replace_table(well_formed(parsed), f"{output}/clicks")
+    replace_table(malformed(parsed), f"{output}/quarantine")
 
 
 def parse_click_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored click line, with either its fields or the reason why it was set aside."""
     output = scratch_folder(spark, "clicks")
-    clicks, quarantine = import_click_lines(spark, CLICK_LINES.path_in(data_dir), output)
+    import_click_lines(spark, CLICK_LINES.path_in(data_dir), output)
+    clicks, quarantine = (spark.read.parquet(f"{output}/{t}") for t in ("clicks", "quarantine"))
     both = clicks.unionByName(quarantine, allowMissingColumns=True)
     return both.select(*CLICK_COLUMNS, "parse_error")
 

@@ -44,7 +44,8 @@ def repair_url_counts(spark: SparkSession, output: str) -> DataFrame:
         diverted.groupBy(*COUNT_KEYS)
         .agg(F.count("*").alias("added_count"))
         .join(counts.read().select(*COUNT_KEYS, "published_count"), list(COUNT_KEYS), "left")
-        .select(*COUNT_KEYS, F.zeroifnull("published_count").alias("published_count"), "added_count")
+        .select(*COUNT_KEYS, "published_count", "added_count")
+        .fillna({"published_count": 0})
         .withColumn("view_count", F.col("published_count") + F.col("added_count"))
     )
     counts.upsert(corrections)

@@ -39,6 +39,20 @@ def failure_alerts(logins: DataFrame) -> DataFrame:
     return login_sequences(logins, repeated(is_failure(), ALERT_STEPS))
 
 
+def _alert_rows(matches: DataFrame) -> DataFrame:
+    failures = [
+        F.col(f"{step}.{name}").alias(f"{step}_{name}")
+        for step in ALERT_STEPS
+        for name in ("login_id", "ts_ms")
+    ]
+    return matches.select("user_id", *failures)
+
+
+def login_failure_alerts_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every three failures in a row in stored history, including attempts that arrived late."""
+    return _alert_rows(failure_alerts(LOGIN_EVENTS.load(spark, data_dir)))
+
+
 def match_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two failures directly followed by a success, which may mean that a password was guessed."""
     is_success = F.col("event_type") == "success"
@@ -80,12 +94,7 @@ def alert_on_login_failures(
     pattern = repeated(is_failure(), ALERT_STEPS)
 
     def publish(matches: DataFrame, batch_id: int) -> None:
-        failures = [
-            F.col(f"{step}.{name}").alias(f"{step}_{name}")
-            for step in ALERT_STEPS
-            for name in ("login_id", "ts_ms")
-        ]
-        alerts.append(matches.select("user_id", *failures), batch_id)
+        alerts.append(_alert_rows(matches), batch_id)
 
     events = user_logins(attempts)
     job.run(stream_adjacent_matches(job, events, ["user_id"], LOGIN_ORDER, pattern, publish))

@@ -41,6 +41,11 @@ def order_view_pairs(
     return pairs.select(*order_columns, "view_id", "url", "view_ts_ms")
 
 
+def order_click_join_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each order with its user's nearby views, recomputed from stored history."""
+    return order_view_pairs(ORDER_EVENTS.load(spark, data_dir), PAGE_VIEWS.load(spark, data_dir))
+
+
 def pair_orders_with_clicks(
     spark: SparkSession,
     events: str,

@@ -4,7 +4,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickwake.functions.time import SECOND_MS, shifted
+from clickwake.operators.reconcile import reconcile
 from clickwake.operators.routing import merge_sides
+from clickwake.plans.lineage import materialized
 from clickwake.sinks.tables import AppendTable, replace_table
 from clickwake.sources.lines import (
     malformed,
@@ -16,7 +18,7 @@ from clickwake.sources.tables import APP_PAYMENT_LINES, PROVIDER_PAYMENT_LINES
 from clickwake.storage import scratch_folder
 from clickwake.streaming.job import RunOptions, StreamJob
 from clickwake.streaming.outputs import appended
-from clickwake.streaming.replay import replay
+from clickwake.streaming.replay import append_parquet, replay
 from clickwake.streaming.sequences import stream_reconcile
 
 APP, PROVIDER = SIDES = ("app", "provider")
@@ -27,7 +29,7 @@ PAYMENT_ORDER = ("ts_ms", "side", "line_id")
 
 
 def parsed_payments(app_lines: DataFrame, provider_lines: DataFrame) -> DataFrame:
-    """Parse two tables or two streams of lines into one, bad lines included, with their ``side``."""
+    """Parse two tables or streams of lines into one, with their ``side`` and the bad lines."""
     return merge_sides(
         {APP: parse_app_payments(app_lines), PROVIDER: parse_provider_payments(provider_lines)}
     )
@@ -60,7 +62,7 @@ def _one_sided_or(otherwise: Column) -> Column:
 
 
 def order_verdicts(payments: DataFrame, tolerance_ms: int = TOLERANCE_MS) -> DataFrame:
-    """Judge each order by whether both sides' earliest payments lie close together."""
+    """Classify each order by whether both sides' earliest payments lie close together."""
     times = {side: F.when(F.col("side") == side, F.col("ts_ms")) for side in SIDES}
     per_order = payments.groupBy("order_id").agg(
         *(F.count(time).alias(f"{side}_count") for side, time in times.items()),
@@ -101,6 +103,13 @@ def payment_verdicts(pairs: DataFrame) -> DataFrame:
     return pairs.withColumns(details).select("order_id", _one_sided_or(F.lit("matched")), *details)
 
 
+def payment_reconciliation_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The verdict on each payment, recomputed from stored lines without running the stream."""
+    payments = unify_payment_feeds(spark, data_dir).select("order_id", *PAYMENT_ORDER)
+    payments = materialized(payments, "payments")
+    return payment_verdicts(reconcile(payments, ["order_id"], PAYMENT_ORDER, SIDES, TOLERANCE_MS))
+
+
 def reconcile_payments(
     spark: SparkSession,
     app_lines: str,
@@ -114,7 +123,8 @@ def reconcile_payments(
     """Append matched and lone payments to ``verdicts``, and bad lines to ``quarantine``.
 
     A payment is reported alone only when event time has passed its wait in *both* feeds, so a
-    stalled feed raises no false alarms.
+    stalled feed raises no false alarms. Spark saves only the merged watermark, so after a restart
+    verdicts wait until both feeds have delivered again.
     """
     job, verdicts = StreamJob(spark, state, options), AppendTable(spark, f"{output}/verdicts")
     parsed = {
@@ -138,10 +148,11 @@ def reconcile_payments(
 def payment_reconciliation_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each payment matched with the other side's within five seconds, or reported alone."""
     app_lines, provider_lines = payment_histories(spark, data_dir)
-    # The lines are replayed raw. Their parsed time only decides when each one arrives.
-    histories = [
-        parsed.select(*app_lines.columns, "ts_ms")
-        for parsed in (parse_app_payments(app_lines), parse_provider_payments(provider_lines))
-    ]
-    output = replay(reconcile_payments, *histories, by="ts_ms")
+
+    def land_raw(parsed: DataFrame, folder: str) -> None:
+        append_parquet(parsed.select(*app_lines.columns), folder)
+
+    # Parsing here only decides when each line arrives. The job gets the lines as they were.
+    histories = parse_app_payments(app_lines), parse_provider_payments(provider_lines)
+    output = replay(reconcile_payments, *histories, by="ts_ms", land=land_raw)
     return AppendTable(spark, f"{output}/verdicts").read()

@@ -61,13 +61,21 @@ def event_payment_pairs(
     events: DataFrame, payments: DataFrame, salting: Salting = NO_SALTING
 ) -> DataFrame:
     """Pair every order event with every provider payment of its order. Takes tables or streams."""
-    events = events.select("order_id", "event_id", "event_type", F.col("ts_ms").alias("event_ts_ms"))
+    events = events.select(
+        "order_id", "event_id", "event_type", F.col("ts_ms").alias("event_ts_ms")
+    )
     payments = payments.select(
         "order_id", "line_id", "payment_status", F.col("ts_ms").alias("payment_ts_ms")
     )
     return history_join(drop_copies(events, ["event_id"]), payments, ["order_id"], salting)
 
 
+def order_payment_history_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stored order event with every stored provider payment of its order."""
+    payments = well_formed(parse_provider_payments(PROVIDER_PAYMENT_LINES.load(spark, data_dir)))
+    return event_payment_pairs(ORDER_EVENTS.load(spark, data_dir), payments)
+
+
 def join_order_payments(
     spark: SparkSession,
     events: str,

@@ -5,7 +5,14 @@ from pyspark.sql import functions as F
 
 from clickwake.functions.time import HOUR_MS, SECOND_MS, floor_to
 from clickwake.operators.ranking import window_top_n
-from clickwake.operators.windows import WINDOW_END, WINDOW_START, Windows, window_counts
+from clickwake.operators.windows import (
+    WINDOW_END,
+    WINDOW_START,
+    Windows,
+    early_window_counts,
+    window_counts,
+    window_visitors,
+)
 from clickwake.sinks.tables import replace_partitions, replace_table
 from clickwake.sources.tables import PAGE_VIEWS
 from clickwake.storage import scratch_folder
@@ -52,6 +59,17 @@ def window_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_leaderboard(spark, PAGE_VIEWS.path_in(data_dir), scratch_folder(spark, "leaders"))
 
 
+def views_per_visitor_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Views per visitor in ten-second windows every two seconds, from stored history."""
+    return window_visitors(PAGE_VIEWS.load(spark, data_dir), TEN_EVERY_TWO_SECONDS)
+
+
+def early_url_counts_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each URL's count grew second by second within its ten-second windows."""
+    views = PAGE_VIEWS.load(spark, data_dir).dropna(subset=["url"])
+    return early_window_counts(views, TEN_SECONDS, ["url"], tick_ms=SECOND_MS)
+
+
 def overview(views: DataFrame, windows: Windows) -> DataFrame:
     """Summarize each window: views, visitors, their ratio, and the leading URL."""
     views_of, has_user, has_url = F.col("view_count"), F.isnotnull("user_id"), F.isnotnull("url")

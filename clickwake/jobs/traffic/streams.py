@@ -140,7 +140,7 @@ def rank_urls(
     rankings = AppendTable(spark, output)
 
     def rank(batch: MicroBatch) -> None:
-        # All counts of a window leave the state store in one micro-batch, so ranking needs no state.
+        # All counts of a window leave the state store together, so ranking needs no state.
         rankings.append(window_top_n(batch.rows, "url", places), batch.id)
 
     job.run({"rankings": each_batch(counts, rank)})

@@ -59,5 +59,6 @@ def running_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
         .select(*LINE_ARRIVAL, F.posexplode(tokens("line")).alias("token_no", "word"))
         .withColumn("token_no", F.col("token_no") + 1)
     )
-    counted = running_sums(words, ["word"], [*LINE_ARRIVAL, "token_no"], {"running_count": F.lit(1)})
+    reading_order = [*LINE_ARRIVAL, "token_no"]
+    counted = running_sums(words, ["word"], reading_order, {"running_count": F.lit(1)})
     return counted.select("line_id", "token_no", "word", "running_count")

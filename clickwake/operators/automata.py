@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
 from clickwake.functions.rows import extended_schema, map_sorted_groups, python_values
-from clickwake.operators.timeline import CARRY, SEGMENT, Timeline
+from clickwake.operators.timeline import CARRY, Timeline
+from clickwake.plans.skew import SEGMENT
 
 
 class Automaton(Protocol):
@@ -98,7 +99,10 @@ def _entry_states(timeline: Timeline, automaton: Automaton, symbol: str) -> Data
             state = automaton.skip(state, pickle.loads(segment.summary))
 
     hot = timeline.hot_rows().select(
-        *segment_keys, *timeline.order, F.col(symbol).alias("symbol"), F.col("_entry").alias("start")
+        *segment_keys,
+        *timeline.order,
+        F.col(symbol).alias("symbol"),
+        F.col("_entry").alias("start"),
     )
     schema = extended_schema(hot, segment_keys, f"start {automaton.state_type}, summary binary")
     summaries = map_sorted_groups(hot, segment_keys, timeline.order, summarize, schema)

@@ -6,8 +6,10 @@ ticks, follow-ups and reordering are all built from these two. On a stored table
 nothing, so the same operator serves tables and streams.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
@@ -44,7 +46,7 @@ def with_event_time(
     if ticks is None:
         return timed.withWatermark(EVENT_TIME, delay)
 
-    marks = ticks.select(F.timestamp_millis("tick_ms").alias(EVENT_TIME), F.lit(True).alias("_tick"))
+    marks = ticks.select(F.timestamp_millis("tick_ms"), F.lit(True)).toDF(EVENT_TIME, "_tick")
     merged = timed.unionByName(marks, allowMissingColumns=True).withWatermark(EVENT_TIME, delay)
     # A filter would be pushed below the watermark and remove the ticks before they count.
     real_row = F.when(F.col("_tick").isNull(), F.array(F.struct(*rows.columns)))
@@ -75,11 +77,20 @@ def group_when_due(rows: DataFrame, keys: Sequence[str], due: ColumnOrName) -> G
     return due_at(rows, due).groupBy(EVENT_TIME, *keys)
 
 
-def drop_copies(rows: DataFrame, identity: Sequence[str]) -> DataFrame:
+def drop_copies(rows: DataFrame, identity: list[str]) -> DataFrame:
     """Keep one of each set of rows that are equal in all columns, told apart by ``identity``.
 
     A stream with event time forgets an identity once the watermark has passed it.
     """
     if not rows.isStreaming:
         return rows.distinct()
-    return rows.dropDuplicates([*identity, EVENT_TIME] if has_event_time(rows) else [*identity])
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbered = pa.table(batch).append_column("_row", [np.arange(len(batch))])
+            firsts = numbered.group_by(identity, use_threads=False).aggregate([("_row", "min")])
+            yield batch.take(firsts["_row_min"].combine_chunks())
+
+    # Streams are not deduplicated before the shuffle, so a flood of copies would hit one task.
+    thinned = rows.mapInArrow(thin_out, rows.schema)
+    return thinned.dropDuplicates([*identity, EVENT_TIME] if has_event_time(rows) else identity)

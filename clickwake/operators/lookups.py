@@ -6,7 +6,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickwake.functions.search import array_constant, count_at_most
+from clickwake.functions.search import array_constant, with_rank
 from clickwake.functions.time import shifted
 from clickwake.operators.timeline import Timeline, highest, last_seen, total
 from clickwake.plans.lineage import constant_table
@@ -90,7 +90,12 @@ def version_in_force(
 
     start_times = json.dumps(sorted(version[valid_from] for version in few))
     starts = array_constant(start_times, versions.schema[valid_from].dataType)
-    latest_start = F.get(starts, count_at_most(starts, len(few), F.col(time)) - 1)
+    # Exploding one element shields the search from the null filter that a join may imply.
+    latest_start = F.explode(F.array(F.get(starts, F.col("_started") - 1)))
     table = constant_table(rows.sparkSession, few, versions.schema)
-    found = rows.withColumn(valid_from, latest_start).join(F.broadcast(table), valid_from, "left")
+    found = (
+        with_rank(rows, "_started", F.col(time), starts, len(few))
+        .withColumn(valid_from, latest_start)
+        .join(F.broadcast(table), valid_from, "left")
+    )
     return found.select(*rows.columns, *versions.columns)

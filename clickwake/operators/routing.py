@@ -32,7 +32,7 @@ def split_by_filters(
 
 
 def tag_branches(rows: DataFrame, filters: Mapping[str, Column], remainder: str) -> DataFrame:
-    """Return all outputs of :func:`split_by_filters` from one pass, named in a ``branch`` column."""
+    """Return all outputs of :func:`split_by_filters` from one pass, named in ``branch``."""
     passed = [F.when(test, name) for name, test in _with_remainder(filters, remainder).items()]
     return rows.select(F.explode(F.array(*passed)).alias("branch"), "*").dropna(subset=["branch"])
 

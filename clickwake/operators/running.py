@@ -52,7 +52,8 @@ def running_extremes(
     Only the one value moves. The kept columns stay those of the key's first row.
     """
     measures = {f"min_{value}": lowest(value), f"max_{value}": highest(value)}
-    timeline = Timeline.of(rows, keys, order).running(**measures, _first=first_seen(F.struct(*kept)))
+    first_row = first_seen(F.struct(*kept))
+    timeline = Timeline.of(rows, keys, order).running(**measures, _first=first_row)
     firsts = {f"first_{name}": F.col("_first")[name] for name in kept}
     return timeline.rows().withColumns(firsts).drop("_first")
 

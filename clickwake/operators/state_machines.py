@@ -32,7 +32,8 @@ class StateMachines:
         self.accepting = [move for *move, target in transitions if target == MATCHED]
         moves = {name: {} for name in self.names}
         for machine, source, symbol, target in transitions:
-            moves[machine][source, symbol] = {MATCHED: source, TERMINAL: INITIAL}.get(target, target)
+            special = {MATCHED: source, TERMINAL: INITIAL}
+            moves[machine][source, symbol] = special.get(target, target)
         self._moves = list(moves.values())
 
     def enter(self, stored: Sequence[str] | None) -> tuple[str, ...]:

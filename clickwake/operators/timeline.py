@@ -17,9 +17,8 @@ from pyspark.sql import functions as F
 
 from clickwake.functions.columns import ColumnOrName, as_column
 from clickwake.plans.lineage import pinned
-from clickwake.plans.skew import segment_number
+from clickwake.plans.skew import SEGMENT, cut_into_segments
 
-SEGMENT = "_segment"
 CARRY = "_carry"
 
 
@@ -67,7 +66,7 @@ class Timeline:
     frame: DataFrame
     keys: tuple[str, ...]
     order: tuple[str, ...]
-    has_hot_keys: bool
+    is_hot: Column | None
     backwards: bool = False
 
     @classmethod
@@ -77,9 +76,13 @@ class Timeline:
         The rows are scanned once to count and once to sample them, and each step scans them for
         its hot keys. Materialize an input that is expensive to compute.
         """
-        segment = segment_number(rows, keys, order)
-        frame = rows.withColumn(SEGMENT, F.lit(None).cast("int") if segment is None else segment)
-        return cls(frame, tuple(keys), tuple(order), has_hot_keys=segment is not None)
+        frame, is_hot = cut_into_segments(rows, keys, order)
+        return cls(frame, tuple(keys), tuple(order), is_hot)
+
+    @property
+    def has_hot_keys(self) -> bool:
+        """Whether any key was cut into segments."""
+        return self.is_hot is not None
 
     def rows(self) -> DataFrame:
         """Return the rows with the columns that the steps added."""
@@ -142,7 +145,7 @@ class Timeline:
 
     def hot_rows(self) -> DataFrame:
         """Return the rows of the keys that were cut into segments."""
-        return self.frame.where(F.col(SEGMENT).isNotNull())
+        return self.frame.where(self.is_hot)
 
     def with_carries(self, carries: DataFrame) -> DataFrame:
         """Give every row the ``CARRY`` column of a table that has one row per hot segment."""

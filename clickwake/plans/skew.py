@@ -4,13 +4,13 @@ A fixed-size sample decides only *where* rows are processed. Results never depen
 """
 
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickwake.functions.search import array_constant, count_at_most
+from clickwake.functions.search import array_constant, with_rank
 from clickwake.session import shuffle_width
 
 # A share is the number of rows that one task should get of a single key. There are several
@@ -19,56 +19,73 @@ SHARES_PER_PARTITION = 4
 MAX_SHARES = 16_384
 SAMPLES_PER_SHARE = 32
 
+# Splitting a key costs a few small jobs, which does not pay for fewer rows than this.
+MIN_SHARE_SETTING = "spark.clickwake.minRowsPerShare"
+MIN_ROWS_PER_SHARE = 25_000
+
+SEGMENT = "_segment"
 SALT = "_salt"
 
 
-def _sample(rows: DataFrame) -> DataFrame:
+def min_rows_per_share(spark: SparkSession) -> int:
+    """Return the size below which a key is not worth splitting."""
+    return int(spark.conf.get(MIN_SHARE_SETTING, str(MIN_ROWS_PER_SHARE)))
+
+
+def _sample(rows: DataFrame, min_share: int) -> DataFrame | None:
+    """Draw ``SAMPLES_PER_SHARE`` rows per share, or return None if there are not two shares."""
+    total = rows.count()
     shares = min(SHARES_PER_PARTITION * shuffle_width(rows.sparkSession), MAX_SHARES)
-    wanted = shares * SAMPLES_PER_SHARE
-    return rows.sample(fraction=wanted / max(rows.count(), wanted), seed=0)
+    shares = min(shares, total // max(min_share, SAMPLES_PER_SHARE))
+    return rows.sample(fraction=shares * SAMPLES_PER_SHARE / total, seed=0) if shares > 1 else None
 
 
 def _key_hash(keys: Sequence[str]) -> Column:
     return F.xxhash64(*keys) if keys else F.lit(0)
 
 
-def segment_number(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Column | None:
-    """Return an expression that cuts each hot key's rows into consecutive segments.
+def cut_into_segments(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str]
+) -> tuple[DataFrame, Column | None]:
+    """Add a ``SEGMENT`` number that divides each hot key's rows into consecutive stretches.
 
-    The number rises along ``order`` and is null for keys that fit one task. Cuts are sampled
-    from all order columns, so they also divide a burst of rows that share one timestamp. There
-    are at most ``MAX_SHARES`` cuts. Without any hot key the result is None.
+    The number rises along ``order`` and is constant for keys that fit one task. Cuts are sampled
+    from all order columns, so they also divide a burst of rows that share one timestamp. There are
+    at most ``MAX_SHARES`` cuts. Also returns the test for a hot key, or None if there is none.
     """
-    key_hash = _key_hash(keys)
-    position = F.struct(key_hash.alias("_key"), *order)
+    position = F.struct(_key_hash(keys).alias("_key"), *order)
     positions = rows.select(position.alias("position"))
+    sample = _sample(positions, min_rows_per_share(rows.sparkSession) if keys else 0)
+    found = None if sample is None else _cuts(sample).first()
+    if not found or not found.cut_keys:
+        return rows.withColumn(SEGMENT, F.lit(0)), None
+    is_hot = has_key_among(keys, set(found.cut_keys))
+    cuts = array_constant(found.cuts, positions.schema["position"].dataType)
+    return with_rank(rows, SEGMENT, F.when(is_hot, position), cuts, len(found.cut_keys)), is_hot
+
 
+def _cuts(sample: DataFrame) -> DataFrame:
     def is_cut(candidate: Column, index: Column) -> Column:
         one_share_earlier = F.get("sample", index - SAMPLES_PER_SHARE)
         return (index % SAMPLES_PER_SHARE == 0) & (one_share_earlier["_key"] == candidate["_key"])
 
-    found = (
-        _sample(positions)
-        .agg(F.sort_array(F.collect_list("position")).alias("sample"))
+    return (
+        sample.agg(F.sort_array(F.collect_list("position")).alias("sample"))
         .select(F.slice(F.filter("sample", is_cut), 1, MAX_SHARES).alias("cuts"))
         .select(F.to_json("cuts").alias("cuts"), F.col("cuts._key").alias("cut_keys"))
-        .first()
     )
-    if not found.cut_keys:
-        return None
-    cuts = array_constant(found.cuts, positions.schema["position"].dataType)
-    is_hot = key_hash.isin(sorted(set(found.cut_keys)))
-    return F.when(is_hot, count_at_most(cuts, len(found.cut_keys), position))
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
+def hot_keys(rows: DataFrame, keys: Sequence[str], min_share: int = 0) -> dict[int, int]:
     """Map the hash of each key that holds two or more shares of the rows to its shares."""
+    sample = _sample(rows.select(_key_hash(keys).alias("key_hash")), min_share)
+    if sample is None:
+        return {}
     shares = F.floor(F.count("*") / SAMPLES_PER_SHARE).alias("shares")
-    sample = _sample(rows.select(_key_hash(keys).alias("key_hash")))
     return dict(sample.groupBy("key_hash").agg(shares).where("shares >= 2").take(MAX_SHARES))
 
 
-def has_key_among(keys: Sequence[str], key_hashes: Mapping[int, int]) -> Column:
+def has_key_among(keys: Sequence[str], key_hashes: Collection[int]) -> Column:
     """Tell whether a row's key is one of those that :func:`hot_keys` found."""
     return _key_hash(keys).isin(sorted(key_hashes))
 
@@ -119,10 +136,10 @@ def _salted(
     rows: DataFrame, keys: Sequence[str], drawn: Mapping[int, int], repeated: Mapping[int, int]
 ) -> DataFrame:
     def salt_count(counts: Mapping[int, int]) -> Column:
-        if not counts:
-            return F.lit(1)
         by_hash = F.map_from_arrays(F.lit(list(counts)), F.lit(list(counts.values())))
         return F.when(has_key_among(keys, counts), by_hash[_key_hash(keys)]).otherwise(1)
 
-    first = F.pmod(F.hash(*rows.columns), salt_count(drawn))
-    return rows.withColumn(SALT, F.explode(F.sequence(first, first + salt_count(repeated) - 1)))
+    salt = F.pmod(F.hash(*rows.columns), salt_count(drawn)) if drawn else F.lit(0)
+    if repeated:
+        salt = F.explode(F.sequence(salt, salt + salt_count(repeated) - 1))
+    return rows.withColumn(SALT, salt)

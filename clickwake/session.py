@@ -1,7 +1,7 @@
 """Building a Spark session and changing its settings for a while."""
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -11,6 +11,8 @@ _SESSION_DEFAULTS = {
     "spark.ui.showConsoleProgress": "false",
     # Recording the Python call site of every column costs more than a small micro-batch does.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A micro-batch with several outputs compiles more classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 
@@ -44,13 +46,22 @@ def shuffle_width(spark: SparkSession) -> int:
 
 
 @contextmanager
-def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply those settings that the session leaves unset, and unset them again afterwards."""
-    missing = {key: value for key, value in settings.items() if spark.conf.get(key, None) is None}
-    for key, value in missing.items():
+def changed_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply settings to a session, and restore it afterwards."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
         spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key in missing:
-            spark.conf.unset(key)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> AbstractContextManager:
+    """Like :func:`changed_settings`, but only for those that the session leaves unset."""
+    unset = {key: value for key, value in settings.items() if spark.conf.get(key, None) is None}
+    return changed_settings(spark, unset)

@@ -51,11 +51,11 @@ def in_order(
     checkpoint = job.checkpoint_path(name)
 
     def watermark_of(batch_id: int) -> int:
-        return _logged_watermark(job, checkpoint, batch_id) if is_timed else MIN_MS
+        return _logged_watermark(job, checkpoint, batch_id) if is_timed and batch_id > 0 else MIN_MS
 
     def advance(batch: MicroBatch) -> None:
         rows, watermark_ms = batch.cached(batch.rows), watermark_of(batch.id)
-        if rows.count() == 0 and batch.id > 0 and watermark_ms == watermark_of(batch.id - 1):
+        if is_timed and rows.count() == 0 and watermark_ms == watermark_of(batch.id - 1):
             return
         if (carried := open_rows.read_before(batch.id)) is not None:
             rows = rows.unionByName(carried)

@@ -7,10 +7,15 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from clickwake.session import changed_settings
 from clickwake.sinks.connectors import Destination, write_to
 from clickwake.sinks.delivery import Grouping
 from clickwake.sinks.tables import UpsertTable
 
+# A stateful stream turns adaptive execution off. The tables made from its batches can use it, to
+# split skewed joins and to write fewer files.
+_BATCH_SETTINGS = {"spark.sql.adaptive.enabled": "true"}
+
 # Receives the results of one micro-batch and its id, such as ``AppendTable.append`` does.
 Publish = Callable[[DataFrame, int], None]
 
@@ -35,7 +40,7 @@ def each_batch(
     """Call ``step`` for every micro-batch. It must be safe to repeat for the latest one."""
 
     def run(rows: DataFrame, batch_id: int) -> None:
-        with ExitStack() as cleanup:
+        with changed_settings(rows.sparkSession, _BATCH_SETTINGS), ExitStack() as cleanup:
             step(MicroBatch(batch_id, rows, cleanup))
 
     return stream.writeStream.outputMode(mode).foreachBatch(run)

@@ -15,7 +15,8 @@ from clickwake.streaming.job import RunOptions
 _RESTART_SETTINGS = {"spark.sql.artifact.isolation.enabled": "false"}
 
 
-def _append_parquet(rows: DataFrame, folder: str) -> None:
+def append_parquet(rows: DataFrame, folder: str) -> None:
+    """Add rows to a folder as Parquet files."""
     rows.write.mode("append").parquet(folder)
 
 
@@ -24,7 +25,7 @@ def replay(
     *histories: DataFrame,
     by: str = "received_ms",
     parts: int = 2,
-    land: Callable[[DataFrame, str], None] = _append_parquet,
+    land: Callable[[DataFrame, str], None] = append_parquet,
     start_empty: bool = False,
     **settings,
 ) -> str:

@@ -43,7 +43,8 @@ def stream_every_nth_mean(
         opening = _opening_totals(batch, totals, rows)
         publish(every_nth_mean(rows, keys, order, value, every, opening), batch.id)
         terms = mean_terms(value)
-        totals.upsert(summed(keys, rows.withColumns(terms).select(*keys, *terms), opening), batch.id)
+        additions = rows.withColumns(terms).select(*keys, *terms)
+        totals.upsert(summed(keys, additions, opening), batch.id)
 
     return {"means": each_batch(events.where(F.col(value).isNotNull()), step)}
 

@@ -19,3 +19,8 @@ def holds(condition: Column) -> Column:
 def whole_quotient(dividend: ColumnOrName, divisor: ColumnOrName) -> Column:
     """Divide exactly and drop the fraction, toward zero. ``/`` would go through a double."""
     return F.call_function("div", as_column(dividend), as_column(divisor))
+
+
+def computed_once(value: ColumnOrName) -> Column:
+    """Keep Spark from copying a costly expression into each later filter that uses its column."""
+    return F.explode(F.array(value))

@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from clickwake.session import shuffle_width
+
 _ROWS_PER_BATCH = 10_000
 
 
@@ -68,8 +70,9 @@ def map_sorted_groups(
         for key, group in groupby(sorted_rows, key_of):
             yield from transform(key, group)
 
-    arranged = rows.select(*keys, *others).repartition(*keys).sortWithinPartitions(*keys, *order)
-    return map_partition_rows(arranged, each_group, schema)
+    # Left to itself, Spark sizes tasks by bytes, which underrates what Python spends per row.
+    spread = rows.select(*keys, *others).repartition(shuffle_width(rows.sparkSession), *keys)
+    return map_partition_rows(spread.sortWithinPartitions(*keys, *order), each_group, schema)
 
 
 def extended_schema(rows: DataFrame, kept: Sequence[str], added: str) -> StructType:

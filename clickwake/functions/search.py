@@ -1,26 +1,28 @@
-"""Binary search in a constant array, compiled with the rest of a query."""
+"""Binary search among constants, compiled with the rest of a query."""
+
+import json
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType
-
-
-def array_constant(json_array: str, element_type: DataType) -> Column:
-    """Return a JSON array as a literal. Unlike ``lit``, this costs one JVM call at any length."""
-    return F.from_json(F.lit(json_array), ArrayType(element_type))
+from pyspark.sql.types import ArrayType
 
 
-def with_rank(
-    rows: DataFrame, name: str, value: Column, sorted_array: Column, length: int
-) -> DataFrame:
-    """Add the number of array elements that are at most ``value``, which is 0 for null.
+def with_rank(rows: DataFrame, name: str, value: Column, ascending: Sequence) -> DataFrame:
+    """Add the number of constants that are at most ``value``, which is 0 for null.
 
-    Each halving is a projection of its own, because a lambda would be interpreted and many times
-    slower. Do not filter on the new column: Spark would expand all halvings into one expression.
+    The constants are given as JSON values, so a struct is a dictionary. Each halving is a
+    projection of its own, because a lambda would be interpreted and many times slower. Do not
+    filter on the new column: Spark would expand all halvings into one expression.
     """
-    rows = rows.withColumns({"_sorted": sorted_array, "_sought": value, name: F.lit(0)})
-    for bit in reversed(range(length.bit_length())):
-        reached = f"{name} + {1 << bit}"
-        halved = f"if(get(_sorted, {reached} - 1) <= _sought, {reached}, {name})"
-        rows = rows.withColumn(name, F.expr(halved))
-    return rows.drop("_sorted", "_sought")
+    value_type = rows.select(value).schema.toNullable()[0].dataType
+    rows = rows.withColumns({"_sought": value.cast(value_type), name: F.lit(0)})
+    passed, sought = F.col(name), F.col("_sought")
+    for bit in reversed(range(len(ascending).bit_length())):
+        stride = 1 << bit
+        # Spark folds this to a literal. Unlike lit, it takes one call to the JVM at any length.
+        midpoints = json.dumps(ascending[stride - 1 :: 2 * stride])
+        candidates = F.from_json(F.lit(midpoints), ArrayType(value_type))
+        is_passed = F.get(candidates, F.shiftright(passed, bit + 1)) <= sought
+        rows = rows.withColumn(name, F.when(is_passed, passed + stride).otherwise(passed))
+    return rows.drop("_sought")

@@ -54,6 +54,6 @@ def fifth_view_average_backfill(spark: SparkSession, data_dir: str) -> DataFrame
 def periodic_totals_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's cumulative views, ten seconds after every view that found no report pending."""
     views = user_views(PAGE_VIEWS.load(spark, data_dir))
-    counts = views.select("user_id", "ts_ms", F.lit(1).alias("count"))
-    reports = periodic_totals(counts, ["user_id"], "ts_ms", REPORT_PERIOD_MS)
+    counts = views.select("user_id", "ts_ms", "view_id", F.lit(1).alias("count"))
+    reports = periodic_totals(counts, ["user_id"], ["ts_ms", "view_id"], REPORT_PERIOD_MS)
     return reports.withColumnRenamed("count", "view_count")

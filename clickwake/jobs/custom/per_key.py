@@ -1,17 +1,13 @@
-"""Own code with per-key state and timers."""
+"""Own code with per-key state that two inputs share."""
 
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickwake.functions.time import MINUTE_MS, SECOND_MS
+from clickwake.functions.time import MINUTE_MS
 from clickwake.operators.keyed import KeyState, coprocess_keyed
-from clickwake.sinks.tables import AppendTable
 from clickwake.sources.tables import LOGIN_EVENTS, PAGE_VIEWS
-from clickwake.streaming.job import RunOptions, StreamJob
-from clickwake.streaming.keyed import stream_keyed
-from clickwake.streaming.replay import replay
 
 
 @dataclass(frozen=True)
@@ -58,76 +54,3 @@ def custom_keyed_coprocess(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each view with the login under which it happened, where logins last fifteen minutes."""
     views, logins = PAGE_VIEWS.load(spark, data_dir), LOGIN_EVENTS.load(spark, data_dir)
     return views_with_login(views, logins, 15 * MINUTE_MS)
-
-
-class RowCount:
-    """The accumulator that counts."""
-
-    def create(self) -> int:
-        return 0
-
-    def add(self, state: int, row: tuple) -> int:
-        return state + 1
-
-    def merge(self, state: int, other: int) -> int:
-        return state + other
-
-    def result(self, state: int) -> int:
-        return state
-
-
-@dataclass(frozen=True)
-class ExpiringVisit:
-    """Gathers a user's views, and reports and forgets them once the user has been idle."""
-
-    idle_ms: int
-    counter = RowCount()
-    schema = (
-        "user_id string, first_ts_ms bigint, expired_ms bigint, view_count bigint, url_count bigint"
-    )
-
-    def on_view(self, view: tuple, state: KeyState) -> None:
-        if "expiry_ms" in state.values:
-            state.cancel_timer(state.values["expiry_ms"])
-        state.values.setdefault("first_ts_ms", view.ts_ms)
-        state.values["expiry_ms"] = view.ts_ms + self.idle_ms
-        state.set_timer(state.values["expiry_ms"])
-        state.accumulate("views", self.counter, view)
-        if view.url is not None:
-            state.maps["last_seen_by_url"][view.url] = view.ts_ms
-
-    def on_expiry(self, time_ms: int, state: KeyState) -> Iterator[tuple]:
-        views, urls = state.accumulated("views", self.counter), state.maps["last_seen_by_url"]
-        yield *state.key, state.values["first_ts_ms"], time_ms, views, len(urls)
-        state.clear()
-
-
-def report_expired_visits(
-    spark: SparkSession,
-    views: str,
-    output: str,
-    state: str,
-    idle_ms: int = 10 * SECOND_MS,
-    disorder_ms: int = 0,
-    options: RunOptions = RunOptions(),
-) -> None:
-    """Append a summary of each user's views once they have been idle for ``idle_ms``."""
-    job, code = StreamJob(spark, state, options), ExpiringVisit(idle_ms)
-    stream = job.read(PAGE_VIEWS, views).select("user_id", "url", "ts_ms")
-    outputs = stream_keyed(
-        job,
-        job.with_event_time(stream, disorder_ms).dropna(subset=["user_id"]),
-        keys=["user_id"],
-        order=["ts_ms"],
-        on_row=code.on_view,
-        on_timer=code.on_expiry,
-        schema=code.schema,
-        publish=AppendTable(spark, output).append,
-    )
-    job.run(outputs)
-
-
-def custom_keyed_process_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each stretch of a user's views that ended in ten idle seconds, from own state and timers."""
-    views = PAGE_VIEWS.load(spark, data_dir).select("user_id", "url", "ts_ms")
-    return AppendTable(spark, replay(report_expired_visits, views, by="ts_ms")).read()

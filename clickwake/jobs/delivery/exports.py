@@ -20,6 +20,7 @@ from clickwake.storage import scratch_folder
 from clickwake.streaming.job import RunOptions, StreamJob
 from clickwake.streaming.outputs import delivered
 
+# Rows per insert, the longest wait for a short batch to fill, and retries of a failed batch.
 INSERT_GROUPING = Grouping(size=1_000, linger_ms=200, retries=5)
 
 

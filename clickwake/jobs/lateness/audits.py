@@ -9,6 +9,7 @@ from clickwake.functions.columns import holds
 from clickwake.functions.time import MINUTE_MS, SECOND_MS, shifted
 from clickwake.operators.lateness import watermark_after, with_watermarks
 from clickwake.operators.windows import WINDOW_START, Windows, window_aggregate
+from clickwake.plans.lineage import materialized
 from clickwake.sources.lines import parse_clicks, well_formed
 from clickwake.sources.tables import CLICK_LINES, LINE_ARRIVAL, MONITOR, PAGE_VIEWS, VIEW_ARRIVAL
 
@@ -45,7 +46,8 @@ def union_watermark_trace(spark: SparkSession, data_dir: str) -> DataFrame:
     policies = {
         f"{feed}_wm_ms": F.when(F.col("feed") == feed, watermark_after("ts_ms")) for feed in feeds
     }
-    traced = with_watermarks(well_formed(parse_clicks(lines)), LINE_ARRIVAL, policies)
+    clicks = well_formed(parse_clicks(lines)).select(*LINE_ARRIVAL, "feed", "ts_ms")
+    traced = with_watermarks(materialized(clicks, "clicks"), LINE_ARRIVAL, policies)
     merged = F.when(F.isnotnull("web_wm_ms") & F.isnotnull("app_wm_ms"), F.least(*policies))
     return traced.select("line_id", "feed", "ts_ms", *policies, merged.alias("merged_wm_ms"))
 

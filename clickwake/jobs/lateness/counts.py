@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickwake.functions.time import MINUTE_MS, SECOND_MS
+from clickwake.functions.time import MIN_MS, MINUTE_MS, SECOND_MS
 from clickwake.operators.lateness import (
     LATE,
     ON_TIME,
@@ -37,7 +37,7 @@ def _feed(lines: DataFrame, feed: str) -> DataFrame:
 
 def _classified_edge_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
     clicks = well_formed(_feed(CLICK_LINES.load(spark, data_dir), "edge"))
-    return classify_lateness(clicks, LINE_ARRIVAL, ONE_MORE_MINUTE)
+    return classify_lateness(materialized(clicks, "clicks"), LINE_ARRIVAL, ONE_MORE_MINUTE)
 
 
 def late_window_updates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,6 +125,10 @@ def count_late_clicks(
 
         added = _accepted_counts(classified)
         earlier = counts.read_before(batch.id, among=added.select(*COUNT_KEYS))
+        if earlier is not None and opening_ms is not None:
+            # Older windows are final. Saying so lets the lookup skip most of the table.
+            final_ms = opening_ms - policy.allowed_lateness_ms - policy.window_ms
+            earlier = earlier.where(F.col(WINDOW_START) >= max(final_ms, MIN_MS))
         counts.upsert(summed(COUNT_KEYS, added, earlier), batch.id)
 
         reached = F.greatest(F.max(watermark_after("ts_ms", policy.disorder_ms)), F.lit(opening_ms))

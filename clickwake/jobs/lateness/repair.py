@@ -20,16 +20,20 @@ def publish_url_counts(
 ) -> None:
     """Write the ``counts`` that a live job would have published, and the ``too_late`` views."""
     classified = classify_lateness(PAGE_VIEWS.read(spark, views), VIEW_ARRIVAL, policy)
-    classified = materialized(classified.dropna(subset=["url"]), "classified")
-    is_too_late = F.col("lateness") == TOO_LATE
-    published = (
-        classified.where(~is_too_late)
-        .groupBy(*COUNT_KEYS)
-        .agg(F.count("*").alias("published_count"), F.lit(0).cast("bigint").alias("added_count"))
-        .withColumn("view_count", F.col("published_count"))
+    details = F.struct(*VIEW_ARRIVAL, "user_id", "ts_ms", "watermark_ms")
+    diverted = F.when(F.col("lateness") == TOO_LATE, details).alias("diverted")
+    # One replay feeds both outputs: accepted views are counted, and diverted ones stay single.
+    groups = classified.dropna(subset=["url"]).groupBy(*COUNT_KEYS, diverted).count()
+    groups = materialized(groups, "groups")
+    published = groups.where(F.isnull("diverted")).select(
+        *COUNT_KEYS,
+        F.col("count").alias("published_count"),
+        F.lit(0).cast("bigint").alias("added_count"),
+        F.col("count").alias("view_count"),
     )
     _counts_table(spark, output).replace(published)
-    replace_table(classified.where(is_too_late).drop("lateness"), f"{output}/too_late")
+    too_late = groups.where(F.isnotnull("diverted")).select(*COUNT_KEYS, "diverted.*")
+    replace_table(too_late, f"{output}/too_late")
 
 
 def repair_url_counts(spark: SparkSession, output: str) -> DataFrame:

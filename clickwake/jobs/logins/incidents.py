@@ -6,8 +6,10 @@ from pyspark.sql import functions as F
 from clickwake.functions.time import MINUTE_MS
 from clickwake.jobs.logins.failures import ALERT_STEPS, failure_alerts
 from clickwake.operators.components import connected_components
+from clickwake.operators.event_time import drop_copies
 from clickwake.operators.lookups import count_in_span
 from clickwake.plans.lineage import materialized
+from clickwake.plans.skew import join_summary
 from clickwake.sources.tables import LOGIN_EVENTS, ORDER_EVENTS
 
 SUSPICION_MS = 15 * MINUTE_MS
@@ -23,7 +25,8 @@ def attack_clusters(logins: DataFrame) -> DataFrame:
     used = failure_alerts(logins).select("user_id", F.explode(addresses).alias("ip_address"))
     links = materialized(used.distinct(), "links")
     anchors = links.dropna().groupBy("ip_address").agg(F.min("user_id").alias("anchor"))
-    roots = connected_components(links.join(anchors, "ip_address").select("user_id", "anchor"))
+    edges = join_summary(links, anchors, "ip_address", "inner").select("user_id", "anchor")
+    roots = connected_components(edges)
 
     # An address belongs to one cluster, so crediting it to its anchor counts it once.
     anchored = anchors.groupBy(F.col("anchor").alias("user_id")).count()
@@ -37,7 +40,7 @@ def attack_clusters(logins: DataFrame) -> DataFrame:
     sizes = members.groupBy("cluster_id").agg(
         F.count("*").alias("user_count"), F.zeroifnull(F.sum("count")).alias("address_count")
     )
-    clustered = members.select("user_id", "cluster_id").join(sizes, "cluster_id")
+    clustered = join_summary(members.select("user_id", "cluster_id"), sizes, "cluster_id", "inner")
     return clustered.select("user_id", *sizes.columns)
 
 
@@ -57,7 +60,7 @@ def suspicious_orders(
         .select(F.col("event_id").alias("create_event_id"), "order_id", "user_id", "ts_ms")
     )
     counted = count_in_span(
-        orders,
+        materialized(drop_copies(orders, ["create_event_id"]), "orders"),
         materialized(alerts, "alerts"),
         ["user_id"],
         times=("ts_ms", "alert_ms"),

@@ -27,7 +27,12 @@ def order_examples(
     orders = order_outcomes(events).select(
         "create_event_id", "user_id", "create_ts_ms", (~F.col("is_paid")).alias("timed_out")
     )
-    activity = merge_sides(dict(zip(FEATURES, [views, logins.where(is_failure())])))
+    activity = merge_sides(
+        {
+            "recent_views": views.select("user_id", "ts_ms", "view_id"),
+            "recent_fails": logins.where(is_failure()).select("user_id", "ts_ms", "login_id"),
+        }
+    )
     counted = count_in_span(
         materialized(orders, "orders"),
         activity,

@@ -14,7 +14,7 @@ from clickwake.operators.event_time import drop_copies
 from clickwake.operators.joins import history_join
 from clickwake.operators.reconcile import mark_answered
 from clickwake.plans.lineage import materialized
-from clickwake.plans.skew import NO_SALTING, Salting
+from clickwake.plans.skew import NO_SALTING, Salting, join_summary
 from clickwake.sources.lines import malformed, parse_provider_payments, well_formed
 from clickwake.sources.tables import ORDER_EVENTS, PROVIDER_PAYMENT_LINES
 from clickwake.streaming.job import RunOptions, StreamJob
@@ -47,8 +47,9 @@ def settlement_verdicts(
         .when(F.col("charge_count") > 0, "charged_unpaid")
         .otherwise("abandoned")
     )
-    orders = order_outcomes(events).join(money, "order_id", "left").fillna({"charge_count": 0})
-    return orders.select("create_event_id", "order_id", "charge_count", verdict.alias("verdict"))
+    orders = join_summary(order_outcomes(events), money, "order_id", "left")
+    charges = F.zeroifnull("charge_count").alias("charge_count")
+    return orders.select("create_event_id", "order_id", charges, verdict.alias("verdict"))
 
 
 def order_settlement_audit(spark: SparkSession, data_dir: str) -> DataFrame:

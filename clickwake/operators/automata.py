@@ -7,7 +7,7 @@ scanned at once.
 """
 
 import pickle
-from collections.abc import Hashable, Iterable, Iterator
+from collections.abc import Callable, Hashable, Iterable, Iterator
 from itertools import chain
 from typing import Any, Protocol
 
@@ -30,8 +30,8 @@ class Automaton(Protocol):
     def enter(self, stored: Any) -> Hashable:
         """Return the state for a Spark value of ``state_type``, or the initial one for None."""
 
-    def step(self, state: Hashable, symbol: Any) -> Hashable:
-        """Return the state after one row."""
+    def stepper(self) -> Callable[[Hashable, Any], Hashable]:
+        """Return the function from a state and a symbol to the next state, once per task."""
 
     def summarize(self, symbols: Iterable[Any]) -> Any:
         """Condense a segment's rows to plain values, of a size that does not grow with them."""
@@ -61,7 +61,7 @@ def scan(
     arrow_type = to_arrow_type(schema["state_after"].dataType)
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        state, step = automaton.enter(None), automaton.step
+        state, step = automaton.enter(None), automaton.stepper()
         for batch in batches:
             opens = batch["_opens"].to_numpy(zero_copy_only=False)
             entries = iter(batch["_entry"].filter(batch["_opens"]).to_pylist())

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from clickwake.functions.rows import map_partition_rows
 from clickwake.plans.lineage import materialized
+from clickwake.plans.skew import join_summary
 
 EDGES_PER_CHUNK = 500_000
 
@@ -45,14 +46,14 @@ def _least_roots(links: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Move every link from its root to that root's own least neighbour, if it has a lesser one."""
     onward = _least_roots(links).withColumnRenamed("node", "root")
-    moved = links.join(onward, "root", "left")
+    moved = join_summary(links, onward, "root", "left")
     return moved.select("node", F.coalesce("least", "root").alias("root"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link a node and all its roots to the least of those roots."""
     other_end = F.when(F.col("root") == F.col("least"), F.col("node")).otherwise(F.col("root"))
-    joined = links.join(_least_roots(links), "node")
+    joined = join_summary(links, _least_roots(links), "node", "inner")
     return joined.select(other_end.alias("node"), F.col("least").alias("root")).distinct()
 
 

@@ -1,12 +1,14 @@
 """Looking things up by time in stored tables, without forming pairs of rows."""
 
-import json
 from collections.abc import Mapping, Sequence
+from operator import itemgetter
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickwake.functions.search import array_constant, with_rank
+from clickwake.functions.columns import computed_once
+from clickwake.functions.rows import extended_schema
+from clickwake.functions.search import with_rank
 from clickwake.functions.time import shifted
 from clickwake.operators.timeline import Timeline, highest, last_seen, total
 from clickwake.plans.lineage import constant_table
@@ -27,7 +29,7 @@ def count_in_span(
 
     ``counts`` names conditions on events. For each, the result has ``<name>`` and also
     ``<name>_before``, the number of such events before the span. ``latest_event_ms`` is the time
-    of the last event up to the span's end. Equal probe rows become one, and null keys count 0.
+    of the last event up to the span's end. Probe rows must be distinct, and null keys count 0.
 
     Events and the two ends of each span are sorted together, and a count is the difference of
     two running totals. So the work grows with the rows, not with the number of close pairs.
@@ -36,18 +38,17 @@ def count_in_span(
     start, event, end = -1, 0, 1
     span_start, span_end = (shifted(probe_time, offset) for offset in span_ms)
     ends = F.stack(F.lit(2), span_start, F.lit(start), span_end, F.lit(end))
+    # Ordering by a hash of the whole row lets a cut fall among rows that share one time.
+    spread = F.hash("*").alias("_spread")
     event_marks = events.dropna(subset=[*keys, event_time]).select(
         *keys,
         F.col(event_time).alias("_at"),
         F.lit(event).alias("_mark"),
+        spread,
         *(condition.cast("int").alias(name) for name, condition in counts.items()),
     )
-    marks = probes.select("*", ends.alias("_at", "_mark")).unionByName(
-        event_marks.groupBy(*keys, "_at", "_mark").agg(*(F.sum(n).alias(n) for n in counts)),
-        allowMissingColumns=True,
-    )
-    # The hash lets a cut fall among probes that share one time.
-    marks = marks.withColumn("_spread", F.hash(*probes.columns))
+    probe_marks = probes.select("*", ends.alias("_at", "_mark"), spread)
+    marks = probe_marks.unionByName(event_marks, allowMissingColumns=True)
     totals = Timeline.of(marks, keys, ["_at", "_mark", "_spread"]).running(
         latest_event_ms=highest(F.when(F.col("_mark") == event, F.col("_at"))),
         **{name: total(name) for name in counts},
@@ -88,14 +89,11 @@ def version_in_force(
         found = timeline.running(_version=last_seen("_version")).rows().where("_is_row")
         return found.select(*rows.columns, "_version.*")
 
-    start_times = json.dumps(sorted(version[valid_from] for version in few))
-    starts = array_constant(start_times, versions.schema[valid_from].dataType)
-    # Exploding one element shields the search from the null filter that a join may imply.
-    latest_start = F.explode(F.array(F.get(starts, F.col("_started") - 1)))
-    table = constant_table(rows.sparkSession, few, versions.schema)
-    found = (
-        with_rank(rows, "_started", F.col(time), starts, len(few))
-        .withColumn(valid_from, latest_start)
-        .join(F.broadcast(table), valid_from, "left")
-    )
-    return found.select(*rows.columns, *versions.columns)
+    few.sort(key=itemgetter(valid_from))
+    numbered = [(*version, number) for number, version in enumerate(few, 1)]
+    schema = extended_schema(versions, versions.columns, "_version_no int")
+    table = constant_table(rows.sparkSession, numbered, schema)
+    ranked = with_rank(rows, "_version_no", F.col(time), [version[valid_from] for version in few])
+    # A join may imply a filter on its key.
+    ranked = ranked.withColumn("_version_no", computed_once("_version_no"))
+    return ranked.join(F.broadcast(table), "_version_no", "left").drop("_version_no")

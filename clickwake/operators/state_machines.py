@@ -4,7 +4,8 @@ Every machine starts in ``initial``. A move to ``matched`` accepts the event and
 as it is. A move to ``terminal``, or an event for which there is no move, starts over.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,7 +19,11 @@ INITIAL, MATCHED, TERMINAL = "initial", "matched", "terminal"
 # Every task holds all transitions of the machines that it runs.
 MAX_TRANSITIONS = 200_000
 
+_REMEMBERED_STEPS = 4_096
+
 Transition = tuple[str, str, str, str]
+JointState = tuple[str, ...]
+Place = tuple[int, str]  # A machine's number and one of its states.
 
 
 class StateMachines:
@@ -36,29 +41,47 @@ class StateMachines:
             moves[machine][source, symbol] = special.get(target, target)
         self._moves = list(moves.values())
 
-    def enter(self, stored: Sequence[str] | None) -> tuple[str, ...]:
+    def enter(self, stored: Sequence[str] | None) -> JointState:
         return (INITIAL,) * len(self.names) if stored is None else tuple(stored)
 
-    def step(self, state: tuple[str, ...], symbol: str | None) -> tuple[str, ...]:
-        return tuple([moves.get((now, symbol), INITIAL) for moves, now in zip(self._moves, state)])
+    def stepper(self) -> Callable[[JointState, str | None], JointState]:
+        @lru_cache(_REMEMBERED_STEPS)
+        def step(state: JointState, symbol: str | None) -> JointState:
+            return tuple(self._move(place, symbol) for place in enumerate(state))
 
-    def summarize(self, symbols: Iterable[str | None]) -> list[dict[str, list[str]]]:
-        """Per machine, map each possible exit state to the entry states that lead to it."""
-        walks = [{state: [state] for state in (INITIAL, *moves.values())} for moves in self._moves]
-        for symbol in symbols:
-            for index, moves in enumerate(self._moves):
-                merged = {}
-                for now, entries in walks[index].items():
-                    after = moves.get((now, symbol), INITIAL)
-                    merged[after] = merged[after] + entries if after in merged else entries
-                walks[index] = merged
-        return walks
-
-    def skip(self, state: tuple[str, ...], summary: list[dict[str, list[str]]]) -> tuple[str, ...]:
-        return tuple(
-            next(after for after, entries in walk.items() if now in entries)
-            for walk, now in zip(summary, state)
+        return step
+
+    def summarize(self, symbols: Iterable[str | None]) -> dict[Place, str]:
+        """Walk from every state of every machine at once, and return where each walk ends.
+
+        Walks that meet go on as one, which for most machines happens within a few rows.
+        """
+
+        @lru_cache(_REMEMBERED_STEPS)
+        def advance(walks: tuple[Place, ...], symbol: str | None) -> tuple[tuple, list[int]]:
+            numbers: dict[Place, int] = {}
+            moved = [(place[0], self._move(place, symbol)) for place in walks]
+            renumbered = [numbers.setdefault(place, len(numbers)) for place in moved]
+            return tuple(numbers), renumbered
+
+        entries = walks = tuple(
+            (machine_no, state)
+            for machine_no, moves in enumerate(self._moves)
+            for state in {INITIAL, *moves.values()}
         )
+        walk_numbers = range(len(entries))
+        for symbol in symbols:
+            walks, renumbered = advance(walks, symbol)
+            if len(walks) < len(renumbered):
+                walk_numbers = [renumbered[number] for number in walk_numbers]
+        return {entry: walks[number][1] for entry, number in zip(entries, walk_numbers)}
+
+    def skip(self, state: JointState, summary: dict[Place, str]) -> JointState:
+        return tuple(summary[place] for place in enumerate(state))
+
+    def _move(self, place: Place, symbol: str | None) -> str:
+        machine_no, state = place
+        return self._moves[machine_no].get((state, symbol), INITIAL)
 
 
 def trace_states(

@@ -2,7 +2,7 @@
 
 from bisect import bisect_right
 from collections import deque
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -36,7 +36,10 @@ class _PendingReport:
     def enter(self, stored: int | None) -> int | None:
         return stored
 
-    def step(self, report: int | None, time: int) -> int:
+    def stepper(self) -> Callable[[int | None, int], int]:
+        return self._step
+
+    def _step(self, report: int | None, time: int) -> int:
         if report is not None and time <= report:
             return report
         return min(time + self.period_ms, MAX_MS)
@@ -58,7 +61,7 @@ class _PendingReport:
                 openers.append(time)
                 restarted.append(time)
             if restarted:
-                chains.append((self.step(None, time), restarted))
+                chains.append((self._step(None, time), restarted))
         return openers, {opener: report for report, group in chains for opener in group}
 
     def skip(self, report: int | None, summary: tuple[list[int], dict[int, int]]) -> int:
@@ -70,19 +73,19 @@ class _PendingReport:
 def periodic_totals(
     counts: DataFrame,
     keys: Sequence[str],
-    time: str,
+    order: Sequence[str],
     period_ms: int,
     opening: DataFrame | None = None,
 ) -> DataFrame:
     """Report each key's cumulative ``count`` at a ``report_ms`` that its own events schedule.
 
     An event that finds no report pending schedules one ``period_ms`` later, and the report covers
-    all events up to and including that time. ``counts`` has a ``count`` per key and time, and
-    ``opening`` a ``count`` per key from before these events.
+    all events up to and including that time. ``order`` starts with the time. Each row stands for
+    ``count`` events, and ``opening`` has each key's ``count`` from before these rows.
     """
-    timeline = summing_timeline(counts, keys, [time], {"count": F.col("count")}, opening)
+    timeline = summing_timeline(counts, keys, order, {"count": F.col("count")}, opening)
     return (
-        scan(timeline, _PendingReport(period_ms), time)
+        scan(timeline, _PendingReport(period_ms), order[0])
         .groupBy(*keys, F.col("state_after").alias("report_ms"))
         .agg(F.max("count").alias("count"))
     )

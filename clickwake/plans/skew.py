@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickwake.functions.search import array_constant, with_rank
+from clickwake.functions.search import with_rank
 from clickwake.session import shuffle_width
 
 # A share is the number of rows that one task should get of a single key. There are several
@@ -26,6 +26,9 @@ MIN_ROWS_PER_SHARE = 25_000
 SEGMENT = "_segment"
 SALT = "_salt"
 
+# The number of shares that each hot key holds, by the key's hash.
+HotKeys = Mapping[int, int]
+
 
 def min_rows_per_share(spark: SparkSession) -> int:
     """Return the size below which a key is not worth splitting."""
@@ -60,11 +63,12 @@ def cut_into_segments(
     if not found or not found.cut_keys:
         return rows.withColumn(SEGMENT, F.lit(0)), None
     is_hot = has_key_among(keys, set(found.cut_keys))
-    cuts = array_constant(found.cuts, positions.schema["position"].dataType)
-    return with_rank(rows, SEGMENT, F.when(is_hot, position), cuts, len(found.cut_keys)), is_hot
+    return with_rank(rows, SEGMENT, F.when(is_hot, position), json.loads(found.cuts)), is_hot
 
 
 def _cuts(sample: DataFrame) -> DataFrame:
+    """Sort the bounded sample in one task, and cut wherever one key fills a whole share."""
+
     def is_cut(candidate: Column, index: Column) -> Column:
         one_share_earlier = F.get("sample", index - SAMPLES_PER_SHARE)
         return (index % SAMPLES_PER_SHARE == 0) & (one_share_earlier["_key"] == candidate["_key"])
@@ -76,8 +80,8 @@ def _cuts(sample: DataFrame) -> DataFrame:
     )
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str], min_share: int = 0) -> dict[int, int]:
-    """Map the hash of each key that holds two or more shares of the rows to its shares."""
+def hot_keys(rows: DataFrame, keys: Sequence[str], min_share: int = 0) -> HotKeys:
+    """Find the keys that hold two or more shares of the rows."""
     sample = _sample(rows.select(_key_hash(keys).alias("key_hash")), min_share)
     if sample is None:
         return {}
@@ -90,6 +94,23 @@ def has_key_among(keys: Sequence[str], key_hashes: Collection[int]) -> Column:
     return _key_hash(keys).isin(sorted(key_hashes))
 
 
+def share_count(keys: Sequence[str], hot: HotKeys) -> Column:
+    """Return the number of shares of a row's key, which is 1 unless the key is hot."""
+    if not hot:
+        return F.lit(1)
+    by_hash = F.map_from_arrays(F.lit(list(hot)), F.lit(list(hot.values())))
+    return F.when(has_key_among(keys, hot), by_hash[_key_hash(keys)]).otherwise(1)
+
+
+def join_summary(rows: DataFrame, summary: DataFrame, on: str | list[str], how: str) -> DataFrame:
+    """Join rows with an aggregate by the join keys, in a way that lets Spark split a hot key.
+
+    Adaptive execution splits a skewed join only if both sides come straight from a shuffle. An
+    aggregate by the same keys would need none, so it is made to forget its partitioning.
+    """
+    return rows.join(summary.hint("rebalance"), on, how)
+
+
 @dataclass(frozen=True)
 class Salting:
     """Spreads the hot keys of an inner join. Streams need this, as Spark re-plans only batches.
@@ -98,16 +119,15 @@ class Salting:
     key's rows are repeated once per salt, so every pair still meets exactly once.
     """
 
-    left: Mapping[int, int]
-    right: Mapping[int, int]
+    left: HotKeys
+    right: HotKeys
 
     @classmethod
-    def measure(cls, left: DataFrame, right: DataFrame, keys: Sequence[str]) -> "Salting":
-        """Find the hot keys in stored rows of both sides."""
-        on_left, on_right = hot_keys(left, keys), hot_keys(right, keys)
+    def of(cls, on_left: HotKeys, on_right: HotKeys) -> "Salting":
+        """Salt each hot key on the side where it has more shares."""
         return cls(
-            {key: salts for key, salts in on_left.items() if salts >= on_right.get(key, 0)},
-            {key: salts for key, salts in on_right.items() if salts > on_left.get(key, 0)},
+            {key: shares for key, shares in on_left.items() if shares >= on_right.get(key, 0)},
+            {key: shares for key, shares in on_right.items() if shares > on_left.get(key, 0)},
         )
 
     def apply(
@@ -119,27 +139,12 @@ class Salting:
             _salted(right, keys, drawn=self.right, repeated=self.left),
         )
 
-    def to_json(self) -> str:
-        """Return a form that a streaming job can store, since its salting must never change."""
-        return json.dumps([list(self.left.items()), list(self.right.items())])
-
-    @classmethod
-    def from_json(cls, text: str) -> "Salting":
-        """Read what :meth:`to_json` wrote."""
-        return cls(*map(dict, json.loads(text)))
-
 
 NO_SALTING = Salting({}, {})
 
 
-def _salted(
-    rows: DataFrame, keys: Sequence[str], drawn: Mapping[int, int], repeated: Mapping[int, int]
-) -> DataFrame:
-    def salt_count(counts: Mapping[int, int]) -> Column:
-        by_hash = F.map_from_arrays(F.lit(list(counts)), F.lit(list(counts.values())))
-        return F.when(has_key_among(keys, counts), by_hash[_key_hash(keys)]).otherwise(1)
-
-    salt = F.pmod(F.hash(*rows.columns), salt_count(drawn)) if drawn else F.lit(0)
+def _salted(rows: DataFrame, keys: Sequence[str], drawn: HotKeys, repeated: HotKeys) -> DataFrame:
+    salt = F.pmod(F.hash(*rows.columns), share_count(keys, drawn)) if drawn else F.lit(0)
     if repeated:
-        salt = F.explode(F.sequence(salt, salt + salt_count(repeated) - 1))
+        salt = F.explode(F.sequence(salt, salt + share_count(keys, repeated) - 1))
     return rows.withColumn(SALT, salt)

@@ -37,7 +37,7 @@ def shuffle_width(spark: SparkSession) -> int:
     """Return the number of tasks that a shuffle should feed.
 
     This is the session's own setting. Only an unconfigured local session gets its core count
-    instead, because Spark's default of 200 would mean 200 state stores on one machine.
+    instead of Spark's default of 200.
     """
     key = "spark.sql.shuffle.partitions"
     if is_local(spark) and spark.conf.get(key, None) is None:

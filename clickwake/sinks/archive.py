@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickwake.functions.text import single_line
+from clickwake.plans.lineage import constant_table
+from clickwake.storage import matching
 
 BUCKET = "bucket_start_ms"
 GIB = 1 << 30
@@ -36,5 +38,7 @@ class TextArchive:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """Return every archived line with its bucket."""
+        if not matching(spark, f"{self.path}/{BUCKET}=*"):
+            return constant_table(spark, [], f"{BUCKET} bigint, line string")
         schema = f"line string, {BUCKET} bigint, version bigint"
         return spark.read.schema(schema).format("text").load(self.path).select(BUCKET, "line")

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from clickwake.plans.skew import join_summary
 from clickwake.storage import OwnFolders, matching
 
 _VERSION = "version"
@@ -93,7 +94,7 @@ class SnapshotTable(VersionedTable):
     """A table that each version replaces whole. It suits content that stays small.
 
     Superseded folders are removed only by the process that wrote them. Others are never read
-    again and can be left to the storage's retention rules.
+    again, and an operator may delete them.
     """
 
     # The newest version, the one from which a repeated batch starts, and one for slow readers.
@@ -134,7 +135,8 @@ class UpsertTable(VersionedTable):
             version = max(self.versions(), default=-1) + 1
         current = self._current(before=version)
         if current and self._generation(current[0]) != self._generation(version):
-            rows = self._latest(self._scan(current).unionByName(self._stamped(rows, version)))
+            changes = rows.withColumn(_VERSION, F.lit(version))
+            rows = self._latest(self._scan(current).unionByName(changes))
             self._retire(self.versions(before=current[0]))
         self._own.claim(self._folder(version))
         self._write(rows, version)
@@ -146,7 +148,7 @@ class UpsertTable(VersionedTable):
 
     def read(self) -> DataFrame:
         """Return the current row of every key."""
-        return self._latest(self._scan(self._current()))
+        return self._merged(self._current())
 
     def read_before(self, version: int, among: DataFrame | None = None) -> DataFrame | None:
         """Return the rows that a version started from, or None for the first.
@@ -154,12 +156,13 @@ class UpsertTable(VersionedTable):
         ``among`` narrows them to those that match one of its rows. Its columns must be keys.
         """
         current = self._current(before=version)
-        if not current:
-            return None
-        rows = self._scan(current)
+        return self._merged(current, among) if current else None
+
+    def _merged(self, versions: Sequence[int], among: DataFrame | None = None) -> DataFrame:
+        rows = self._scan(versions)
         if among is not None:
-            rows = rows.join(among.distinct(), among.columns, "semi").select(*rows.columns)
-        return self._latest(rows)
+            rows = join_summary(rows, among.distinct(), among.columns, "semi").select(*rows.columns)
+        return self._latest(rows) if len(versions) > 1 else rows.drop(_VERSION)
 
     def _generation(self, version: int) -> int:
         return version // self.COMPACT_EVERY
@@ -173,7 +176,3 @@ class UpsertTable(VersionedTable):
         values = F.struct(*(name for name in names if name not in self.keys))
         newest = rows.groupBy(*self.keys).agg(F.max_by(values, _VERSION).alias("_values"))
         return newest.select(*self.keys, "_values.*").select(*names)
-
-    @staticmethod
-    def _stamped(rows: DataFrame, version: int) -> DataFrame:
-        return rows.withColumn(_VERSION, F.lit(version))

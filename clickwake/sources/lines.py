@@ -1,10 +1,12 @@
 """Text files, and typed records from delimited lines."""
 
+import re
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickwake.functions.columns import computed_once
 from clickwake.functions.text import single_line, strict_integer, strip_padding
 
 PARSE_ERROR = "parse_error"
@@ -30,16 +32,16 @@ def append_lines(rows: DataFrame, folder: str) -> None:
 
 
 def parse_delimited(
-    lines: DataFrame, fields: Sequence[str], separator: Column | str, strict: bool = False
+    lines: DataFrame, fields: Sequence[str], separator: str | Column, strict: bool = False
 ) -> DataFrame:
     """Split the ``line`` column of a table or stream into trimmed text fields and a ``ts_ms``.
 
+    The separator is plain text, or a column that holds a regular expression for each row.
     There is no quoting, empty fields are kept, and surplus fields are ignored. A bad line gets a
     ``parse_error`` and null fields, or fails the job if ``strict`` is set.
     """
-    pattern = F.concat(F.lit(r"\Q"), F.lit(separator), F.lit(r"\E"))
-    # Exploding one element keeps later filters from being pushed down and splitting the line again.
-    pieces = F.explode(F.array(F.split("line", pattern, len(fields) + 2)))
+    pattern = re.escape(separator) if isinstance(separator, str) else separator
+    pieces = F.split("line", pattern, len(fields) + 2)
     last_field = F.get("_pieces", len(fields))
     time = strict_integer(strip_padding(last_field))
     error = F.when(last_field.isNull(), TOO_FEW_FIELDS).when(F.col("_time").isNull(), BAD_TIME)
@@ -48,8 +50,8 @@ def parse_delimited(
         for index, name in enumerate(fields)
     }
     parsed = (
-        lines.withColumn("_pieces", pieces)
-        .withColumn("_time", F.explode(F.array(time)))
+        lines.withColumn("_pieces", computed_once(pieces))
+        .withColumn("_time", computed_once(time))
         .withColumns({**values, "ts_ms": F.col("_time"), PARSE_ERROR: error})
         .drop("_pieces", "_time")
     )
@@ -77,8 +79,8 @@ def parse_clicks(
     strict: bool = False,
 ) -> DataFrame:
     """Parse ``user url time`` lines, with the separator that each row's ``feed`` uses."""
-    special = [F.when(F.col("feed") == feed, separator) for feed, separator in separators.items()]
-    separator = F.coalesce(*special, F.lit(default_separator))
+    special = [F.when(F.col("feed") == feed, re.escape(text)) for feed, text in separators.items()]
+    separator = F.coalesce(*special, F.lit(re.escape(default_separator)))
     return parse_delimited(lines, CLICK_FIELDS, separator, strict)
 
 

@@ -1,6 +1,8 @@
 """What every streaming job shares: its inputs, its state folder, and how it starts and stops."""
 
-from collections.abc import Callable, Mapping, Sequence
+import json
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,8 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
 from clickwake.operators.event_time import END_OF_TIME_MS, with_event_time
-from clickwake.plans.skew import Salting
-from clickwake.session import default_settings, shuffle_width
+from clickwake.plans.skew import HotKeys, Salting, hot_keys
+from clickwake.session import changed_settings, default_settings, is_local, shuffle_width
 from clickwake.sources.tables import Feed
 from clickwake.storage import create_text, exists, make_folder, qualified, read_text
 
@@ -93,12 +95,19 @@ class StreamJob:
         now_ms = F.unix_millis(F.current_timestamp())
         return beats.option("numPartitions", 1).load().select(now_ms.alias("tick_ms"))
 
-    def salting(self, left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Salting:
-        """Measure a join's hot keys in the input stored at the first start, and keep to them."""
-        path = self.state_path("salting.json")
+    def hot_keys(self, name: str, stored: DataFrame, keys: Sequence[str]) -> HotKeys:
+        """Measure hot keys in the input that is stored at the job's first start.
+
+        Later runs get the same answer, since saved state is laid out by it.
+        """
+        path = self.state_path(f"hot-keys/{name}.json")
         if not exists(self.spark, path):
-            create_text(self.spark, path, Salting.measure(left, right, keys).to_json())
-        return Salting.from_json(read_text(self.spark, path))
+            create_text(self.spark, path, json.dumps(list(hot_keys(stored, keys).items())))
+        return dict(json.loads(read_text(self.spark, path)))
+
+    def salting(self, left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Salting:
+        """Return the salting for a join, given the stored input of its two sides."""
+        return Salting.of(self.hot_keys("left", left, keys), self.hot_keys("right", right, keys))
 
     def run(self, outputs: Outputs, watch: Watch | None = None) -> None:
         """Run the named outputs side by side until they finish or one of them fails.
@@ -123,7 +132,7 @@ class StreamJob:
     def _run_queries(self, outputs: Outputs, watch: Watch | None) -> None:
         running: list[StreamingQuery] = []
         try:
-            with default_settings(self.spark, self._settings()):
+            with self._start_settings():
                 for name, writer in outputs.items():
                     writer = writer.option("checkpointLocation", self.checkpoint_path(name))
                     running.append(writer.trigger(**self._trigger()).start())
@@ -137,12 +146,19 @@ class StreamJob:
             for query in running:
                 query.stop()
 
-    def _settings(self) -> dict[str, str]:
-        return {
-            "spark.sql.shuffle.partitions": str(shuffle_width(self.spark)),
-            **_STATE_SETTINGS,
-            **(_FILE_SCHEME_SETTINGS if self._state.startswith("file:") else {}),
-        }
+    @contextmanager
+    def _start_settings(self) -> Iterator[None]:
+        """A query copies the session's settings when it starts, so they need to hold only then."""
+        width = shuffle_width(self.spark)
+        if is_local(self.spark):
+            # Every partition has its own state store, and one machine gains nothing from more.
+            width = min(width, self.spark.sparkContext.defaultParallelism)
+        on_files = _FILE_SCHEME_SETTINGS if self._state.startswith("file:") else {}
+        with (
+            changed_settings(self.spark, {"spark.sql.shuffle.partitions": str(width)}),
+            default_settings(self.spark, _STATE_SETTINGS | on_files),
+        ):
+            yield
 
     def _trigger(self) -> dict[str, bool | str]:
         if self.options.every_seconds is None:

@@ -66,7 +66,10 @@ def in_order(
 
 
 def _logged_watermark(job: StreamJob, checkpoint: str, batch_id: int) -> int:
-    """Read a batch's watermark from the checkpoint, as ``foreachBatch`` is not told it."""
+    """Read a batch's watermark from the checkpoint, as ``foreachBatch`` is not told it.
+
+    Spark logs it before the batch runs and uses the logged value again if the batch is repeated.
+    """
     _, metadata, *_ = read_text(job.spark, f"{checkpoint}/offsets/{batch_id}").splitlines()
     watermark_ms = json.loads(metadata)["batchWatermarkMs"]
     if watermark_ms < EARLIEST_MS:

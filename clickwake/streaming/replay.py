@@ -1,5 +1,6 @@
 """Backfilling: running a streaming job over stored history, as though the history arrived now."""
 
+import math
 from collections.abc import Callable
 from functools import reduce
 from itertools import pairwise
@@ -7,10 +8,13 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickwake.session import default_settings
+from clickwake.session import default_settings, shuffle_width
 from clickwake.storage import make_folder, scratch_folder
 from clickwake.streaming.job import RunOptions
 
+# A watermark moves only between micro-batches, so a job's state can be as large as one part.
+ROWS_PER_TASK = 2_000_000
+
 # Without a class loader of its own, a restarted query reuses the code compiled for the last one.
 _RESTART_SETTINGS = {"spark.sql.artifact.isolation.enabled": "false"}
 
@@ -24,7 +28,7 @@ def replay(
     job: Callable[..., None],
     *histories: DataFrame,
     by: str = "received_ms",
-    parts: int = 2,
+    parts: int | None = None,
     land: Callable[[DataFrame, str], None] = append_parquet,
     start_empty: bool = False,
     **settings,
@@ -38,7 +42,7 @@ def replay(
         job: Called as ``job(spark, *input_folders, output, state, options=..., **settings)``.
         histories: One table per input of the job.
         by: The column to replay by. Rows with equal values stay in one part.
-        parts: More parts mean smaller micro-batches and less state at a time.
+        parts: By default at least two, and enough to keep to ``ROWS_PER_TASK``.
         land: Adds a part to an input folder.
         start_empty: Start the job once before any input exists.
     """
@@ -61,8 +65,11 @@ def replay(
     return output
 
 
-def _slices(histories: tuple[DataFrame, ...], by: str, parts: int) -> list[Column]:
+def _slices(histories: tuple[DataFrame, ...], by: str, parts: int | None) -> list[Column]:
     values = reduce(DataFrame.union, (history.select(by) for history in histories))
+    if parts is None:
+        rows_per_part = ROWS_PER_TASK * shuffle_width(values.sparkSession)
+        parts = max(2, math.ceil(values.count() / rows_per_part))
     shares = [part / parts for part in range(1, parts)]
     cuts = shares and values.agg(F.percentile_approx(by, shares, 100 * parts)).first()[0]
     if not cuts:

@@ -19,9 +19,10 @@ from clickwake.streaming.ordered import COPIES, OrderedBatch, in_order
 from clickwake.streaming.outputs import MicroBatch, Publish, each_batch
 
 
-def summed(keys: Sequence[str], additions: DataFrame, earlier: DataFrame | None) -> DataFrame:
+def summed(keys: Sequence[str], rows: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
     """Sum every column but the keys, over new rows and the totals from before, if there are any."""
-    rows = additions if earlier is None else additions.unionByName(earlier)
+    if earlier is not None:
+        rows = rows.unionByName(earlier)
     sums = [F.sum(name).alias(name) for name in rows.columns if name not in keys]
     return rows.groupBy(*keys).agg(*sums)
 
@@ -63,7 +64,7 @@ def stream_periodic_totals(
     def step(batch: OrderedBatch) -> DataFrame:
         counts = batch.rows.withColumnRenamed(COPIES, "count")
         opening = _opening_totals(batch, totals, counts)
-        reports = batch.cached(periodic_totals(counts, keys, time, period_ms, opening))
+        reports = batch.cached(periodic_totals(counts, keys, [time], period_ms, opening))
         is_due = F.col("report_ms") <= batch.watermark_ms
         publish(reports.where(is_due), batch.id)
         totals.upsert(reports.groupBy(*keys).agg(F.max("count").alias("count")), batch.id)

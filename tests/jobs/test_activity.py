@@ -75,3 +75,10 @@ def test_wall_clock_followups_wait_for_their_time_and_survive_a_restart(spark, l
     fired = spark.read.parquet(job.output).where("kind = 'followup'").collect()
     assert sorted(row.view_id for row in fired) == [1, 2, 3]
     assert all(row.logged_ms >= row.due_ms == row.processed_ms + 1_500 for row in fired)
+
+
+def test_every_stored_view_gets_one_arrival_and_one_wall_clock_followup(spark, awkward_dir):
+    log = followups.wall_clock_followups_stream(spark, awkward_dir)
+    expected = "SELECT unnest(['arrival', 'followup']) AS kind, view_id FROM page_views"
+    assert_matches_sql(log.select("kind", "view_id"), awkward_dir, expected)
+    assert log.where("kind = 'followup' AND logged_ms < processed_ms + 10000").isEmpty()

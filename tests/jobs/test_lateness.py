@@ -65,3 +65,11 @@ def test_monitor_logs_watermark_late_drops_and_shrinking_state(spark, live):
     assert [row.state_rows for row in log] == [2, 1, 1, 0]
     assert [row.watermark_ms for row in log[:3]] == [None, 54_999, 54_999]
     assert [row.dropped_late_rows for row in log] == [0, 0, 1, 0]
+
+
+def test_monitored_replay_logs_every_batch_and_ends_without_state(spark, awkward_dir):
+    log = sorted(monitoring.live_watermark_monitor_stream(spark, awkward_dir).collect())
+    assert [row.batch_id for row in log] == list(range(len(log)))
+    watermarks = [row.watermark_ms for row in log if row.watermark_ms]
+    assert watermarks == sorted(watermarks)
+    assert max(row.state_rows for row in log) > log[-1].state_rows == 0

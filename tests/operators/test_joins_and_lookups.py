@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from clickwake.operators.joins import history_join, interval_join, window_join
 from clickwake.operators.lookups import count_in_span, version_in_force
 from clickwake.operators.windows import Windows
-from clickwake.plans.skew import SALT, Salting
+from clickwake.plans.skew import SALT, Salting, hot_keys, join_summary
+from clickwake.session import changed_settings
 from tests.support import bag, frame, physical_plan
 
 TIMES = ("left_ms", "right_ms")
@@ -32,7 +33,7 @@ def sides(spark):
 
 @pytest.fixture(scope="module")
 def salting(sides):
-    return Salting.from_json(Salting.measure(*sides, ["key"]).to_json())
+    return Salting.of(*(hot_keys(side, ["key"]) for side in sides))
 
 
 def ids(pairs):
@@ -46,6 +47,19 @@ def test_salting_spreads_each_hot_key_and_keeps_every_pair_once(sides, salting):
     assert ids(history_join(*sides, ["key"], salting)) == bag((a[2], b[2]) for a, b in SAME_KEY)
 
 
+def test_spark_splits_a_hot_key_when_joining_with_a_summary(spark):
+    tiny_cluster = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    }
+    rows = spark.range(20_000).withColumn("key", F.least("id", F.lit(100)))
+    with changed_settings(spark, tiny_cluster):
+        joined = join_summary(rows, rows.groupBy("key").count(), "key", "left")
+        assert len(joined.collect()) == 20_000
+    assert "skew=true" in physical_plan(joined)
+
+
 @pytest.mark.parametrize("span", [(-5, 10), (0, 0), (3, 9), (-20, -7)], ids=str)
 def test_interval_join_includes_both_ends(sides, salting, span):
     pairs = interval_join(*sides, ["key"], TIMES, span, salting)

@@ -55,7 +55,7 @@ def test_periodic_totals(spark, span):
                 report = time + 10
                 expected.append((key, report, sum(row[1] <= report for row in rows)))
     counts = frame(spark, SCHEMA, events(span)).withColumn("count", F.lit(1))
-    assert bag(periodic_totals(counts, ["key"], "time", 10)) == bag(expected)
+    assert bag(periodic_totals(counts, ["key"], ["time", "id"], 10)) == bag(expected)
 
 
 @pytest.mark.parametrize("span", [300, 3_000], ids=["dense", "sparse"])

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from clickwake.jobs.actions.journeys import user_actions, with_previous_action
 from clickwake.operators.lookups import version_in_force
 from clickwake.operators.ranking import top_rows
-from clickwake.operators.routing import merge_sides
+from clickwake.operators.routing import merge_sides, split_sides
 from clickwake.operators.timeline import Timeline
 from clickwake.sinks.tables import AppendTable, UpsertTable
 from clickwake.sources.tables import ACTION_ARRIVAL, ACTION_RULES, USER_ACTIONS
@@ -84,11 +84,7 @@ def alert_on_rule_matches(
     }
 
     def update(batch: MicroBatch) -> None:
-        arrived = batch.cached(batch.rows)
-        recent, new_rules = (
-            arrived.where(F.col("side") == side).select(*stream.columns)
-            for side, stream in streams.items()
-        )
+        recent, new_rules = split_sides(batch.cached(batch.rows), streams)
         known_rules.upsert(new_rules, batch.id)
         earlier = last_actions.read_before(batch.id, among=recent.select("user_id"))
         if earlier is not None:

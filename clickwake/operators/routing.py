@@ -57,6 +57,12 @@ def merge_sides(sides: Mapping[str | int, DataFrame], column: str = "side") -> D
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tagged)
 
 
+def split_sides(merged: DataFrame, sides: Mapping[str, DataFrame]) -> list[DataFrame]:
+    """Undo :func:`merge_sides`, as is needed to get several streams into one micro-batch."""
+    side = F.col("side")
+    return [merged.where(side == name).select(*rows.columns) for name, rows in sides.items()]
+
+
 def spread_by_remainder(rows: DataFrame, key: ColumnOrName, outputs: int) -> DataFrame:
     """Add ``output_no``: the non-negative remainder of the key's own value, not of its hash."""
     if outputs < 1:

@@ -1,6 +1,7 @@
 """What every streaming job shares: its inputs, its state folder, and how it starts and stops."""
 
 import json
+import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -13,7 +14,7 @@ from clickwake.operators.event_time import END_OF_TIME_MS, with_event_time
 from clickwake.plans.skew import HotKeys, Salting, hot_keys
 from clickwake.session import changed_settings, default_settings, is_local, shuffle_width
 from clickwake.sources.tables import Feed
-from clickwake.storage import create_text, exists, make_folder, qualified, read_text
+from clickwake.storage import create_text, exists, make_folder, matching, qualified, read_text
 
 _STREAMING = "org.apache.spark.sql.execution.streaming"
 
@@ -64,7 +65,7 @@ class StreamJob:
         self.spark = spark
         self.options = options
         self._state = qualified(spark, state)
-        self._end_marker: str | None = None
+        self._end_markers: str | None = None
 
     def state_path(self, name: str) -> str:
         """Return the place for a table that the job carries between micro-batches."""
@@ -84,9 +85,9 @@ class StreamJob:
 
     def with_event_time(self, rows: DataFrame, disorder_ms: int, time: str = "ts_ms") -> DataFrame:
         """Give a stream a watermark that goes to the end of time when the job is drained."""
-        folder = make_folder(self.spark, self.state_path("end-of-input"))
-        self._end_marker = f"{folder}/drained"
-        ticks = self.spark.readStream.text(folder).select(F.lit(END_OF_TIME_MS).alias("tick_ms"))
+        self._end_markers = make_folder(self.spark, self.state_path("end-of-input"))
+        markers = self.spark.readStream.text(self._end_markers)
+        ticks = markers.select(F.lit(END_OF_TIME_MS).alias("tick_ms"))
         return with_event_time(rows, time, disorder_ms, ticks)
 
     def wall_clock(self) -> DataFrame:
@@ -114,14 +115,14 @@ class StreamJob:
 
         ``watch`` is called with each query about once a second, and after its end.
         """
-        if self._end_marker and exists(self.spark, self._end_marker):
-            if not self.options.drain:
-                raise RuntimeError(f"{self._state} was drained and would drop all input as late")
-        elif self._end_marker and self.options.drain:
+        if self._end_markers and self.options.drain:
             if self.options.files_per_batch:
                 # The marker must not overtake input that is still waiting for its turn.
                 self._run_queries(outputs, watch)
-            create_text(self.spark, self._end_marker, "end of input\n")
+            # Each attempt has its own marker, as a restarted query does nothing without new input.
+            create_text(self.spark, f"{self._end_markers}/end-{uuid.uuid4().hex}", "end of input\n")
+        elif self._end_markers and matching(self.spark, f"{self._end_markers}/end-*"):
+            raise RuntimeError(f"{self._state} was drained and would drop all input as late")
         self._run_queries(outputs, watch)
 
     def _reader(self, throttled: bool) -> DataStreamReader:

@@ -1,7 +1,7 @@
 """Reports on totals that never reset, on streams.
 
-Every key's total is kept in an upsert table. A micro-batch looks up and rewrites only the keys that
-it touches, and continues their sums with the same segmented operators as stored history uses.
+A micro-batch gets the opening totals of the keys that it touches, and continues their sums with the
+same segmented operators as stored history uses.
 """
 
 from collections.abc import Sequence
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from clickwake.functions.time import shifted
 from clickwake.operators.event_time import EVENT_TIME
+from clickwake.operators.routing import merge_sides, split_sides
 from clickwake.operators.running import every_nth_mean, mean_terms
 from clickwake.operators.timers import periodic_totals
 from clickwake.sinks.tables import UpsertTable
@@ -36,18 +37,22 @@ def stream_every_nth_mean(
     every: int,
     publish: Publish,
 ) -> Outputs:
-    """``every_nth_mean`` on a stream that arrives in ``order``."""
-    totals = UpsertTable(job.spark, job.state_path("totals"), keys)
+    """``every_nth_mean`` on a stream that arrives in ``order``.
+
+    The totals are a running aggregate in Spark's state store. It tells each micro-batch where its
+    keys end up, and taking the batch's own rows off that gives where they started.
+    """
+    events, terms = events.dropna(subset=[value]), mean_terms(value)
+    totals = summed(keys, events.withColumns(terms).select(*keys, *terms))
+    sides = {"event": events, "total": totals}
 
     def step(batch: MicroBatch) -> None:
-        rows = batch.cached(batch.rows)
-        opening = _opening_totals(batch, totals, rows)
+        rows, closing = split_sides(batch.cached(batch.rows), sides)
+        undone = rows.select(*keys, *((-term).alias(name) for name, term in terms.items()))
+        opening = batch.cached(summed(keys, undone, closing))
         publish(every_nth_mean(rows, keys, order, value, every, opening), batch.id)
-        terms = mean_terms(value)
-        additions = rows.withColumns(terms).select(*keys, *terms)
-        totals.upsert(summed(keys, additions, opening), batch.id)
 
-    return {"means": each_batch(events.where(F.col(value).isNotNull()), step)}
+    return {"means": each_batch(merge_sides(sides), step, mode="update")}
 
 
 def stream_periodic_totals(
@@ -58,12 +63,17 @@ def stream_periodic_totals(
     period_ms: int,
     publish: Publish,
 ) -> Outputs:
-    """``periodic_totals`` on a stream with event time. Reports follow the watermark."""
+    """``periodic_totals`` on a stream with event time. Reports follow the watermark.
+
+    Spark allows no running aggregate after the reordering, so the totals are an upsert table.
+    """
     totals = UpsertTable(job.spark, job.state_path("totals"), keys)
 
     def step(batch: OrderedBatch) -> DataFrame:
         counts = batch.rows.withColumnRenamed(COPIES, "count")
-        opening = _opening_totals(batch, totals, counts)
+        opening = totals.read_before(batch.id, among=counts.select(*keys))
+        if opening is not None:
+            opening = batch.cached(opening)
         reports = batch.cached(periodic_totals(counts, keys, [time], period_ms, opening))
         is_due = F.col("report_ms") <= batch.watermark_ms
         publish(reports.where(is_due), batch.id)
@@ -73,8 +83,3 @@ def stream_periodic_totals(
         return reports.where(~is_due).select(*keys, *scheduler)
 
     return in_order(job, "reports", events.select(*keys, time, EVENT_TIME), step)
-
-
-def _opening_totals(batch: MicroBatch, totals: UpsertTable, rows: DataFrame) -> DataFrame | None:
-    opening = totals.read_before(batch.id, among=rows.select(*totals.keys))
-    return None if opening is None else batch.cached(opening)

@@ -24,7 +24,7 @@ def spark():
         "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
         "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
     }
-    session = build_session("clickwake-tests", "local[4]", settings)
+    session = build_session("clickwake-tests", "local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 

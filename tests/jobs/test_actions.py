@@ -13,8 +13,8 @@ from tests.support import assert_matches_sql, bag, frame, sql_cases
     (rules.rule_hit_report, sql.RULE_HITS),
     (rules.action_rule_alerts_stream, sql.RULE_ALERTS),
 )
-def test_query_matches_its_sql(spark, data_dir, query, statement):
-    assert_matches_sql(query(spark, data_dir), data_dir, statement)
+def test_query_matches_its_sql(result, data_dir, statement):
+    assert_matches_sql(result, data_dir, statement)
 
 
 def test_funnel_stages_must_come_in_order_and_within_the_limit(spark):

@@ -22,8 +22,8 @@ def view(view_id, user, ts_ms):
     (streams.fifth_view_average_stream, sql.FIFTH_VIEW_MEANS),
     (streams.periodic_user_totals_stream, sql.PERIODIC_TOTALS),
 )
-def test_query_matches_its_sql(spark, data_dir, query, statement):
-    assert_matches_sql(query(spark, data_dir), data_dir, statement)
+def test_query_matches_its_sql(result, data_dir, statement):
+    assert_matches_sql(result, data_dir, statement)
 
 
 def test_drawing_level_takes_the_lead_and_a_silent_leader_keeps_it(spark, live):

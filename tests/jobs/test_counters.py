@@ -9,8 +9,8 @@ from tests.support import assert_matches_sql, bag, sql_cases
     (totals.running_min_max_by, sql.RUNNING_EXTREME_UPDATES),
     (totals.counter_totals_stream, sql.COUNTER_TOTALS),
 )
-def test_query_matches_its_sql(spark, data_dir, query, statement):
-    assert_matches_sql(query(spark, data_dir), data_dir, statement)
+def test_query_matches_its_sql(result, data_dir, statement):
+    assert_matches_sql(result, data_dir, statement)
 
 
 def test_only_changed_counters_are_written_and_none_is_forgotten(spark, live):

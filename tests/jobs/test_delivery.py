@@ -28,8 +28,8 @@ def execute(database, statement):
     (streams.click_archive_stream, sql.ARCHIVED_LINES),
     (streams.last_url_upsert_stream, sql.LAST_URLS),
 )
-def test_query_matches_its_sql(spark, data_dir, query, statement):
-    assert_matches_sql(query(spark, data_dir), data_dir, statement)
+def test_query_matches_its_sql(result, data_dir, statement):
+    assert_matches_sql(result, data_dir, statement)
 
 
 def test_documents_hold_each_user_and_url_exactly(spark, data_dir):

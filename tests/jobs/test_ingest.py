@@ -14,8 +14,8 @@ from tests.support import assert_matches_sql, bag, frame, sql_cases, write_feed
     (clicks.click_feed_union_stream, sql.MERGED_CLICKS),
     (topics.topic_consume_stream, sql.TOPIC_MESSAGES),
 )
-def test_query_matches_its_sql(spark, data_dir, query, statement):
-    assert_matches_sql(query(spark, data_dir), data_dir, statement)
+def test_query_matches_its_sql(result, data_dir, statement):
+    assert_matches_sql(result, data_dir, statement)
 
 
 def test_a_rerun_replaces_both_tables_and_strict_mode_leaves_them_alone(spark, tmp_path):

@@ -17,8 +17,8 @@ from tests.support import assert_matches_sql, bag, run_sql, sql_cases
     (counts.late_click_counts_stream, sql.COUNTS_BY_LATENESS),
     (repair.late_count_repair, sql.REPAIRED_COUNTS),
 )
-def test_query_matches_its_sql(spark, data_dir, query, statement):
-    assert_matches_sql(query(spark, data_dir), data_dir, statement)
+def test_query_matches_its_sql(result, data_dir, statement):
+    assert_matches_sql(result, data_dir, statement)
 
 
 def test_delay_quantiles_are_real_delays_close_to_their_rank(spark, data_dir):

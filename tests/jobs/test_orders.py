@@ -16,8 +16,8 @@ def event(event_id, order, kind, ts_ms):
     (timeouts.unpaid_orders, sql.UNPAID_ORDERS),
     (timeouts.order_timeout_stream, sql.ORDER_DECISIONS),
 )
-def test_query_matches_its_sql(spark, data_dir, query, statement):
-    assert_matches_sql(query(spark, data_dir), data_dir, statement)
+def test_query_matches_its_sql(result, data_dir, statement):
+    assert_matches_sql(result, data_dir, statement)
 
 
 def test_an_order_times_out_when_other_orders_move_time_past_its_deadline(spark, live):

@@ -13,8 +13,8 @@ from tests.support import assert_matches_sql, bag, sql_cases
     (settlement.order_payment_history_backfill, sql.EVENT_PAYMENT_PAIRS),
     (settlement.order_payment_history_stream, sql.EVENT_PAYMENT_PAIRS),
 )
-def test_query_matches_its_sql(spark, data_dir, query, statement):
-    assert_matches_sql(query(spark, data_dir), data_dir, statement)
+def test_query_matches_its_sql(result, data_dir, statement):
+    assert_matches_sql(result, data_dir, statement)
 
 
 def test_a_stalled_feed_raises_no_false_alarm(spark, live):

@@ -13,8 +13,8 @@ from tests.support import assert_matches_sql, bag, physical_plan, sql_cases
     (outputs.click_routing_stream, sql.ROUTED_VIEWS),
     (outputs.partition_by_remainder, sql.SHARDED_VIEWS),
 )
-def test_query_matches_its_sql(spark, data_dir, query, statement):
-    assert_matches_sql(query(spark, data_dir), data_dir, statement)
+def test_query_matches_its_sql(result, data_dir, statement):
+    assert_matches_sql(result, data_dir, statement)
 
 
 def test_rebalanced_outputs_are_even_and_complete(spark, data_dir):

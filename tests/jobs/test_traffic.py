@@ -30,8 +30,8 @@ def close_to(count):
     (streams.top_urls_stream, sql.TOP_URLS),
     (streams.early_url_counts_stream, sql.EARLY_URL_COUNTS),
 )
-def test_query_matches_its_sql(spark, data_dir, query, statement):
-    assert_matches_sql(query(spark, data_dir), data_dir, statement)
+def test_query_matches_its_sql(result, data_dir, statement):
+    assert_matches_sql(result, data_dir, statement)
 
 
 def test_sliding_visitor_estimates_are_close(spark, data_dir):

@@ -7,8 +7,8 @@ from tests.support import assert_matches_sql, bag, sql_cases
     (counts.word_count_stream, sql.WORD_COUNTS),
     (counts.running_word_count, sql.RUNNING_WORD_COUNTS),
 )
-def test_query_matches_its_sql(spark, data_dir, query, statement):
-    assert_matches_sql(query(spark, data_dir), data_dir, statement)
+def test_query_matches_its_sql(result, data_dir, statement):
+    assert_matches_sql(result, data_dir, statement)
 
 
 def test_a_rerun_replaces_the_counts(spark, tmp_path):

@@ -52,6 +52,15 @@ def test_draining_waits_for_throttled_input_and_is_final(spark, live):
         job.run([view(7_000)])
 
 
+def test_a_drain_that_was_cut_short_is_finished_by_the_next_one(spark, live):
+    job = live(count_user_windows, tables.PAGE_VIEWS)
+    with changed_settings(spark, {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}):
+        job.run([view(1_000)], drain=True)
+    assert spark.read.parquet(job.output).isEmpty()
+    job.run(drain=True)
+    assert bag(spark.read.parquet(job.output)) == bag([("ann", 0, 5_000, 1)])
+
+
 def test_a_job_can_keep_running_and_leaves_the_session_as_it_was(spark, live):
     job, settings = live(track_counter_totals, tables.COUNTER_UPDATES), spark.conf.getAll
     totals = UpsertTable(spark, job.output, ["counter_key"])

@@ -68,8 +68,9 @@ def sql_cases(*pairs):
 def assert_matches_sql(result, data_dir, statement):
     """Check column names and rows, and that the data gives the comparison something to compare."""
     expected = run_sql(data_dir, statement)
-    assert result.columns == expected.column_names
-    assert bag(result.toArrow()) == bag(expected)
+    actual = result if isinstance(result, pa.Table) else result.toArrow()
+    assert actual.column_names == expected.column_names
+    assert bag(actual) == bag(expected)
     assert expected.num_rows > 0
 
 

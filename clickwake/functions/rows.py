@@ -6,7 +6,8 @@ over any number of rows while holding only one batch.
 
 from collections import namedtuple
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import groupby, islice
+from functools import partial
+from itertools import chain, groupby, islice
 from operator import itemgetter
 
 import pyarrow as pa
@@ -21,9 +22,12 @@ _ROWS_PER_BATCH = 10_000
 
 def python_values(column: pa.Array) -> list:
     """Return a column as a list, by way of NumPy where that is lossless, as it is much faster."""
-    whole_numbers = pa.types.is_integer(column.type) and column.null_count == 0
-    if whole_numbers or pa.types.is_string(column.type):
+    if column.type in (pa.string(), pa.binary(), pa.bool_()):
         return column.to_numpy(zero_copy_only=False).tolist()
+    if pa.types.is_integer(column.type):
+        values = column.fill_null(0).to_numpy().astype(object)
+        values[column.is_null().to_numpy(zero_copy_only=False)] = None
+        return values.tolist()
     return column.to_pylist()
 
 
@@ -44,8 +48,8 @@ def map_partition_rows(
     arrow_schema = to_arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        named = namedtuple("Row", names, rename=True)._make
-        results = iter(transform(named(row) for batch in batches for row in batch_rows(batch)))
+        named = partial(tuple.__new__, namedtuple("Row", names, rename=True))
+        results = iter(transform(map(named, chain.from_iterable(map(batch_rows, batches)))))
         while chunk := list(islice(results, _ROWS_PER_BATCH)):
             yield pa.record_batch(list(zip(*chunk, strict=True)), schema=arrow_schema)
 

@@ -10,7 +10,7 @@ from clickwake.session import default_settings
 from clickwake.sinks.tables import AppendTable
 from clickwake.sources.tables import PAGE_VIEWS
 from clickwake.streaming.job import RunOptions, StreamJob
-from clickwake.streaming.monitor import MONITOR_SETTINGS, ProgressLog
+from clickwake.streaming.monitor import MONITOR_SETTINGS, ProgressLog, observed
 from clickwake.streaming.outputs import appended
 from clickwake.streaming.replay import replay
 
@@ -26,7 +26,7 @@ def monitor_url_counts(
 ) -> None:
     """Append views per URL and window to ``counts``, and each batch's health to ``monitor``."""
     job = StreamJob(spark, state, options)
-    counts = url_counts(timed_views(job, views, "url", disorder_ms), windows)
+    counts = url_counts(observed(timed_views(job, views, "url", disorder_ms)), windows)
     log = ProgressLog(spark, f"{output}/monitor")
     with default_settings(spark, MONITOR_SETTINGS):
         job.run({"counts": appended(counts, f"{output}/counts")}, watch=log)

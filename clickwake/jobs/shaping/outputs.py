@@ -1,6 +1,7 @@
 """Dividing clicks among several outputs."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,10 +28,35 @@ def view_branches(views: DataFrame) -> dict[str, DataFrame]:
     return routing.split_by_filters(views, _branch_filters(), remainder="rest")
 
 
+def split_views(
+    spark: SparkSession,
+    views: str,
+    output: str,
+    state: str | None = None,
+    options: RunOptions = RunOptions(),
+) -> None:
+    """Write each branch of the views to a folder of its own, reading them once.
+
+    With a ``state`` folder this follows a stream. Without one it replaces an earlier run.
+    """
+    tagged = partial(routing.tag_branches, filters=_branch_filters(), remainder="rest")
+    if state is None:
+        replace_table(tagged(PAGE_VIEWS.read(spark, views)), output, ["branch"])
+    else:
+        job = StreamJob(spark, state, options)
+        job.run({"branches": appended(tagged(job.read(PAGE_VIEWS, views)), output, ["branch"])})
+
+
+def _views_by_folder(spark: SparkSession, output: str, column: str) -> DataFrame:
+    views = spark.read.schema(f"{PAGE_VIEWS.schema}, {column} string").parquet(output)
+    return views.select(column, "view_id", "user_id", "url", "ts_ms")
+
+
 def split_by_filters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All of :func:`view_branches` as one table. A view is listed in every branch that takes it."""
-    views = PAGE_VIEWS.load(spark, data_dir).drop("received_ms")
-    return routing.tag_branches(views, _branch_filters(), remainder="rest")
+    """Every stored view, once for each branch that took it."""
+    output = scratch_folder(spark, "branches")
+    split_views(spark, PAGE_VIEWS.path_in(data_dir), output)
+    return _views_by_folder(spark, output, "branch")
 
 
 def route_clicks(
@@ -50,9 +76,7 @@ def route_clicks(
 
 def click_routing_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored view with the route in whose folder it ended up."""
-    output = replay(route_clicks, PAGE_VIEWS.load(spark, data_dir))
-    routed = spark.read.schema(f"{PAGE_VIEWS.schema}, route string").parquet(output)
-    return routed.select("route", "view_id", "user_id", "url", "ts_ms")
+    return _views_by_folder(spark, replay(route_clicks, PAGE_VIEWS.load(spark, data_dir)), "route")
 
 
 def rebalance_views(spark: SparkSession, views: str, output: str, outputs: int = 4) -> DataFrame:

@@ -2,10 +2,12 @@
 
 from datetime import UTC, datetime, timedelta
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.listener import StreamingQueryProgress
 
+from clickwake.operators.event_time import EARLIEST_MS, LATEST_MS
 from clickwake.plans.lineage import constant_table
 from clickwake.sinks.tables import AppendTable
 
@@ -21,8 +23,13 @@ MONITOR_SETTINGS = {"spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRo
 _EPOCH = datetime.fromtimestamp(0, UTC)
 
 
+def observed(events: DataFrame, time: str = "ts_ms") -> DataFrame:
+    """Report the number and newest time of real events. Spark's own figures include ticks."""
+    return events.observe("events", F.count("*").alias("rows"), F.max(time).alias("newest_ms"))
+
+
 class ProgressLog:
-    """Give this to ``StreamJob.run`` as its ``watch``, for a job with a single output."""
+    """The ``watch`` for ``StreamJob.run``, for one output made from :func:`observed` events."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._table = AppendTable(spark, path)
@@ -40,21 +47,25 @@ class ProgressLog:
 def progress_row(progress: StreamingQueryProgress) -> tuple:
     """Return a row of ``MONITOR_SCHEMA``.
 
-    The two lags say how far the watermark is behind the newest event and behind the wall clock.
+    The watermark is the one that the batch ran under. It is null before the first event and while
+    draining. The two lags say how far it is behind the batch's newest event and the wall clock.
     ``dropped_late_rows`` is Spark's count, which comes after each task's partial aggregation.
     """
     started = _epoch_ms(progress.timestamp)
-    watermark = _epoch_ms(progress.eventTime.get("watermark")) or None
-    newest = _epoch_ms(progress.eventTime.get("max"))
+    watermark = _epoch_ms(progress.eventTime["watermark"])
+    if not EARLIEST_MS <= watermark < LATEST_MS:
+        watermark = None
+    events = progress.observedMetrics.get("events")
+    rows, newest = (events["rows"], events["newest_ms"]) if events else (0, None)
     operators = progress.stateOperators
     return (
         progress.batchId,
         started,
         progress.batchDuration,
-        progress.numInputRows,
+        rows,
         watermark,
         newest,
-        newest - watermark if newest and watermark else None,
+        newest - watermark if watermark and newest is not None else None,
         started - watermark if watermark else None,
         sum(operator.numRowsDroppedByWatermark for operator in operators),
         sum(operator.numRowsTotal for operator in operators),
@@ -62,7 +73,5 @@ def progress_row(progress: StreamingQueryProgress) -> tuple:
     )
 
 
-def _epoch_ms(instant: str | None) -> int | None:
-    if instant is None:
-        return None
+def _epoch_ms(instant: str) -> int:
     return (datetime.fromisoformat(instant) - _EPOCH) // timedelta(milliseconds=1)

@@ -63,7 +63,9 @@ def test_monitor_logs_watermark_late_drops_and_shrinking_state(spark, live):
     job.run([(3, 3, "ann", "/late", 2_000), (4, 4, "ann", "/b", 61_000)], drain=True)
     log = AppendTable(spark, f"{job.output}/monitor").read().orderBy("batch_id").collect()
     assert [row.state_rows for row in log] == [2, 1, 1, 0]
-    assert [row.watermark_ms for row in log[:3]] == [None, 54_999, 54_999]
+    assert [row.input_rows for row in log] == [2, 0, 2, 0]
+    assert [row.watermark_ms for row in log] == [None, 54_999, 54_999, None]
+    assert [row.event_lag_ms for row in log] == [None, None, 6_001, None]
     assert [row.dropped_late_rows for row in log] == [0, 0, 1, 0]
 
 

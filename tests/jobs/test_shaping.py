@@ -45,6 +45,14 @@ def test_row_functions_take_streams(spark, live):
         assert [row.view_id for row in written] == view_ids
 
 
+def test_branches_of_a_stream_get_folders_of_their_own(spark, live):
+    job = live(outputs.split_views, PAGE_VIEWS)
+    job.run([(1, 1, "guest", "/home", 0)])
+    job.run([(2, 2, "Guest", "/Home", 0)])
+    written = spark.read.parquet(job.output).select("branch", "view_id")
+    assert bag(written) == bag([("guest", 1), ("home", 1), ("rest", 2)])
+
+
 def test_filters_and_column_choices_reach_the_scan(spark, sample_dir):
     plan = physical_plan(fields.home_page_views(spark, sample_dir))
     assert "StringContains(url,home)" in plan

@@ -61,6 +61,9 @@ class VersionedTable:
         return f"{self.path}/{_VERSION}={version}"
 
     def _write(self, rows: DataFrame, version: int) -> None:
+        is_first_write = self._schema is None
+        if is_first_write and version < max(self.versions(), default=version):
+            raise FileExistsError(f"{self.path} is ahead of this job. Was its state folder reset?")
         marker = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
         rows.write.mode("overwrite").option(marker, "true").parquet(self._folder(version))
         self._schema = rows.schema

@@ -25,8 +25,10 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
-# For file: paths, Spark's default starts several processes for every file that it renames.
+# For file: paths, Spark's default starts several processes for every file that it renames, and
+# adds checksum files to those that Hadoop already keeps.
 _FILE_SCHEME_SETTINGS = {
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
     "spark.sql.streaming.checkpointFileManagerClass": (
         f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
     ),

@@ -20,9 +20,8 @@ def spark():
         "spark.sql.artifact.isolation.enabled": "false",
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.driver.memory": "4g",
-        # Checksum files would more than double the number of small files written.
+        # Checksum files would double the number of small files written.
         "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
-        "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
     }
     session = build_session("clickwake-tests", "local[*]", settings)
     session.sparkContext.setLogLevel("OFF")

@@ -27,6 +27,13 @@ def test_a_repeated_version_lands_once_and_an_unfinished_one_is_not_read(spark,
     assert bag(table.read()) == bag([("a", 1), ("b", 2)])
 
 
+def test_a_job_that_starts_over_cannot_mix_with_an_older_output(spark, tmp_path, rows):
+    AppendTable(spark, str(tmp_path)).append(rows(("a", 1)), 1)
+    AppendTable(spark, str(tmp_path)).append(rows(("a", 1)), 1)
+    with pytest.raises(FileExistsError):
+        AppendTable(spark, str(tmp_path)).append(rows(("b", 2)), 0)
+
+
 def test_upserts_survive_compaction_and_a_repeated_version(upsert_table, rows):
     table, expected = upsert_table(), {}
     for version, key in [(0, "a"), (1, "b"), (2, "a"), (2, "a"), (5, None), (6, "b"), (6, "b")]:

@@ -1,7 +1,7 @@
 from clickwake.jobs.actions import journeys, rules, sql
 from clickwake.sinks.tables import AppendTable
 from clickwake.sources.tables import ACTION_RULES, USER_ACTIONS
-from tests.support import assert_matches_sql, bag, frame, sql_cases
+from tests.support import assert_matches_sql, bag, frame, sql_cases, wait_until
 
 
 @sql_cases(
@@ -34,3 +34,17 @@ def test_a_new_rule_applies_to_an_action_from_before_a_restart(spark, live):
     assert bag(AppendTable(spark, job.output).read()) == bag(
         [(2, "ann", 1, 1, "login", "add"), (3, "ann", 2, 2, "add", "pay")]
     )
+
+
+def test_a_running_job_takes_up_a_new_rule(spark, live):
+    job = live(rules.alert_on_rule_matches, USER_ACTIONS, ACTION_RULES)
+    arrivals = [
+        ([(1, 10, "ann", "add")], []),
+        ([], [(1, 15, "add", "pay")]),
+        ([(2, 20, "ann", "pay")], []),
+    ]
+    with job.running() as query:
+        for number, files in enumerate(arrivals):
+            job.add(*files)
+            wait_until(lambda: sum(p.numInputRows > 0 for p in query.recentProgress) > number)
+    assert bag(AppendTable(spark, job.output).read()) == bag([(2, "ann", 1, 1, "add", "pay")])

@@ -1,9 +1,12 @@
 import time
 
+import pytest
+from pyspark.errors import StreamingQueryException
+
 from clickwake.jobs.activity import followups, history, sql, streams
 from clickwake.sinks.tables import AppendTable
 from clickwake.sources.tables import PAGE_VIEWS
-from tests.support import assert_matches_sql, bag, sql_cases
+from tests.support import assert_matches_sql, bag, sql_cases, wait_until, write_feed
 
 
 def view(view_id, user, ts_ms):
@@ -77,6 +80,24 @@ def test_wall_clock_followups_wait_for_their_time_and_survive_a_restart(spark, l
     assert all(row.logged_ms >= row.due_ms == row.processed_ms + 1_500 for row in fired)
 
 
+def test_wall_clock_followup_fires_while_no_input_arrives(spark, live):
+    job = live(followups.follow_up_on_wall_clock, PAGE_VIEWS, delay_ms=3_000)
+    job.run([view(1, "ann", 0)])
+    with job.running():
+        wait_until(lambda: spark.read.parquet(job.output).count() == 2)
+
+
+def test_wall_clock_job_recovers_from_a_failed_batch(spark, live):
+    job = live(followups.follow_up_on_wall_clock, PAGE_VIEWS, delay_ms=100)
+    path = job.inputs[0] / "views.parquet"
+    path.write_text("This file is corrupted on purpose.")
+    with pytest.raises(StreamingQueryException):
+        job.run()
+    write_feed(path, PAGE_VIEWS, [view(1, "ann", 0)])
+    job.run(drain=True)
+    assert bag(spark.read.parquet(job.output).select("kind")) == bag([("arrival",), ("followup",)])
+
+
 def test_every_stored_view_gets_one_arrival_and_one_wall_clock_followup(spark, awkward_dir):
     log = followups.wall_clock_followups_stream(spark, awkward_dir)
     expected = "SELECT unnest(['arrival', 'followup']) AS kind, view_id FROM page_views"

@@ -1,6 +1,3 @@
-import time
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 from pyspark.sql import functions as F
 
@@ -21,7 +18,7 @@ from clickwake.streaming.job import StreamJob
 from clickwake.streaming.monitor import MONITOR_SETTINGS
 from clickwake.streaming.replay import replay
 from clickwake.streaming.windows import stream_closed_windows
-from tests.support import assert_matches_sql, bag
+from tests.support import assert_matches_sql, bag, wait_until
 
 
 def view(ts_ms):
@@ -63,21 +60,11 @@ def test_a_drain_that_was_cut_short_is_finished_by_the_next_one(spark, live):
 
 def test_a_job_can_keep_running_and_leaves_the_session_as_it_was(spark, live):
     job, settings = live(track_counter_totals, tables.COUNTER_UPDATES), spark.conf.getAll
-    totals = UpsertTable(spark, job.output, ["counter_key"])
-    with ThreadPoolExecutor() as pool:
-        running = pool.submit(job.run, every_seconds=0.2)
-        try:
-            for number in range(2):
-                job.add([(number, number, "a", 5)])
-                deadline = time.monotonic() + 120
-                while number not in totals.versions() and not running.done():
-                    assert time.monotonic() < deadline
-                    time.sleep(0.1)
-        finally:
-            for query in spark.streams.active:
-                query.stop()
-        running.result()
-    assert bag(totals.read()) == bag([("a", 10, 5, 5)])
+    with job.running() as query:
+        for number in range(2):
+            job.add([(number, number, "a", 5)])
+            wait_until(lambda: sum(p.numInputRows for p in query.recentProgress) > number)
+    assert bag(UpsertTable(spark, job.output, ["counter_key"]).read()) == bag([("a", 10, 5, 5)])
     assert spark.conf.getAll == settings
 
 

@@ -4,6 +4,8 @@ import math
 import os
 import time
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from itertools import count
 from pathlib import Path
 
@@ -79,6 +81,14 @@ def physical_plan(rows):
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def wait_until(condition, seconds=120):
+    """Poll until a condition holds, and fail if it never does."""
+    deadline = time.monotonic() + seconds
+    while not condition():
+        assert time.monotonic() < deadline
+        time.sleep(0.1)
+
+
 class LiveJob:
     """A streaming job with its folders. Every :meth:`run` is a restart."""
 
@@ -105,6 +115,19 @@ class LiveJob:
         locations = *map(str, self.inputs), self.output, self.state
         self.job(self.spark, *locations, options=RunOptions(**options), **self.settings)
 
+    @contextmanager
+    def running(self):
+        """Keep a job with a single output running in the background, and give its query."""
+        with ThreadPoolExecutor() as pool:
+            run = pool.submit(self.run, every_seconds=0.2)
+            try:
+                wait_until(lambda: self.spark.streams.active or run.done())
+                yield self.spark.streams.active[0]
+            finally:
+                for query in self.spark.streams.active:
+                    query.stop()
+                run.result()
+
     def open_rows(self, name):
         """Return what an ordered output carries into its next micro-batch."""
         return SnapshotTable(self.spark, f"{self.state}/{name}-open").read()

@@ -1,3 +1,6 @@
+import re
+from pathlib import Path
+
 from clickwake.cli import build_parser, commands, keyword_arguments, main
 from clickwake.operators.windows import Windows
 from clickwake.streaming.job import RunOptions
@@ -9,6 +12,11 @@ def test_jobs_and_queries_are_commands_but_helpers_are_not():
     assert not {"url-counts", "replay-views", "leaderboard-table"} & set(commands())
 
 
+def test_the_list_of_commands_is_complete():
+    listing = (Path(__file__).parents[1] / "docs" / "commands.md").read_text()
+    assert set(re.findall(r"^\| `([a-z-]+)` \|", listing, re.MULTILINE)) == set(commands())
+
+
 def test_flags_fill_plain_and_dataclass_parameters():
     line = "rank-urls --views in --output out --state st --places 3 --slide-ms 1000 --drain"
     assert keyword_arguments(build_parser().parse_args(line.split())) == {

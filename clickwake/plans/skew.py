@@ -6,6 +6,7 @@ A fixed-size sample decides only *where* rows are processed. Results never depen
 import json
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -56,28 +57,42 @@ def cut_into_segments(
     from all order columns, so they also divide a burst of rows that share one timestamp. There are
     at most ``MAX_SHARES`` cuts. Also returns the test for a hot key, or None if there is none.
     """
-    position = F.struct(_key_hash(keys).alias("_key"), *order)
-    positions = rows.select(position.alias("position"))
+    parts = {"_key": _key_hash(keys).alias("_key"), **{name: F.col(name) for name in order}}
+    positions = rows.select(F.struct(*parts.values()).alias("position"))
     sample = _sample(positions, min_rows_per_share(rows.sparkSession) if keys else 0)
-    found = None if sample is None else _cuts(sample).first()
-    if not found or not found.cut_keys:
+    cuts = [] if sample is None else _cuts(sample)
+    if not cuts:
         return rows.withColumn(SEGMENT, F.lit(0)), None
-    is_hot = has_key_among(keys, set(found.cut_keys))
-    return with_rank(rows, SEGMENT, F.when(is_hot, position), json.loads(found.cuts)), is_hot
 
+    is_hot = has_key_among(keys, {cut["_key"] for cut in cuts})
+    names = _telling_parts(cuts, order)
+    if len(names) == 1:
+        sought, bounds = parts[names[0]], [cut[names[0]] for cut in cuts]
+    else:
+        sought, bounds = F.struct(*(parts[name] for name in names)), cuts
+    return with_rank(rows, SEGMENT, F.when(is_hot, sought), bounds), is_hot
 
-def _cuts(sample: DataFrame) -> DataFrame:
+
+def _cuts(sample: DataFrame) -> list[dict]:
     """Sort the bounded sample in one task, and cut wherever one key fills a whole share."""
 
     def is_cut(candidate: Column, index: Column) -> Column:
         one_share_earlier = F.get("sample", index - SAMPLES_PER_SHARE)
         return (index % SAMPLES_PER_SHARE == 0) & (one_share_earlier["_key"] == candidate["_key"])
 
-    return (
-        sample.agg(F.sort_array(F.collect_list("position")).alias("sample"))
-        .select(F.slice(F.filter("sample", is_cut), 1, MAX_SHARES).alias("cuts"))
-        .select(F.to_json("cuts").alias("cuts"), F.col("cuts._key").alias("cut_keys"))
-    )
+    cuts = F.slice(F.filter("sample", is_cut), 1, MAX_SHARES)
+    in_order = sample.agg(F.sort_array(F.collect_list("position")).alias("sample"))
+    return json.loads(in_order.select(F.to_json(cuts, {"ignoreNullFields": "false"})).first()[0])
+
+
+def _telling_parts(cuts: list[dict], order: Sequence[str]) -> list[str]:
+    """Return the leading parts that tell all cuts apart. Often the time alone does."""
+    names = ["_key"] if cuts[0]["_key"] != cuts[-1]["_key"] else []
+    for name in order:
+        names.append(name)
+        if all(any(a[part] != b[part] for part in names) for a, b in pairwise(cuts)):
+            break
+    return names
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str], min_share: int = 0) -> HotKeys:

@@ -6,6 +6,7 @@ Chaining those few summaries gives each segment its true entry state, and then a
 scanned at once.
 """
 
+import json
 import pickle
 from collections.abc import Callable, Hashable, Iterable, Iterator
 from itertools import chain
@@ -28,7 +29,7 @@ class Automaton(Protocol):
     state_type: str
 
     def enter(self, stored: Any) -> Hashable:
-        """Return the state for a Spark value of ``state_type``, or the initial one for None."""
+        """Return the state for a JSON value of ``state_type``, or the initial one for None."""
 
     def stepper(self) -> Callable[[Hashable, Any], Hashable]:
         """Return the function from a state and a symbol to the next state, once per task."""
@@ -47,8 +48,9 @@ def scan(
 
     ``start`` is read on a key's first row. Where it is not null, it replaces the initial state.
     """
+    # Entry states travel as JSON. Spark is very slow at handing null arrays to Arrow.
     start = (F.lit(None) if start is None else start).cast(automaton.state_type)
-    timeline = timeline.with_columns(_entry=start)
+    timeline = timeline.with_columns(_entry=F.when(start.isNotNull(), F.to_json(F.array(start))))
     marked = timeline.with_columns(_opens=F.row_number().over(timeline.within_segment()) == 1)
     rows = marked.frame
     if timeline.has_hot_keys:
@@ -64,11 +66,11 @@ def scan(
         state, step = automaton.enter(None), automaton.stepper()
         for batch in batches:
             opens = batch["_opens"].to_numpy(zero_copy_only=False)
-            entries = iter(batch["_entry"].filter(batch["_opens"]).to_pylist())
+            entries = iter(python_values(batch["_entry"].filter(batch["_opens"])))
             trail = [state]
             for is_first, value in zip(opens.tolist(), python_values(batch[symbol])):
                 if is_first:
-                    state = automaton.enter(next(entries))
+                    state = _entered(automaton, next(entries))
                     trail.append(state)
                 state = step(state, value)
                 trail.append(state)
@@ -83,6 +85,10 @@ def scan(
     return arranged.select(*kept, "_opens", "_entry").mapInArrow(label, schema)
 
 
+def _entered(automaton: Automaton, entry: str | None) -> Hashable:
+    return automaton.enter(None if entry is None else json.loads(entry)[0])
+
+
 def _entry_states(timeline: Timeline, automaton: Automaton, symbol: str) -> DataFrame:
     segment_keys = [*timeline.keys, SEGMENT]
 
@@ -93,9 +99,9 @@ def _entry_states(timeline: Timeline, automaton: Automaton, symbol: str) -> Data
 
     def link(key: tuple, segments: Iterator[tuple]) -> Iterator[tuple]:
         first = next(segments)
-        state = automaton.enter(first.start)
+        state = _entered(automaton, first.start)
         for segment in chain([first], segments):
-            yield *segment[: len(key) + 1], state
+            yield *segment[: len(key) + 1], json.dumps([state])
             state = automaton.skip(state, pickle.loads(segment.summary))
 
     hot = timeline.hot_rows().select(
@@ -104,7 +110,7 @@ def _entry_states(timeline: Timeline, automaton: Automaton, symbol: str) -> Data
         F.col(symbol).alias("symbol"),
         F.col("_entry").alias("start"),
     )
-    schema = extended_schema(hot, segment_keys, f"start {automaton.state_type}, summary binary")
+    schema = extended_schema(hot, segment_keys, "start string, summary binary")
     summaries = map_sorted_groups(hot, segment_keys, timeline.order, summarize, schema)
-    schema = extended_schema(hot, segment_keys, f"{CARRY} {automaton.state_type}")
+    schema = extended_schema(hot, segment_keys, f"{CARRY} string")
     return map_sorted_groups(summaries, timeline.keys, [SEGMENT], link, schema)

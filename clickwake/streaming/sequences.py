@@ -86,15 +86,15 @@ def stream_state_machines(
     """
 
     def step(batch: OrderedBatch) -> DataFrame:
-        resume = F.col("_resume")
+        resume = F.from_json("_resume", machines.state_type)
         trace = batch.cached(trace_states(batch.rows, keys, order, symbol, machines, resume))
-        fresh = trace.where(resume.isNull()).drop("_resume")
+        fresh = trace.where(F.isnull("_resume")).drop("_resume")
         publish(acceptances(fresh, symbol, machines), batch.id)
         last = top_rows(trace, keys, [F.desc(name) for name in order], 1)
         under_way = last.where(F.exists("state_after", lambda state: state != INITIAL))
-        return under_way.withColumn("_resume", F.col("state_before"))
+        return under_way.withColumn("_resume", F.to_json("state_before"))
 
-    events = events.withColumn("_resume", F.lit(None).cast(machines.state_type))
+    events = events.withColumn("_resume", F.lit(None).cast("string"))
     return in_order(job, "machines", events, step)
 
 

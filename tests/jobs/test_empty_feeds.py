@@ -17,4 +17,5 @@ def test_every_query_runs_on_feeds_without_rows(spark, tmp_path):
     with ThreadPoolExecutor(max_workers=6) as pool:
         counts = zip(queries, pool.map(row_count, queries))
     with_rows = {query.__name__: count for query, count in counts if count}
-    assert with_rows == {"watermark_delay_tradeoff": 4}
+    # These two have a row per delay and a row per micro-batch, whatever the input.
+    assert with_rows == {"watermark_delay_tradeoff": 4, "live_watermark_monitor_stream": 2}

@@ -24,14 +24,17 @@ from tests.support import assert_matches_sql, sql_cases
 
 @pytest.fixture
 def crashes(monkeypatch):
-    """Crash every micro-batch once, between its last write and Spark's commit, and restart."""
+    """Crash micro-batches once each, between their last write and Spark's commit, and restart.
+
+    A replay has four batches at most. Each restart of a drain adds one, so the crashes must end.
+    """
     for_each_batch, run = DataStreamWriter.foreachBatch, StreamJob.run
     crashed = set()
 
     def crashing(writer, step):
         def step_then_crash(rows, batch_id):
             step(rows, batch_id)
-            if batch_id not in crashed:
+            if batch_id < 6 and batch_id not in crashed:
                 crashed.add(batch_id)
                 raise RuntimeError("crash for the test")
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickwake.functions.rows import map_partition_rows
-from clickwake.plans.lineage import materialized
+from clickwake.plans.lineage import materialized, temporary_tables
 from clickwake.plans.skew import join_summary
 
 EDGES_PER_CHUNK = 500_000
@@ -24,12 +24,13 @@ def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUN
 
     Roots themselves, and so nodes without a neighbour, are not listed.
     """
-    links = _pointing_down(edges).distinct()
-    while True:
-        links = materialized(_flatten_chunks(links, edges_per_chunk), "links")
-        if _is_forest_of_stars(links):
-            return links
-        links = _small_star(_large_star(links))
+    with temporary_tables(edges.sparkSession, "links") as stored:
+        links = _pointing_down(edges).distinct()
+        while True:
+            links = stored(_flatten_chunks(stored(links), edges_per_chunk))
+            if _is_forest_of_stars(links):
+                return materialized(links, "components")
+            links = _small_star(_large_star(links))
 
 
 def _pointing_down(edges: DataFrame) -> DataFrame:
@@ -77,7 +78,8 @@ def _flatten_chunks(links: DataFrame, edges_per_chunk: int) -> DataFrame:
                     parents[high] = low
             yield from [(node, _find_root(parents, node)) for node in parents]
 
-    return map_partition_rows(links, flatten, links.schema)
+    full_chunks = links.coalesce(links.count() // edges_per_chunk + 1)
+    return map_partition_rows(full_chunks, flatten, links.schema)
 
 
 def _find_root(parents: dict, node):

@@ -1,13 +1,21 @@
 """Cutting lineage, so that a result used several times is computed once and outlives executors."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from itertools import count
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from clickwake.storage import scratch_folder
+from clickwake.session import default_settings
+from clickwake.storage import scratch_folder, temporary_folder
+
+# Writes rows to shared storage and returns them as a table.
+Store = Callable[[DataFrame], DataFrame]
+
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def materialized(rows: DataFrame, label: str) -> DataFrame:
@@ -15,10 +23,24 @@ def materialized(rows: DataFrame, label: str) -> DataFrame:
 
     Later steps can then prune columns and push filters, which a checkpointed RDD does not allow.
     """
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark, label)}/rows"
+    return _written(rows, f"{scratch_folder(rows.sparkSession, label)}/rows")
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession, label: str) -> Iterator[Store]:
+    """Give a function like :func:`materialized`, whose tables are removed at the end of the block.
+
+    Inside the block, a step's shuffle files are also freed as soon as its table is written, so a
+    job of many steps needs disk for its largest step and not for their sum.
+    """
+    numbers = count()
+    with temporary_folder(spark, label) as folder, default_settings(spark, _FREE_SHUFFLES):
+        yield lambda rows: _written(rows, f"{folder}/{next(numbers)}")
+
+
+def _written(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def pinned(rows: DataFrame) -> DataFrame:

@@ -89,10 +89,11 @@ def fit_severity(
         examples = stored(
             distinct.select(F.xxhash64("text").alias("id"), "grade", _listed("text").alias("terms"))
         )
-        levels = sorted(row.grade for row in examples.select("grade").distinct().collect())
+        sizes = dict(examples.groupBy("grade").count().collect())
+        levels = sorted(sizes)
         if len(levels) < 2:
             return SeverityModel([], [], levels or [0], [])
-        features = _telling_features(examples, training)
+        features = _telling_features(examples, sizes, training)
         matrix, observed = _training_matrix(examples, features)
 
     weights, thresholds = fit_cumulative_link(
@@ -180,10 +181,15 @@ def _listed(text_col: str) -> Column:
     return listed(_readable(text_col))
 
 
-def _telling_features(examples: DataFrame, training: Training) -> np.ndarray:
-    """Return the sorted hashes of the features whose documents are graded most clearly higher."""
-    mean, deviation = examples.agg(F.mean("grade"), F.stddev_pop("grade")).first()
-    z_score = (F.mean("grade") - mean) * F.sqrt(F.count("*")) / deviation
+def _telling_features(examples: DataFrame, sizes: dict[int, int], training: Training) -> np.ndarray:
+    """Return the sorted hashes of the features that most clearly lift documents over a threshold."""
+
+    def z_score_above(grade: int) -> Column:
+        usual = sum(size for other, size in sizes.items() if other > grade) / sum(sizes.values())
+        surplus = F.count_if(F.col("grade") > grade) - usual * F.count("*")
+        return surplus / F.sqrt(usual * (1 - usual) * F.count("*"))
+
+    z_score = F.array_max(F.array(*map(z_score_above, sorted(sizes)[:-1])))
     best = (
         examples.select("grade", F.explode("terms.feature").alias("feature"))
         .groupBy("feature")

@@ -89,8 +89,14 @@ def remove_boilerplate(
 def _lines(docs: DataFrame, text_col: str, *carried: Column) -> DataFrame:
     """Return the carried columns, ``line_no`` and ``line_hash`` of each line that is not blank."""
     content = F.btrim("line", F.lit(WHITE_SPACE))
-    lines = docs.select(*carried, F.posexplode(F.split(text_col, "\n")).alias("line_no", "line"))
-    return lines.where(content != "").withColumn("line_hash", F.xxhash64(content)).drop("line")
+    # In one select with the explode, the carried columns would be computed again for every line.
+    return (
+        docs.select(*carried, F.split(text_col, "\n").alias("lines"))
+        .select("*", F.posexplode_outer("lines").alias("line_no", "line"))
+        .where(content != "")
+        .withColumn("line_hash", F.xxhash64(content))
+        .drop("lines", "line")
+    )
 
 
 def _without_lines(text: Column, line_nos: Column) -> Column:

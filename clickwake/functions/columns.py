@@ -1,10 +1,16 @@
 """Small helpers for accepting columns by name or by expression."""
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
 
+# monotonically_increasing_id holds a row's number within its task in this many low bits.
+_ROW_NUMBER_BITS = 33
+
 
 def as_column(value: ColumnOrName) -> Column:
     """Return the named column, or the expression itself."""
@@ -24,3 +30,13 @@ def whole_quotient(dividend: ColumnOrName, divisor: ColumnOrName) -> Column:
 def computed_once(value: ColumnOrName) -> Column:
     """Keep Spark from copying a costly expression into each later filter that uses its column."""
     return F.explode(F.array(value))
+
+
+def present(*names: str) -> Column:
+    """Tell whether none of the columns is null. Unlike ``dropna``, this reaches a Parquet scan."""
+    return reduce(and_, (F.col(name).isNotNull() for name in names))
+
+
+def row_number_in_task() -> Column:
+    """Number the rows of each task from 0."""
+    return F.monotonically_increasing_id() % (1 << _ROW_NUMBER_BITS)

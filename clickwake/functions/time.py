@@ -33,3 +33,10 @@ def shifted(time: ColumnOrName, by_ms: int) -> Column:
     if by_ms < 0:
         return F.when(time < MIN_MS - by_ms, MIN_MS).otherwise(time + by_ms)
     return time
+
+
+def difference(time: ColumnOrName, since: ColumnOrName) -> Column:
+    """Return how many milliseconds a time is after another."""
+    time, since = as_column(time), as_column(since)
+    overflow = F.when(time > since, MAX_MS).when(time < since, MIN_MS)
+    return F.coalesce(F.try_subtract(time, since), overflow)

@@ -10,6 +10,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickwake.functions.columns import present
 from clickwake.functions.text import encode_utf8, tokens
 from clickwake.sinks.connectors import Connector, Destination, write_to
 from clickwake.sinks.delivery import Grouping
@@ -54,11 +55,14 @@ def load_click_table(
     """Insert every view's user and URL into a relational table, in batches that are retried.
 
     ``database`` is a function that opens a DB-API connection, a ``jdbc:`` URL, or a folder in which
-    a file store per table stands in for the database.
+    a file store per table stands in for the database. Over JDBC a task is one transaction, which
+    only Spark can retry, so ``retries`` and ``linger_ms`` must be 0 there.
     """
     if callable(database):
         destination = SqlTable(database, table, placeholder)
     elif database.startswith("jdbc:"):
+        if grouping.retries or grouping.linger_ms:
+            raise ValueError("JDBC cannot retry or flush single batches: set retries and linger to 0")
         destination = Connector.jdbc(database, table, grouping.size)
     else:
         destination = f"{database}/{table}"
@@ -80,7 +84,7 @@ def click_table_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def click_documents(views: DataFrame, index: str) -> DataFrame:
     """Shape each view that has a user as the JSON document ``{<user>: <url>}``."""
     body = F.to_json(F.create_map("user_id", "url"))
-    known = views.dropna(subset=["user_id"])
+    known = views.where(present("user_id"))
     return known.select(F.lit(index).alias("index_name"), body.alias("body"))
 
 

@@ -43,6 +43,16 @@ def _written(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[None]:
+    """Compute rows once for all that uses them inside the block. Lost parts are computed again."""
+    rows.persist()
+    try:
+        yield
+    finally:
+        rows.unpersist()
+
+
 def pinned(rows: DataFrame) -> DataFrame:
     """Compute rows now and embed them in the plan. The caller must know a bound on their number."""
     # Arrow rejects a null struct that has a field declared as never null.

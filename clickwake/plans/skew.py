@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickwake.functions.search import with_rank
+from clickwake.functions.time import MIN_MS
+from clickwake.plans.lineage import pinned
 from clickwake.session import shuffle_width
 
 # A share is the number of rows that one task should get of a single key. There are several
@@ -36,12 +38,37 @@ def min_rows_per_share(spark: SparkSession) -> int:
     return int(spark.conf.get(MIN_SHARE_SETTING, str(MIN_ROWS_PER_SHARE)))
 
 
-def _sample(rows: DataFrame, min_share: int) -> DataFrame | None:
-    """Draw ``SAMPLES_PER_SHARE`` rows per share, or return None if there are not two shares."""
-    total = rows.count()
-    shares = min(SHARES_PER_PARTITION * shuffle_width(rows.sparkSession), MAX_SHARES)
-    shares = min(shares, total // max(min_share, SAMPLES_PER_SHARE))
-    return rows.sample(fraction=shares * SAMPLES_PER_SHARE / total, seed=0) if shares > 1 else None
+def _share_total(spark: SparkSession, n_rows: int, min_share: int) -> int:
+    shares = min(SHARES_PER_PARTITION * shuffle_width(spark), MAX_SHARES)
+    return min(shares, n_rows // max(min_share, SAMPLES_PER_SHARE))
+
+
+@dataclass(frozen=True)
+class Census:
+    """The number of rows in a table, and a known ``fraction`` of them from which to sample."""
+
+    rows: DataFrame
+    n_rows: int
+    fraction: float = 1.0
+
+    @classmethod
+    def of(cls, rows: DataFrame) -> "Census":
+        """Count a table. Each sample then scans it."""
+        return cls(rows, rows.count())
+
+    def reusable(self) -> "Census":
+        """Draw the largest sample now, so that no later one scans the table."""
+        fraction = self._fraction(min_share=0)
+        return Census(pinned(self.sample(0)), self.n_rows, fraction) if fraction else self
+
+    def sample(self, min_share: int) -> DataFrame | None:
+        """Draw ``SAMPLES_PER_SHARE`` rows per share, or return None if there are not two shares."""
+        fraction = self._fraction(min_share)
+        return self.rows.sample(fraction=fraction / self.fraction, seed=0) if fraction else None
+
+    def _fraction(self, min_share: int) -> float:
+        shares = _share_total(self.rows.sparkSession, self.n_rows, min_share)
+        return shares * SAMPLES_PER_SHARE / self.n_rows if shares > 1 else 0
 
 
 def _key_hash(keys: Sequence[str]) -> Column:
@@ -49,7 +76,7 @@ def _key_hash(keys: Sequence[str]) -> Column:
 
 
 def cut_into_segments(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str]
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], census: Census | None = None
 ) -> tuple[DataFrame, Column | None]:
     """Add a ``SEGMENT`` number that divides each hot key's rows into consecutive stretches.
 
@@ -58,9 +85,9 @@ def cut_into_segments(
     at most ``MAX_SHARES`` cuts. Also returns the test for a hot key, or None if there is none.
     """
     parts = {"_key": _key_hash(keys).alias("_key"), **{name: F.col(name) for name in order}}
-    positions = rows.select(F.struct(*parts.values()).alias("position"))
-    sample = _sample(positions, min_rows_per_share(rows.sparkSession) if keys else 0)
-    cuts = [] if sample is None else _cuts(sample)
+    sample = (census or Census.of(rows)).sample(min_rows_per_share(rows.sparkSession) if keys else 0)
+    position = F.struct(*parts.values()).alias("position")
+    cuts = [] if sample is None else _cuts(sample.select(position))
     if not cuts:
         return rows.withColumn(SEGMENT, F.lit(0)), None
 
@@ -97,7 +124,7 @@ def _telling_parts(cuts: list[dict], order: Sequence[str]) -> list[str]:
 
 def hot_keys(rows: DataFrame, keys: Sequence[str], min_share: int = 0) -> HotKeys:
     """Find the keys that hold two or more shares of the rows."""
-    sample = _sample(rows.select(_key_hash(keys).alias("key_hash")), min_share)
+    sample = Census.of(rows.select(_key_hash(keys).alias("key_hash"))).sample(min_share)
     if sample is None:
         return {}
     shares = F.floor(F.count("*") / SAMPLES_PER_SHARE).alias("shares")
@@ -131,11 +158,14 @@ class Salting:
     """Spreads the hot keys of an inner join. Streams need this, as Spark re-plans only batches.
 
     On the side where a key is hot, each row draws one of several salts. On the other side the
-    key's rows are repeated once per salt, so every pair still meets exactly once.
+    key's rows are repeated once per salt, so every pair still meets exactly once. In a join by time,
+    an ``earlier`` salting holds for the buckets before ``from_ms``.
     """
 
     left: HotKeys
     right: HotKeys
+    from_ms: int = MIN_MS
+    earlier: "Salting | None" = None
 
     @classmethod
     def of(cls, on_left: HotKeys, on_right: HotKeys) -> "Salting":
@@ -146,20 +176,25 @@ class Salting:
         )
 
     def apply(
-        self, left: DataFrame, right: DataFrame, keys: Sequence[str]
+        self, left: DataFrame, right: DataFrame, keys: Sequence[str], bucket: str | None = None
     ) -> tuple[DataFrame, DataFrame]:
         """Add the ``SALT`` column, which then belongs among the join keys, to both sides."""
-        return (
-            _salted(left, keys, drawn=self.left, repeated=self.right),
-            _salted(right, keys, drawn=self.right, repeated=self.left),
-        )
+        if self is NO_SALTING:
+            return left.withColumn(SALT, F.lit(0)), right.withColumn(SALT, F.lit(0))
+        on_left, on_right = self._share_counts(keys, bucket)
+        return _salted(left, on_left, on_right), _salted(right, on_right, on_left)
+
+    def _share_counts(self, keys: Sequence[str], bucket: str | None) -> list[Column]:
+        counts = [share_count(keys, hot) for hot in (self.left, self.right)]
+        if self.earlier is None:
+            return counts
+        pairs = zip(counts, self.earlier._share_counts(keys, bucket))
+        return [F.when(F.col(bucket) >= self.from_ms, new).otherwise(old) for new, old in pairs]
 
 
 NO_SALTING = Salting({}, {})
 
 
-def _salted(rows: DataFrame, keys: Sequence[str], drawn: HotKeys, repeated: HotKeys) -> DataFrame:
-    salt = F.pmod(F.hash(*rows.columns), share_count(keys, drawn)) if drawn else F.lit(0)
-    if repeated:
-        salt = F.explode(F.sequence(salt, salt + share_count(keys, repeated) - 1))
-    return rows.withColumn(SALT, salt)
+def _salted(rows: DataFrame, drawn: Column, repeated: Column) -> DataFrame:
+    salt = F.pmod(F.hash(*rows.columns), drawn)
+    return rows.withColumn(SALT, F.explode(F.sequence(salt, salt + repeated - 1)))

@@ -30,13 +30,18 @@ class Connector:
 Destination = Target | Connector | str
 
 
-def write_to(rows: DataFrame, destination: Destination, grouping: Grouping = Grouping()) -> None:
+def write_to(
+    rows: DataFrame,
+    destination: Destination,
+    grouping: Grouping = Grouping(),
+    batch_id: int | None = None,
+) -> None:
     """Write a table to a target, to a connector, or to the folder of a :class:`FileStore`."""
     destination = _opened(rows.sparkSession, destination)
     if isinstance(destination, Connector):
         rows.write.format(destination.source).options(**destination.options).mode("append").save()
     else:
-        deliver(rows, destination, grouping)
+        deliver(rows, destination, grouping, batch_id)
 
 
 def _opened(spark: SparkSession, destination: Destination) -> Target | Connector:

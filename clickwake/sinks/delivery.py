@@ -51,9 +51,15 @@ class Grouping:
             raise ValueError("a group must hold at least one row")
 
 
-def deliver(rows: DataFrame, target: Target, grouping: Grouping = Grouping()) -> None:
-    """Send all rows of a table to a target."""
-    delivery_id = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+def deliver(
+    rows: DataFrame, target: Target, grouping: Grouping = Grouping(), batch_id: int | None = None
+) -> None:
+    """Send all rows of a table to a target.
+
+    With a ``batch_id``, delivering the same batch again uses the same writer ids.
+    """
+    unique_id = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    delivery_id = unique_id if batch_id is None else f"{batch_id:020d}"
 
     def send_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         writer_id = f"{delivery_id}-{TaskContext.get().partitionId():06d}"

@@ -1,19 +1,21 @@
 """A target that records deliveries in files, for dry runs and wherever no real store is at hand."""
 
+import logging
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from urllib.parse import urlparse
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.fs
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickwake.session import is_local
 from clickwake.sinks.delivery import Send
-from clickwake.storage import make_folder, qualified
+from clickwake.storage import make_folder, open_in_task, qualified
+
+logger = logging.getLogger(__name__)
 
 _ROWS_PER_FLUSH = 65_536
 
@@ -28,10 +30,12 @@ class FileStore:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.folder = qualified(spark, make_folder(spark, folder))
+        if self.folder.startswith("file:") and not is_local(spark):
+            logger.warning("%s must be mounted on every executor, or rows are lost", self.folder)
 
     @contextmanager
     def connect(self, writer_id: str) -> Iterator[Send]:
-        files, folder = _open_folder(self.folder)
+        files, folder = open_in_task(self.folder)
         draft = f"{folder}/_{uuid.uuid4().hex}"
         try:
             with files.open_output_stream(draft) as stream, _GroupLog(stream) as log:
@@ -56,13 +60,6 @@ class FileStore:
         return rows.groupBy(*keys).agg(latest).select("_row.*")
 
 
-def _open_folder(folder: str) -> tuple[pyarrow.fs.FileSystem, str]:
-    scheme = urlparse(folder).scheme
-    if scheme == "file":
-        return pyarrow.fs.LocalFileSystem(), folder.removeprefix("file:")
-    return pyarrow.fs.FileSystem.from_uri(folder.replace("s3a://", "s3://", 1))
-
-
 class _GroupLog:
     """Writes many small groups to one Parquet stream, in row groups of a sensible size."""
 
@@ -72,6 +69,7 @@ class _GroupLog:
         self._groups: list[pa.RecordBatch] = []
         self._buffered_rows = 0
         self._flushed_groups = 0
+        self._flushed_rows = 0
 
     def __enter__(self) -> "_GroupLog":
         return self
@@ -80,12 +78,15 @@ class _GroupLog:
         self._flush()
         if self._writer:
             self._writer.close()
+            if self._writer.writer.metadata.num_rows != self._flushed_rows:
+                raise OSError("a failed write left rows behind, so the task must start over")
 
     def add(self, group: pa.RecordBatch) -> None:
-        self._groups.append(group)
-        self._buffered_rows += len(group)
+        # Flushing comes first: if it fails, the group has not been taken and can be sent again.
         if self._buffered_rows >= _ROWS_PER_FLUSH:
             self._flush()
+        self._groups.append(group)
+        self._buffered_rows += len(group)
 
     def _flush(self) -> None:
         if not self._groups:
@@ -100,4 +101,5 @@ class _GroupLog:
         self._writer = self._writer or pq.ParquetWriter(self._stream, rows.schema)
         self._writer.write_batch(rows)
         self._flushed_groups += len(sizes)
+        self._flushed_rows += len(rows)
         self._groups, self._buffered_rows = [], 0

@@ -5,7 +5,7 @@ function that returns a connected client, for example ``partial(redis.Redis, hos
 """
 
 from collections.abc import Callable, Iterator
-from contextlib import closing, contextmanager
+from contextlib import closing, contextmanager, suppress
 from dataclasses import dataclass
 from itertools import groupby
 from operator import itemgetter
@@ -24,14 +24,31 @@ CELL_SCHEMA = "table_name string, row_key binary, family binary, qualifier binar
 
 @dataclass(frozen=True)
 class ClientTarget:
-    """A target that opens one client per task and closes it at the end."""
+    """A target that opens one client per task, and a new one after a send has failed."""
 
     open_client: Callable[[], Any]
 
     @contextmanager
     def connect(self, writer_id: str) -> Iterator[Send]:
-        with closing(self.open_client()) as client:
-            yield lambda group: self.send(client, group)
+        client = None
+
+        def send(group: pa.RecordBatch) -> None:
+            nonlocal client
+            if client is None:
+                client = self.open_client()
+            try:
+                self.send(client, group)
+            except Exception:
+                broken, client = client, None
+                with suppress(Exception):
+                    broken.close()
+                raise
+
+        try:
+            yield send
+        finally:
+            if client is not None:
+                client.close()
 
     def send(self, client: Any, group: pa.RecordBatch) -> None:
         """Store one group, or raise."""

@@ -1,10 +1,13 @@
 """Folders and small files on the cluster's shared storage, through Hadoop's file system API."""
 
 import tempfile
+import time
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
+from urllib.parse import urlparse
 
+import pyarrow.fs
 from pyspark.sql import SparkSession
 
 from clickwake.session import is_local
@@ -21,6 +24,14 @@ def qualified(spark: SparkSession, path: str) -> str:
     return files.makeQualified(location).toString()
 
 
+def open_in_task(folder: str) -> tuple[pyarrow.fs.FileSystem, str]:
+    """Return Arrow's file system and path for a :func:`qualified` folder. Tasks have no Hadoop."""
+    scheme = urlparse(folder).scheme
+    if scheme == "file":
+        return pyarrow.fs.LocalFileSystem(), folder.removeprefix("file:")
+    return pyarrow.fs.FileSystem.from_uri(folder.replace("s3a://", "s3://", 1))
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Tell whether a file or folder exists."""
     files, location = _locate(spark, path)
@@ -63,6 +74,35 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
         raise OSError(f"could not create {path}")
 
 
+def move_files(spark: SparkSession, pattern: str, folder: str) -> int:
+    """Move the files that match a glob pattern to a folder, as new arrivals. Return their number."""
+    found = matching(spark, pattern)
+    for path in found:
+        files, source = _locate(spark, path)
+        _, target = _locate(spark, f"{folder}/{uuid.uuid4().hex}-{source.getName()}")
+        files.setTimes(source, time.time_ns() // 1_000_000, -1)
+        if not files.rename(source, target):
+            raise OSError(f"could not move {path} to {folder}")
+    return len(found)
+
+
+class Bookmark:
+    """A number that only rises, kept in a file. A crash may lose it, so use it as a hint only."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._spark, self._path = spark, path
+        text = read_text(spark, path) if exists(spark, path) else ""
+        self.value = int(text) if text.endswith("\n") else None
+
+    def advance(self, value: int | None) -> None:
+        """Save a value if it is greater than the last one."""
+        if value is not None and (self.value is None or value > self.value):
+            self.value = value
+            files, location = _locate(self._spark, self._path)
+            with closing(files.create(location, True)) as stream:
+                stream.write(f"{value}\n".encode())
+
+
 class OwnFolders:
     """Folders that this process created, and is therefore allowed to remove again."""
 

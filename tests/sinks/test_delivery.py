@@ -1,10 +1,11 @@
 import sqlite3
 import threading
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 from functools import partial
 from unittest.mock import MagicMock, call
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from clickwake.sinks import targets
@@ -79,7 +80,7 @@ def test_a_batch_that_fails_halfway_and_is_retried_leaves_its_rows_once(tmp_path
 
         def commit(self):
             if not self.has_failed:
-                self.has_failed = True
+                FailsOnce.has_failed = True
                 raise sqlite3.OperationalError("lost the lock")
             super().commit()
 
@@ -91,6 +92,31 @@ def test_a_batch_that_fails_halfway_and_is_retried_leaves_its_rows_once(tmp_path
     database.close()
 
 
+def test_a_lost_connection_is_replaced_for_the_retry():
+    lost, fresh = MagicMock(), MagicMock()
+    lost.commit.side_effect = lost.close.side_effect = ConnectionError
+    table = targets.SqlTable(iter([lost, fresh]).__next__, "t")
+    send_groups(iter([batch(1, 2)]), table, "w", Grouping(1, retries=1, first_backoff_ms=0))
+    assert (lost.commit.call_count, fresh.commit.call_count, fresh.close.call_count) == (1, 2, 1)
+
+
+@pytest.mark.parametrize("leaves_rows", [False, True])
+def test_a_failed_flush_never_repeats_rows(spark, tmp_path, monkeypatch, leaves_rows):
+    write = pq.ParquetWriter.write_batch
+
+    def fail_once(writer, rows):
+        monkeypatch.undo()
+        if leaves_rows:
+            write(writer, rows)
+        raise OSError("disk hiccup")
+
+    monkeypatch.setattr(pq.ParquetWriter, "write_batch", fail_once)
+    store, grouping = FileStore(spark, str(tmp_path)), Grouping(retries=1, first_backoff_ms=0)
+    with pytest.raises(OSError, match="start over") if leaves_rows else nullcontext():
+        send_groups(iter([batch(*range(70_000))]), store, "w", grouping)
+    assert store.read(spark, "id bigint").count() == (0 if leaves_rows else 70_000)
+
+
 def test_a_retried_task_leaves_its_rows_in_the_file_store_once(spark, tmp_path):
     def lost_halfway():
         yield batch(1, 2)

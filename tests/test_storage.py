@@ -3,7 +3,7 @@ from unittest.mock import MagicMock
 import pytest
 
 from clickwake import storage
-from clickwake.plans.lineage import materialized
+from clickwake.plans.lineage import materialized, temporary_tables
 from clickwake.session import changed_settings
 
 
@@ -35,3 +35,10 @@ def test_only_folders_that_did_not_exist_before_are_removed(spark, tmp_path):
         storage.make_folder(spark, str(folder))
         own.release(str(folder))
     assert list(tmp_path.iterdir()) == [theirs]
+
+
+def test_temporary_tables_are_gone_after_their_block(spark):
+    with temporary_tables(spark, "steps") as stored:
+        [file] = stored(spark.range(3, numPartitions=1)).inputFiles()
+        assert storage.exists(spark, file)
+    assert not storage.exists(spark, file)

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from clickwake.functions.columns import ColumnOrName, as_column
+from clickwake.functions.rows import extended_schema
 
 EVENT_TIME = "_event_time"
 
@@ -77,6 +78,24 @@ def group_when_due(rows: DataFrame, keys: Sequence[str], due: ColumnOrName) -> G
     return due_at(rows, due).groupBy(EVENT_TIME, *keys)
 
 
+def count_equal_rows(rows: DataFrame) -> DataFrame:
+    """Merge equal rows into one with a ``count``, ahead of an aggregate that sums those.
+
+    A stream merges only within each Arrow batch. An aggregate would hold rows back and drop late
+    ones by a rule of its own.
+    """
+    names = rows.columns
+    if not rows.isStreaming:
+        return rows.groupBy(*names).count()
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            counts = pa.table(batch).group_by(names, use_threads=False).aggregate([([], "count_all")])
+            yield from counts.rename_columns([*names, "count"]).to_batches()
+
+    return rows.mapInArrow(merge, extended_schema(rows, names, "count bigint"))
+
+
 def drop_copies(rows: DataFrame, identity: list[str]) -> DataFrame:
     """Keep one of each set of rows that are equal in all columns, told apart by ``identity``.
 

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickwake.functions.columns import ColumnOrName
+from clickwake.functions.columns import ColumnOrName, present
 from clickwake.functions.time import floor_to, shifted
 from clickwake.operators.running import running_sums
 from clickwake.operators.timeline import Timeline, highest, lowest
@@ -64,7 +64,7 @@ def classify_lateness(
     ``LATE`` for the allowed lateness after that, and then ``TOO_LATE``.
     """
     proposal = watermark_after(time, policy.disorder_ms)
-    stamped = with_watermarks(rows.dropna(subset=[time]), arrival, {"watermark_ms": proposal})
+    stamped = with_watermarks(rows.where(present(time)), arrival, {"watermark_ms": proposal})
     watermark = F.greatest("watermark_ms", F.lit(opening_watermark_ms))
     closes = policy.windows.last_ms()
     lateness = (

@@ -6,7 +6,7 @@ from operator import itemgetter
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickwake.functions.columns import computed_once
+from clickwake.functions.columns import computed_once, present
 from clickwake.functions.rows import extended_schema
 from clickwake.functions.search import with_rank
 from clickwake.functions.time import shifted
@@ -40,7 +40,7 @@ def count_in_span(
     ends = F.stack(F.lit(2), span_start, F.lit(start), span_end, F.lit(end))
     # Ordering by a hash of the whole row lets a cut fall among rows that share one time.
     spread = F.hash("*").alias("_spread")
-    event_marks = events.dropna(subset=[*keys, event_time]).select(
+    event_marks = events.where(present(*keys, event_time)).select(
         *keys,
         F.col(event_time).alias("_at"),
         F.lit(event).alias("_mark"),

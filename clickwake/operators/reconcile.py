@@ -19,13 +19,15 @@ def reconcile(
     order: Sequence[str],
     sides: tuple[str, str],
     tolerance_ms: int,
+    is_complete: bool = True,
 ) -> DataFrame:
     """Pair off records one to one. ``order`` starts with the time.
 
     A record waits up to ``tolerance_ms``. If the next one in that time is from the other side,
     they match and are used up; if it is from the same side, it takes over the wait and the earlier
     one is forgotten. Returns the keys and a struct named after each side, for every match and
-    for every record that waited in vain.
+    for every record that waited in vain. Unless the input ``is_complete``, a key's last record may
+    yet be answered, and is not reported alone.
     """
     time = order[0]
     record = F.struct(*(name for name in rows.columns if name not in keys))
@@ -40,6 +42,8 @@ def reconcile(
     )
     completes = F.col("side") != F.col("_leading_side")
     waits_in_vain = ~holds(F.col("_next_time") <= shifted(time, tolerance_ms))
+    if not is_complete:
+        waits_in_vain &= F.col("_next_time").isNotNull()
     pair = [
         F.when(F.col("side") == side, record).when(completes, F.col("_previous")).alias(side)
         for side in sides

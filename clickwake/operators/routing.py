@@ -10,13 +10,10 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickwake.functions.columns import ColumnOrName, holds
+from clickwake.functions.columns import ColumnOrName, holds, present, row_number_in_task
 
 OUTPUT_NO = "output_no"
 
-# monotonically_increasing_id holds a row's number within its task in this many low bits.
-_ROW_NUMBER_BITS = 33
-
 
 def _with_remainder(filters: Mapping[str, Column], remainder: str) -> dict[str, Column]:
     if remainder in filters:
@@ -34,7 +31,7 @@ def split_by_filters(
 def tag_branches(rows: DataFrame, filters: Mapping[str, Column], remainder: str) -> DataFrame:
     """Return all outputs of :func:`split_by_filters` from one pass, named in ``branch``."""
     passed = [F.when(test, name) for name, test in _with_remainder(filters, remainder).items()]
-    return rows.select(F.explode(F.array(*passed)).alias("branch"), "*").dropna(subset=["branch"])
+    return rows.select(F.explode(F.array(*passed)).alias("branch"), "*").where(present("branch"))
 
 
 def route(rows: DataFrame, routes: Mapping[str, Column], default: str) -> DataFrame:
@@ -75,5 +72,4 @@ def spread_evenly(rows: DataFrame, outputs: int) -> DataFrame:
 
     ``repartition(outputs)`` would shuffle everything and leave only that many tasks to write.
     """
-    row_number = F.monotonically_increasing_id() % (1 << _ROW_NUMBER_BITS)
-    return spread_by_remainder(rows, row_number + F.spark_partition_id(), outputs)
+    return spread_by_remainder(rows, row_number_in_task() + F.spark_partition_id(), outputs)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from clickwake.functions.columns import whole_quotient
 from clickwake.operators.timeline import Timeline, first_seen, highest, lowest, total
 from clickwake.plans.lineage import materialized
+from clickwake.plans.skew import Census
 
 
 def summing_timeline(
@@ -92,9 +93,11 @@ def running_leader(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame
 
     Whoever draws level takes the lead.
     """
-    counted = materialized(running_sums(rows, [key], order, {"key_count": F.lit(1)}), "counted")
+    census = Census.of(rows.select(key, *order)).reusable()
+    per_key = Timeline.of(rows, [key], order, census).running(key_count=total(F.lit(1)))
+    counted = materialized(per_key.rows(), "counted")
     best = highest(F.struct("key_count", *order, key))
-    timeline = Timeline.of(counted, [], order).running(_best=best)
+    timeline = Timeline.of(counted, [], order, census).running(_best=best)
     leader = {"leader": F.col("_best")[key], "leader_count": F.col("_best.key_count")}
     return timeline.rows().withColumns(leader).drop("_best")
 

@@ -4,19 +4,23 @@ Every machine starts in ``initial``. A move to ``matched`` accepts the event and
 as it is. A move to ``terminal``, or an event for which there is no move, starts over.
 """
 
-from collections.abc import Callable, Iterable, Sequence
-from functools import lru_cache
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import cached_property, lru_cache, partial
+from itertools import chain
 
-from pyspark.sql import Column, DataFrame
+import pyarrow.dataset
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clickwake.functions.rows import batch_rows
 from clickwake.operators.automata import scan
 from clickwake.operators.timeline import Timeline
 from clickwake.plans.lineage import constant_table
+from clickwake.storage import open_in_task, scratch_folder
 
 INITIAL, MATCHED, TERMINAL = "initial", "matched", "terminal"
 
-# Every task holds all transitions of the machines that it runs.
+# Every task holds all transitions of the machines that it runs. So many travel with its code.
 MAX_TRANSITIONS = 200_000
 
 _REMEMBERED_STEPS = 4_096
@@ -31,15 +35,17 @@ class StateMachines:
 
     state_type = "array<string>"
 
-    def __init__(self, transitions: Iterable[Transition]):
-        transitions = [tuple(transition) for transition in transitions]
-        self.names = sorted({machine for machine, *_ in transitions})
-        self.accepting = [move for *move, target in transitions if target == MATCHED]
+    def __init__(self, names: Sequence[str], transitions: Callable[[], Iterable[Transition]]):
+        self.names = list(names)
+        self._transitions = transitions
+
+    @cached_property
+    def _moves(self) -> list[dict[tuple[str, str], str]]:
         moves = {name: {} for name in self.names}
-        for machine, source, symbol, target in transitions:
+        for machine, source, symbol, target in self._transitions():
             special = {MATCHED: source, TERMINAL: INITIAL}
             moves[machine][source, symbol] = special.get(target, target)
-        self._moves = list(moves.values())
+        return list(moves.values())
 
     def enter(self, stored: Sequence[str] | None) -> JointState:
         return (INITIAL,) * len(self.names) if stored is None else tuple(stored)
@@ -84,33 +90,6 @@ class StateMachines:
         return self._moves[machine_no].get((state, symbol), INITIAL)
 
 
-def trace_states(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    symbol: str,
-    machines: StateMachines,
-    start: Column | None = None,
-) -> DataFrame:
-    """Add ``state_before`` and ``state_after`` to each event, in the order of the machine names."""
-    return scan(Timeline.of(rows, keys, order), machines, symbol, start)
-
-
-def acceptances(trace: DataFrame, symbol: str, machines: StateMachines) -> DataFrame:
-    """Keep one row per machine and accepted event of a trace, with ``machine``, ``from_state``."""
-    number = {name: index for index, name in enumerate(machines.names)}
-    accepting = constant_table(
-        trace.sparkSession,
-        [(number[move[0]], *move) for move in machines.accepting],
-        f"_machine_no int, machine string, from_state string, {symbol} string",
-    )
-    return (
-        trace.select("*", F.posexplode("state_before").alias("_machine_no", "from_state"))
-        .join(F.broadcast(accepting), ["_machine_no", "from_state", symbol])
-        .drop("_machine_no", "state_before", "state_after")
-    )
-
-
 def run_state_machines(
     rows: DataFrame,
     keys: Sequence[str],
@@ -121,20 +100,37 @@ def run_state_machines(
 ) -> DataFrame:
     """Run every machine over each key's events and return the acceptances.
 
-    A table too large to give to each task is divided by machine and run in several passes.
+    A table too large to send to each task is divided by machine and run in several passes. A single
+    machine that is still too large goes to shared storage, from where the tasks read it.
     """
-    table = transitions.select("machine", "from_state", symbol, "to_state")
-    moves = table.limit(max_transitions + 1).collect()
+    spark, table = rows.sparkSession, transitions.select("machine", "from_state", symbol, "to_state")
+    moves = list(map(tuple, table.limit(max_transitions + 1).collect()))
+    names = sorted({machine for machine, *_ in moves})
     if len(moves) <= max_transitions:
-        machines = StateMachines(moves)
-        return acceptances(trace_states(rows, keys, order, symbol, machines), symbol, machines)
-
-    names = sorted({move.machine for move in moves})
-    if len(names) == 1:
-        raise ValueError(f"machine {names[0]!r} has more than {max_transitions} transitions")
-    in_first_half = F.col("machine") < names[len(names) // 2]
-    first, second = (
-        run_state_machines(rows, keys, order, symbol, table.where(half), max_transitions)
-        for half in (in_first_half, ~in_first_half)
+        machines = StateMachines(names, lambda: moves)
+        table = F.broadcast(constant_table(spark, moves, table.schema))
+    elif len(names) == 1:
+        folder = f"{scratch_folder(spark, 'machine')}/transitions"
+        table.write.parquet(folder)
+        machines = StateMachines(names, partial(_stored_transitions, folder))
+    else:
+        in_first_half = F.col("machine") < names[len(names) // 2]
+        first, second = (
+            run_state_machines(rows, keys, order, symbol, table.where(half), max_transitions)
+            for half in (in_first_half, ~in_first_half)
+        )
+        return first.unionByName(second)
+
+    return (
+        scan(Timeline.of(rows, keys, order), machines, symbol)
+        .select("*", F.posexplode("state_before").alias("_machine_no", "from_state"))
+        .withColumn("machine", F.lit(names).cast("array<string>")[F.col("_machine_no")])
+        .join(table.where(F.col("to_state") == MATCHED), ["machine", "from_state", symbol], "semi")
+        .drop("_machine_no", "state_before", "state_after")
     )
-    return first.unionByName(second)
+
+
+def _stored_transitions(folder: str) -> Iterator[Transition]:
+    files, path = open_in_task(folder)
+    batches = pyarrow.dataset.dataset(path, filesystem=files).to_batches()
+    return chain.from_iterable(map(batch_rows, batches))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from clickwake.functions.columns import ColumnOrName, as_column
 from clickwake.plans.lineage import pinned
-from clickwake.plans.skew import SEGMENT, cut_into_segments
+from clickwake.plans.skew import SEGMENT, Census, cut_into_segments
 
 CARRY = "_carry"
 
@@ -70,13 +70,15 @@ class Timeline:
     backwards: bool = False
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "Timeline":
+    def of(
+        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], census: Census | None = None
+    ) -> "Timeline":
         """Order rows within each key, or all together if ``keys`` is empty. Nulls come first.
 
-        The rows are scanned once to count and once to sample them, and each step scans them for
-        its hot keys. Materialize an input that is expensive to compute.
+        Without a ``census`` the rows are scanned once to count and once to sample them. Each step
+        scans them for its hot keys. Materialize an input that is expensive to compute.
         """
-        frame, is_hot = cut_into_segments(rows, keys, order)
+        frame, is_hot = cut_into_segments(rows, keys, order, census)
         return cls(frame, tuple(keys), tuple(order), is_hot)
 
     @property

@@ -8,7 +8,13 @@ from pyspark.sql import functions as F
 
 from clickwake.functions.columns import whole_quotient
 from clickwake.functions.time import floor_to, shifted
-from clickwake.operators.event_time import EVENT_TIME, group_when_due
+from clickwake.operators.event_time import (
+    EVENT_TIME,
+    count_equal_rows,
+    due_at,
+    group_when_due,
+    has_event_time,
+)
 
 WINDOW_START = "window_start_ms"
 WINDOW_END = "window_end_ms"
@@ -96,20 +102,26 @@ def early_window_counts(
 ) -> DataFrame:
     """Report each key's count so far at regular ticks inside a window, and at its last instant.
 
-    A row counts toward every tick at or after its time. A stream emits each tick as the watermark
+    A row counts toward every tick at or after its time. Rows are counted by their first tick, and
+    only those counts are repeated for the later ones. A stream emits each tick as the watermark
     passes it, without waiting for the window to close.
     """
     last = windows.size_ms - 1
-    offsets = F.array_union(F.sequence(F.lit(0), F.lit(last), F.lit(tick_ms)), F.lit([last]))
+    offset = F.col(time) - F.col(WINDOW_START)
+    first_tick = F.least(offset + F.pmod(-offset, F.lit(tick_ms)), F.lit(last))
+    placed = windows.assign(rows, time).withColumn("_first", first_tick)
+    timing = [EVENT_TIME] if has_event_time(rows) else []
+    firsts = due_at(placed, WINDOW_START).select(*keys, WINDOW_START, "_first", *timing)
+    offsets = F.array_union(F.sequence("_first", F.lit(last), F.lit(tick_ms)), F.lit([last]))
     ticks = (
-        windows.assign(rows, time)
+        count_equal_rows(firsts)
         .withColumn("_offset", F.explode(offsets))
         .withColumn("tick_ms", F.try_add(WINDOW_START, "_offset"))
-        .where(F.col(time) <= F.col("tick_ms"))
+        .where(F.col("tick_ms").isNotNull())
     )
     return (
         group_when_due(ticks, [*keys, WINDOW_START, "tick_ms"], "tick_ms")
-        .agg(F.count("*").alias("view_count"))
+        .agg(F.sum("count").alias("view_count"))
         .withColumn("is_final", F.col("tick_ms") == windows.last_ms())
         .drop(EVENT_TIME)
     )

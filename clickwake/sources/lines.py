@@ -6,7 +6,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickwake.functions.columns import computed_once
+from clickwake.functions.columns import computed_once, row_number_in_task
 from clickwake.functions.text import single_line, strict_integer, strip_padding
 
 PARSE_ERROR = "parse_error"
@@ -20,6 +20,8 @@ PROVIDER_PAYMENT_FIELDS = ("order_id", "payment_source", "payment_status")
 # Click feeds that do not separate their fields with a comma.
 CLICK_SEPARATORS = {"edge": " "}
 
+_BYTE_ORDER_MARK = "\ufeff"
+
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Read UTF-8 text files as one ``line`` per row, empty lines included."""
@@ -27,8 +29,15 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def append_lines(rows: DataFrame, folder: str) -> None:
-    """Add the ``line`` column to a folder as UTF-8 text files, exactly one line per row."""
-    rows.select(single_line("line")).write.mode("append").text(folder)
+    """Add the ``line`` column to a folder as UTF-8 text files, exactly one line per row.
+
+    Readers take U+FEFF at the start of a file for a byte order mark and drop it. So a file whose
+    first line begins with that character gets a real mark before it.
+    """
+    numbered = rows.select(single_line("line").alias("line"), row_number_in_task().alias("row_no"))
+    needs_mark = (F.col("row_no") == 0) & F.col("line").startswith(_BYTE_ORDER_MARK)
+    marked = numbered.select(F.concat(F.when(needs_mark, _BYTE_ORDER_MARK).otherwise(""), "line"))
+    marked.write.mode("append").option("maxRecordsPerFile", 0).text(folder)
 
 
 def parse_delimited(

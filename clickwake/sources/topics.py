@@ -12,16 +12,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickwake.functions.text import decode_utf8
-from clickwake.functions.time import DAY_MS
-from clickwake.operators.event_time import drop_copies, with_event_time
+from clickwake.operators.event_time import drop_copies
 from clickwake.sinks.tables import SnapshotTable
 from clickwake.sources.tables import TOPIC_RECORDS
 from clickwake.storage import make_folder
 from clickwake.streaming.job import StreamJob
 
-# How long a consumer remembers a record in order to recognize it when it comes again.
-REDELIVERY_MS = 7 * DAY_MS
-
 
 class Broker(Protocol):
     """Somewhere to read topics from."""
@@ -92,14 +88,11 @@ def open_broker(source: Broker | str) -> Broker:
     return FileBroker(source)
 
 
-def text_messages(records: DataFrame, redelivery_ms: int | None = REDELIVERY_MS) -> DataFrame:
+def text_messages(records: DataFrame) -> DataFrame:
     """Decode one topic's records to a ``message``, once each however often they were delivered.
 
-    A stream takes a record that is more than ``redelivery_ms`` behind the newest one for a
-    redelivery. With None it remembers every record instead.
+    Only shard and offset tell a copy from a new record, so a stream remembers every such pair.
     """
-    if redelivery_ms is not None:
-        records = with_event_time(records, "received_ms", redelivery_ms)
     return drop_copies(records, ["shard_no", "record_offset"]).select(
         "shard_no", "record_offset", "received_ms", decode_utf8("payload").alias("message")
     )

@@ -83,7 +83,7 @@ def accepted(spark, transitions, **settings):
     return run_state_machines(rows, ["key"], ["time", "side", "id"], "side", table, **settings)
 
 
-@pytest.mark.parametrize("max_transitions", [7, 4], ids=["one pass", "a pass per machine"])
+@pytest.mark.parametrize("max_transitions", [7, 4, 1], ids=["one pass", "by machine", "oversized"])
 def test_state_machines(spark, max_transitions):
     moves = {tuple(move): target for *move, target in TRANSITIONS}
     expected = []
@@ -100,10 +100,8 @@ def test_state_machines(spark, max_transitions):
     assert bag(actual.select("machine", "id", "from_state")) == bag(expected)
 
 
-def test_no_machines_accept_nothing_and_an_oversized_one_is_refused(spark):
+def test_no_machines_accept_nothing(spark):
     assert accepted(spark, []).isEmpty()
-    with pytest.raises(ValueError, match="parity"):
-        accepted(spark, TRANSITIONS, max_transitions=3)
 
 
 @pytest.mark.parametrize("memory_ms", [None, 10], ids=["whole keys", "sliced hot keys"])

@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 from clickwake.functions.time import MAX_MS, MIN_MS
 from clickwake.operators.ranking import window_top_n
 from clickwake.operators.sketches import distinct_estimate, distinct_sketch, heavy_hitters
-from clickwake.operators.windows import Windows, window_counts, window_visitors
+from clickwake.operators.windows import Windows, early_window_counts, window_counts, window_visitors
 from tests.support import bag, frame, physical_plan
 
 
@@ -52,3 +52,10 @@ def test_heavy_hitters_keep_their_bounds_in_any_order_among_a_long_tail(spark, p
     [(total, found, estimate)] = heavy_hitters(rows, [], "item", min_share=0.01).collect()
     assert (total, found) == (200_000, -1)
     assert estimate == pytest.approx(2_000, abs=500)
+
+
+def test_early_counts_are_aggregated_before_they_are_repeated_per_tick(spark):
+    rows = frame(spark, "ts_ms bigint", [0, 1, 4, 9])
+    early = early_window_counts(rows, Windows.tumbling(10), [], tick_ms=4)
+    assert "HashAggregate" in physical_plan(early).split("Generate")[1]
+    assert bag(early.select("tick_ms", "view_count")) == bag([(0, 1), (4, 3), (8, 3), (9, 4)])

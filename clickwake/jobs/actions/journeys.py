@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickwake.functions.columns import present
 from clickwake.functions.time import MINUTE_MS, floor_to
 from clickwake.operators import state_machines
 from clickwake.operators.patterns import came_within, followed_by
@@ -20,7 +21,7 @@ JOURNEY_LIMIT_MS = 15 * MINUTE_MS
 
 def user_actions(actions: DataFrame) -> DataFrame:
     """Keep the actions that have a user."""
-    return actions.dropna(subset=["user_id"])
+    return actions.where(present("user_id"))
 
 
 def with_previous_action(actions: DataFrame) -> DataFrame:

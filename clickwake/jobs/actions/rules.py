@@ -9,12 +9,11 @@ from pyspark.sql import functions as F
 from clickwake.jobs.actions.journeys import user_actions, with_previous_action
 from clickwake.operators.lookups import version_in_force
 from clickwake.operators.ranking import top_rows
-from clickwake.operators.routing import merge_sides, split_sides
 from clickwake.operators.timeline import Timeline
-from clickwake.sinks.tables import AppendTable, UpsertTable
+from clickwake.sinks.tables import AppendTable
 from clickwake.sources.tables import ACTION_ARRIVAL, ACTION_RULES, USER_ACTIONS
 from clickwake.streaming.job import RunOptions, StreamJob
-from clickwake.streaming.outputs import MicroBatch, each_batch
+from clickwake.streaming.ordered import OpenRows, OrderedBatch, in_order, last_rows
 from clickwake.streaming.replay import replay
 
 
@@ -75,26 +74,16 @@ def alert_on_rule_matches(
 ) -> None:
     """Append an alert for each matching action. New rules take effect as their files arrive."""
     job, alerts = StreamJob(spark, state, options), AppendTable(spark, output)
-    known_rules = UpsertTable(spark, job.state_path("rules"), ["rule_id"])
-    last_actions = UpsertTable(spark, job.state_path("last-actions"), ["user_id"])
-    streams = {
-        "action": user_actions(job.read(USER_ACTIONS, actions)),
-        # Rules must never lag behind the actions that they govern.
-        "rule": job.read(ACTION_RULES, rules, throttled=False),
-    }
+    stream = user_actions(job.read(USER_ACTIONS, actions))
+    last_action = OpenRows(last_rows(1), lambda rows: rows[-1:])
+
+    def alert(batch: OrderedBatch) -> None:
+        # Rules are read after the actions, so they never lag behind those that they govern.
+        # A carried action has none before it here, so it cannot alert a second time.
+        known_rules = ACTION_RULES.read(batch.rows.sparkSession, rules)
+        alerts.append(rule_alerts(batch.rows, known_rules), batch.id)
 
-    def update(batch: MicroBatch) -> None:
-        recent, new_rules = split_sides(batch.cached(batch.rows), streams)
-        known_rules.upsert(new_rules, batch.id)
-        earlier = last_actions.read_before(batch.id, among=recent.select("user_id"))
-        if earlier is not None:
-            # A carried action has none before it here, so it cannot alert a second time.
-            recent = recent.unionByName(batch.cached(earlier))
-        alerts.append(rule_alerts(recent, known_rules.read()), batch.id)
-        last = top_rows(recent, ["user_id"], [F.desc(name) for name in ACTION_ARRIVAL], 1)
-        last_actions.upsert(last.drop("place"), batch.id)
-
-    job.run({"alerts": each_batch(merge_sides(streams), update)})
+    job.run({"alerts": in_order(stream, ["user_id"], ACTION_ARRIVAL, last_action, alert)})
 
 
 def action_rule_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:

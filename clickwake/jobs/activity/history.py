@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickwake.functions.columns import present
 from clickwake.functions.time import SECOND_MS
 from clickwake.operators import running
 from clickwake.operators.timers import periodic_totals
@@ -14,7 +15,7 @@ REPORT_PERIOD_MS = 10 * SECOND_MS
 
 def user_views(views: DataFrame) -> DataFrame:
     """Keep the views that have both a user and an event time."""
-    return views.dropna(subset=["user_id", "ts_ms"])
+    return views.where(present("user_id", "ts_ms"))
 
 
 def mean_reports(means: DataFrame) -> DataFrame:

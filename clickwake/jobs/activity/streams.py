@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickwake.functions.columns import present
 from clickwake.jobs.activity.history import (
     REPORT_EVERY_VIEWS,
     REPORT_PERIOD_MS,
@@ -13,7 +14,7 @@ from clickwake.operators.running import rank_for_max, rank_for_min
 from clickwake.sinks.tables import AppendTable, SnapshotTable, UpsertTable
 from clickwake.sources.tables import PAGE_VIEWS, VIEW_ARRIVAL
 from clickwake.streaming.job import RunOptions, StreamJob
-from clickwake.streaming.outputs import MicroBatch, each_batch, upserted
+from clickwake.streaming.outputs import MicroBatch, appended, each_batch, upserted
 from clickwake.streaming.replay import replay
 from clickwake.streaming.totals import stream_every_nth_mean, stream_periodic_totals
 
@@ -37,7 +38,7 @@ def track_most_active_user(
     counts, leader = activity_tables(spark, output)
     changes = (
         job.read(PAGE_VIEWS, views)
-        .dropna(subset=["user_id"])
+        .where(present("user_id"))
         .groupBy("user_id")
         .agg(F.count("*").alias("view_count"), F.max(F.struct(*VIEW_ARRIVAL)).alias("last_view"))
     )
@@ -102,7 +103,7 @@ def report_mean_times(
     def publish(means: DataFrame, batch_id: int) -> None:
         reports.append(mean_reports(means), batch_id)
 
-    job.run(stream_every_nth_mean(job, stream, ["user_id"], VIEW_ARRIVAL, "ts_ms", every, publish))
+    job.run(stream_every_nth_mean(stream, ["user_id"], VIEW_ARRIVAL, "ts_ms", every, publish))
 
 
 def fifth_view_average_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,17 +125,14 @@ def report_user_totals(
 
     Active users are thus reported once per period at most, and idle users not at all.
     """
-    job, reports = StreamJob(spark, state, options), AppendTable(spark, output)
+    job = StreamJob(spark, state, options)
     stream = job.read(PAGE_VIEWS, views).select("user_id", "ts_ms")
     events = user_views(job.with_event_time(stream, disorder_ms))
-
-    def publish(totals: DataFrame, batch_id: int) -> None:
-        reports.append(totals.withColumnRenamed("count", "view_count"), batch_id)
-
-    job.run(stream_periodic_totals(job, events, ["user_id"], "ts_ms", period_ms, publish))
+    totals = stream_periodic_totals(events, ["user_id"], "ts_ms", period_ms)
+    job.run({"reports": appended(totals.withColumnRenamed("count", "view_count"), output)})
 
 
 def periodic_user_totals_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten-second reports of cumulative views, as issued live."""
     views = PAGE_VIEWS.load(spark, data_dir).select("user_id", "ts_ms")
-    return AppendTable(spark, replay(report_user_totals, views, by="ts_ms")).read()
+    return spark.read.parquet(replay(report_user_totals, views, by="ts_ms"))

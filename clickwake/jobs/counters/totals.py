@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickwake.functions.columns import present
 from clickwake.operators.running import running_extreme_rows, running_sums
 from clickwake.sinks.tables import UpsertTable
 from clickwake.sources.tables import COUNTER_UPDATES, UPDATE_ARRIVAL
@@ -12,7 +13,7 @@ from clickwake.streaming.replay import replay
 
 
 def _usable(updates: DataFrame) -> DataFrame:
-    return updates.dropna(subset=["counter_key", "amount"])
+    return updates.where(present("counter_key", "amount"))
 
 
 def running_sum(spark: SparkSession, data_dir: str) -> DataFrame:

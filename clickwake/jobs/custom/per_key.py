@@ -4,7 +4,9 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from clickwake.functions.columns import present
 from clickwake.functions.time import MINUTE_MS
 from clickwake.operators.keyed import KeyState, coprocess_keyed
 from clickwake.sources.tables import LOGIN_EVENTS, PAGE_VIEWS
@@ -26,27 +28,38 @@ class CurrentLogin:
     def on_view(self, view: tuple, state: KeyState) -> Iterator[tuple]:
         current = state.values
         if current:
-            current["view_no"] += 1
+            current["view_no"] += view.view_count
         stamp = current.get("login_id"), current.get("ip_address"), current.get("view_no")
         yield view.view_id, view.user_id, *stamp
 
     def on_lapse(self, time_ms: int, state: KeyState) -> None:
         state.clear()
 
+    def shortcut(self, rows: Iterator[tuple]) -> list[tuple]:
+        """Only the last successful login and the number of views since then leave a trace."""
+        login, view, view_count = None, None, 0
+        for row in rows:
+            if row.view_count:
+                view, view_count = row, view_count + row.view_count
+            elif row.event_type == "success":
+                login, view, view_count = row, None, 0
+        return [row for row in (login, view and view._replace(view_count=view_count)) if row]
+
 
 def views_with_login(views: DataFrame, logins: DataFrame, lifetime_ms: int) -> DataFrame:
     """Stamp each view with its user's current login and its number since that login."""
     code, required = CurrentLogin(lifetime_ms), ["user_id", "ts_ms"]
+    views = views.select("view_id", *required, F.lit(1).alias("view_count"))
     return coprocess_keyed(
         [
-            (logins.dropna(subset=required).drop("received_ms"), code.on_login),
-            (views.dropna(subset=required).select("view_id", *required), code.on_view),
+            (logins.where(present(*required)).drop("received_ms"), code.on_login),
+            (views.where(present(*required)), code.on_view),
         ],
         keys=["user_id"],
         order=["ts_ms", "login_id", "view_id"],
         on_timer=code.on_lapse,
         schema=code.schema,
-        memory_ms=lifetime_ms,
+        shortcut=code.shortcut,
     )
 
 

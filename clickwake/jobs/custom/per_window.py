@@ -4,6 +4,7 @@ from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 
+from clickwake.functions.columns import present
 from clickwake.functions.time import SECOND_MS
 from clickwake.operators.user_code import accumulate_groups, process_windows
 from clickwake.operators.windows import WINDOW_START, Windows, window_counts
@@ -35,7 +36,7 @@ def custom_window_accumulator(spark: SparkSession, data_dir: str) -> DataFrame:
     Spark finds the distinct visitors first. A set of users inside the accumulator would give the
     same result, but for a hot URL that set would have to fit in one task.
     """
-    views = PAGE_VIEWS.load(spark, data_dir).dropna(subset=["url", "user_id"])
+    views = PAGE_VIEWS.load(spark, data_dir).where(present("url", "user_id"))
     keys = ["url", WINDOW_START]
     visitors = window_counts(views, TEN_SECONDS, ["url", "user_id"]).select(*keys, "view_count")
     schema = "view_count bigint, visitor_count bigint, whole_ratio bigint"
@@ -55,7 +56,7 @@ def longest_pause(
 
 def custom_window_function(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's longest pause per ten-second window, from Python code that sees all its rows."""
-    views = PAGE_VIEWS.load(spark, data_dir).dropna(subset=["user_id"]).drop("received_ms")
+    views = PAGE_VIEWS.load(spark, data_dir).where(present("user_id")).drop("received_ms")
     schema = "view_count bigint, first_url string, last_url string, longest_pause_ms bigint"
     placed, order = TEN_SECONDS.assign(views), ["ts_ms", "view_id"]
     return process_windows(placed, TEN_SECONDS, ["user_id"], order, longest_pause, schema)

@@ -5,6 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickwake.plans.lineage import cached
 from clickwake.sinks.tables import replace_table
 from clickwake.sources.lines import CLICK_SEPARATORS, malformed, parse_clicks, well_formed
 from clickwake.sources.tables import CLICK_LINES
@@ -29,12 +30,12 @@ def import_click_lines(
     The quarantine keeps each bad line with the reason. With ``strict``, a bad line fails the job
     before either table is touched.
     """
-    raw = CLICK_LINES.read(spark, lines)
-    if strict:
-        parse_clicks(raw, separators, default_separator, strict=True).count()
-    parsed = parse_clicks(raw, separators, default_separator)
-    replace_table(well_formed(parsed), f"{output}/clicks")
-    replace_table(malformed(parsed), f"{output}/quarantine")
+    parsed = parse_clicks(CLICK_LINES.read(spark, lines), separators, default_separator, strict)
+    with cached(parsed):
+        if strict:
+            parsed.count()
+        replace_table(well_formed(parsed), f"{output}/clicks")
+        replace_table(malformed(parsed), f"{output}/quarantine")
 
 
 def parse_click_lines(spark: SparkSession, data_dir: str) -> DataFrame:

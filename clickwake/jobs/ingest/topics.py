@@ -5,7 +5,7 @@ from urllib.parse import quote
 from pyspark.sql import DataFrame, SparkSession
 
 from clickwake.sources.tables import TOPIC_RECORDS
-from clickwake.sources.topics import REDELIVERY_MS, Broker, open_broker, text_messages
+from clickwake.sources.topics import Broker, open_broker, text_messages
 from clickwake.streaming.job import RunOptions, StreamJob
 from clickwake.streaming.outputs import appended
 from clickwake.streaming.replay import replay
@@ -18,7 +18,6 @@ def consume_topic(
     state: str,
     topic: str = "clicks",
     group: str = "clickwake",
-    redelivery_ms: int | None = REDELIVERY_MS,
     options: RunOptions = RunOptions(),
 ) -> None:
     """Append a topic's messages to a table as text, each record once.
@@ -28,7 +27,7 @@ def consume_topic(
     """
     job = StreamJob(spark, f"{state}/{quote(group, safe='')}/{quote(topic, safe='')}", options)
     records = open_broker(source).subscribe(job, topic, group, from_start=False)
-    job.run({"messages": appended(text_messages(records, redelivery_ms), output)})
+    job.run({"messages": appended(text_messages(records), output)})
 
 
 def topic_consume_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickwake.functions.columns import holds
-from clickwake.functions.time import MINUTE_MS, SECOND_MS, shifted
+from clickwake.functions.columns import holds, present
+from clickwake.functions.time import MINUTE_MS, SECOND_MS, difference, shifted
 from clickwake.operators.lateness import watermark_after, with_watermarks
 from clickwake.operators.windows import WINDOW_START, Windows, window_aggregate
 from clickwake.plans.lineage import materialized
@@ -15,7 +15,7 @@ from clickwake.sources.tables import CLICK_LINES, LINE_ARRIVAL, MONITOR, PAGE_VI
 
 
 def _timed_views(spark: SparkSession, data_dir: str) -> DataFrame:
-    return PAGE_VIEWS.load(spark, data_dir).dropna(subset=["ts_ms"])
+    return PAGE_VIEWS.load(spark, data_dir).where(present("ts_ms"))
 
 
 def lateness_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,7 +88,7 @@ def watermark_delay_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_arrival_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The median, 90th and 99th percentile of how late views arrive, per quarter hour."""
     percents = (50, 90, 99)
-    delay = F.col("received_ms") - F.col("ts_ms")
+    delay = difference("received_ms", "ts_ms")
     quantiles = F.percentile_approx(delay, [percent / 100 for percent in percents], 10_000)
     per_window = window_aggregate(
         _timed_views(spark, data_dir),

@@ -71,9 +71,9 @@ def report_window_closings(
     lines to ``quarantine``, both replacing an earlier run.
     """
     policy = LatenessPolicy(window_ms, disorder_ms)
-    parsed = _feed(CLICK_LINES.read(spark, lines), feed)
+    parsed = materialized(_feed(CLICK_LINES.read(spark, lines), feed), "clicks")
     replace_table(malformed(parsed), f"{output}/quarantine")
-    clicks = materialized(well_formed(parsed).select(*LINE_ARRIVAL, "user_id", "ts_ms"), "clicks")
+    clicks = well_formed(parsed).select(*LINE_ARRIVAL, "user_id", "ts_ms")
     kept = classify_lateness(clicks, LINE_ARRIVAL, policy).where(F.col("lateness") == ON_TIME)
     counts = window_counts(kept, policy.windows, ["user_id"])
     report = counts.join(closing_watermarks(clicks, LINE_ARRIVAL, policy), WINDOW_START)

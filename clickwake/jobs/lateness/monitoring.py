@@ -10,11 +10,15 @@ from clickwake.session import default_settings
 from clickwake.sinks.tables import AppendTable
 from clickwake.sources.tables import PAGE_VIEWS
 from clickwake.streaming.job import RunOptions, StreamJob
-from clickwake.streaming.monitor import MONITOR_SETTINGS, ProgressLog, observed
-from clickwake.streaming.outputs import appended
+from clickwake.streaming.monitor import MONITOR_SETTINGS, WindowMonitor
 from clickwake.streaming.replay import replay
 
 
+def monitor_table(spark: SparkSession, output: str) -> WindowMonitor:
+    """Return the log that :func:`monitor_url_counts` keeps in its output folder."""
+    return WindowMonitor(spark, f"{output}/monitor")
+
+
 def monitor_url_counts(
     spark: SparkSession,
     views: str,
@@ -26,13 +30,14 @@ def monitor_url_counts(
 ) -> None:
     """Append views per URL and window to ``counts``, and each batch's health to ``monitor``."""
     job = StreamJob(spark, state, options)
-    counts = url_counts(observed(timed_views(job, views, "url", disorder_ms)), windows)
-    log = ProgressLog(spark, f"{output}/monitor")
+    events, monitor = timed_views(job, views, "url", disorder_ms), monitor_table(spark, output)
+    publish = AppendTable(spark, f"{output}/counts").append
+    counts = monitor.output(events, url_counts(events, windows), windows, publish)
     with default_settings(spark, MONITOR_SETTINGS):
-        job.run({"counts": appended(counts, f"{output}/counts")}, watch=log)
+        job.run({"counts": counts}, watch=monitor.watch)
 
 
 def live_watermark_monitor_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watermark, lag, late drops and state size per micro-batch, with views in arrival order."""
     views = PAGE_VIEWS.load(spark, data_dir).select("received_ms", "url", "ts_ms")
-    return AppendTable(spark, f"{replay(monitor_url_counts, views, parts=3)}/monitor").read()
+    return monitor_table(spark, replay(monitor_url_counts, views)).read()

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickwake.functions.columns import present
 from clickwake.jobs.lateness.counts import COUNT_KEYS, ONE_MORE_MINUTE
 from clickwake.operators.lateness import TOO_LATE, LatenessPolicy, classify_lateness
 from clickwake.plans.lineage import materialized
@@ -23,7 +24,7 @@ def publish_url_counts(
     details = F.struct(*VIEW_ARRIVAL, "user_id", "ts_ms", "watermark_ms")
     diverted = F.when(F.col("lateness") == TOO_LATE, details).alias("diverted")
     # One replay feeds both outputs: accepted views are counted, and diverted ones stay single.
-    groups = classified.dropna(subset=["url"]).groupBy(*COUNT_KEYS, diverted).count()
+    groups = classified.where(present("url")).groupBy(*COUNT_KEYS, diverted).count()
     groups = materialized(groups, "groups")
     published = groups.where(F.isnull("diverted")).select(
         *COUNT_KEYS,

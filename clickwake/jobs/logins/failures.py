@@ -1,17 +1,15 @@
 """Runs of failed logins, in stored history and live."""
 
-from itertools import pairwise
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickwake.functions.columns import present
 from clickwake.operators.patterns import Pattern, match_adjacent, repeated, unbroken_runs
-from clickwake.operators.state_machines import INITIAL, MATCHED, StateMachines
 from clickwake.sinks.tables import AppendTable
 from clickwake.sources.tables import LOGIN_ARRIVAL, LOGIN_EVENTS
 from clickwake.streaming.job import RunOptions, StreamJob
 from clickwake.streaming.replay import replay
-from clickwake.streaming.sequences import stream_adjacent_matches, stream_state_machines
+from clickwake.streaming.sequences import stream_adjacent_matches
 
 LOGIN_ORDER = ("ts_ms", "login_id")
 
@@ -26,7 +24,7 @@ def is_failure() -> Column:
 
 def user_logins(logins: DataFrame) -> DataFrame:
     """Keep the attempts that have both a user and an event time."""
-    return logins.dropna(subset=["user_id", "ts_ms"]).drop("received_ms")
+    return logins.where(present("user_id", "ts_ms")).drop("received_ms")
 
 
 def login_sequences(logins: DataFrame, pattern: Pattern) -> DataFrame:
@@ -97,7 +95,7 @@ def alert_on_login_failures(
         alerts.append(_alert_rows(matches), batch_id)
 
     events = user_logins(attempts)
-    job.run(stream_adjacent_matches(job, events, ["user_id"], LOGIN_ORDER, pattern, publish))
+    job.run(stream_adjacent_matches(events, ["user_id"], LOGIN_ORDER, pattern, publish))
 
 
 def login_failure_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,12 +104,6 @@ def login_failure_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame
     return AppendTable(spark, output).read()
 
 
-def failure_counter(failures: int) -> StateMachines:
-    """Return the machine that accepts a user's n-th failure in a row and each one after it."""
-    states = [INITIAL, *(f"failed_{count}" for count in range(1, failures)), MATCHED]
-    return StateMachines(("failures", now, "fail", after) for now, after in pairwise(states))
-
-
 def alert_on_arriving_failures(
     spark: SparkSession,
     logins: str,
@@ -120,17 +112,21 @@ def alert_on_arriving_failures(
     failures: int = len(ALERT_STEPS),
     options: RunOptions = RunOptions(),
 ) -> None:
-    """Append an alert as soon as repeated failures arrive, without waiting for event time."""
+    """Append an alert as soon as repeated failures arrive, without waiting for event time.
+
+    Each user's machine counts failures up to the limit, stays there, and is reset by anything else.
+    That is the same as matching that many adjacent failures in the order of arrival.
+    """
     job, alerts = StreamJob(spark, state, options), AppendTable(spark, output)
-    attempts = job.read(LOGIN_EVENTS, logins).dropna(subset=["user_id"]).drop("ts_ms")
+    attempts = job.read(LOGIN_EVENTS, logins).where(present("user_id")).drop("ts_ms")
+    steps = [f"failure_{number}" for number in range(failures)]
 
-    def publish(accepted: DataFrame, batch_id: int) -> None:
-        alerts.append(accepted.select("login_id", "user_id", "ip_address", "received_ms"), batch_id)
+    def publish(matches: DataFrame, batch_id: int) -> None:
+        last = matches.select("user_id", f"{steps[-1]}.*")
+        alerts.append(last.select("login_id", "user_id", "ip_address", "received_ms"), batch_id)
 
-    outputs = stream_state_machines(
-        job, attempts, ["user_id"], LOGIN_ARRIVAL, "event_type", failure_counter(failures), publish
-    )
-    job.run(outputs)
+    pattern = repeated(is_failure(), steps)
+    job.run(stream_adjacent_matches(attempts, ["user_id"], LOGIN_ARRIVAL, pattern, publish))
 
 
 def login_state_machine_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickwake.functions.columns import present
 from clickwake.functions.time import MINUTE_MS
 from clickwake.jobs.logins.failures import ALERT_STEPS, failure_alerts
 from clickwake.operators.components import connected_components
@@ -56,7 +57,7 @@ def suspicious_orders(
     alerts = failure_alerts(logins).select("user_id", F.col("third.ts_ms").alias("alert_ms"))
     orders = (
         order_events.where(F.col("event_type") == "create")
-        .dropna(subset=["user_id", "ts_ms"])
+        .where(present("user_id", "ts_ms"))
         .select(F.col("event_id").alias("create_event_id"), "order_id", "user_id", "ts_ms")
     )
     counted = count_in_span(

@@ -15,6 +15,7 @@ from clickwake.sources.tables import ORDER_EVENTS, PAGE_VIEWS
 from clickwake.streaming.job import RunOptions, StreamJob
 from clickwake.streaming.outputs import appended
 from clickwake.streaming.replay import replay
+from clickwake.streaming.salting import salting_by_time, stored_input
 
 BEFORE_ORDER_MS = 5 * SECOND_MS
 AFTER_ORDER_MS = 10 * SECOND_MS
@@ -59,13 +60,13 @@ def pair_orders_with_clicks(
 ) -> None:
     """Append each pair of an order and a nearby view, keeping rows only while they may pair."""
     job = StreamJob(spark, state, options)
-    stored = ORDER_EVENTS.read(spark, events), PAGE_VIEWS.read(spark, views)
+    stored = stored_input(job, ORDER_EVENTS, events), stored_input(job, PAGE_VIEWS, views)
     pairs = order_view_pairs(
         job.with_event_time(job.read(ORDER_EVENTS, events), disorder_ms),
         job.with_event_time(job.read(PAGE_VIEWS, views), disorder_ms),
         before_ms,
         after_ms,
-        job.salting(*stored, ["user_id"]),
+        salting_by_time(job, stored, ["user_id"], reach_ms=max(after_ms, 0)),
     )
     job.run({"pairs": appended(pairs, output)})
 

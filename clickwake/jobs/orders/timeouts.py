@@ -7,6 +7,7 @@ the limit later, whatever happens in between.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickwake.functions.columns import present
 from clickwake.functions.time import MINUTE_MS, shifted
 from clickwake.operators.event_time import drop_copies
 from clickwake.operators.patterns import Pattern, came_within, followed_by
@@ -28,7 +29,7 @@ def _create_then_pay() -> Pattern:
 def order_outcomes(events: DataFrame, limit_ms: int = PAYMENT_LIMIT_MS) -> DataFrame:
     """Return one row per stored order, with its first later payment's time and ``is_paid``."""
     pattern = _create_then_pay()
-    steps = events.dropna(subset=["order_id", "ts_ms"]).where(F.col("event_type").isin(*pattern))
+    steps = events.where(present("order_id", "ts_ms")).where(F.col("event_type").isin(*pattern))
     steps = materialized(drop_copies(steps.drop("received_ms"), ["event_id"]), "order-steps")
     return followed_by(steps, ["order_id"], EVENT_ORDER, pattern).select(
         F.col("create.event_id").alias("create_event_id"),
@@ -84,8 +85,8 @@ def watch_order_timeouts(
         for outcome, table in tables.items():
             table.append(decisions.where(F.col("outcome") == outcome), batch_id)
 
-    known, pattern = stream.dropna(subset=["order_id"]), _create_then_pay()
-    job.run(stream_followed_by(job, known, ["order_id"], EVENT_ORDER, pattern, limit_ms, publish))
+    known, pattern = stream.where(present("order_id")), _create_then_pay()
+    job.run(stream_followed_by(known, ["order_id"], EVENT_ORDER, pattern, limit_ms, publish))
 
 
 def order_timeout_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from clickwake.functions.time import SECOND_MS, shifted
 from clickwake.operators.reconcile import reconcile
 from clickwake.operators.routing import merge_sides
-from clickwake.plans.lineage import materialized
+from clickwake.plans.lineage import cached, materialized
 from clickwake.sinks.tables import AppendTable, replace_table
 from clickwake.sources.lines import (
     malformed,
@@ -18,7 +18,7 @@ from clickwake.sources.tables import APP_PAYMENT_LINES, PROVIDER_PAYMENT_LINES
 from clickwake.storage import scratch_folder
 from clickwake.streaming.job import RunOptions, StreamJob
 from clickwake.streaming.outputs import appended
-from clickwake.streaming.replay import append_parquet, replay
+from clickwake.streaming.replay import replay
 from clickwake.streaming.sequences import stream_reconcile
 
 APP, PROVIDER = SIDES = ("app", "provider")
@@ -85,8 +85,10 @@ def reconcile_orders(
     parsed = parsed_payments(
         APP_PAYMENT_LINES.read(spark, app_lines), PROVIDER_PAYMENT_LINES.read(spark, provider_lines)
     )
-    replace_table(malformed(parsed), f"{output}/quarantine")
-    return replace_table(order_verdicts(well_formed(parsed), tolerance_ms), f"{output}/verdicts")
+    with cached(parsed):
+        replace_table(malformed(parsed), f"{output}/quarantine")
+        verdicts = order_verdicts(well_formed(parsed), tolerance_ms)
+        return replace_table(verdicts, f"{output}/verdicts")
 
 
 def reconcile_by_order(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,8 +125,7 @@ def reconcile_payments(
     """Append matched and lone payments to ``verdicts``, and bad lines to ``quarantine``.
 
     A payment is reported alone only when event time has passed its wait in *both* feeds, so a
-    stalled feed raises no false alarms. Spark saves only the merged watermark, so after a restart
-    verdicts wait until both feeds have delivered again.
+    stalled feed raises no false alarms.
     """
     job, verdicts = StreamJob(spark, state, options), AppendTable(spark, f"{output}/verdicts")
     parsed = {
@@ -140,7 +141,7 @@ def reconcile_payments(
         verdicts.append(payment_verdicts(pairs), batch_id)
 
     both = merge_sides({side: timed(lines) for side, lines in parsed.items()})
-    outputs = stream_reconcile(job, both, ["order_id"], PAYMENT_ORDER, SIDES, tolerance_ms, publish)
+    outputs = stream_reconcile(both, ["order_id"], PAYMENT_ORDER, SIDES, tolerance_ms, publish)
     quarantine = appended(malformed(merge_sides(parsed)), f"{output}/quarantine")
     job.run({**outputs, "quarantine": quarantine})
 
@@ -148,11 +149,8 @@ def reconcile_payments(
 def payment_reconciliation_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each payment matched with the other side's within five seconds, or reported alone."""
     app_lines, provider_lines = payment_histories(spark, data_dir)
-
-    def land_raw(parsed: DataFrame, folder: str) -> None:
-        append_parquet(parsed.select(*app_lines.columns), folder)
-
-    # Parsing here only decides when each line arrives. The job gets the lines as they were.
-    histories = parse_app_payments(app_lines), parse_provider_payments(provider_lines)
-    output = replay(reconcile_payments, *histories, by="ts_ms", land=land_raw)
+    # Parsing here only decides when each line arrives. The job reads just the raw columns.
+    parsed = parse_app_payments(app_lines), parse_provider_payments(provider_lines)
+    histories = (lines.select(*app_lines.columns, "ts_ms") for lines in parsed)
+    output = replay(reconcile_payments, *histories, by="ts_ms")
     return AppendTable(spark, f"{output}/verdicts").read()

@@ -20,6 +20,7 @@ from clickwake.sources.tables import ORDER_EVENTS, PROVIDER_PAYMENT_LINES
 from clickwake.streaming.job import RunOptions, StreamJob
 from clickwake.streaming.outputs import appended
 from clickwake.streaming.replay import replay
+from clickwake.streaming.salting import GrowingSalting, salting_for_good, stored_input
 
 
 def settlement_verdicts(
@@ -58,15 +59,17 @@ def order_settlement_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return settlement_verdicts(events, unify_payment_feeds(spark, data_dir))
 
 
+def _timed_as(rows: DataFrame, kind: str) -> DataFrame:
+    return rows.withColumnRenamed("ts_ms", f"{kind}_ts_ms")
+
+
 def event_payment_pairs(
-    events: DataFrame, payments: DataFrame, salting: Salting = NO_SALTING
+    events: DataFrame, payments: DataFrame, salting: Salting | GrowingSalting = NO_SALTING
 ) -> DataFrame:
     """Pair every order event with every provider payment of its order. Takes tables or streams."""
-    events = events.select(
-        "order_id", "event_id", "event_type", F.col("ts_ms").alias("event_ts_ms")
-    )
-    payments = payments.select(
-        "order_id", "line_id", "payment_status", F.col("ts_ms").alias("payment_ts_ms")
+    events = _timed_as(events, "event").select("order_id", "event_id", "event_type", "event_ts_ms")
+    payments = _timed_as(payments, "payment").select(
+        "order_id", "line_id", "payment_status", "payment_ts_ms"
     )
     return history_join(drop_copies(events, ["event_id"]), payments, ["order_id"], salting)
 
@@ -87,12 +90,15 @@ def join_order_payments(
 ) -> None:
     """Append each pair to ``pairs`` when its second row arrives, and bad lines to ``quarantine``.
 
-    A partner may come at any later time, so the state grows with both histories.
+    A partner may come at any later time, so the state grows with both histories. Keep the input
+    files too: when an order turns hot, its earlier rows are read from them again.
     """
     job = StreamJob(spark, state, options)
     parsed = parse_provider_payments(job.read(PROVIDER_PAYMENT_LINES, provider_lines))
-    stored = parse_provider_payments(PROVIDER_PAYMENT_LINES.read(spark, provider_lines))
-    salting = job.salting(ORDER_EVENTS.read(spark, events), stored, ["order_id"])
+    stored_lines = parse_provider_payments(stored_input(job, PROVIDER_PAYMENT_LINES, provider_lines))
+    stored_events = _timed_as(stored_input(job, ORDER_EVENTS, events), "event")
+    stored = stored_events, _timed_as(well_formed(stored_lines), "payment")
+    salting = salting_for_good(job, stored, ["order_id"])
     pairs = event_payment_pairs(job.read(ORDER_EVENTS, events), well_formed(parsed), salting)
     job.run(
         {

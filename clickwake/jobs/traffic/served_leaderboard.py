@@ -1,18 +1,18 @@
 """From raw topic messages to a leaderboard that is corrected when late clicks arrive."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clickwake.jobs.traffic.reports import TEN_EVERY_FIVE_SECONDS, url_counts
 from clickwake.operators.ranking import window_top_n
 from clickwake.operators.windows import WINDOW_END, WINDOW_START, Windows
-from clickwake.sinks.tables import AppendTable, UpsertTable
+from clickwake.sinks.tables import UpsertTable
 from clickwake.sources.lines import CLICK_FIELDS, malformed, parse_delimited, well_formed
 from clickwake.sources.tables import TOPIC_RECORDS
-from clickwake.sources.topics import REDELIVERY_MS, Broker, open_broker, text_messages
+from clickwake.sources.topics import Broker, open_broker, text_messages
 from clickwake.streaming.job import RunOptions, StreamJob
-from clickwake.streaming.outputs import MicroBatch, each_batch
+from clickwake.streaming.outputs import MicroBatch, appended, each_batch
 from clickwake.streaming.replay import replay
-from clickwake.streaming.totals import summed
 
 
 def leaderboard_table(spark: SparkSession, output: str) -> UpsertTable:
@@ -28,31 +28,36 @@ def serve_leaderboard(
     topic: str = "clicks",
     places: int = 2,
     windows: Windows = TEN_EVERY_FIVE_SECONDS,
-    redelivery_ms: int | None = REDELIVERY_MS,
     options: RunOptions = RunOptions(),
 ) -> None:
     """Keep each window's top URLs current in ``leaderboard``, with bad messages in ``quarantine``.
 
     A window never closes: a click of any age changes its counts, and only the changed windows are
-    ranked again. As the counts are kept for good, they live in a table, not in the state store.
+    ranked again. The counts are in Spark's state store. They only rise, so a window's new leaders
+    are among its old ones and the URLs whose count just changed.
     """
     job = StreamJob(spark, state, options)
     records = open_broker(source).subscribe(job, topic, "leaderboard", from_start=True)
-    lines = text_messages(records, redelivery_ms).withColumnRenamed("message", "line")
-    counts = UpsertTable(spark, job.state_path("counts"), [WINDOW_START, WINDOW_END, "url"])
-    leaderboard = leaderboard_table(spark, output)
-    quarantine = AppendTable(spark, f"{output}/quarantine")
+    lines = text_messages(records).withColumnRenamed("message", "line")
+    parsed, leaderboard = parse_delimited(lines, CLICK_FIELDS, ","), leaderboard_table(spark, output)
 
     def update(batch: MicroBatch) -> None:
-        parsed = batch.cached(batch.rows)
-        quarantine.append(malformed(parsed), batch.id)
-        added = url_counts(well_formed(parsed), windows)
-        earlier = counts.read_before(batch.id, among=added.select(WINDOW_START))
-        changed_windows = batch.cached(summed(counts.keys, added, earlier))
-        counts.upsert(changed_windows, batch.id)
-        leaderboard.upsert(window_top_n(changed_windows, "url", places).drop(WINDOW_END), batch.id)
-
-    job.run({"leaderboard": each_batch(parse_delimited(lines, CLICK_FIELDS, ","), update)})
+        risers = batch.cached(window_top_n(batch.rows, "url", places).drop(WINDOW_END))
+        # The range lets the scan skip the files and row groups of all other hours.
+        first_ms, last_ms = risers.agg(F.min(WINDOW_START), F.max(WINDOW_START)).first()
+        leaders = leaderboard.read_before(batch.id, among=risers.select(WINDOW_START))
+        if leaders is not None:
+            risers = risers.union(leaders.where(F.col(WINDOW_START).between(first_ms, last_ms)))
+        counts = risers.groupBy(WINDOW_START, "url").agg(F.max("view_count").alias("view_count"))
+        ranked = window_top_n(counts.withColumn(WINDOW_END, windows.end_ms()), "url", places)
+        leaderboard.upsert(ranked.drop(WINDOW_END), batch.id)
+
+    job.run(
+        {
+            "leaderboard": each_batch(url_counts(well_formed(parsed), windows), update, "update"),
+            "quarantine": appended(malformed(parsed), f"{output}/quarantine"),
+        }
+    )
 
 
 def topic_to_leaderboard_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,20 +1,21 @@
 """What every streaming job shares: its inputs, its state folder, and how it starts and stops."""
 
-import json
+import hashlib
 import uuid
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
+from time import sleep
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
-from clickwake.operators.event_time import END_OF_TIME_MS, with_event_time
-from clickwake.plans.skew import HotKeys, Salting, hot_keys
-from clickwake.session import changed_settings, default_settings, is_local, shuffle_width
+from clickwake.functions.time import SECOND_MS
+from clickwake.operators.event_time import EARLIEST_MS, END_OF_TIME_MS, LATEST_MS, with_event_time
+from clickwake.session import changed_settings, default_settings, shuffle_width
 from clickwake.sources.tables import Feed
-from clickwake.storage import create_text, exists, make_folder, matching, qualified, read_text
+from clickwake.storage import Bookmark, create_text, exists, make_folder, qualified, read_text
 
 _STREAMING = "org.apache.spark.sql.execution.streaming"
 
@@ -25,15 +26,6 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
-# For file: paths, Spark's default starts several processes for every file that it renames, and
-# adds checksum files to those that Hadoop already keeps.
-_FILE_SCHEME_SETTINGS = {
-    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
-    "spark.sql.streaming.checkpointFileManagerClass": (
-        f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
-    ),
-}
-
 _POLL_SECONDS = 1
 
 # Writers by name. Each name has its own checkpoint, so it must stay the same from run to run.
@@ -67,30 +59,37 @@ class StreamJob:
         self.spark = spark
         self.options = options
         self._state = qualified(spark, state)
-        self._end_markers: str | None = None
+        self._input_folders: list[str] = []
+        self._newest_times: dict[str, Bookmark] = {}
 
     def state_path(self, name: str) -> str:
-        """Return the place for a table that the job carries between micro-batches."""
+        """Return the place for something that the job keeps between runs."""
         return f"{self._state}/{name}"
 
-    def checkpoint_path(self, output_name: str) -> str:
-        """Return Spark's checkpoint folder for one of the outputs given to :meth:`run`."""
-        return self.state_path(f"checkpoints/{output_name}")
-
     def read(self, feed: Feed, folder: str, throttled: bool = True) -> DataFrame:
         """Stream the Parquet files that arrive in a folder."""
+        self._input_folders.append(folder)
         return self._reader(throttled).schema(feed.schema).parquet(folder)
 
     def read_lines(self, folder: str) -> DataFrame:
         """Stream the text files that arrive in a folder, one ``line`` per row."""
+        self._input_folders.append(folder)
         return self._reader(throttled=True).text(folder).toDF("line")
 
     def with_event_time(self, rows: DataFrame, disorder_ms: int, time: str = "ts_ms") -> DataFrame:
-        """Give a stream a watermark that goes to the end of time when the job is drained."""
-        self._end_markers = make_folder(self.spark, self.state_path("end-of-input"))
-        markers = self.spark.readStream.text(self._end_markers)
-        ticks = markers.select(F.lit(END_OF_TIME_MS).alias("tick_ms"))
-        return with_event_time(rows, time, disorder_ms, ticks)
+        """Give a stream a watermark that goes to the end of time when the job is drained.
+
+        Of several such streams Spark saves only the least watermark. So the job notes how far each
+        one got, and tells Spark again at the next start.
+        """
+        name = f"input-{len(self._newest_times)}"
+        self._newest_times[name] = Bookmark(self.spark, self.state_path(f"newest-times/{name}"))
+        written = self.spark.readStream.text(make_folder(self.spark, self._tick_folder(name)))
+        # Event time is part of state keys, which must not turn nullable when a tick arrives.
+        tick_ms = F.coalesce(F.col("value").cast("bigint"), F.lit(EARLIEST_MS))
+        ticks = written.select(tick_ms.alias("tick_ms"))
+        watched = rows.observe(name, F.max(time).alias("newest_ms"))
+        return with_event_time(watched, time, disorder_ms, ticks)
 
     def wall_clock(self) -> DataFrame:
         """Stream the current time as ``tick_ms``, once per trigger even if no input arrives."""
@@ -98,69 +97,101 @@ class StreamJob:
         now_ms = F.unix_millis(F.current_timestamp())
         return beats.option("numPartitions", 1).load().select(now_ms.alias("tick_ms"))
 
-    def hot_keys(self, name: str, stored: DataFrame, keys: Sequence[str]) -> HotKeys:
-        """Measure hot keys in the input that is stored at the job's first start.
-
-        Later runs get the same answer, since saved state is laid out by it.
-        """
-        path = self.state_path(f"hot-keys/{name}.json")
-        if not exists(self.spark, path):
-            create_text(self.spark, path, json.dumps(list(hot_keys(stored, keys).items())))
-        return dict(json.loads(read_text(self.spark, path)))
-
-    def salting(self, left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Salting:
-        """Return the salting for a join, given the stored input of its two sides."""
-        return Salting.of(self.hot_keys("left", left, keys), self.hot_keys("right", right, keys))
-
-    def run(self, outputs: Outputs, watch: Watch | None = None) -> None:
+    def run(self, outputs: Outputs, watch: Watch | None = None, settle: bool = False) -> None:
         """Run the named outputs side by side until they finish or one of them fails.
 
-        ``watch`` is called with each query about once a second, and after its end.
+        ``watch`` is called with each query about once a second, and after its end. With ``settle``,
+        a drain first lets the input's own watermark close all that it can.
         """
-        if self._end_markers and self.options.drain:
-            if self.options.files_per_batch:
-                # The marker must not overtake input that is still waiting for its turn.
-                self._run_queries(outputs, watch)
-            # Each attempt has its own marker, as a restarted query does nothing without new input.
-            create_text(self.spark, f"{self._end_markers}/end-{uuid.uuid4().hex}", "end of input\n")
-        elif self._end_markers and matching(self.spark, f"{self._end_markers}/end-*"):
-            raise RuntimeError(f"{self._state} was drained and would drop all input as late")
-        self._run_queries(outputs, watch)
+        was_drained = self._was_drained()
+        if len(self._newest_times) > 1 and not was_drained:
+            for name, newest in self._newest_times.items():
+                if newest.value is not None:
+                    self._tick(name, min(max(newest.value, EARLIEST_MS), LATEST_MS))
+        if self._newest_times and self.options.drain:
+            if not was_drained:
+                listing = self._input_digest()
+                # The end of time must not overtake input that is still waiting for its turn.
+                if settle or self.options.files_per_batch:
+                    self._run_queries(outputs, self._trigger(), watch)
+                create_text(self.spark, self.state_path("drained"), listing)
+            # Each attempt has its own ticks, as a restarted query does nothing without new input.
+            for name in self._newest_times:
+                self._tick(name, END_OF_TIME_MS)
+        self._run_queries(outputs, self._trigger(), watch)
+
+    def run_on_wall_clock(self, outputs: Outputs, longest_timer_ms: int) -> None:
+        """Like :meth:`run`, for outputs with event time and wall-clock timers, which never go idle.
+
+        Unless it keeps running, the job does one micro-batch. A drain waits for the timers that this
+        one set, and fires them in another. It leaves the watermark alone, so it is not final.
+        """
+        trigger = self._trigger() if self.options.every_seconds is not None else {"once": True}
+        for pause_ms in (0, longest_timer_ms) if self.options.drain else (0,):
+            sleep(pause_ms / SECOND_MS)
+            # A restarted query fires no timers until it has some input.
+            for name in self._newest_times:
+                self._tick(name, EARLIEST_MS)
+            self._run_queries(outputs, trigger, None)
+
+    def _was_drained(self) -> bool:
+        """Tell whether a drain has begun before. Only finishing it, on the same input, may follow."""
+        record = self.state_path("drained")
+        if not exists(self.spark, record):
+            return False
+        if not self.options.drain or read_text(self.spark, record) != self._input_digest():
+            raise RuntimeError(f"{self._state} was drained and would drop all new input as late")
+        return True
+
+    def _input_digest(self) -> str:
+        files = self.spark.read.text(self._input_folders).inputFiles()
+        return hashlib.sha256("\n".join(sorted(files)).encode()).hexdigest()
+
+    def _tick_folder(self, name: str) -> str:
+        return self.state_path(f"ticks/{name}")
+
+    def _tick(self, name: str, time_ms: int) -> None:
+        create_text(self.spark, f"{self._tick_folder(name)}/{uuid.uuid4().hex}", f"{time_ms}\n")
 
     def _reader(self, throttled: bool) -> DataStreamReader:
         reader = self.spark.readStream
         limit = self.options.files_per_batch
         return reader.option("maxFilesPerTrigger", limit) if throttled and limit else reader
 
-    def _run_queries(self, outputs: Outputs, watch: Watch | None) -> None:
+    def _run_queries(self, outputs: Outputs, trigger: dict, watch: Watch | None) -> None:
         running: list[StreamingQuery] = []
         try:
             with self._start_settings():
                 for name, writer in outputs.items():
-                    writer = writer.option("checkpointLocation", self.checkpoint_path(name))
-                    running.append(writer.trigger(**self._trigger()).start())
+                    checkpoint = self.state_path(f"checkpoints/{name}")
+                    writer = writer.option("checkpointLocation", checkpoint)
+                    running.append(writer.trigger(**trigger).start())
             while running:
                 for query in list(running):
                     if query.awaitTermination(_POLL_SECONDS):
                         running.remove(query)
+                    if len(self._newest_times) > 1:
+                        self._note_newest_times(query)
                     if watch:
                         watch(query)
         finally:
             for query in running:
                 query.stop()
 
+    def _note_newest_times(self, query: StreamingQuery) -> None:
+        for progress in query.recentProgress:
+            for name in self._newest_times.keys() & progress.observedMetrics.keys():
+                self._newest_times[name].advance(progress.observedMetrics[name]["newest_ms"])
+
     @contextmanager
     def _start_settings(self) -> Iterator[None]:
         """A query copies the session's settings when it starts, so they need to hold only then."""
-        width = shuffle_width(self.spark)
-        if is_local(self.spark):
-            # Every partition has its own state store, and one machine gains nothing from more.
-            width = min(width, self.spark.sparkContext.defaultParallelism)
-        on_files = _FILE_SCHEME_SETTINGS if self._state.startswith("file:") else {}
-        with (
-            changed_settings(self.spark, {"spark.sql.shuffle.partitions": str(width)}),
-            default_settings(self.spark, _STATE_SETTINGS | on_files),
-        ):
+        required = {
+            "spark.sql.shuffle.partitions": str(shuffle_width(self.spark)),
+            # Where a stream forks, a reused exchange hides the watermark from the second branch.
+            "spark.sql.exchange.reuse": "false",
+        }
+        with changed_settings(self.spark, required), default_settings(self.spark, _STATE_SETTINGS):
             yield
 
     def _trigger(self) -> dict[str, bool | str]:

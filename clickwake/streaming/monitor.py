@@ -1,77 +1,103 @@
-"""A monitoring table with one row per micro-batch of a running query."""
+"""A monitoring table with one row per micro-batch of a windowed aggregate."""
 
-from datetime import UTC, datetime, timedelta
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.listener import StreamingQueryProgress
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
+from clickwake.functions.time import MAX_MS, MIN_MS, difference, floor_to, shifted
 from clickwake.operators.event_time import EARLIEST_MS, LATEST_MS
+from clickwake.operators.routing import merge_sides, split_sides
+from clickwake.operators.windows import Windows
 from clickwake.plans.lineage import constant_table
 from clickwake.sinks.tables import AppendTable
-
-MONITOR_SCHEMA = (
-    "batch_id bigint, started_ms bigint, duration_ms bigint, input_rows bigint, "
-    "watermark_ms bigint, newest_event_ms bigint, event_lag_ms bigint, wall_clock_lag_ms bigint, "
-    "dropped_late_rows bigint, state_rows bigint, state_bytes bigint"
-)
+from clickwake.streaming.ordered import last_rows
+from clickwake.streaming.outputs import MicroBatch, Publish, each_batch
+from clickwake.streaming.state import Clock, Outcome, cut_into_pieces, fold_pieces
 
 # Counting state rows costs a read per write, so jobs do it only while they are monitored.
 MONITOR_SETTINGS = {"spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "true"}
 
-_EPOCH = datetime.fromtimestamp(0, UTC)
-
+_CLOCK_SCHEMA = "started_ms bigint, watermark_ms bigint, previous_watermark_ms bigint"
+_COST_SCHEMA = "batch_id bigint, duration_ms bigint, state_rows bigint, state_bytes bigint"
 
-def observed(events: DataFrame, time: str = "ts_ms") -> DataFrame:
-    """Report the number and newest time of real events. Spark's own figures include ticks."""
-    return events.observe("events", F.count("*").alias("rows"), F.max(time).alias("newest_ms"))
 
-
-class ProgressLog:
-    """The ``watch`` for ``StreamJob.run``, for one output made from :func:`observed` events."""
+class WindowMonitor:
+    """Logs what each micro-batch saw. Give :meth:`output` and :meth:`watch` to ``StreamJob.run``."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = AppendTable(spark, path)
-        self._last_logged = -1
-
-    def __call__(self, query: StreamingQuery) -> None:
+        self._batches = AppendTable(spark, f"{path}/batches")
+        self._costs = AppendTable(spark, f"{path}/costs")
+        self._last_costed = -1
+
+    def output(
+        self,
+        events: DataFrame,
+        results: DataFrame,
+        windows: Windows,
+        publish: Publish,
+        time: str = "ts_ms",
+    ) -> DataStreamWriter:
+        """Publish the results of aggregating ``events``, and log each batch before it commits.
+
+        Spark's own count of late rows comes after partial aggregation, so they are counted here: a
+        row is dropped if the last of its windows closed in an earlier batch.
+        """
+        sides = {"result": results, "event": events.select(time), "clock": _clock(events)}
+        closes_at = shifted(floor_to(time, windows.slide_ms), windows.size_ms - 1)
+
+        def log(batch: MicroBatch) -> None:
+            closed, times, clock = split_sides(batch.cached(batch.rows), sides)
+            publish(closed, batch.id)
+            started, current, previous = (F.lit(ms).cast("long") for ms in clock.first() or [None] * 3)
+            watermark = F.when(current.between(EARLIEST_MS, LATEST_MS), current)
+            figures = times.agg(
+                F.lit(batch.id).cast("long").alias("batch_id"),
+                started.alias("started_ms"),
+                F.count("*").alias("input_rows"),
+                watermark.alias("watermark_ms"),
+                F.max(time).alias("newest_event_ms"),
+                difference(F.max(time), watermark).alias("event_lag_ms"),
+                (started - watermark).alias("wall_clock_lag_ms"),
+                F.count_if(closes_at <= previous).alias("dropped_late_rows"),
+            )
+            self._batches.append(figures, batch.id)
+
+        return each_batch(merge_sides(sides), log)
+
+    def watch(self, query: StreamingQuery) -> None:
+        """Log the duration and state size of finished batches, which only Spark knows."""
         for progress in query.recentProgress:
             # An idle query also reports progress, under the id of the batch that it waits for.
-            if progress.batchId > self._last_logged and "addBatch" in progress.durationMs:
-                row = constant_table(self._table.spark, [progress_row(progress)], MONITOR_SCHEMA)
-                self._table.append(row, progress.batchId)
-                self._last_logged = progress.batchId
-
-
-def progress_row(progress: StreamingQueryProgress) -> tuple:
-    """Return a row of ``MONITOR_SCHEMA``.
-
-    The watermark is the one that the batch ran under. It is null before the first event and while
-    draining. The two lags say how far it is behind the batch's newest event and the wall clock.
-    ``dropped_late_rows`` is Spark's count, which comes after each task's partial aggregation.
-    """
-    started = _epoch_ms(progress.timestamp)
-    watermark = _epoch_ms(progress.eventTime["watermark"])
-    if not EARLIEST_MS <= watermark < LATEST_MS:
-        watermark = None
-    events = progress.observedMetrics.get("events")
-    rows, newest = (events["rows"], events["newest_ms"]) if events else (0, None)
-    operators = progress.stateOperators
-    return (
-        progress.batchId,
-        started,
-        progress.batchDuration,
-        rows,
-        watermark,
-        newest,
-        newest - watermark if watermark and newest is not None else None,
-        started - watermark if watermark else None,
-        sum(operator.numRowsDroppedByWatermark for operator in operators),
-        sum(operator.numRowsTotal for operator in operators),
-        sum(operator.memoryUsedBytes for operator in operators),
-    )
-
-
-def _epoch_ms(instant: str) -> int:
-    return (datetime.fromisoformat(instant) - _EPOCH) // timedelta(milliseconds=1)
+            if progress.batchId > self._last_costed and "addBatch" in progress.durationMs:
+                stores = [op for op in progress.stateOperators if op.operatorName == "stateStoreSave"]
+                size = sum(op.numRowsTotal for op in stores), sum(op.memoryUsedBytes for op in stores)
+                row = progress.batchId, progress.batchDuration, *size
+                self._costs.append(constant_table(self._costs.spark, [row], _COST_SCHEMA), row[0])
+                self._last_costed = progress.batchId
+
+    def read(self) -> DataFrame:
+        """Return one row per micro-batch.
+
+        The watermark is the one that the batch ran under. It is null before the first event and
+        while draining. The two lags say how far it is behind the batch's newest event and the wall
+        clock. Duration and state size are null if the job crashed right after the batch.
+        """
+        unknown = constant_table(self._costs.spark, [], _COST_SCHEMA)
+        costs = unknown if self._costs.is_missing() else self._costs.read()
+        return self._batches.read().join(costs, "batch_id", "left")
+
+
+def _clock(events: DataFrame) -> DataFrame:
+    """Stream one row of ``_CLOCK_SCHEMA`` per micro-batch that has events or a new watermark."""
+
+    def report(key: tuple, previous_ms: int | None, pieces: Iterator, clock: Clock) -> Outcome:
+        current_ms = clock.watermark_ms
+        row = clock.now_ms, current_ms, previous_ms or MIN_MS
+        return Outcome([row], current_ms, current_ms + 1 if current_ms < MAX_MS else None)
+
+    signs_of_life = events.select(F.lit(0).alias("clock"))
+    pieces = cut_into_pieces(signs_of_life, ["clock"], [], select=last_rows(1))
+    return fold_pieces(pieces, report, StructType.fromDDL(_CLOCK_SCHEMA))

@@ -1,77 +1,119 @@
-"""Order-dependent operators on streams.
+"""Order-dependent table operators on streams.
 
-A per-key state function would put all of a hot key's rows through one task. Instead, each
-micro-batch goes through the same segmented operator as stored history does, together with the
-few rows that earlier batches left open: a partial match, an unpaid order, a waiting payment.
-Those rows are carried in a small table in the job's state folder.
+Each micro-batch goes through the same segmented operator as stored history does, so its rows stay
+in the JVM and a hot key is spread over all tasks. The operator also gets the few rows that its keys
+left open before: a partial match, an unpaid order, a waiting payment. Those are kept in Spark's
+state store, with a timer for the moment at which they stop waiting.
 """
 
-import json
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections import namedtuple
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from dataclasses import dataclass, field
+from itertools import chain
+from operator import attrgetter
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
-from clickwake.functions.time import MAX_MS, MIN_MS
-from clickwake.operators.event_time import EARLIEST_MS, EVENT_TIME, LATEST_MS, has_event_time
-from clickwake.sinks.tables import SnapshotTable
-from clickwake.storage import read_text
-from clickwake.streaming.job import Outputs, StreamJob
+from clickwake.functions.columns import holds
+from clickwake.functions.rows import extended_schema
+from clickwake.functions.time import MAX_MS
 from clickwake.streaming.outputs import MicroBatch, each_batch
+from clickwake.streaming.state import (
+    Clock,
+    Outcome,
+    Selector,
+    cut_into_pieces,
+    fold_pieces,
+    in_time_order,
+    last_marked,
+)
 
-COPIES = "copies"
+_EXPIRED = "is_expired"
 
 
 @dataclass(frozen=True)
-class OrderedBatch(MicroBatch):
-    """A micro-batch whose ``rows`` include those left open before.
-
-    With event time, every row up to ``watermark_ms`` has now been seen, and none after it.
+class OpenRows:
+    """Which rows of a key a later micro-batch may still need.
+
+    Attributes:
+        select: Narrows each piece of a key's rows to those that ``among`` has to see.
+        among: Picks the open rows from a key's rows, which are in order.
+        marks: Conditions, by the column names under which the two functions see them.
+        wait_ms: How long after its event time an open row expires, if it ever does.
+        slice_ms: Set if ``select`` must see all rows of a slice of time together.
     """
 
-    watermark_ms: int
-
+    select: Selector
+    among: Callable[[list[tuple]], list[tuple]]
+    marks: Mapping[str, Column] = field(default_factory=dict)
+    wait_ms: int | None = None
+    slice_ms: int | None = None
 
-def in_order(
-    job: StreamJob, name: str, stream: DataFrame, step: Callable[[OrderedBatch], DataFrame]
-) -> Outputs:
-    """Return an output for ``job.run`` that gives ``step`` consecutive stretches of a stream.
 
-    ``step`` writes its results and returns the rows to keep open, in the shape that it got them.
+@dataclass(frozen=True)
+class OrderedBatch(MicroBatch):
+    """A micro-batch whose ``rows`` include those that their keys left open before.
 
-    Without event time, the stretches are the micro-batches as they arrive. With it, each row first
-    waits in Spark's state store until the watermark passes it, and equal rows are merged into one
-    with their number in ``COPIES``. That state is keyed by the whole row, so no key is hot.
+    ``expired`` has the open rows of any key whose wait the watermark has now passed.
     """
-    is_timed = has_event_time(stream)
-    if is_timed:
-        stream = stream.groupBy(*stream.columns).agg(F.count("*").alias(COPIES)).drop(EVENT_TIME)
-    open_rows = SnapshotTable(job.spark, job.state_path(f"{name}-open"))
-    checkpoint = job.checkpoint_path(name)
 
-    def watermark_of(batch_id: int) -> int:
-        return _logged_watermark(job, checkpoint, batch_id) if is_timed and batch_id > 0 else MIN_MS
+    expired: DataFrame
 
-    def advance(batch: MicroBatch) -> None:
-        rows, watermark_ms = batch.cached(batch.rows), watermark_of(batch.id)
-        if is_timed and rows.count() == 0 and watermark_ms == watermark_of(batch.id - 1):
-            return
-        if (carried := open_rows.read_before(batch.id)) is not None:
-            rows = rows.unionByName(carried)
-        still_open = step(OrderedBatch(batch.id, rows, batch.cleanup, watermark_ms))
-        open_rows.write(still_open.select(*rows.columns), batch.id)
 
-    return {name: each_batch(stream, advance)}
+def last_rows(count: int) -> Selector:
+    """Select the last rows of each piece."""
 
+    def select(rows: pa.RecordBatch, is_first: np.ndarray) -> np.ndarray:
+        return np.arange(len(rows)) > last_marked(np.ones(len(rows), bool), is_first) - count
 
-def _logged_watermark(job: StreamJob, checkpoint: str, batch_id: int) -> int:
-    """Read a batch's watermark from the checkpoint, as ``foreachBatch`` is not told it.
+    return select
 
-    Spark logs it before the batch runs and uses the logged value again if the batch is repeated.
-    """
-    _, metadata, *_ = read_text(job.spark, f"{checkpoint}/offsets/{batch_id}").splitlines()
-    watermark_ms = json.loads(metadata)["batchWatermarkMs"]
-    if watermark_ms < EARLIEST_MS:
-        return MIN_MS
-    return MAX_MS if watermark_ms >= LATEST_MS else watermark_ms
+
+def in_order(
+    stream: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    open_rows: OpenRows,
+    step: Callable[[OrderedBatch], None],
+) -> DataStreamWriter:
+    """Give ``step`` consecutive stretches of a stream: by event time if it has one, else as it comes."""
+    ordered = in_time_order(stream)
+    carried = _carried(ordered, keys, order, open_rows)
+
+    def advance(batch: MicroBatch) -> None:
+        rows, is_expired = batch.cached(batch.rows), F.col(_EXPIRED)
+        current, expired = (rows.where(side).drop(_EXPIRED) for side in (~is_expired, is_expired))
+        step(OrderedBatch(batch.id, current, batch.cleanup, expired))
+
+    return each_batch(ordered.withColumn(_EXPIRED, F.lit(False)).unionByName(carried), advance)
+
+
+def _carried(
+    ordered: DataFrame, keys: Sequence[str], order: Sequence[str], open_rows: OpenRows
+) -> DataFrame:
+    """Stream the rows that the keys of each micro-batch had open, and the rows that expire."""
+    marked = ordered.withColumns({name: holds(test) for name, test in open_rows.marks.items()})
+    among, wait_ms = open_rows.among, open_rows.wait_ms
+    named = namedtuple("Row", marked.columns, rename=True)
+    time = marked.columns.index(order[0])
+
+    def carry(key: tuple, before: list | None, pieces: Iterator[list], clock: Clock) -> Outcome:
+        before, new = before or [], list(chain.from_iterable(pieces))
+        emitted = [(*row, False) for row in before] if new else []
+        waiting = among(sorted(map(named._make, before + new), key=attrgetter(*order)))
+        wake_ms = None
+        if wait_ms is not None:
+            due = [row for row in waiting if min(row[time] + wait_ms, MAX_MS) <= clock.watermark_ms]
+            emitted += [(*row, True) for row in due]
+            waiting = waiting[len(due) :]
+            wake_ms = waiting[0][time] + wait_ms if waiting else None
+        return Outcome(emitted, list(map(tuple, waiting)) or None, wake_ms)
+
+    pieces = cut_into_pieces(marked, keys, order, open_rows.slice_ms, open_rows.select)
+    schema = extended_schema(marked, marked.columns, f"{_EXPIRED} boolean")
+    timers = "None" if wait_ms is None else "EventTime"
+    return fold_pieces(pieces, carry, schema, timers).drop(*open_rows.marks)

@@ -12,9 +12,9 @@ from clickwake.sinks.connectors import Destination, write_to
 from clickwake.sinks.delivery import Grouping
 from clickwake.sinks.tables import UpsertTable
 
-# A stateful stream turns adaptive execution off. The tables made from its batches can use it, to
-# split skewed joins and to write fewer files.
-_BATCH_SETTINGS = {"spark.sql.adaptive.enabled": "true"}
+# A stateful stream runs without these. The tables made from its batches can use them, to split
+# skewed joins, write fewer files and share shuffles.
+_BATCH_SETTINGS = {"spark.sql.adaptive.enabled": "true", "spark.sql.exchange.reuse": "true"}
 
 # Receives the results of one micro-batch and its id, such as ``AppendTable.append`` does.
 Publish = Callable[[DataFrame, int], None]

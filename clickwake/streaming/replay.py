@@ -1,15 +1,23 @@
 """Backfilling: running a streaming job over stored history, as though the history arrived now."""
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from functools import reduce
-from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickwake.session import default_settings, shuffle_width
-from clickwake.storage import make_folder, scratch_folder
+from clickwake.functions.search import with_rank
+from clickwake.functions.time import MAX_MS, MIN_MS
+from clickwake.session import (
+    LOCAL_CHECKPOINT_SETTINGS,
+    changed_settings,
+    default_settings,
+    is_local,
+    shuffle_width,
+)
+from clickwake.storage import make_folder, move_files, scratch_folder, temporary_folder
 from clickwake.streaming.job import RunOptions
 
 # A watermark moves only between micro-batches, so a job's state can be as large as one part.
@@ -18,10 +26,7 @@ ROWS_PER_TASK = 2_000_000
 # Without a class loader of its own, a restarted query reuses the code compiled for the last one.
 _RESTART_SETTINGS = {"spark.sql.artifact.isolation.enabled": "false"}
 
-
-def append_parquet(rows: DataFrame, folder: str) -> None:
-    """Add rows to a folder as Parquet files."""
-    rows.write.mode("append").parquet(folder)
+_PART = "replay_part"
 
 
 def replay(
@@ -29,51 +34,69 @@ def replay(
     *histories: DataFrame,
     by: str = "received_ms",
     parts: int | None = None,
-    land: Callable[[DataFrame, str], None] = append_parquet,
+    land: Callable[[DataFrame, str], None] | None = None,
     start_empty: bool = False,
     **settings,
 ) -> str:
     """Feed tables to a job in the order of one column, and return the job's output folder.
 
-    The history is cut into parts of about equal size. After each part the job runs until it has
-    caught up and then stops, so the next run resumes from its saved state. The last run drains it.
+    One pass over the history cuts it into parts of about equal size. After each part has arrived
+    the job runs until it has caught up and then stops, so the next run resumes from its saved state.
+    The last run drains it, and then the copy of the history is removed.
 
     Args:
         job: Called as ``job(spark, *input_folders, output, state, options=..., **settings)``.
         histories: One table per input of the job.
         by: The column to replay by. Rows with equal values stay in one part.
         parts: By default at least two, and enough to keep to ``ROWS_PER_TASK``.
-        land: Adds a part to an input folder.
+        land: Adds a part to an input folder, for jobs that do not read Parquet.
         start_empty: Start the job once before any input exists.
     """
     spark = histories[0].sparkSession
     work = scratch_folder(spark, job.__name__)
-    inputs = [make_folder(spark, f"{work}/input-{number}") for number in range(len(histories))]
     output, state = f"{work}/output", f"{work}/state"
+    starts = _part_starts(histories, by, parts)
 
-    def run(drain: bool) -> None:
-        with default_settings(spark, _RESTART_SETTINGS):
-            job(spark, *inputs, output, state, options=RunOptions(drain=drain), **settings)
-
-    if start_empty:
-        run(drain=False)
-    slices = _slices(histories, by, parts)
-    for number, in_slice in enumerate(slices, 1):
+    with temporary_folder(spark, "replay") as feeds, _replay_settings(spark, work):
+        inputs = [make_folder(spark, f"{feeds}/input-{n}") for n in range(len(histories))]
         for history, folder in zip(histories, inputs):
-            land(history.where(in_slice), folder)
-        run(drain=number == len(slices))
+            numbered = with_rank(history, _PART, F.coalesce(by, F.lit(MIN_MS)), starts)
+            numbered.write.partitionBy(_PART).parquet(f"{folder}-parts")
+
+        if start_empty:
+            job(spark, *inputs, output, state, options=RunOptions(), **settings)
+        for number in range(1, len(starts) + 1):
+            for history, folder in zip(histories, inputs):
+                part = make_folder(spark, f"{folder}-parts/{_PART}={number}")
+                if land:
+                    land(spark.read.schema(history.schema).parquet(part), folder)
+                elif not move_files(spark, f"{part}/*.parquet", folder):
+                    history.limit(0).write.mode("append").parquet(folder)
+            options = RunOptions(drain=number == len(starts))
+            job(spark, *inputs, output, state, options=options, **settings)
     return output
 
 
-def _slices(histories: tuple[DataFrame, ...], by: str, parts: int | None) -> list[Column]:
+def _part_starts(histories: tuple[DataFrame, ...], by: str, parts: int | None) -> list[int]:
     values = reduce(DataFrame.union, (history.select(by) for history in histories))
     if parts is None:
         rows_per_part = ROWS_PER_TASK * shuffle_width(values.sparkSession)
         parts = max(2, math.ceil(values.count() / rows_per_part))
     shares = [part / parts for part in range(1, parts)]
     cuts = shares and values.agg(F.percentile_approx(by, shares, 100 * parts)).first()[0]
-    if not cuts:
-        return [F.lit(True)]
-    value = F.col(by)
-    between = [(value > low) & (value <= high) for low, high in pairwise(cuts) if low < high]
-    return [value.isNull() | (value <= cuts[0]), *between, value > cuts[-1]]
+    return sorted({MIN_MS, *(min(cut + 1, MAX_MS) for cut in cuts or ())})
+
+
+@contextmanager
+def _replay_settings(spark: SparkSession, work: str) -> Iterator[None]:
+    """Settings that suit a replay's throwaway state, but that a live job should not assume."""
+    width = shuffle_width(spark)
+    if is_local(spark):
+        # Every partition has its own state store, and one machine gains nothing from more.
+        width = min(width, spark.sparkContext.defaultParallelism)
+    on_local_disk = LOCAL_CHECKPOINT_SETTINGS if work.startswith("file:") else {}
+    with (
+        changed_settings(spark, {"spark.sql.shuffle.partitions": str(width)}),
+        default_settings(spark, _RESTART_SETTINGS | on_local_disk),
+    ):
+        yield

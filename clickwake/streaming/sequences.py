@@ -1,32 +1,28 @@
-"""Patterns, state machines and reconciliation on streams.
+"""Patterns and reconciliation on streams.
 
 Each function takes the arguments of the table operator that it names, hands that operator's
 results to ``publish`` as they become final, and returns outputs for ``StreamJob.run``.
 """
 
 from collections.abc import Sequence
+from functools import reduce
+from itertools import pairwise, takewhile
+from operator import or_
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickwake.functions.time import shifted
-from clickwake.operators.patterns import (
-    Pattern,
-    came_within,
-    followed_by,
-    match_adjacent,
-    partial_matches,
-)
-from clickwake.operators.ranking import top_rows
+from clickwake.operators.patterns import Pattern, came_within, followed_by, match_adjacent
 from clickwake.operators.reconcile import reconcile
-from clickwake.operators.state_machines import INITIAL, StateMachines, acceptances, trace_states
-from clickwake.streaming.job import Outputs, StreamJob
-from clickwake.streaming.ordered import OrderedBatch, in_order
+from clickwake.streaming.job import Outputs
+from clickwake.streaming.ordered import OpenRows, OrderedBatch, in_order, last_rows
 from clickwake.streaming.outputs import Publish
+from clickwake.streaming.state import last_marked, slice_length
 
 
 def stream_adjacent_matches(
-    job: StreamJob,
     events: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
@@ -34,16 +30,21 @@ def stream_adjacent_matches(
     publish: Publish,
 ) -> Outputs:
     """``match_adjacent``. Only keys with a partial match are remembered."""
+    leading = list(pattern.values())[:-1]
+    depth = len(leading)
 
-    def step(batch: OrderedBatch) -> DataFrame:
+    def partial_match(rows: list[tuple]) -> list[tuple]:
+        return list(takewhile(lambda row: row.may_lead, rows[::-1][:depth]))[::-1]
+
+    def step(batch: OrderedBatch) -> None:
         publish(match_adjacent(batch.rows, keys, order, pattern), batch.id)
-        return partial_matches(batch.rows, keys, order, pattern)
 
-    return in_order(job, "matches", events, step)
+    marks = {"may_lead": reduce(or_, leading, F.lit(False))}
+    open_rows = OpenRows(last_rows(depth), partial_match, marks)
+    return {"matches": in_order(events, keys, order, open_rows, step)}
 
 
 def stream_followed_by(
-    job: StreamJob,
     events: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
@@ -57,49 +58,29 @@ def stream_followed_by(
     as soon as the watermark shows that it cannot. It is remembered only until then.
     """
     start, completion = pattern
-    time = order[0]
 
-    def step(batch: OrderedBatch) -> DataFrame:
-        attempts = followed_by(batch.rows, keys, order, pattern)
-        in_time = came_within(start, completion, time, limit_ms)
-        attempts = batch.cached(attempts.withColumn("completed", in_time))
-        last_chance = shifted(F.col(start)[time], limit_ms - 1)
-        is_decided = F.col("completed") | (last_chance <= batch.watermark_ms)
-        publish(attempts.where(is_decided), batch.id)
-        return attempts.where(~is_decided).select(*keys, f"{start}.*")
+    def from_last_completion(rows: pa.RecordBatch, is_first: np.ndarray) -> np.ndarray:
+        completes = rows["completes"].to_numpy(zero_copy_only=False)
+        return np.arange(len(rows)) >= last_marked(completes, is_first)
 
-    return in_order(job, "attempts", events, step)
+    def unanswered(rows: list[tuple]) -> list[tuple]:
+        last = max((number for number, row in enumerate(rows) if row.completes), default=0)
+        return [row for row in rows[last:] if row.starts]
 
+    def step(batch: OrderedBatch) -> None:
+        answered = followed_by(batch.rows, keys, order, pattern).where(F.isnotnull(completion))
+        event = F.struct(*batch.expired.drop(*keys).columns)
+        decided = answered.unionByName(batch.expired.select(*keys, event.alias(start)), True)
+        in_time = came_within(start, completion, order[0], limit_ms)
+        publish(decided.withColumn("completed", in_time), batch.id)
 
-def stream_state_machines(
-    job: StreamJob,
-    events: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    symbol: str,
-    machines: StateMachines,
-    publish: Publish,
-) -> Outputs:
-    """``run_state_machines``. Only keys that are not in the initial state are remembered.
-
-    What is kept is the key's last event and the state before it, from which the next batch resumes.
-    """
-
-    def step(batch: OrderedBatch) -> DataFrame:
-        resume = F.from_json("_resume", machines.state_type)
-        trace = batch.cached(trace_states(batch.rows, keys, order, symbol, machines, resume))
-        fresh = trace.where(F.isnull("_resume")).drop("_resume")
-        publish(acceptances(fresh, symbol, machines), batch.id)
-        last = top_rows(trace, keys, [F.desc(name) for name in order], 1)
-        under_way = last.where(F.exists("state_after", lambda state: state != INITIAL))
-        return under_way.withColumn("_resume", F.to_json("state_before"))
-
-    events = events.withColumn("_resume", F.lit(None).cast("string"))
-    return in_order(job, "machines", events, step)
+    marks = {"starts": pattern[start], "completes": pattern[completion]}
+    open_rows = OpenRows(from_last_completion, unanswered, marks, wait_ms=limit_ms - 1)
+    steps = events.where(pattern[start] | pattern[completion])
+    return {"attempts": in_order(steps, keys, order, open_rows, step)}
 
 
 def stream_reconcile(
-    job: StreamJob,
     records: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
@@ -107,15 +88,35 @@ def stream_reconcile(
     tolerance_ms: int,
     publish: Publish,
 ) -> Outputs:
-    """``reconcile`` on a stream with event time. Only records that still wait are remembered."""
-
-    def step(batch: OrderedBatch) -> DataFrame:
-        verdicts = batch.cached(reconcile(batch.rows, keys, order, sides, tolerance_ms))
-        is_alone = F.col(sides[0]).isNull() | F.col(sides[1]).isNull()
-        record = F.coalesce(*sides)
-        still_waits = is_alone & (shifted(record[order[0]], tolerance_ms) > batch.watermark_ms)
-        publish(verdicts.where(~still_waits), batch.id)
-        waiting = verdicts.where(still_waits).withColumn("_record", record)
-        return waiting.select(*keys, "_record.*")
-
-    return in_order(job, "verdicts", records, step)
+    """``reconcile`` on a stream with event time. Only records that still wait are remembered.
+
+    Close records from alternating sides pair off in turn. So a key's last record waits exactly if
+    the alternating stretch that ends with it has an odd length.
+    """
+    time = order[0]
+
+    def last_stretch(rows: pa.RecordBatch, is_first: np.ndarray) -> np.ndarray:
+        """Keep how the last stretch began, and whether its length is odd. A slice's rows are close."""
+        side, numbers = rows["is_first_side"].to_numpy(zero_copy_only=False), np.arange(len(rows))
+        began = last_marked(side == np.roll(side, 1), is_first)
+        last = last_marked(np.ones(len(rows), bool), is_first)
+        skipped = np.maximum(last - began - 1, 0) // 2 * 2
+        return (numbers == began - 1) | (numbers == began) | (numbers > began + skipped)
+
+    def waiting(rows: list[tuple]) -> list[tuple]:
+        waits = True
+        for earlier, row in pairwise(rows):
+            is_close = getattr(row, time) <= getattr(earlier, time) + tolerance_ms
+            waits = not (waits and is_close and row.side != earlier.side)
+        return rows[-1:] if waits else []
+
+    def step(batch: OrderedBatch) -> None:
+        settled = reconcile(batch.rows, keys, order, sides, tolerance_ms, is_complete=False)
+        record = F.struct(*batch.expired.drop(*keys).columns)
+        alone = (F.when(F.col("side") == side, record).alias(side) for side in sides)
+        publish(settled.unionByName(batch.expired.select(*keys, *alone)), batch.id)
+
+    slice_ms = slice_length(records.sparkSession, max(tolerance_ms, 1))
+    marks = {"is_first_side": F.col("side") == sides[0]}
+    open_rows = OpenRows(last_stretch, waiting, marks, tolerance_ms, slice_ms)
+    return {"verdicts": in_order(records, keys, order, open_rows, step)}

@@ -1,23 +1,20 @@
-"""Reports on totals that never reset, on streams.
+"""Reports on totals that never reset, on streams. The totals are in Spark's state store."""
 
-A micro-batch gets the opening totals of the keys that it touches, and continues their sums with the
-same segmented operators as stored history uses.
-"""
-
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickwake.functions.time import shifted
+from clickwake.functions.columns import present
+from clickwake.functions.rows import extended_schema
+from clickwake.functions.time import MAX_MS
 from clickwake.operators.event_time import EVENT_TIME
 from clickwake.operators.routing import merge_sides, split_sides
 from clickwake.operators.running import every_nth_mean, mean_terms
-from clickwake.operators.timers import periodic_totals
-from clickwake.sinks.tables import UpsertTable
-from clickwake.streaming.job import Outputs, StreamJob
-from clickwake.streaming.ordered import COPIES, OrderedBatch, in_order
+from clickwake.streaming.job import Outputs
 from clickwake.streaming.outputs import MicroBatch, Publish, each_batch
+from clickwake.streaming.state import Clock, Outcome, cut_into_pieces, fold_pieces, in_time_order
 
 
 def summed(keys: Sequence[str], rows: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
@@ -29,7 +26,6 @@ def summed(keys: Sequence[str], rows: DataFrame, earlier: DataFrame | None = Non
 
 
 def stream_every_nth_mean(
-    job: StreamJob,
     events: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
@@ -42,7 +38,7 @@ def stream_every_nth_mean(
     The totals are a running aggregate in Spark's state store. It tells each micro-batch where its
     keys end up, and taking the batch's own rows off that gives where they started.
     """
-    events, terms = events.dropna(subset=[value]), mean_terms(value)
+    events, terms = events.where(present(value)), mean_terms(value)
     totals = summed(keys, events.withColumns(terms).select(*keys, *terms))
     sides = {"event": events, "total": totals}
 
@@ -56,30 +52,32 @@ def stream_every_nth_mean(
 
 
 def stream_periodic_totals(
-    job: StreamJob,
-    events: DataFrame,
-    keys: Sequence[str],
-    time: str,
-    period_ms: int,
-    publish: Publish,
-) -> Outputs:
+    events: DataFrame, keys: Sequence[str], time: str, period_ms: int
+) -> DataFrame:
     """``periodic_totals`` on a stream with event time. Reports follow the watermark.
 
-    Spark allows no running aggregate after the reordering, so the totals are an upsert table.
+    All tasks share the counting of a key's events per millisecond. The key's own task gets those
+    counts as arrays, and takes one step per report, however many events there were.
     """
-    totals = UpsertTable(job.spark, job.state_path("totals"), keys)
-
-    def step(batch: OrderedBatch) -> DataFrame:
-        counts = batch.rows.withColumnRenamed(COPIES, "count")
-        opening = totals.read_before(batch.id, among=counts.select(*keys))
-        if opening is not None:
-            opening = batch.cached(opening)
-        reports = batch.cached(periodic_totals(counts, keys, [time], period_ms, opening))
-        is_due = F.col("report_ms") <= batch.watermark_ms
-        publish(reports.where(is_due), batch.id)
-        totals.upsert(reports.groupBy(*keys).agg(F.max("count").alias("count")), batch.id)
-        # A pending report is kept as the event that scheduled it, which is already counted.
-        scheduler = [shifted("report_ms", -period_ms).alias(time), F.expr(f"0L AS {COPIES}")]
-        return reports.where(~is_due).select(*keys, *scheduler)
-
-    return in_order(job, "reports", events.select(*keys, time, EVENT_TIME), step)
+
+    def as_array(counts: Iterator[tuple]) -> np.ndarray:
+        return np.array([row[-2:] for row in counts], np.int64)
+
+    def step(key: tuple, saved: tuple | None, pieces: Iterator, clock: Clock) -> Outcome:
+        counts = np.concatenate([np.empty((0, 2), np.int64), *pieces])
+        times, counts = counts[np.argsort(counts[:, 0])].T.copy()
+        (total, report_ms), reports, counted = saved or (0, None), [], 0
+        while report_ms is not None or counted < len(times):
+            if report_ms is None:
+                report_ms = min(int(times[counted]) + period_ms, MAX_MS)
+            covered = np.searchsorted(times, report_ms, "right")
+            total, counted = total + int(counts[counted:covered].sum()), covered
+            if report_ms > clock.watermark_ms:
+                break
+            reports.append((*key, report_ms, total))
+            report_ms = None
+        return Outcome(reports, (total, report_ms), report_ms)
+
+    per_millisecond = in_time_order(events.select(*keys, time, EVENT_TIME))
+    pieces = cut_into_pieces(per_millisecond, keys, [], condense=as_array)
+    return fold_pieces(pieces, step, extended_schema(events, keys, "report_ms bigint, count bigint"))

@@ -1,14 +1,84 @@
-"""Any table operator over the complete windows of a stream."""
+"""A caller's own code over the windows of a stream."""
 
-from collections.abc import Callable
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import chain
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from clickwake.functions.time import MAX_MS
 from clickwake.operators.event_time import EVENT_TIME, group_when_due
+from clickwake.operators.user_code import Accumulator
 from clickwake.operators.windows import Windows
 from clickwake.streaming.job import Outputs
 from clickwake.streaming.outputs import Publish, each_batch
+from clickwake.streaming.state import Clock, Outcome, cut_into_pieces, fold_pieces
+
+# Gets a window's key, start, end and result, and the watermark (None at the end of input).
+WindowCloser = Callable[[tuple, int, int, Any, int | None], Iterable[tuple]]
+
+
+def accumulate_windows(
+    events: DataFrame,
+    windows: Windows,
+    keys: Sequence[str],
+    accumulator: Accumulator,
+    on_close: WindowCloser,
+    schema: str,
+    time: str = "ts_ms",
+) -> DataFrame:
+    """Fold rows into an accumulator per key and window as they arrive, and close it by watermark.
+
+    Every task adds up its own rows, and Spark's state store keeps the merged accumulators of open
+    windows, never rows. A row is not counted in a window that has closed.
+    """
+
+    def add_up(rows: Iterator[tuple]) -> dict[int, Any]:
+        states = defaultdict(accumulator.create)
+        for row in rows:
+            states[row.window_start_ms] = accumulator.add(states[row.window_start_ms], row)
+        return dict(states)
+
+    def close(key: tuple, start_ms: int, end_ms: int, state: Any, watermark_ms: int | None):
+        return on_close(key, start_ms, end_ms, accumulator.result(state), watermark_ms)
+
+    pieces = cut_into_pieces(windows.assign(events, time), keys, [], condense=add_up)
+    output = StructType.fromDDL(schema)
+    return merge_until_closed(pieces, windows, accumulator.merge, close, output, skip_late=True)
+
+
+def merge_until_closed(
+    pieces: DataFrame,
+    windows: Windows,
+    merge: Callable[[Any, Any], Any],
+    on_close: WindowCloser,
+    schema: StructType,
+    skip_late: bool,
+) -> DataFrame:
+    """Merge pieces that map window starts to partial results, and emit each window as it closes.
+
+    Pieces that were held back by the watermark arrive in time although they are behind it, so only
+    the others should ``skip_late``.
+    """
+    size_ms = windows.size_ms
+
+    def step(key: tuple, saved: dict | None, partials: Iterator[dict], clock: Clock) -> Outcome:
+        def is_closed(start_ms: int) -> bool:
+            return min(start_ms + size_ms - 1, MAX_MS) <= clock.watermark_ms
+
+        merged, rows = saved or {}, []
+        for start, partial in chain.from_iterable(map(dict.items, partials)):
+            if not (skip_late and is_closed(start)):
+                merged[start] = merge(merged[start], partial) if start in merged else partial
+        watermark_ms = None if clock.watermark_ms == MAX_MS else clock.watermark_ms
+        for start in sorted(filter(is_closed, merged)):
+            rows += on_close(key, start, min(start + size_ms, MAX_MS), merged.pop(start), watermark_ms)
+        return Outcome(rows, merged, min(merged) + size_ms - 1) if merged else Outcome(rows, None)
+
+    return fold_pieces(pieces, step, schema)
 
 
 def stream_closed_windows(
@@ -21,8 +91,8 @@ def stream_closed_windows(
     """Hold a stream's rows until their window closes, and then give them to ``process``.
 
     It gets a table like that of ``windows.assign``, holding all rows of one or more windows. This
-    is how a caller's own accumulator or window function runs on a stream. Built-in aggregates
-    should use ``window_aggregate``, which keeps their result rather than the rows.
+    is how a caller's own window function runs on a stream. Aggregates should use
+    ``window_aggregate`` or :func:`accumulate_windows`, which keep results rather than rows.
     """
     placed = windows.assign(events, time)
     columns = [name for name in placed.columns if name != EVENT_TIME]

@@ -5,7 +5,7 @@ import os
 import pytest
 
 from clickwake.plans.skew import MIN_SHARE_SETTING
-from clickwake.session import build_session
+from clickwake.session import LOCAL_CHECKPOINT_SETTINGS, build_session
 from tests.awkward_feeds import write_awkward_feeds
 from tests.support import LiveJob
 
@@ -20,10 +20,8 @@ def spark():
         "spark.sql.artifact.isolation.enabled": "false",
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.driver.memory": "4g",
-        # Checksum files would double the number of small files written.
-        "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     }
-    session = build_session("clickwake-tests", "local[*]", settings)
+    session = build_session("clickwake-tests", "local[*]", settings | LOCAL_CHECKPOINT_SETTINGS)
     session.sparkContext.setLogLevel("OFF")
     return session
 
@@ -31,6 +29,8 @@ def spark():
 @pytest.fixture(scope="session")
 def sample_dir():
     """The smallest of the sample data sets."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
 
 

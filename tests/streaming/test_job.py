@@ -14,8 +14,8 @@ from clickwake.operators.user_code import process_windows
 from clickwake.session import changed_settings
 from clickwake.sinks.tables import AppendTable, UpsertTable
 from clickwake.sources import tables
+from clickwake.storage import exists
 from clickwake.streaming.job import StreamJob
-from clickwake.streaming.monitor import MONITOR_SETTINGS
 from clickwake.streaming.replay import replay
 from clickwake.streaming.windows import stream_closed_windows
 from tests.support import assert_matches_sql, bag, wait_until
@@ -25,19 +25,6 @@ def view(ts_ms):
     return ts_ms, ts_ms, "ann", "/home", ts_ms
 
 
-@pytest.fixture
-def progress(spark, monkeypatch):
-    """Collect the last progress report of every query that a job runs."""
-    reports, run = {}, StreamJob.run
-
-    def note(query):
-        reports[query.id] = query.lastProgress
-
-    monkeypatch.setattr(StreamJob, "run", lambda job, outputs: run(job, outputs, note))
-    with changed_settings(spark, MONITOR_SETTINGS):
-        yield reports.values()
-
-
 def test_draining_waits_for_throttled_input_and_is_final(spark, live):
     job = live(count_user_windows, tables.PAGE_VIEWS)
     for ts_ms in (1_000, 2_000, 6_000):
@@ -46,7 +33,9 @@ def test_draining_waits_for_throttled_input_and_is_final(spark, live):
     counts = spark.read.parquet(job.output)
     assert bag(counts) == bag([("ann", 0, 5_000, 2), ("ann", 5_000, 10_000, 1)])
     with pytest.raises(RuntimeError, match="drained"):
-        job.run([view(7_000)])
+        job.run()
+    with pytest.raises(RuntimeError, match="drained"):
+        job.run([view(7_000)], drain=True)
 
 
 def test_a_drain_that_was_cut_short_is_finished_by_the_next_one(spark, live):
@@ -77,20 +66,20 @@ def test_a_job_can_keep_running_and_leaves_the_session_as_it_was(spark, live):
     ],
     ids=["windows", "window join", "interval join"],
 )
-def test_state_behind_the_watermark_is_released(live, progress, job, feeds):
+def test_state_behind_the_watermark_is_released(live, last_runs, job, feeds):
     times = [*range(1_000, 51_000, 1_000), 900_000]
     events = [(ts_ms, ts_ms, "ann", "x", "create", ts_ms) for ts_ms in times]
     views = [view(ts_ms) for ts_ms in times]
     live(job, *feeds).run(*(views if feed is tables.PAGE_VIEWS else events for feed in feeds))
-    [report] = progress
+    [(*_, report)] = last_runs
     assert 0 < sum(operator.numRowsTotal for operator in report.stateOperators) <= 4
 
 
-def test_merged_event_time_follows_the_slower_feed(live, progress):
+def test_merged_event_time_follows_the_slower_feed(live, last_runs):
     job = live(merge_click_feeds, tables.CLICK_LINES, tables.CLICK_LINES)
     job.run([(1, 1, "web", "ann,/a,9001")], [(2, 2, "app", "bo,/a,2001")], files_per_batch=1)
     job.run([(3, 3, "web", "ann,/a,9002")])
-    watermarks = {report.eventTime.get("watermark") for report in progress}
+    watermarks = {report.eventTime.get("watermark") for *_, report in last_runs}
     assert watermarks == {"1970-01-01T00:00:02.000Z", None}
 
 
@@ -101,6 +90,24 @@ def test_the_cut_of_a_replay_does_not_change_the_result(spark, awkward_dir, part
     assert_matches_sql(AppendTable(spark, output).read(), awkward_dir, FAILURE_ALERTS)
 
 
+def test_a_replay_reads_its_history_once_and_removes_its_copy(spark):
+    reads, seen = spark.sparkContext.accumulator(0), []
+
+    @F.udf("bigint")
+    def counted(value):
+        reads.add(1)
+        return value
+
+    def note_input(spark, rows, output, state, options):
+        seen.append((rows, spark.read.parquet(rows).count()))
+
+    history = spark.range(1_000, numPartitions=2).select(F.col("id").alias("received_ms"))
+    replay(note_input, history.withColumn("payload", counted("received_ms")), parts=10)
+    assert [size for _, size in seen] == pytest.approx(range(100, 1_001, 100), abs=3)
+    assert reads.value == 1_000
+    assert not exists(spark, seen[0][0])
+
+
 def test_a_window_function_runs_on_the_closed_windows_of_a_stream(spark, awkward_dir):
     def pauses(placed):
         schema = "view_count bigint, first_url string, last_url string, longest_pause_ms bigint"

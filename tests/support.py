@@ -2,6 +2,7 @@
 
 import math
 import os
+import pickle
 import time
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
@@ -15,7 +16,6 @@ import pyarrow.parquet as pq
 import pytest
 
 from clickwake.plans.lineage import constant_table
-from clickwake.sinks.tables import SnapshotTable
 from clickwake.streaming.job import RunOptions
 
 _ARROW_TYPES = {"bigint": pa.int64(), "int": pa.int32(), "string": pa.utf8(), "binary": pa.binary()}
@@ -128,6 +128,14 @@ class LiveJob:
                     query.stop()
                 run.result()
 
-    def open_rows(self, name):
-        """Return what an ordered output carries into its next micro-batch."""
-        return SnapshotTable(self.spark, f"{self.state}/{name}-open").read()
+    def saved_state(self, output, operator, **options):
+        """Read an output's state from Spark's state store, given how its operator's name begins."""
+        checkpoint, read = f"{self.state}/checkpoints/{output}", self.spark.read.format
+        operators = read("state-metadata").load(checkpoint).collect()
+        number = next(row.operatorId for row in operators if row.operatorName.startswith(operator))
+        return read("statestore").options(operatorId=number, **options).load(checkpoint)
+
+    def remembered(self, output):
+        """Return what an output remembers between micro-batches, by key."""
+        saved = self.saved_state(output, "transformWithState", stateVarName="saved").collect()
+        return {row.key[0]: pickle.loads(row.value.memory) for row in saved}

@@ -64,3 +64,33 @@ FROM (SELECT *, sum(starts_visit::INTEGER) OVER (PARTITION BY user_id ORDER BY t
       FROM marked)
 GROUP BY user_id, visit_no
 """
+
+ADDRESS_TALLIES = f"""
+SELECT ip_address, window_start_ms, window_end_ms, count(*) AS attempt_count,
+       count(*) FILTER (event_type = 'fail') AS fail_count, count(DISTINCT user_id) AS user_count
+FROM {windowed_sql("login_events", 10000, 2000, "ip_address")}
+GROUP BY ALL
+"""
+
+RELOAD_COUNTS = f"""
+WITH marked AS (
+    SELECT *, url = lag(url) OVER in_order AS reloads,
+           window_start_ms = lag(window_start_ms) OVER in_order AS same_window
+    FROM {windowed_sql("page_views", 5000, 5000, "user_id", "url")}
+    WINDOW in_order AS (PARTITION BY user_id ORDER BY ts_ms, view_id)
+)
+SELECT user_id, window_start_ms, count(*) AS view_count,
+       count(*) FILTER (reloads AND same_window) AS reload_count,
+       (sum(count(*)) OVER so_far)::BIGINT AS total_views,
+       (sum(count(*) FILTER (reloads)) OVER so_far)::BIGINT AS total_reloads
+FROM marked
+GROUP BY user_id, window_start_ms
+WINDOW so_far AS (PARTITION BY user_id ORDER BY window_start_ms)
+"""
+
+LATEST_ORDER_EVENTS = """
+SELECT order_id, event_id, event_type, ts_ms
+FROM order_events
+WHERE order_id IS NOT NULL AND ts_ms IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY ts_ms DESC, event_id DESC) = 1
+"""

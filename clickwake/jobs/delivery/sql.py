@@ -1,6 +1,7 @@
 """What the stores hold after each delivery, in DuckDB SQL."""
 
 from clickwake.jobs.sql_parts import VIEW_ARRIVAL, floor_sql
+from clickwake.jobs.traffic.sql import TOPIC_CLICKS
 
 CLICK_TABLE = "SELECT user_id, url FROM page_views"
 
@@ -31,3 +32,10 @@ FROM page_views
 WHERE user_id IS NOT NULL AND url IS NOT NULL
 GROUP BY user_id
 """
+
+CLICKS_IN_STORES = f"""
+SELECT user_id, count(*) AS archive_count, count(*) AS table_count, count(*) AS index_count,
+       last(url ORDER BY received_ms, shard_no, record_offset) AS last_url
+FROM {TOPIC_CLICKS}
+GROUP BY user_id
+"""

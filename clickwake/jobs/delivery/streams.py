@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickwake.functions.columns import present
 from clickwake.functions.text import encode_utf8, printed
 from clickwake.functions.time import MINUTE_MS, floor_to
 from clickwake.sinks.archive import BUCKET, GIB, TextArchive
@@ -89,7 +90,7 @@ def track_last_urls(
     job = StreamJob(spark, state, options)
     last_urls = (
         job.read(PAGE_VIEWS, views)
-        .dropna(subset=["user_id", "url"])
+        .where(present("user_id", "url"))
         .groupBy(F.col("user_id").alias("field"))
         .agg(F.max_by("url", F.struct(*VIEW_ARRIVAL)).alias("value"))
         .select(F.lit(hash_name).alias("hash_name"), "field", "value")

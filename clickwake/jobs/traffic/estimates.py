@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickwake.functions.columns import present
 from clickwake.functions.time import HOUR_MS, MINUTE_MS, floor_to
 from clickwake.jobs.traffic.streams import replay_views, timed_views
 from clickwake.operators.sketches import (
@@ -50,7 +51,7 @@ def summarize_visitors(
 ) -> DataFrame:
     """Store a view count and a visitor sketch per URL and period, replacing an earlier run."""
     summaries = window_aggregate(
-        PAGE_VIEWS.read(spark, views).dropna(subset=["user_id", "url"]),
+        PAGE_VIEWS.read(spark, views).where(present("user_id", "url")),
         Windows.tumbling(period_ms),
         ["url"],
         F.count("*").alias("view_count"),
@@ -79,7 +80,7 @@ def approx_visitor_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_hot_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     """The URLs that take a percent or more of an hour's views, found without counting the rest."""
-    views = PAGE_VIEWS.load(spark, data_dir).dropna(subset=["ts_ms"])
+    views = PAGE_VIEWS.load(spark, data_dir).where(present("ts_ms"))
     by_hour = views.select(floor_to("ts_ms", HOUR_MS).alias("hour_start_ms"), "url")
     return heavy_hitters(by_hour, ["hour_start_ms"], "url", min_share=0.01).select(
         "hour_start_ms",

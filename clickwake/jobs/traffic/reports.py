@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickwake.functions.columns import present
 from clickwake.functions.time import HOUR_MS, SECOND_MS, floor_to
 from clickwake.operators.ranking import window_top_n
 from clickwake.operators.windows import (
@@ -25,7 +26,7 @@ TEN_EVERY_TWO_SECONDS = Windows(10 * SECOND_MS, 2 * SECOND_MS)
 
 def url_counts(views: DataFrame, windows: Windows) -> DataFrame:
     """Count a table or stream of views per URL and window."""
-    return window_counts(views.dropna(subset=["url"]), windows, ["url"])
+    return window_counts(views.where(present("url")), windows, ["url"])
 
 
 def count_url_buckets(
@@ -66,7 +67,7 @@ def views_per_visitor_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def early_url_counts_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each URL's count grew second by second within its ten-second windows."""
-    views = PAGE_VIEWS.load(spark, data_dir).dropna(subset=["url"])
+    views = PAGE_VIEWS.load(spark, data_dir).where(present("url"))
     return early_window_counts(views, TEN_SECONDS, ["url"], tick_ms=SECOND_MS)
 
 

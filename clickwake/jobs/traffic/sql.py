@@ -37,11 +37,11 @@ FROM ranked a LEFT JOIN ranked b ON a.window_start_ms = b.window_start_ms AND b.
 WHERE a.place = 1
 """
 
-_TOPIC_CLICKS = well_formed_sql(
-    parsed_sql(f"(SELECT message AS line FROM ({TOPIC_MESSAGES}))", "','", "user_id", "url")
+TOPIC_CLICKS = well_formed_sql(
+    parsed_sql(f"(SELECT *, message AS line FROM ({TOPIC_MESSAGES}))", "','", "user_id", "url")
 )
 
-SERVED_LEADERBOARD = f"SELECT * EXCLUDE (window_end_ms) FROM ({_top_two(_TOPIC_CLICKS)})"
+SERVED_LEADERBOARD = f"SELECT * EXCLUDE (window_end_ms) FROM ({_top_two(TOPIC_CLICKS)})"
 
 UNIQUE_VISITORS = f"""
 SELECT window_start_ms, window_end_ms, count(DISTINCT user_id) AS visitor_count
@@ -79,3 +79,36 @@ totals AS (
     GROUP BY window_start_ms)
 SELECT * FROM totals LEFT JOIN leaders USING (window_start_ms)
 """
+
+RETURNING_VISITORS = f"""
+SELECT window_start_ms, count(*) FILTER (is_new) AS new_count,
+       count(*) FILTER (NOT is_new) AS returning_count,
+       (sum(count(*) FILTER (is_new)) OVER (ORDER BY window_start_ms))::BIGINT AS known_count
+FROM (SELECT *, window_start_ms = min(window_start_ms) OVER (PARTITION BY user_id) AS is_new
+      FROM ({_counts("user_id", 10000, 10000)}))
+GROUP BY window_start_ms
+"""
+
+LANDING_PAGES = """
+WITH marked AS (
+    SELECT *, coalesce(ts_ms - lag(ts_ms) OVER (PARTITION BY user_id ORDER BY ts_ms, view_id)
+                       >= 1800000, true) AS begins
+    FROM page_views WHERE user_id IS NOT NULL AND url IS NOT NULL AND ts_ms IS NOT NULL
+), numbered AS (
+    SELECT *, sum(begins::INT) OVER (PARTITION BY user_id ORDER BY ts_ms, view_id) AS visit_no
+    FROM marked
+), visits AS (
+    SELECT user_id, any_value(url) FILTER (begins) AS landing_url, count(*) AS n,
+           min(ts_ms) AS first_ms, max(ts_ms) AS last_ms
+    FROM numbered GROUP BY user_id, visit_no
+), judged AS (
+    SELECT *, EXISTS (SELECT 1 FROM order_events o
+                      WHERE o.event_type = 'create' AND o.user_id = visits.user_id
+                        AND o.ts_ms >= first_ms AND o.ts_ms < last_ms + 1800000) AS converts
+    FROM visits
+)
+SELECT landing_url, count(*) AS visit_count, count(*) FILTER (n = 1) AS bounce_count,
+       count(*) FILTER (converts) AS converted_count, sum(n)::BIGINT AS view_count,
+       avg(last_ms - first_ms) AS mean_duration_ms
+FROM judged GROUP BY landing_url
+"""

@@ -8,6 +8,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from clickwake.functions.columns import present
 from clickwake.functions.time import SECOND_MS
 from clickwake.jobs.traffic.reports import (
     FIVE_SECONDS,
@@ -35,7 +36,7 @@ from clickwake.streaming.replay import replay
 def timed_views(job: StreamJob, views: str, key: str, disorder_ms: int) -> DataFrame:
     """Stream one key of the views with event time. Views without the key only move time on."""
     stream = job.read(PAGE_VIEWS, views).select(key, "ts_ms")
-    return job.with_event_time(stream, disorder_ms).dropna(subset=[key])
+    return job.with_event_time(stream, disorder_ms).where(present(key))
 
 
 def replay_views(spark: SparkSession, data_dir: str, job: Callable[..., None], key: str) -> str:

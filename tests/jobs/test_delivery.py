@@ -8,11 +8,11 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from clickwake.jobs.delivery import exports, sql, streams
+from clickwake.jobs.delivery import exports, fan_out, sql, streams
 from clickwake.sinks.archive import TextArchive
 from clickwake.sinks.file_store import FileStore
 from clickwake.sinks.targets import CELL_SCHEMA, HASH_FIELD_SCHEMA, SqlTable
-from clickwake.sources.tables import PAGE_VIEWS, TEXT_LINES
+from clickwake.sources.tables import PAGE_VIEWS, TEXT_LINES, TOPIC_RECORDS
 from tests.support import assert_matches_sql, bag, run_sql, sql_cases, write_feed
 
 
@@ -23,6 +23,7 @@ def execute(database, statement):
 
 @sql_cases(
     (exports.click_table_load, sql.CLICK_TABLE),
+    (fan_out.topic_to_stores_stream, sql.CLICKS_IN_STORES),
     (exports.word_cell_export, sql.WORD_CELLS),
     (streams.topic_publish_stream, sql.PUBLISHED_MESSAGES),
     (streams.click_archive_stream, sql.ARCHIVED_LINES),
@@ -108,3 +109,24 @@ def test_archive_files_stay_within_the_byte_limit(spark, live):
     assert max(path.stat().st_size for path in files) <= 400
     buckets = TextArchive(job.output).read(spark).select("bucket_start_ms")
     assert bag(buckets) == {(0,): 18, (900_000,): 12}
+
+
+def test_the_stores_agree_after_one_of_them_was_down(spark, live):
+    def unreachable():
+        raise ConnectionError("the index is down")
+
+    # These messages are made up, and one is cut on purpose.
+    payloads = [b"ann,/a,1", b"ann,/b,2", b"ann,/"]
+    records = [("clicks", 0, offset, 5, payload) for offset, payload in enumerate(payloads)]
+    job = live(fan_out.fan_out_clicks, TOPIC_RECORDS, index=SqlTable(unreachable, "index"))
+    with pytest.raises(StreamingQueryException, match="the index is down"):
+        job.run(records[1:])
+    job.settings.clear()
+    job.run(records[:2])
+    assert bag(fan_out.compare_stores(spark, job.output)) == bag([("ann", 2, 2, 2, "/b")])
+    assert bag(spark.read.parquet(f"{job.output}/quarantine").select("line")) == bag([("ann,/",)])
+
+
+def test_settings_that_jdbc_cannot_honour_are_refused(spark):
+    with pytest.raises(ValueError, match="retries"):
+        exports.load_click_table(spark, "views", "jdbc:derby:memory:shop")

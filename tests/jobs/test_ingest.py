@@ -3,7 +3,9 @@ from datetime import UTC, datetime
 import pytest
 from pyspark.errors import SparkRuntimeException
 
+from clickwake.functions.time import DAY_MS
 from clickwake.jobs.ingest import clicks, sql, topics
+from clickwake.jobs.traffic.served_leaderboard import leaderboard_table, serve_leaderboard
 from clickwake.sources.tables import CLICK_LINES, TOPIC_RECORDS
 from clickwake.sources.topics import from_kafka, open_broker
 from tests.support import assert_matches_sql, bag, frame, sql_cases, write_feed
@@ -42,6 +44,19 @@ def test_a_new_consumer_starts_after_the_newest_record_and_then_resumes(spark, l
     )
 
 
+def test_a_new_record_lands_once_however_far_behind_it_is(spark, live, tmp_path):
+    job = live(topics.consume_topic, TOPIC_RECORDS)
+    ahead, behind = ("clicks", 0, 0, 8 * DAY_MS, b"ann,/a,0"), ("clicks", 1, 0, 1, b"bo,/b,0")
+    board, board_state = str(tmp_path / "board"), str(tmp_path / "board-state")
+    job.run()
+    for records in ([ahead], [behind, ahead], [behind]):
+        job.run(records)
+        serve_leaderboard(spark, str(job.inputs[0]), board, board_state)
+    assert bag(spark.read.parquet(job.output).select("shard_no")) == bag([(0,), (1,)])
+    first_window = leaderboard_table(spark, board).read().where("window_start_ms = 0")
+    assert bag(first_window) == bag([(0, 1, "/a", 1), (0, 2, "/b", 1)])
+
+
 def test_kafka_source_is_configured_and_mapped_to_topic_records(spark):
     options = open_broker("kafka://broker:9092").reader_options("clicks", "team", from_start=False)
     assert options["kafka.bootstrap.servers"] == "broker:9092"

@@ -4,7 +4,7 @@ from clickwake.jobs.lateness import audits, counts, monitoring, repair, sql
 from clickwake.jobs.sql_parts import floor_sql
 from clickwake.sinks.tables import AppendTable
 from clickwake.sources.tables import CLICK_LINES, PAGE_VIEWS
-from tests.support import assert_matches_sql, bag, run_sql, sql_cases
+from tests.support import assert_matches_sql, bag, run_sql, sql_cases, write_feed
 
 
 @sql_cases(
@@ -60,13 +60,14 @@ def test_repairing_again_changes_nothing(spark, awkward_dir, tmp_path):
 def test_monitor_logs_watermark_late_drops_and_shrinking_state(spark, live):
     job = live(monitoring.monitor_url_counts, PAGE_VIEWS)
     job.run([(1, 1, "ann", "/a", 1_000), (2, 2, "ann", "/b", 60_000)])
-    job.run([(3, 3, "ann", "/late", 2_000), (4, 4, "ann", "/b", 61_000)], drain=True)
-    log = AppendTable(spark, f"{job.output}/monitor").read().orderBy("batch_id").collect()
+    late_views = [(5 + number, 3, "ann", "/late", 2_000) for number in range(100)]
+    job.run([*late_views, (4, 4, "ann", "/b", 61_000)], drain=True)
+    log = monitoring.monitor_table(spark, job.output).read().orderBy("batch_id").collect()
     assert [row.state_rows for row in log] == [2, 1, 1, 0]
-    assert [row.input_rows for row in log] == [2, 0, 2, 0]
+    assert [row.input_rows for row in log] == [2, 0, 101, 0]
     assert [row.watermark_ms for row in log] == [None, 54_999, 54_999, None]
     assert [row.event_lag_ms for row in log] == [None, None, 6_001, None]
-    assert [row.dropped_late_rows for row in log] == [0, 0, 1, 0]
+    assert [row.dropped_late_rows for row in log] == [0, 0, 100, 0]
 
 
 def test_monitored_replay_logs_every_batch_and_ends_without_state(spark, awkward_dir):
@@ -75,3 +76,10 @@ def test_monitored_replay_logs_every_batch_and_ends_without_state(spark, awkward
     watermarks = [row.watermark_ms for row in log if row.watermark_ms]
     assert watermarks == sorted(watermarks)
     assert max(row.state_rows for row in log) > log[-1].state_rows == 0
+
+
+def test_an_extreme_time_counts_as_the_longest_delay(spark, tmp_path):
+    views = [(number, 100, "ann", "/", 90) for number in range(9)] + [(9, 100, "bo", "/", -(2**63))]
+    write_feed(PAGE_VIEWS.path_in(tmp_path), PAGE_VIEWS, views)
+    quantiles = audits.approx_arrival_delay_quantiles(spark, str(tmp_path))
+    assert bag(quantiles) == bag([(0, 10, 10, 10, 2**63 - 1)])

@@ -29,7 +29,7 @@ def test_an_order_times_out_when_other_orders_move_time_past_its_deadline(spark,
     job.run([event(4, "b", "pay", 1_099), event(5, "d", "edit", 1_100)])
     assert bag(tables["paid"].read()) == bag([(2, "b", "ann", 1_000, "paid", 4, 1_099)])
     assert bag(tables["timeout"].read()) == bag([(1, "a", "ann", 1_000, "timeout", None, 1_100)])
-    assert bag(job.open_rows("attempts").select("order_id")) == bag([("c",)])
+    assert job.remembered("attempts").keys() == {"c"}
 
 
 def newton_probabilities(counts, outcomes):

@@ -25,12 +25,18 @@ def test_a_stalled_feed_raises_no_false_alarm(spark, live):
     job.run(app_lines, [(1, 1, "y gate success 2000")])
     assert verdicts.read().isEmpty()
     job.run([], [(2, 2, "a gate success 6000"), (3, 3, "x gate success 6001"), (4, 4, "b gate")])
-    # A restart forgets how far the faster feed had got, so both must speak before time moves on.
-    assert verdicts.read().isEmpty()
-    job.run([(4, 4, "w app 90001")], [(5, 5, "v gate success 6001")])
     assert bag(verdicts.read()) == bag(
         [("a", "matched", 1, 1_000, 2, 6_000), ("b", "app_only", 2, 1_000, None, None)]
     )
-    assert bag(job.open_rows("verdicts").select("order_id")) == bag([("y",)])
+    assert job.remembered("verdicts").keys() == {"y"}
     quarantine = spark.read.parquet(f"{job.output}/quarantine")
     assert bag(quarantine) == bag([("provider", 4, 4, "b gate", "too_few_fields")])
+
+
+def test_feeds_that_take_turns_between_restarts_still_get_verdicts(spark, live):
+    # These payments are made up.
+    job = live(reconciliation.reconcile_payments, APP_PAYMENT_LINES, PROVIDER_PAYMENT_LINES)
+    job.run([(1, 1, "a app 1000"), (2, 2, "b app 61000")], [])
+    job.run([], [(1, 1, "a gate success 1500"), (2, 2, "b gate success 61500")])
+    verdicts = AppendTable(spark, f"{job.output}/verdicts").read()
+    assert bag(verdicts) == bag([("a", "matched", 1, 1_000, 1, 1_500)])

@@ -2,7 +2,15 @@ import pytest
 
 from clickwake.functions.time import HOUR_MS
 from clickwake.jobs.sql_parts import windowed_sql
-from clickwake.jobs.traffic import estimates, reports, served_leaderboard, sql, streams
+from clickwake.jobs.traffic import (
+    estimates,
+    landing_pages,
+    reports,
+    returning,
+    served_leaderboard,
+    sql,
+    streams,
+)
 from clickwake.sinks.tables import AppendTable
 from clickwake.sources.tables import PAGE_VIEWS, TOPIC_RECORDS
 from tests.support import assert_matches_sql, bag, run_sql, sql_cases, write_feed
@@ -23,6 +31,8 @@ def close_to(count):
     (reports.early_url_counts_backfill, sql.EARLY_URL_COUNTS),
     (reports.traffic_overview, sql.TRAFFIC_OVERVIEW),
     (served_leaderboard.topic_to_leaderboard_stream, sql.SERVED_LEADERBOARD),
+    (landing_pages.landing_page_report, sql.LANDING_PAGES),
+    (returning.returning_visitors_stream, sql.RETURNING_VISITORS),
     (streams.user_window_counts_stream, sql.USER_WINDOW_COUNTS),
     (streams.url_sliding_views_stream, sql.URL_SLIDING_COUNTS),
     (streams.unique_visitors_stream, sql.UNIQUE_VISITORS),
@@ -106,3 +116,16 @@ def test_late_clicks_correct_the_served_leaderboard(spark, live):
     assert bag(served_leaderboard.leaderboard_table(spark, job.output).read()) == bag(
         [(0, 1, "/b", 2), (0, 2, "/a", 1), (900_000, 1, "/z", 1)]
     )
+
+
+def test_the_history_is_read_once_and_its_users_are_remembered(spark, live, tmp_path):
+    def seen(*sightings):
+        return [(ts_ms, ts_ms, user, "/", ts_ms) for user, ts_ms in sightings]
+
+    history = write_feed(tmp_path / "history", PAGE_VIEWS, seen(("ann", 0), ("bo", 9_999)))
+    job = live(returning.track_returning_visitors, PAGE_VIEWS, history=history, handover_ms=10_000)
+    job.run(seen(("ann", 10_000), ("cy", 10_001), ("cy", 20_000)))
+    job.settings["history"] = str(tmp_path / "nowhere")
+    job.run(seen(("bo", 20_001), ("di", 30_000)))
+    windows = AppendTable(spark, job.output).read()
+    assert bag(windows) == bag([(0, 2, 0, 2), (10_000, 1, 1, 3), (20_000, 0, 2, 3)])

@@ -79,16 +79,17 @@ def assign_shards(
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")
-    permutation = FeistelPermutation(docs.count(), seed)
+    packed = docs.select(
+        F.col(id_col).alias("id"), F.xxhash64(text_col).alias("tie"), F.struct("*").alias("row")
+    )
+    census = Census.of(packed)
+    counted = Timeline.of(packed, [], ["id", "tie"], census).running(so_far=total(F.lit(1))).rows()
+    permutation = FeistelPermutation(census.n_rows, seed)
 
     @F.arrow_udf("bigint")
     def permuted(numbers: pa.Array) -> pa.Array:
         return pa.array(permutation.positions(numbers.to_numpy()))
 
-    packed = docs.select(
-        F.col(id_col).alias("id"), F.xxhash64(text_col).alias("tie"), F.struct("*").alias("row")
-    )
-    counted = Timeline.of(packed, [], ["id", "tie"]).running(so_far=total(F.lit(1))).rows()
     name = unused_name(docs)
     numbered = counted.select("row.*", (F.col("so_far") - 1).alias(name))
     position = permuted(name)

@@ -82,10 +82,10 @@ def fit_severity(
         .limit(training.max_rows)
     )
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    graded = texts.where("text is not null").join(F.broadcast(sample), "id")
-    distinct = graded.groupBy("text").agg(F.max("grade").alias("grade"))
 
     with temporary_tables(spark, "severity") as stored:
+        graded = texts.where("text is not null").join(F.broadcast(stored(sample)), "id")
+        distinct = graded.groupBy("text").agg(F.max("grade").alias("grade"))
         examples = stored(
             distinct.select(F.xxhash64("text").alias("id"), "grade", _listed("text").alias("terms"))
         )

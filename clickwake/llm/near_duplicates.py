@@ -105,7 +105,8 @@ def _components(
         buckets = originals.select("id", F.explode("bands").alias("band"))
         members = stored(_sharing(buckets, "band").select("leader", "id").distinct())
         shingles = per_document(lambda: similarity.shingles, "array<bigint>", "text")
-        candidates = texts.join(members, "id", "semi").select("id", "text").distinct()
+        # Members grow with the corpus, so they are not broadcast even while they are few.
+        candidates = texts.join(members.hint("merge"), "id", "semi").select("id", "text").distinct()
         sets = with_fields(candidates, F.struct(shingles.alias("shingles")))
         sets = stored(sets.select("id", "shingles", F.size("shingles").alias("size")))
 
@@ -187,7 +188,7 @@ class _Verifier:
         return self.stored(staying.unionByName(by_rare_shingle).distinct())
 
     def _block_pairs(self, members: DataFrame) -> DataFrame:
-        """Send members to a ``tile`` per pair of blocks, unless both are of the largest component."""
+        """Send members to a ``tile`` per pair of blocks, except inside the largest component."""
         loads = self._weighed(members).groupBy("leader", "root").agg(F.sum("load").alias("load"))
         layouts = loads.groupBy("leader").agg(
             F.max_by("root", "load").alias("core"),
@@ -207,12 +208,11 @@ class _Verifier:
         similarity = self.similarity
 
         def link(tile: pa.Table) -> pa.Table:
-            ids, sets = tile["id"], tile["shingles"].combine_chunks()
-            sizes = sets.value_lengths().to_numpy().astype(np.int64)
-            first = similarity.groups(sets.flatten().to_numpy(), sizes)
+            ids, shingles = tile["id"], tile["shingles"].combine_chunks().flatten().to_numpy()
+            first = similarity.groups(shingles, tile["size"].to_numpy().astype(np.int64))
             linked = np.flatnonzero(first != np.arange(len(first)))
             return pa.table({"id": ids.take(linked), "leader": ids.take(first[linked])})
 
-        tiles = placed.select("leader", "tile", "id").join(self.sets.drop("size"), "id")
+        tiles = placed.select("leader", "tile", "id").hint("merge").join(self.sets, "id")
         schema = placed.select("id", "leader").schema.toNullable()
         return self.stored(tiles.groupBy("leader", "tile").applyInArrow(link, schema))

@@ -88,7 +88,8 @@ def mark_contamination(
         }
 
     texts = docs.select(*key, F.col(text_col).alias("text"))
-    return with_findings(docs, key, _overlaps(texts, benchmark, seeds, max_broadcast_seeds), verdict)
+    overlaps = _overlaps(texts, benchmark, seeds, max_broadcast_seeds)
+    return with_findings(docs, key, overlaps, verdict)
 
 
 def keep_uncontaminated(
@@ -158,10 +159,10 @@ def _verified(seeds: SpacedSeeds) -> Column:
     """Return the places in a hit's context that agree, within windows where enough of them do."""
 
     def within_good_windows(agreeing: Column) -> Column:
-        windows = F.transform(
-            F.sequence(F.lit(0), F.lit(seeds.lead)),
-            lambda first: F.filter(agreeing, lambda at: at.between(first, first + seeds.window - 1)),
-        )
+        def inside(first: Column) -> Column:
+            return F.filter(agreeing, lambda at: at.between(first, first + seeds.window - 1))
+
+        windows = F.transform(F.sequence(F.lit(0), F.lit(seeds.lead)), inside)
         good = F.filter(windows, lambda places: F.size(places) >= F.col("needed"))
         return F.array_distinct(F.flatten(good))
 

@@ -118,7 +118,9 @@ def _log_probabilities(scores: list[float]) -> list[float]:
     return (-np.log(ranks) - math.log((1 / ranks).sum())).tolist()
 
 
-def encode_pieces(docs: DataFrame, vocabulary: PieceVocabulary, text_col: str = "text") -> DataFrame:
+def encode_pieces(
+    docs: DataFrame, vocabulary: PieceVocabulary, text_col: str = "text"
+) -> DataFrame:
     """Add ``token_ids``, the best-scoring split of each text into pieces, and ``n_tokens``.
 
     Characters outside the vocabulary are spelled in byte pieces, so decoding gives back exactly the
@@ -153,7 +155,8 @@ def decode_pieces(
             ids = lists.flatten().fill_null(invalid).to_numpy()
             parts = surfaces.take(np.where((ids < 0) | (ids > invalid), invalid, ids))
             offsets = pc.subtract(lists.offsets, lists.offsets[0])
-            yield pc.binary_join(pa.ListArray.from_arrays(offsets, parts, mask=lists.is_null()), b"")
+            by_row = pa.ListArray.from_arrays(offsets, parts, mask=lists.is_null())
+            yield pc.binary_join(by_row, b"")
 
     text = F.make_valid_utf8(concatenate(ids_col).cast("string"))
     if vocabulary.adds_space:

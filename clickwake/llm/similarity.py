@@ -39,7 +39,7 @@ class Similarity:
         return multipliers(2 * self.bands * self.band_width, seed=2)
 
     def shingles(self, text: bytes) -> np.ndarray:
-        """Return a text's distinct shingles as sorted 64-bit hashes. A short text is one shingle."""
+        """Return a text's distinct shingles as sorted 64-bit hashes. A short text has one."""
         hashes = word_hashes(text.lower())
         shingles = np.sort(run_hashes(hashes, self._shingle_factors[: len(hashes)]))
         return shingles[_run_starts(shingles)]
@@ -57,9 +57,9 @@ class Similarity:
         """Return the fast similarity sketch of Dahlgaard, Knudsen and Thorup (FOCS 2017).
 
         For t bins, each of the first t rounds throws every shingle into a random bin. Round t + i
-        throws them all into bin i, so no bin can stay empty. A bin keeps its least value, and values
-        rise from round to round, so the rounds can stop once all bins are filled. The share of
-        coordinates on which two sketches agree obeys Chernoff bounds around the sets' similarity.
+        throws them all into bin i, so no bin can stay empty. A bin keeps its least value, and
+        values rise from round to round, so the rounds can stop once all bins are filled. The share
+        of coordinates on which two sketches agree obeys Chernoff bounds around the similarity.
         """
         n_bins = self.bands * self.band_width
         sketch = np.full(n_bins, _EMPTY_BIN, np.uint64)

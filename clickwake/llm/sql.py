@@ -76,7 +76,8 @@ def _repeated_places(width: int, scope: str) -> str:
 REPEATED_PASSAGES = f"""
 WITH worded AS ({_WORDED}), removed AS ({_repeated_places(35, "run")}), kept AS (
     SELECT doc_id, count(*) AS n, string_agg(word, ' ' ORDER BY place) AS rest
-    FROM (SELECT doc_id, unnest(words) AS word, unnest(range(1, len(words) + 1)) AS place FROM worded)
+    FROM (SELECT doc_id, unnest(words) AS word, unnest(range(1, len(words) + 1)) AS place
+          FROM worded)
     ANTI JOIN removed USING (doc_id, place) GROUP BY doc_id
 )
 SELECT doc_id, len(words) AS n_words, len(words) - coalesce(n, 0) AS n_removed,
@@ -88,7 +89,8 @@ QUALITY_VERDICTS = rf"""
 WITH worded AS ({_WORDED}), repeats AS (
     SELECT doc_id, count(*) AS n FROM ({_repeated_places(3, "doc_id, run")}) GROUP BY doc_id
 ), lined AS (
-    SELECT *, [line FOR line IN string_split(text, chr(10)) IF regexp_matches(line, {_WORD})] AS lines
+    SELECT *,
+        [line FOR line IN string_split(text, chr(10)) IF regexp_matches(line, {_WORD})] AS lines
     FROM worded
 ), measured AS (
     SELECT doc_id, len(words) AS n_words, len(lines) AS n_lines,

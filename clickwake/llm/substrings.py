@@ -6,7 +6,7 @@ set of remainders whose differences take every value modulo a period (Burkhardt
 stand on the cover. So shorter *anchors* are hashed at cover positions only, and just the anchors
 that repeat are extended to the full windows around them.
 
-Both rounds ask which hashes occur exactly once, and treat the rest as repeated. That is a plain
+Both passes ask which hashes occur exactly once, and treat the rest as repeated. That is a plain
 aggregate with no join on the hash and no pairs, so a passage found in a third of all documents
 costs one row per task.
 """

@@ -97,7 +97,7 @@ def apply_edits(
 
 @dataclass
 class _SegmentTree:
-    """Sums in heap order: node i has the children 2i and 2i + 1, and the leaves fill the back half."""
+    """Sums in heap order: node i has the children 2i and 2i + 1, and the leaves come last."""
 
     chars: list[int]
     tokens: list[int]
@@ -193,7 +193,8 @@ def _valid_edits(requested: list[dict | None], n_chars: int) -> tuple[list[Edit]
     """Return the edits that apply as start, stop and replacement, and the number of the others."""
     placed = [each for each in requested if each and None not in (each["start"], each["length"])]
     distinct = {
-        (each["start"], each["start"] + each["length"], each["replacement"] or "") for each in placed
+        (each["start"], each["start"] + each["length"], each["replacement"] or "")
+        for each in placed
     }
     edits, free_from = [], 0
     for start, stop, replacement in sorted(distinct):

@@ -29,7 +29,7 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
     """Turn dated entries into ``list_name``, ``pattern``, ``action``, ``valid_from``, ``valid_to``.
 
     Entries have ``list_name``, ``pattern``, ``action`` (one of ``ACTIONS``), ``effective_at`` and
-    ``expires_at``, which may be null. A pattern is a host, perhaps with a path; it covers the host's
+    ``expires_at``, which may be null. A pattern is a host, perhaps with a path; it covers all
     subdomains and everything below the path. An entry holds from ``effective_at`` until it expires
     or its list has a later entry for the pattern. ``valid_to`` is excluded, and null if open.
 
@@ -38,10 +38,11 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
     """
     rank = F.array_position(F.lit(list(ACTIONS)), F.col("action"))
     expiry = F.coalesce(_micros("expires_at"), F.lit(_FOREVER))
+    pattern = let(_address("pattern"), lambda parts: _pattern(parts["labels"], parts["steps"]))
     changes = (
         entries.select(
             "list_name",
-            let(_address("pattern"), lambda at: _pattern(at["labels"], at["steps"])).alias("pattern"),
+            pattern.alias("pattern"),
             _micros("effective_at").alias("start"),
             F.struct(rank.alias("rank"), expiry.alias("expiry"), "action").alias("change"),
         )

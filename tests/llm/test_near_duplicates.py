@@ -57,7 +57,8 @@ def test_a_mass_of_near_copies_or_template_pages_needs_no_block_pairs(spark, mon
     monkeypatch.setattr(near_duplicates._Verifier, "_compare", measured)
     near_copies = [f"{prose(0, 100)} end{number}" for number in range(400)]
     template_pages = [f"{prose(1, 70)} {prose(2 + number, 30)}" for number in range(400)]
-    grouped = group_near_duplicates(documents(spark, near_copies + template_pages), Similarity(), 24)
+    docs = documents(spark, near_copies + template_pages)
+    grouped = group_near_duplicates(docs, documents_per_block=24)
     assert grouped.where("kept").count() == 401
     blocks, block_pairs = tile_sizes
     assert max(blocks) <= 48 and block_pairs == []

@@ -27,7 +27,7 @@ def test_every_stage_takes_effect_and_clean_documents_pass(spark, corpus_dir):
     clean = {number: prose(number, 80) for number in range(10)} | {10: prose(10, 50_000)}
     rows = [(number, f"{text}\n{NOTICE}", "en", f"site{number}") for number, text in clean.items()]
     clean |= {11: prose(11, 80), None: prose(12, 80)}
-    rows += [(11, clean[11], None, None), (11, clean[11], None, None), (None, clean[None], "en", "a")]
+    rows += [(11, clean[11], None, None)] * 2 + [(None, clean[None], "en", "a")]
     dropped = [None, "", prose(20, 80).upper(), NOTICE, prose(3, 78), f"{prose(21, 60)} {QUESTION}"]
     rows += [(20 + number, text, "en", "a") for number, text in enumerate(dropped)]
     extras = write_documents(spark, corpus_dir, rows)
@@ -42,7 +42,8 @@ def test_every_stage_takes_effect_and_clean_documents_pass(spark, corpus_dir):
 
 
 def test_later_stages_let_null_and_empty_texts_through(spark, corpus_dir):
-    write_documents(spark, corpus_dir, [(1, None, None, None), (2, "", "en", "a"), (3, "", "en", "b")])
+    rows = [(1, None, None, None), (2, "", "en", "a"), (3, "", "en", "b")]
+    write_documents(spark, corpus_dir, rows)
     docs = spark.read.parquet(f"{corpus_dir}/documents.parquet")
     for _, stage in corpus_pipeline.STAGES[1:]:
         result = stage(spark, docs, corpus_dir).select("doc_id", "text", "n_chars")

@@ -24,7 +24,8 @@ def test_measurements_equal_brute_force(spark):
     parts = ["a", "b", "ab", "😀", "#", "\xa0", " ", " ", "\n", "\r\n", "\t", "\x0b"]
     texts = ["".join(draw.choices(parts, k=draw.randrange(80))) for _ in range(300)]
     long_text = f"{prose(1, 100_000)}\n{prose(1, 500)}"
-    rows = [*enumerate([None, "", " \n", "a a a a", long_text, *texts]), (None, "x"), (3, "a a a a")]
+    rows = list(enumerate([None, "", " \n", "a a a a", long_text, *texts]))
+    rows += [(None, "x"), (3, "a a a a")]
     ledger = quality.rule_ledger(documents(spark, rows))
     assert bag(ledger.select("doc_id", *MEASURED)) == bag((n, *measure(text)) for n, text in rows)
 
@@ -61,7 +62,8 @@ def test_policies_and_ablations_need_only_the_bits(spark):
 
 
 def test_filtering_measures_once_in_the_jvm_and_changes_no_column(spark, tmp_path):
-    docs = corpora.with_clashes(documents(spark, [prose(0, 60), "short"]), "n_words", "failure_bits")
+    docs = documents(spark, [prose(0, 60), "short"])
+    docs = corpora.with_clashes(docs, "n_words", "failure_bits")
     docs.write.parquet(str(tmp_path / "docs"))
     kept = quality.keep_passing(spark.read.parquet(str(tmp_path / "docs")))
     plan = physical_plan(kept)

@@ -18,7 +18,8 @@ def test_query_matches_its_sql(spark, sample_dir, query, statement):
 
 
 def test_every_sample_document_survives_the_round_trip(spark, sample_dir):
-    assert bag(queries.piece_round_trips(spark, sample_dir).select("round_trip")).keys() == {(True,)}
+    encoded = queries.piece_round_trips(spark, sample_dir)
+    assert bag(encoded.select("round_trip")).keys() == {(True,)}
 
 
 def test_every_verbatim_benchmark_item_in_the_sample_is_found(spark, sample_dir):
@@ -30,7 +31,8 @@ def test_every_verbatim_benchmark_item_in_the_sample_is_found(spark, sample_dir)
 
 
 def test_the_manifest_describes_every_text(spark, sample_dir):
-    texts = {row[0]: row.text.encode() for row in load_table(spark, sample_dir, "documents").collect()}
+    docs = load_table(spark, sample_dir, "documents").collect()
+    texts = {doc.doc_id: doc.text.encode() for doc in docs}
     manifest = queries.shard_manifest(spark, sample_dir).select("doc_id", "size", "text_crc32")
     assert bag(manifest) == bag((n, len(text) + 1, zlib.crc32(text)) for n, text in texts.items())
 

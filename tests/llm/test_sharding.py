@@ -53,7 +53,8 @@ def test_written_parts_hold_their_slots_in_order(spark, tmp_path):
     write_shards(assigned, str(tmp_path / "shards"), rows_per_file=5)
     [file] = (tmp_path / "shards" / "shard=0" / "part=2").glob("*.parquet")
     assert pq.ParquetFile(file).read()["slot"].to_pylist() == [10, 11, 12]
-    assert bag(spark.read.parquet(str(tmp_path / "shards")).select(assigned.columns)) == bag(assigned)
+    written = spark.read.parquet(str(tmp_path / "shards"))
+    assert bag(written.select(assigned.columns)) == bag(assigned)
 
 
 def test_extra_columns_and_empty_tables(spark):

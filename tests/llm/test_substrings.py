@@ -22,7 +22,8 @@ def assert_equals_brute_force(spark, rows, scheme):
         kept = [word for at, word in enumerate(words) if at not in gone]
         expected.append((doc_id, len(words), len(gone), kept))
     cut = remove_repeated_passages(documents(spark, rows), scheme).collect()
-    assert bag((r.doc_id, r.n_words, r.n_removed, words_of(r.kept_text)) for r in cut) == bag(expected)
+    found = [(row.doc_id, row.n_words, row.n_removed, words_of(row.kept_text)) for row in cut]
+    assert bag(found) == bag(expected)
 
 
 def test_a_window_is_found_at_every_pair_of_offsets_and_a_shorter_run_is_not(spark):

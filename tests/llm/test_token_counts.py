@@ -10,7 +10,7 @@ from tests.llm.corpora import documents, prose
 from tests.support import bag, frame
 
 EDITS = "doc_id bigint, start bigint, length bigint, replacement string"
-PARTS = ["the", "re", "'", "s", "ll", " ", " ", "  ", "\n", "\x1c", "\xa0", "12", "!", "中", "。", "😀"]
+PARTS = ["the", "re", "'", "s", "ll", " ", " ", "  ", "\n", "\x1c", "\xa0", "12", *"!中。😀"]
 
 
 @pytest.fixture(scope="module")
@@ -56,9 +56,9 @@ def test_an_edit_of_a_long_text_encodes_only_its_surroundings(spark, ranks, full
 
 
 def test_odd_rows_and_odd_edits(spark, ranks, full_count):
-    rows = [(1, None), (2, None), (3, ""), (None, "no id"), (4, "abcdef"), (4, "abcdef"), (5, "gone")]
+    rows = [(1, None), (2, None), (3, ""), (None, "no id"), *[(4, "abcdef")] * 2, (5, "gone")]
     applied = [(2, 0, 0, "new"), (4, 1, 0, "y"), (4, 1, 0, "x"), (4, 1, 0, "x"), (4, 2, 2, "-")]
-    rejected = [(4, 3, 1, "overlap"), (4, 5, 2, ""), (4, -1, 1, ""), (4, None, 1, ""), (3, 0, -1, "")]
+    rejected = [(4, 3, 1, ""), (4, 5, 2, ""), (4, -1, 1, ""), (4, None, 1, ""), (3, 0, -1, "")]
     edits = frame(spark, EDITS, [*applied, *rejected, (5, 0, 4, None), (None, 0, 1, "nobody")])
     edited = apply_edits(with_edits(count_tokens(documents(spark, rows), ranks), edits), ranks)
     expected = [(None, 0), ("new", 0), ("", 1), ("no id", 0), *[("axyb-ef", 4)] * 2, ("", 0)]

@@ -73,20 +73,22 @@ def test_verdicts_equal_brute_force_with_a_hot_host(spark):
 
 
 def test_odd_urls(spark):
-    blocked = ["HTTPS://me:pw@Www.BAD.test.:8443/x?y#z", " bad.test\n", "//bad.test?q", "[::1]:80/a"]
-    blocked.append(f"http://{'a.' * 20_000}bad.test{'/b' * 20_000}")
+    blocked = ["HTTPS://me:pw@Www.BAD.test.:8443/x?y#z", " bad.test\n", "//bad.test?q"]
+    blocked += ["[::1]:80/a", f"http://{'a.' * 20_000}bad.test{'/b' * 20_000}"]
     passed = [None, "", "http://", "/bad.test", "notbad.test", "bad.test.org", "bad.test@ok.test"]
     passed.append("http://ok.test/?next=http://me@bad.test")
-    entries = frame(spark, ENTRIES, [("a", host, "block", 0, None) for host in ("bad.test", "[::1]")])
+    entries = frame(spark, ENTRIES, [("a", host, "block", 0, 2) for host in ("bad.test", "[::1]")])
     captures = frame(spark, CAPTURES, [*((url, 1) for url in blocked + passed), ("bad.test", None)])
     assert bag(judge_captures(captures, entries).select("url", "blocked")) == bag(
         (url, url in blocked) for url in [*blocked, *passed, "bad.test"]
     )
-    assert judge_captures(captures, entries.limit(0)).where("not blocked").count() == captures.count()
+    unlisted = judge_captures(captures, entries.limit(0))
+    assert unlisted.where("not blocked").count() == captures.count()
 
 
 def test_extra_columns_and_empty_tables(spark):
     captures = frame(spark, CAPTURES, [("a.test", 1), ("b.test", 1)])
-    operator = partial(judge_captures, entries=frame(spark, ENTRIES, [("a", "a.test", "block", 0, 5)]))
+    entries = frame(spark, ENTRIES, [("a", "a.test", "block", 0, 5)])
+    operator = partial(judge_captures, entries=entries)
     corpora.assert_passes_columns_through(operator, captures)
     corpora.assert_keeps_empty(operator, captures)

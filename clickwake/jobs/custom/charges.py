@@ -87,7 +87,7 @@ def follow_charges(
 
 
 def custom_two_input_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each order as charged or expired after fifteen minutes, and each charge that nobody awaited."""
+    """Each order as charged or expired after fifteen minutes, and each unexpected charge."""
     lines = PROVIDER_PAYMENT_LINES.load(spark, data_dir)
     timed_lines = parse_provider_payments(lines).select(*lines.columns, "ts_ms")
     output = replay(follow_charges, ORDER_EVENTS.load(spark, data_dir), timed_lines, by="ts_ms")

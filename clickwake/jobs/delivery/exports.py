@@ -62,7 +62,7 @@ def load_click_table(
         destination = SqlTable(database, table, placeholder)
     elif database.startswith("jdbc:"):
         if grouping.retries or grouping.linger_ms:
-            raise ValueError("JDBC cannot retry or flush single batches: set retries and linger to 0")
+            raise ValueError("JDBC cannot retry or flush a batch: set retries and linger to 0")
         destination = Connector.jdbc(database, table, grouping.size)
     else:
         destination = f"{database}/{table}"

@@ -39,13 +39,13 @@ def fan_out_clicks(
 ) -> None:
     """Deliver each click to an archive, a table and an index, and each user's last URL to a store.
 
-    ``output`` gets the ``archive``, the ``quarantine``, and a file store for each target that is not
-    given. If a store fails, the next start repeats the micro-batch for all four. That is harmless:
-    files are replaced, and other targets are to put rows by ``click_id`` and to keep the URL with
-    the highest ``version``.
+    ``output`` gets the ``archive``, the ``quarantine``, and a file store for each target not given.
+    If a store fails, the next start repeats the micro-batch for all four. That is harmless: files
+    are replaced, and other targets are to put rows by ``click_id`` and to keep the URL with the
+    highest ``version``.
     """
-    job = StreamJob(spark, state, options)
-    archive, quarantine = TextArchive(f"{output}/archive"), AppendTable(spark, f"{output}/quarantine")
+    job, archive = StreamJob(spark, state, options), TextArchive(f"{output}/archive")
+    quarantine = AppendTable(spark, f"{output}/quarantine")
     records = open_broker(source).subscribe(job, topic, "stores", from_start=True)
     lines = text_messages(records).withColumnRenamed("message", "line")
 

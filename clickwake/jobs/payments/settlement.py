@@ -95,9 +95,11 @@ def join_order_payments(
     """
     job = StreamJob(spark, state, options)
     parsed = parse_provider_payments(job.read(PROVIDER_PAYMENT_LINES, provider_lines))
-    stored_lines = parse_provider_payments(stored_input(job, PROVIDER_PAYMENT_LINES, provider_lines))
-    stored_events = _timed_as(stored_input(job, ORDER_EVENTS, events), "event")
-    stored = stored_events, _timed_as(well_formed(stored_lines), "payment")
+    stored_lines = stored_input(job, PROVIDER_PAYMENT_LINES, provider_lines)
+    stored = (
+        _timed_as(stored_input(job, ORDER_EVENTS, events), "event"),
+        _timed_as(well_formed(parse_provider_payments(stored_lines)), "payment"),
+    )
     salting = salting_for_good(job, stored, ["order_id"])
     pairs = event_payment_pairs(job.read(ORDER_EVENTS, events), well_formed(parsed), salting)
     job.run(

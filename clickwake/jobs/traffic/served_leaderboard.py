@@ -39,7 +39,8 @@ def serve_leaderboard(
     job = StreamJob(spark, state, options)
     records = open_broker(source).subscribe(job, topic, "leaderboard", from_start=True)
     lines = text_messages(records).withColumnRenamed("message", "line")
-    parsed, leaderboard = parse_delimited(lines, CLICK_FIELDS, ","), leaderboard_table(spark, output)
+    parsed = parse_delimited(lines, CLICK_FIELDS, ",")
+    leaderboard = leaderboard_table(spark, output)
 
     def update(batch: MicroBatch) -> None:
         risers = batch.cached(window_top_n(batch.rows, "url", places).drop(WINDOW_END))

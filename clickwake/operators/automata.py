@@ -9,12 +9,11 @@ scanned at once.
 import json
 import pickle
 from collections.abc import Callable, Hashable, Iterable, Iterator
-from itertools import chain
 from typing import Any, Protocol
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
@@ -41,23 +40,16 @@ class Automaton(Protocol):
         """Return the state after a whole summarized segment."""
 
 
-def scan(
-    timeline: Timeline, automaton: Automaton, symbol: str, start: Column | None = None
-) -> DataFrame:
-    """Run an automaton over each key's symbols, adding ``state_before`` and ``state_after``.
-
-    ``start`` is read on a key's first row. Where it is not null, it replaces the initial state.
-    """
-    # Entry states travel as JSON. Spark is very slow at handing null arrays to Arrow.
-    start = (F.lit(None) if start is None else start).cast(automaton.state_type)
-    timeline = timeline.with_columns(_entry=F.when(start.isNotNull(), F.to_json(F.array(start))))
+def scan(timeline: Timeline, automaton: Automaton, symbol: str) -> DataFrame:
+    """Run an automaton over each key's symbols, adding ``state_before`` and ``state_after``."""
     marked = timeline.with_columns(_opens=F.row_number().over(timeline.within_segment()) == 1)
-    rows = marked.frame
+    # Entry states travel as JSON. Spark is very slow at handing null arrays to Arrow.
+    rows = marked.frame.withColumn("_entry", F.lit(None).cast("string"))
     if timeline.has_hot_keys:
         rows = marked.with_carries(_entry_states(timeline, automaton, symbol))
-        rows = rows.withColumn("_entry", F.when(F.col("_opens"), F.coalesce(CARRY, "_entry")))
+        rows = rows.withColumn("_entry", F.when(F.col("_opens"), F.col(CARRY)))
 
-    kept = [name for name in timeline.rows().columns if name != "_entry"]
+    kept = timeline.rows().columns
     added = f"state_before {automaton.state_type}, state_after {automaton.state_type}"
     schema = extended_schema(rows, kept, added)
     arrow_type = to_arrow_type(schema["state_after"].dataType)
@@ -93,24 +85,16 @@ def _entry_states(timeline: Timeline, automaton: Automaton, symbol: str) -> Data
     segment_keys = [*timeline.keys, SEGMENT]
 
     def summarize(segment: tuple, rows: Iterator[tuple]) -> Iterator[tuple]:
-        first = next(rows)
-        summary = automaton.summarize(row.symbol for row in chain([first], rows))
-        yield *segment, first.start, pickle.dumps(summary)
+        yield *segment, pickle.dumps(automaton.summarize(row.symbol for row in rows))
 
     def link(key: tuple, segments: Iterator[tuple]) -> Iterator[tuple]:
-        first = next(segments)
-        state = _entered(automaton, first.start)
-        for segment in chain([first], segments):
+        state = automaton.enter(None)
+        for segment in segments:
             yield *segment[: len(key) + 1], json.dumps([state])
             state = automaton.skip(state, pickle.loads(segment.summary))
 
-    hot = timeline.hot_rows().select(
-        *segment_keys,
-        *timeline.order,
-        F.col(symbol).alias("symbol"),
-        F.col("_entry").alias("start"),
-    )
-    schema = extended_schema(hot, segment_keys, "start string, summary binary")
+    hot = timeline.hot_rows().select(*segment_keys, *timeline.order, F.col(symbol).alias("symbol"))
+    schema = extended_schema(hot, segment_keys, "summary binary")
     summaries = map_sorted_groups(hot, segment_keys, timeline.order, summarize, schema)
     schema = extended_schema(hot, segment_keys, f"{CARRY} string")
     return map_sorted_groups(summaries, timeline.keys, [SEGMENT], link, schema)

@@ -90,7 +90,8 @@ def count_equal_rows(rows: DataFrame) -> DataFrame:
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            counts = pa.table(batch).group_by(names, use_threads=False).aggregate([([], "count_all")])
+            groups = pa.table(batch).group_by(names, use_threads=False)
+            counts = groups.aggregate([([], "count_all")])
             yield from counts.rename_columns([*names, "count"]).to_batches()
 
     return rows.mapInArrow(merge, extended_schema(rows, names, "count bigint"))

@@ -103,31 +103,36 @@ def run_state_machines(
     A table too large to send to each task is divided by machine and run in several passes. A single
     machine that is still too large goes to shared storage, from where the tasks read it.
     """
-    spark, table = rows.sparkSession, transitions.select("machine", "from_state", symbol, "to_state")
+    spark = rows.sparkSession
+    table = transitions.select("machine", "from_state", symbol, "to_state")
     moves = list(map(tuple, table.limit(max_transitions + 1).collect()))
     names = sorted({machine for machine, *_ in moves})
+
+    def run(machines: StateMachines, their_moves: DataFrame) -> DataFrame:
+        accepting = their_moves.where(F.col("to_state") == MATCHED)
+        return (
+            scan(Timeline.of(rows, keys, order), machines, symbol)
+            .select("*", F.posexplode("state_before").alias("_machine_no", "from_state"))
+            .withColumn("machine", F.lit(names).cast("array<string>")[F.col("_machine_no")])
+            .join(accepting, ["machine", "from_state", symbol], "semi")
+            .drop("_machine_no", "state_before", "state_after")
+        )
+
+    def run_part(part: DataFrame) -> DataFrame:
+        return run_state_machines(rows, keys, order, symbol, part, max_transitions)
+
     if len(moves) <= max_transitions:
-        machines = StateMachines(names, lambda: moves)
-        table = F.broadcast(constant_table(spark, moves, table.schema))
-    elif len(names) == 1:
-        folder = f"{scratch_folder(spark, 'machine')}/transitions"
-        table.write.parquet(folder)
-        machines = StateMachines(names, partial(_stored_transitions, folder))
+        embedded = F.broadcast(constant_table(spark, moves, table.schema))
+        return run(StateMachines(names, lambda: moves), embedded)
+    if len(names) > 1:
+        is_first = F.col("machine") < names[len(names) // 2]
+        first = run_part(table.where(is_first))
     else:
-        in_first_half = F.col("machine") < names[len(names) // 2]
-        first, second = (
-            run_state_machines(rows, keys, order, symbol, table.where(half), max_transitions)
-            for half in (in_first_half, ~in_first_half)
-        )
-        return first.unionByName(second)
-
-    return (
-        scan(Timeline.of(rows, keys, order), machines, symbol)
-        .select("*", F.posexplode("state_before").alias("_machine_no", "from_state"))
-        .withColumn("machine", F.lit(names).cast("array<string>")[F.col("_machine_no")])
-        .join(table.where(F.col("to_state") == MATCHED), ["machine", "from_state", symbol], "semi")
-        .drop("_machine_no", "state_before", "state_after")
-    )
+        is_first, folder = F.col("machine") == names[0], f"{scratch_folder(spark, 'machine')}/moves"
+        table.where(is_first).write.parquet(folder)
+        machine = StateMachines(names, partial(_stored_transitions, folder))
+        first = run(machine, spark.read.parquet(folder))
+    return first.unionByName(run_part(table.where(~is_first)))
 
 
 def _stored_transitions(folder: str) -> Iterator[Transition]:

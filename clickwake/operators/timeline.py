@@ -71,7 +71,11 @@ class Timeline:
 
     @classmethod
     def of(
-        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], census: Census | None = None
+        cls,
+        rows: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[str],
+        census: Census | None = None,
     ) -> "Timeline":
         """Order rows within each key, or all together if ``keys`` is empty. Nulls come first.
 

@@ -85,7 +85,8 @@ def cut_into_segments(
     at most ``MAX_SHARES`` cuts. Also returns the test for a hot key, or None if there is none.
     """
     parts = {"_key": _key_hash(keys).alias("_key"), **{name: F.col(name) for name in order}}
-    sample = (census or Census.of(rows)).sample(min_rows_per_share(rows.sparkSession) if keys else 0)
+    min_share = min_rows_per_share(rows.sparkSession) if keys else 0
+    sample = (census or Census.of(rows)).sample(min_share)
     position = F.struct(*parts.values()).alias("position")
     cuts = [] if sample is None else _cuts(sample.select(position))
     if not cuts:
@@ -158,8 +159,8 @@ class Salting:
     """Spreads the hot keys of an inner join. Streams need this, as Spark re-plans only batches.
 
     On the side where a key is hot, each row draws one of several salts. On the other side the
-    key's rows are repeated once per salt, so every pair still meets exactly once. In a join by time,
-    an ``earlier`` salting holds for the buckets before ``from_ms``.
+    key's rows are repeated once per salt, so every pair still meets exactly once. In a join by
+    time, an ``earlier`` salting holds for the buckets before ``from_ms``.
     """
 
     left: HotKeys

@@ -75,7 +75,7 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
 
 
 def move_files(spark: SparkSession, pattern: str, folder: str) -> int:
-    """Move the files that match a glob pattern to a folder, as new arrivals. Return their number."""
+    """Move the files that match a glob pattern to a folder, as new arrivals, and count them."""
     found = matching(spark, pattern)
     for path in found:
         files, source = _locate(spark, path)

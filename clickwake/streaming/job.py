@@ -123,8 +123,8 @@ class StreamJob:
     def run_on_wall_clock(self, outputs: Outputs, longest_timer_ms: int) -> None:
         """Like :meth:`run`, for outputs with event time and wall-clock timers, which never go idle.
 
-        Unless it keeps running, the job does one micro-batch. A drain waits for the timers that this
-        one set, and fires them in another. It leaves the watermark alone, so it is not final.
+        Unless it keeps running, the job does one micro-batch. A drain waits for the timers that are
+        then pending, and fires them in another. It leaves the watermark alone, so it is not final.
         """
         trigger = self._trigger() if self.options.every_seconds is not None else {"once": True}
         for pause_ms in (0, longest_timer_ms) if self.options.drain else (0,):
@@ -135,7 +135,7 @@ class StreamJob:
             self._run_queries(outputs, trigger, None)
 
     def _was_drained(self) -> bool:
-        """Tell whether a drain has begun before. Only finishing it, on the same input, may follow."""
+        """Tell whether a drain has begun. Only finishing it, on the same input, may follow."""
         record = self.state_path("drained")
         if not exists(self.spark, record):
             return False

@@ -5,6 +5,7 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming.listener import StreamingQueryProgress
 from pyspark.sql.types import StructType
 
 from clickwake.functions.time import MAX_MS, MIN_MS, difference, floor_to, shifted
@@ -25,7 +26,7 @@ _COST_SCHEMA = "batch_id bigint, duration_ms bigint, state_rows bigint, state_by
 
 
 class WindowMonitor:
-    """Logs what each micro-batch saw. Give :meth:`output` and :meth:`watch` to ``StreamJob.run``."""
+    """Logs each micro-batch. Give :meth:`output` and :meth:`watch` to ``StreamJob.run``."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._batches = AppendTable(spark, f"{path}/batches")
@@ -51,7 +52,8 @@ class WindowMonitor:
         def log(batch: MicroBatch) -> None:
             closed, times, clock = split_sides(batch.cached(batch.rows), sides)
             publish(closed, batch.id)
-            started, current, previous = (F.lit(ms).cast("long") for ms in clock.first() or [None] * 3)
+            reading = clock.first() or (None, None, None)
+            started, current, previous = (F.lit(time_ms).cast("long") for time_ms in reading)
             watermark = F.when(current.between(EARLIEST_MS, LATEST_MS), current)
             figures = times.agg(
                 F.lit(batch.id).cast("long").alias("batch_id"),
@@ -72,10 +74,8 @@ class WindowMonitor:
         for progress in query.recentProgress:
             # An idle query also reports progress, under the id of the batch that it waits for.
             if progress.batchId > self._last_costed and "addBatch" in progress.durationMs:
-                stores = [op for op in progress.stateOperators if op.operatorName == "stateStoreSave"]
-                size = sum(op.numRowsTotal for op in stores), sum(op.memoryUsedBytes for op in stores)
-                row = progress.batchId, progress.batchDuration, *size
-                self._costs.append(constant_table(self._costs.spark, [row], _COST_SCHEMA), row[0])
+                row = constant_table(self._costs.spark, [_costs(progress)], _COST_SCHEMA)
+                self._costs.append(row, progress.batchId)
                 self._last_costed = progress.batchId
 
     def read(self) -> DataFrame:
@@ -90,6 +90,17 @@ class WindowMonitor:
         return self._batches.read().join(costs, "batch_id", "left")
 
 
+def _costs(progress: StreamingQueryProgress) -> tuple:
+    """Return a row of ``_COST_SCHEMA``, for the state of the aggregates alone."""
+    stores = [each for each in progress.stateOperators if each.operatorName == "stateStoreSave"]
+    return (
+        progress.batchId,
+        progress.batchDuration,
+        sum(store.numRowsTotal for store in stores),
+        sum(store.memoryUsedBytes for store in stores),
+    )
+
+
 def _clock(events: DataFrame) -> DataFrame:
     """Stream one row of ``_CLOCK_SCHEMA`` per micro-batch that has events or a new watermark."""
 

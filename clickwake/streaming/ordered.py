@@ -80,7 +80,7 @@ def in_order(
     open_rows: OpenRows,
     step: Callable[[OrderedBatch], None],
 ) -> DataStreamWriter:
-    """Give ``step`` consecutive stretches of a stream: by event time if it has one, else as it comes."""
+    """Give ``step`` consecutive stretches of a stream, by event time or else by arrival."""
     ordered = in_time_order(stream)
     carried = _carried(ordered, keys, order, open_rows)
 

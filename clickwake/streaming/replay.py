@@ -41,7 +41,7 @@ def replay(
     """Feed tables to a job in the order of one column, and return the job's output folder.
 
     One pass over the history cuts it into parts of about equal size. After each part has arrived
-    the job runs until it has caught up and then stops, so the next run resumes from its saved state.
+    the job runs until it has caught up and stops, so the next run resumes from its saved state.
     The last run drains it, and then the copy of the history is removed.
 
     Args:

@@ -96,7 +96,10 @@ def stream_reconcile(
     time = order[0]
 
     def last_stretch(rows: pa.RecordBatch, is_first: np.ndarray) -> np.ndarray:
-        """Keep how the last stretch began, and whether its length is odd. A slice's rows are close."""
+        """Keep how the last stretch began, and whether its length is odd.
+
+        All rows of a slice are close to each other, so only a repeated side begins a stretch there.
+        """
         side, numbers = rows["is_first_side"].to_numpy(zero_copy_only=False), np.arange(len(rows))
         began = last_marked(side == np.roll(side, 1), is_first)
         last = last_marked(np.ones(len(rows), bool), is_first)

@@ -80,4 +80,5 @@ def stream_periodic_totals(
 
     per_millisecond = in_time_order(events.select(*keys, time, EVENT_TIME))
     pieces = cut_into_pieces(per_millisecond, keys, [], condense=as_array)
-    return fold_pieces(pieces, step, extended_schema(events, keys, "report_ms bigint, count bigint"))
+    schema = extended_schema(events, keys, "report_ms bigint, count bigint")
+    return fold_pieces(pieces, step, schema)

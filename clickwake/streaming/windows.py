@@ -75,7 +75,8 @@ def merge_until_closed(
                 merged[start] = merge(merged[start], partial) if start in merged else partial
         watermark_ms = None if clock.watermark_ms == MAX_MS else clock.watermark_ms
         for start in sorted(filter(is_closed, merged)):
-            rows += on_close(key, start, min(start + size_ms, MAX_MS), merged.pop(start), watermark_ms)
+            end = min(start + size_ms, MAX_MS)
+            rows += on_close(key, start, end, merged.pop(start), watermark_ms)
         return Outcome(rows, merged, min(merged) + size_ms - 1) if merged else Outcome(rows, None)
 
     return fold_pieces(pieces, step, schema)

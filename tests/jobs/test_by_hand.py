@@ -117,7 +117,7 @@ def test_rule_hits_and_the_next_action_model(spark, shop):
 
 
 def test_watermarks_and_what_they_drop(spark, shop):
-    views = [("monitor", "/", 9_000), ("ann", "/", 14_000), ("ann", "/", 8_999), ("ann", "/", 9_000)]
+    views = [("monitor", "/", 9_000), *(("ann", "/", ms) for ms in (14_000, 8_999, 9_000))]
     data = shop(page_views=views)
     assert bag(audits.lateness_audit(spark, data)) == bag(
         [
@@ -152,8 +152,8 @@ def test_running_figures_per_user(spark, shop):
     assert bag(history.running_min_max(spark, data).where("view_id in (3, 6)")) == bag(
         [(3, "ann", "/3000", 2500, 3000), (6, "bo", "/2000", 1000, 3000)]
     )
-    leaders = [row[-2:] for row in sorted(history.running_leader(spark, data).collect())]
-    assert leaders == [("bo", 1), ("ann", 1), ("ann", 2), ("bo", 2), ("bo", 3), ("bo", 4), ("bo", 5)]
+    leaders = sorted(history.running_leader(spark, data).collect())
+    assert [f"{row[-2]}{row[-1]}" for row in leaders] == "bo1 ann1 ann2 bo2 bo3 bo4 bo5".split()
     assert [row[-1] for row in history.fifth_view_average_backfill(spark, data).collect()] == [2360]
 
 

@@ -75,15 +75,20 @@ def alert_on_rule_matches(
     """Append an alert for each matching action. New rules take effect as their files arrive."""
     job, alerts = StreamJob(spark, state, options), AppendTable(spark, output)
     stream = user_actions(job.read(USER_ACTIONS, actions))
+    # Rules must never lag behind the actions that they govern.
+    changes = job.read(ACTION_RULES, rules, throttled=False)
+    rule_history = AppendTable(spark, job.state_path("rules"))
     last_action = OpenRows(last_rows(1), lambda rows: rows[-1:])
 
     def alert(batch: OrderedBatch) -> None:
-        # Rules are read after the actions, so they never lag behind those that they govern.
+        [new_rules] = batch.others
+        if new_rules.count() or rule_history.is_missing():
+            rule_history.append(new_rules, batch.id)
         # A carried action has none before it here, so it cannot alert a second time.
-        known_rules = ACTION_RULES.read(batch.rows.sparkSession, rules)
-        alerts.append(rule_alerts(batch.rows, known_rules), batch.id)
+        alerts.append(rule_alerts(batch.rows, rule_history.read()), batch.id)
 
-    job.run({"alerts": in_order(stream, ["user_id"], ACTION_ARRIVAL, last_action, alert)})
+    writer = in_order(stream, ["user_id"], ACTION_ARRIVAL, last_action, alert, others=[changes])
+    job.run({"alerts": writer})
 
 
 def action_rule_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:

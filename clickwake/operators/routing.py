@@ -54,9 +54,11 @@ def merge_sides(sides: Mapping[str | int, DataFrame], column: str = "side") -> D
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tagged)
 
 
-def split_sides(merged: DataFrame, sides: Mapping[str, DataFrame]) -> list[DataFrame]:
+def split_sides(
+    merged: DataFrame, sides: Mapping[str | int, DataFrame], column: str = "side"
+) -> list[DataFrame]:
     """Undo :func:`merge_sides`, as is needed to get several streams into one micro-batch."""
-    side = F.col("side")
+    side = F.col(column)
     return [merged.where(side == name).select(*rows.columns) for name, rows in sides.items()]
 
 

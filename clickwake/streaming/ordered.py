@@ -21,6 +21,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from clickwake.functions.columns import holds
 from clickwake.functions.rows import extended_schema
 from clickwake.functions.time import MAX_MS
+from clickwake.operators.routing import merge_sides, split_sides
 from clickwake.streaming.outputs import MicroBatch, each_batch
 from clickwake.streaming.state import (
     Clock,
@@ -32,7 +33,7 @@ from clickwake.streaming.state import (
     last_marked,
 )
 
-_EXPIRED = "is_expired"
+_EXPIRED, _STREAM_NO = "is_expired", "stream_no"
 
 
 @dataclass(frozen=True)
@@ -58,10 +59,12 @@ class OpenRows:
 class OrderedBatch(MicroBatch):
     """A micro-batch whose ``rows`` include those that their keys left open before.
 
-    ``expired`` has the open rows of any key whose wait the watermark has now passed.
+    ``expired`` has the open rows of any key whose wait the watermark has now passed, and ``others``
+    this batch's rows of any further streams.
     """
 
     expired: DataFrame
+    others: list[DataFrame]
 
 
 def last_rows(count: int) -> Selector:
@@ -79,17 +82,21 @@ def in_order(
     order: Sequence[str],
     open_rows: OpenRows,
     step: Callable[[OrderedBatch], None],
+    others: Sequence[DataFrame] = (),
 ) -> DataStreamWriter:
     """Give ``step`` consecutive stretches of a stream, by event time or else by arrival."""
     ordered = in_time_order(stream)
     carried = _carried(ordered, keys, order, open_rows)
+    main = ordered.withColumn(_EXPIRED, F.lit(False)).unionByName(carried)
+    streams = dict(enumerate([main, *others]))
 
     def advance(batch: MicroBatch) -> None:
-        rows, is_expired = batch.cached(batch.rows), F.col(_EXPIRED)
+        rows, *beside = split_sides(batch.cached(batch.rows), streams, _STREAM_NO)
+        is_expired = F.col(_EXPIRED)
         current, expired = (rows.where(side).drop(_EXPIRED) for side in (~is_expired, is_expired))
-        step(OrderedBatch(batch.id, current, batch.cleanup, expired))
+        step(OrderedBatch(batch.id, current, batch.cleanup, expired, beside))
 
-    return each_batch(ordered.withColumn(_EXPIRED, F.lit(False)).unionByName(carried), advance)
+    return each_batch(merge_sides(streams, _STREAM_NO), advance)
 
 
 def _carried(

@@ -51,11 +51,10 @@ def test_mean_stays_exact_beyond_64_bits_across_a_restart(spark, live):
 
 def test_a_silent_user_is_reported_when_others_move_time_on(spark, live):
     job = live(streams.report_user_totals, PAGE_VIEWS)
-    reports = AppendTable(spark, job.output)
     job.run([view(1, "ann", 1_000), view(2, "bo", 11_000)])
-    assert reports.read().isEmpty()
+    assert spark.read.parquet(job.output).isEmpty()
     job.run([view(3, "ann", 11_000), view(4, "bo", 11_001)])
-    assert bag(reports.read()) == bag([("ann", 11_000, 2)])
+    assert bag(spark.read.parquet(job.output)) == bag([("ann", 11_000, 2)])
 
 
 def test_followup_fires_only_once_event_time_has_passed_it(spark, live):

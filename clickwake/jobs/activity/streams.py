@@ -14,7 +14,7 @@ from clickwake.operators.running import rank_for_max, rank_for_min
 from clickwake.sinks.tables import AppendTable, SnapshotTable, UpsertTable
 from clickwake.sources.tables import PAGE_VIEWS, VIEW_ARRIVAL
 from clickwake.streaming.job import RunOptions, StreamJob
-from clickwake.streaming.outputs import MicroBatch, appended, each_batch, upserted
+from clickwake.streaming.outputs import MicroBatch, each_batch, upserted
 from clickwake.streaming.replay import replay
 from clickwake.streaming.totals import stream_every_nth_mean, stream_periodic_totals
 
@@ -125,14 +125,18 @@ def report_user_totals(
 
     Active users are thus reported once per period at most, and idle users not at all.
     """
-    job = StreamJob(spark, state, options)
+    job, reports = StreamJob(spark, state, options), AppendTable(spark, output)
     stream = job.read(PAGE_VIEWS, views).select("user_id", "ts_ms")
     events = user_views(job.with_event_time(stream, disorder_ms))
     totals = stream_periodic_totals(events, ["user_id"], "ts_ms", period_ms)
-    job.run({"reports": appended(totals.withColumnRenamed("count", "view_count"), output)})
+
+    def publish(batch: MicroBatch) -> None:
+        reports.append(batch.rows.withColumnRenamed("count", "view_count"), batch.id)
+
+    job.run({"reports": each_batch(totals, publish)})
 
 
 def periodic_user_totals_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten-second reports of cumulative views, as issued live."""
     views = PAGE_VIEWS.load(spark, data_dir).select("user_id", "ts_ms")
-    return spark.read.parquet(replay(report_user_totals, views, by="ts_ms"))
+    return AppendTable(spark, replay(report_user_totals, views, by="ts_ms")).read()

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickwake.functions.columns import computed_once
-from clickwake.llm.frames import ROW_KEY, let, row_key, with_findings
+from clickwake.llm.frames import ROW_KEY, let, never_broadcast, row_key, with_findings
 from clickwake.llm.words import text_or_empty
 from clickwake.plans.lineage import materialized, temporary_tables
 
@@ -105,7 +105,7 @@ def keep_uncontaminated(
     texts = docs.select(*key, F.col(text_col).alias("text"))
     overlaps = _overlaps(texts, benchmark, seeds, max_broadcast_seeds)
     keyed = docs.select(*key, F.struct("*").alias("row"))
-    return keyed.join(overlaps, ROW_KEY, "anti").select("row.*")
+    return keyed.join(never_broadcast(overlaps), ROW_KEY, "anti").select("row.*")
 
 
 def _overlaps(

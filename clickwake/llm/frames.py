@@ -41,6 +41,14 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     return rows.withColumns({field: F.col(name)[field] for field in fields}).drop(name)
 
 
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """Join a table that grows with the corpus by a shuffle, also while it is still small.
+
+    A trial on a sample then runs the same plan as the whole corpus will, and predicts its cost.
+    """
+    return rows.hint("merge")
+
+
 def with_findings(
     rows: DataFrame,
     keys: list[Column],
@@ -53,9 +61,12 @@ def with_findings(
     """
     name = unused_name(rows)
     found = F.col(name)
-    same = [key == found[field] for key, field in zip(keys, findings.columns)]
-    joined = rows.join(findings.select(F.struct("*").alias(name)), same, "left")
-    return joined.withColumns(dict(columns(found))).drop(name)
+    # Keys are computed before the shuffle, so that a text used only in a key stays behind.
+    computed = {f"{name}{number}": key for number, key in enumerate(keys)}
+    same = [F.col(key) == found[field] for key, field in zip(computed, findings.columns)]
+    packed = never_broadcast(findings.select(F.struct("*").alias(name)))
+    joined = rows.withColumns(computed).join(packed, same, "left")
+    return joined.withColumns(dict(columns(found))).drop(name, *computed)
 
 
 def keep_where(

@@ -21,7 +21,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickwake.llm.frames import per_document, with_fields, with_findings
+from clickwake.llm.frames import (
+    ROW_KEY,
+    never_broadcast,
+    per_document,
+    row_key,
+    with_fields,
+    with_findings,
+)
 from clickwake.llm.similarity import Similarity
 from clickwake.llm.words import utf8
 from clickwake.operators.components import connected_components
@@ -63,7 +70,7 @@ def group_near_duplicates(
             "kept": found["root"].isNull(),
         }
 
-    return with_findings(docs, [_version(id_col, text_col)], components, verdict)
+    return with_findings(docs, row_key(id_col, text_col), components, verdict)
 
 
 def keep_one_per_group(
@@ -78,42 +85,39 @@ def keep_one_per_group(
     Of rows that repeat both id and text, one stays.
     """
     components = _components(docs, similarity, documents_per_block, id_col, text_col)
-    rows = docs.select(_version(id_col, text_col), F.struct("*").alias("row"))
-    copy_no = F.row_number().over(Window.partitionBy("version").orderBy(F.hash(F.to_json("row"))))
+    rows = docs.select(*row_key(id_col, text_col), F.struct("*").alias("row"))
+    copy_no = F.row_number().over(Window.partitionBy(*ROW_KEY).orderBy(F.hash(F.to_json("row"))))
     single = rows.withColumn("copy_no", copy_no).where("copy_no = 1")
-    return single.join(components.where("root is not null"), "version", "anti").select("row.*")
-
-
-def _version(id_col: str, text_col: str) -> Column:
-    return F.struct(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text")).alias("version")
+    # An anti join would be pushed below the window, and shuffle the texts a second time.
+    judged = single.join(never_broadcast(components.where("root is not null")), ROW_KEY, "left")
+    return judged.where("root is null").select("row.*")
 
 
 def _components(
     docs: DataFrame, similarity: Similarity, block_size: int, id_col: str, text_col: str
 ) -> DataFrame:
-    """Return each ``version`` with ``n_shingles``, and the ``root`` if a lesser id is in reach."""
+    """Return each ``ROW_KEY`` with ``n_shingles``, and the ``root`` if a lesser id is in reach."""
     texts = docs.select(
-        _version(id_col, text_col), F.col(id_col).alias("id"), utf8(text_col).alias("text")
+        *row_key(id_col, text_col), F.col(id_col).alias("id"), utf8(text_col).alias("text")
     )
     with temporary_tables(docs.sparkSession, "near-duplicates") as stored:
         summary = per_document(lambda: similarity.summary, _SUMMARY, "text")
         sketches = stored(with_fields(texts, summary).drop("text"))
         linkable = sketches.where("id is not null and n_shingles > 0")
         copies = stored(_sharing(linkable, "digest").where("id != leader"))
-        originals = linkable.join(copies, ["id", "digest"], "anti")
+        originals = linkable.join(never_broadcast(copies), ["id", "digest"], "anti")
 
         buckets = originals.select("id", F.explode("bands").alias("band"))
         members = stored(_sharing(buckets, "band").select("leader", "id").distinct())
         shingles = per_document(lambda: similarity.shingles, "array<bigint>", "text")
-        # Members grow with the corpus, so they are not broadcast even while they are few.
-        candidates = texts.join(members.hint("merge"), "id", "semi").select("id", "text").distinct()
+        candidates = texts.drop(*ROW_KEY).join(never_broadcast(members), "id", "semi").distinct()
         sets = with_fields(candidates, F.struct(shingles.alias("shingles")))
         sets = stored(sets.select("id", "shingles", F.size("shingles").alias("size")))
 
         links = _Verifier(sets, similarity, block_size, stored).links(members)
         roots = connected_components(links.union(copies.select("id", "leader")))
-        versions = sketches.select("version", "n_shingles", F.col("id").alias("node")).distinct()
-        return materialized(versions.join(roots, "node", "left").drop("node"), "near-duplicates")
+        rows = sketches.select(*ROW_KEY, "n_shingles", F.col("id").alias("node")).distinct()
+        return materialized(rows.join(roots, "node", "left").drop("node"), "near-duplicates")
 
 
 def _sharing(rows: DataFrame, key: str) -> DataFrame:
@@ -213,6 +217,6 @@ class _Verifier:
             linked = np.flatnonzero(first != np.arange(len(first)))
             return pa.table({"id": ids.take(linked), "leader": ids.take(first[linked])})
 
-        tiles = placed.select("leader", "tile", "id").hint("merge").join(self.sets, "id")
+        tiles = never_broadcast(placed.select("leader", "tile", "id")).join(self.sets, "id")
         schema = placed.select("id", "leader").schema.toNullable()
         return self.stored(tiles.groupBy("leader", "tile").applyInArrow(link, schema))

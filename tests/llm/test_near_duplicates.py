@@ -9,7 +9,7 @@ from clickwake.llm.near_duplicates import group_near_duplicates, keep_one_per_gr
 from clickwake.llm.similarity import Similarity
 from tests.llm import corpora
 from tests.llm.corpora import documents, fresh_words, prose, runs_of
-from tests.support import bag
+from tests.support import bag, physical_plan
 
 
 def brute_force(texts):
@@ -73,6 +73,12 @@ def test_null_and_repeated_ids(spark):
     assert bag(keep_one_per_group(docs)) == bag([(None, "a"), (2, "a"), (5, None), (6, None)])
 
 
+def test_applying_the_groups_shuffles_the_documents_once(spark, tmp_path):
+    documents(spark, ["a", "a"]).write.parquet(str(tmp_path / "docs"))
+    kept = keep_one_per_group(spark.read.parquet(str(tmp_path / "docs")))
+    assert physical_plan(kept).count("Exchange") == 2, "one for the documents, one for the groups"
+
+
 @pytest.mark.parametrize("union_size", [4, 40, 400, 4000])
 def test_sketches_fill_every_bin_and_concentrate_around_the_similarity(union_size):
     similarity, draw, agreement = Similarity(), np.random.default_rng(0), []

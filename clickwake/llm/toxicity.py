@@ -30,12 +30,14 @@ class Training:
     """The bounds and penalties of fitting a :class:`SeverityModel`.
 
     At most ``max_rows`` graded documents are used, chosen by a hash of their id. At most
-    ``max_features`` features are fitted: those whose presence goes with a higher grade, by at least
-    ``min_z_score`` standard errors. ``sparsity`` is the lasso penalty on their weights.
+    ``max_features`` features are fitted: those that raise the odds of a higher grade by a factor of
+    ``min_odds_ratio``, and by ``min_z_score`` standard errors. The first condition keeps common
+    words out, and so the matrix sparse. ``sparsity`` is the lasso penalty on the weights.
     """
 
     max_rows: int = 40_000
     max_features: int = 4096
+    min_odds_ratio: float = 5.0
     min_z_score: float = 3.0
     sparsity: float = 0.5
 
@@ -99,8 +101,8 @@ def fit_severity(
     weights, thresholds = fit_cumulative_link(
         matrix, np.searchsorted(levels, observed), training.sparsity
     )
-    used = weights != 0
-    return SeverityModel(features[used].tolist(), weights[used].tolist(), levels, thresholds.tolist())
+    features, weights = features[weights != 0], weights[weights != 0]
+    return SeverityModel(features.tolist(), weights.tolist(), levels, thresholds.tolist())
 
 
 def grade_severity(docs: DataFrame, model: SeverityModel, text_col: str = "text") -> DataFrame:
@@ -182,12 +184,13 @@ def _listed(text_col: str) -> Column:
 
 
 def _telling_features(examples: DataFrame, sizes: dict[int, int], training: Training) -> np.ndarray:
-    """Return the sorted hashes of the features that most clearly lift documents over a threshold."""
+    """Return, sorted, the features that most clearly lift documents over some threshold."""
 
     def z_score_above(grade: int) -> Column:
         usual = sum(size for other, size in sizes.items() if other > grade) / sum(sizes.values())
-        surplus = F.count_if(F.col("grade") > grade) - usual * F.count("*")
-        return surplus / F.sqrt(usual * (1 - usual) * F.count("*"))
+        share = F.count_if(F.col("grade") > grade) / F.count("*")
+        is_strong = share * (1 - usual) >= training.min_odds_ratio * usual * (1 - share)
+        return F.when(is_strong, (share - usual) * F.sqrt(F.count("*") / (usual * (1 - usual))))
 
     z_score = F.array_max(F.array(*map(z_score_above, sorted(sizes)[:-1])))
     best = (

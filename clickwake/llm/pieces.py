@@ -2,9 +2,8 @@
 
 An Aho-Corasick automaton over all pieces reads a text once. At each character its output links list
 every piece that ends there, and each of these relaxes the best score of that position (Viterbi).
-For a unigram model this is the model's own segmentation. A BPE model has merge ranks instead of
-probabilities; these are read as a Zipf distribution, which gives valid ids that any SentencePiece
-decoder accepts, but not always the ids that replaying the merges would.
+For a unigram model this is the model's own segmentation. For a BPE model a piece may relax a score
+only if the merges allow it after the piece before, which makes the best path the model's own too.
 """
 
 import math
@@ -13,6 +12,7 @@ from array import array
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
+from typing import NamedTuple
 
 import ahocorasick
 import numpy as np
@@ -23,27 +23,63 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from clickwake.llm.frames import per_document, slices, with_fields
+from clickwake.llm.merges import History, merge_history, stay_apart
 
 _SPACE_MARK = "▁"
-_SEGMENT = re.compile(" *[^ ]+| +")
-_CACHED_SEGMENTS = 1 << 18
+
+# Ways to cut a text, the finest first: around runs of Latin letters, before spaces, or not at all.
+_SEGMENTATIONS = (" *(?:[A-Za-zÀ-ɏ]+|[^A-Za-zÀ-ɏ ]+)| +", " *[^ ]+| +", "(?s).+")
+_CACHED_SEGMENTS = 600_000
+_LONGEST_CACHED_SEGMENT = 64
 
 # How much worse than the rarest piece it scores to spell a character in bytes.
 _FALLBACK_PENALTY = 10
 
 
-@dataclass(frozen=True)
+class _Step(NamedTuple):
+    """A piece as part of a path. Only pieces that grow by merges have a ``history``."""
+
+    length: int
+    score: float
+    packed_ids: bytes
+    history: History | None
+
+
+class _Paths(dict):
+    """The best path of each segment. Short ones are remembered, until there are too many."""
+
+    def __init__(self, solve: Callable[[str], bytes]):
+        super().__init__()
+        self._solve = solve
+
+    def __missing__(self, segment: str) -> bytes:
+        path = self._solve(segment)
+        if len(self) >= _CACHED_SEGMENTS:
+            self.clear()
+        if len(segment) <= _LONGEST_CACHED_SEGMENT:
+            self[segment] = path
+        return path
+
+
+@dataclass(frozen=True, eq=False)
 class PieceVocabulary:
-    """The ``pieces`` with id and score, and what each id decodes to. Spaces are plain spaces."""
+    """The ``pieces`` with id and score, and what each id decodes to. Spaces are plain spaces.
+
+    With ``follows_merges``, only splits that BPE reaches by these scores are allowed.
+    """
 
     pieces: dict[str, tuple[int, float]]
     surfaces: list[bytes]
     byte_ids: list[int]
     adds_space: bool
+    follows_merges: bool = False
 
     @classmethod
     def load(cls, model_file: str) -> "PieceVocabulary":
-        """Read a lossless model: one with byte fallback that does not normalize its input."""
+        """Read a lossless model: one with byte fallback that does not normalize its input.
+
+        Whole-numbered scores mark a BPE model. User-defined symbols count as ordinary pieces.
+        """
         model = SentencePieceProcessor(model_file=model_file)
         byte_ids = [model.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)]
         probe = "A  ﬁ\n"
@@ -54,55 +90,71 @@ class PieceVocabulary:
         kinds = model.is_byte, model.is_control, model.is_unknown, model.is_unused
         ids = [each for each in range(len(model)) if not any(is_kind(each) for is_kind in kinds)]
         texts = [model.id_to_piece(each).replace(_SPACE_MARK, " ") for each in ids]
-        scores = _log_probabilities([model.get_score(each) for each in ids])
+        scores = [model.get_score(each) for each in ids]
+        is_bpe = all(score.is_integer() for score in scores)
+        pieces = dict(zip(texts, zip(ids, _zipf_scores(scores) if is_bpe else scores)))
 
         known = dict(zip(ids, map(str.encode, texts)))
         known.update({each: bytes([byte]) for byte, each in enumerate(byte_ids)})
         surfaces = [known.get(each) or model.decode([each]).encode() for each in range(len(model))]
-        return cls(dict(zip(texts, zip(ids, scores))), surfaces, byte_ids, seen != probe)
+        return cls(pieces, surfaces, byte_ids, adds_space=seen != probe, follows_merges=is_bpe)
 
     def encoder(self) -> Callable[[str | None], np.ndarray | None]:
         """Build the automaton, and return the function from a text to its ids."""
-        automaton = self._automaton()
+        scores = {piece: score for piece, (_, score) in self.pieces.items()}
+        automaton, follows_merges = self._automaton(scores), self.follows_merges
 
         def best_path(text: str) -> bytes:
             # No piece spans a position at which none ends, so scores may restart from zero there.
             best, last_step = [0.0] * (len(text) + 1), [None] * (len(text) + 1)
             for last, step in automaton.iter(text):
                 end = last + 1
-                score = best[end - step[0]] + step[1]
+                # The merges allow exactly one path to each position.
+                if follows_merges and last_step[end]:
+                    continue
+                length, gain, _, history = step
+                before = last_step[end - length]
+                if history and before and not stay_apart(before.history, history, scores):
+                    continue
+                score = best[end - length] + gain
                 if last_step[end] is None or score > best[end]:
                     best[end], last_step[end] = score, step
             path, end = [], len(text)
             while end:
-                length, _, ids = last_step[end] or (1, 0, self._spelled(text[end - 1]))
-                path.append(ids)
-                end -= length
+                step = last_step[end]
+                path.append(step.packed_ids if step else self._spelled(text[end - 1]))
+                end -= step.length if step else 1
             return b"".join(reversed(path))
 
-        # Where no piece runs on into the next word, every path passes through the word starts.
-        # Words can then be solved one by one, and the frequent ones remembered.
-        by_words = all(_SEGMENT.fullmatch(piece) for piece in self.pieces)
-        remembered = lru_cache(_CACHED_SEGMENTS)(best_path)
+        # Every path passes through the cuts that no piece spans. The segments between them can be
+        # solved one by one, and the frequent ones remembered.
+        patterns = map(re.compile, _SEGMENTATIONS)
+        segment = next(each for each in patterns if all(map(each.fullmatch, self.pieces)))
+        remembered = _Paths(best_path).__getitem__
 
         def encode(text: str | None) -> np.ndarray | None:
             if text is None:
                 return None
             if text and self.adds_space:
                 text = f" {text}"
-            ids = b"".join(map(remembered, _SEGMENT.findall(text))) if by_words else best_path(text)
-            return np.frombuffer(ids, np.int32)
+            return np.frombuffer(b"".join(map(remembered, segment.findall(text))), np.int32)
 
         return encode
 
-    def _automaton(self) -> ahocorasick.Automaton:
-        """Map each piece to a step of a path: its length, its score and its packed ids."""
+    def _automaton(self, scores: dict[str, float]) -> ahocorasick.Automaton:
+        """Map each piece, and each character that occurs only inside pieces, to its step."""
         automaton = ahocorasick.Automaton()
-        worst = min(score for _, score in self.pieces.values()) - _FALLBACK_PENALTY
-        for character in set("".join(self.pieces)) - set(self.pieces):
-            automaton.add_word(character, (1, worst, self._spelled(character)))
+
+        def add(piece: str, score: float, packed_ids: bytes) -> None:
+            history = merge_history(piece, scores) if self.follows_merges else None
+            if history or not self.follows_merges:
+                automaton.add_word(piece, _Step(len(piece), score, packed_ids, history))
+
+        worst = min(scores.values()) - _FALLBACK_PENALTY
+        for character in set("".join(scores)) - set(scores):
+            add(character, worst, self._spelled(character))
         for piece, (piece_id, score) in self.pieces.items():
-            automaton.add_word(piece, (len(piece), score, array("i", [piece_id]).tobytes()))
+            add(piece, score, array("i", [piece_id]).tobytes())
         automaton.make_automaton()
         return automaton
 
@@ -110,26 +162,34 @@ class PieceVocabulary:
         return array("i", [self.byte_ids[byte] for byte in character.encode()]).tobytes()
 
 
-def _log_probabilities(scores: list[float]) -> list[float]:
-    """Keep a unigram model's scores, and turn whole-numbered merge ranks into Zipf's law."""
-    if not all(score.is_integer() for score in scores):
-        return scores
-    ranks = np.argsort(np.argsort(np.negative(scores), kind="stable")) + 1
+def _zipf_scores(priorities: list[float]) -> list[float]:
+    """Turn merge priorities into log-probabilities by Zipf's law, keeping their order and ties."""
+    ranks = np.unique(np.negative(priorities), return_inverse=True)[1] + 1
     return (-np.log(ranks) - math.log((1 / ranks).sum())).tolist()
 
 
+@lru_cache(maxsize=1)
+def _shared_encoder(vocabulary: PieceVocabulary) -> Callable[[str | None], np.ndarray | None]:
+    """Let the tasks of one Python worker share an automaton and its remembered words."""
+    return vocabulary.encoder()
+
+
 def encode_pieces(
     docs: DataFrame, vocabulary: PieceVocabulary, text_col: str = "text"
 ) -> DataFrame:
     """Add ``token_ids``, the best-scoring split of each text into pieces, and ``n_tokens``.
 
     Characters outside the vocabulary are spelled in byte pieces, so decoding gives back exactly the
-    text. Of two splits that tie, the one with the longer last piece wins. A null text gives nulls
-    and an empty one no ids. Rows are encoded one by one, in time linear in their length and without
-    a shuffle, so repeated rows and null ids need no care. Columns with the two names are replaced.
+    text. So is U+2581, which the SentencePiece library would turn into a space. Of two splits that
+    tie, the one with the longer last piece wins.
+
+    A null text gives nulls and an empty one no ids. Rows are encoded one by one, in time linear in
+    their length and without a shuffle, so repeated rows and null ids need no care. Columns with the
+    two names are replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
-    ids = per_document(lambda: shared.value.encoder(), "array<int>", F.make_valid_utf8(text_col))
+    text = F.make_valid_utf8(text_col)
+    ids = per_document(lambda: _shared_encoder(shared.value), "array<int>", text)
     encoded = with_fields(docs, F.struct(ids.alias("token_ids")))
     return encoded.withColumn("n_tokens", F.array_size("token_ids").cast("long"))
 

@@ -1,6 +1,8 @@
 import os
 import random
+from dataclasses import replace
 from functools import cache, partial
+from itertools import pairwise
 
 import pytest
 from hypothesis import given, settings
@@ -8,7 +10,7 @@ from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 
 from clickwake.llm.pieces import PieceVocabulary, decode_pieces, encode_pieces
-from clickwake.llm.tables import PIECE_MODEL, piece_vocabulary
+from clickwake.llm.tables import PIECE_MODEL, load_table, piece_vocabulary
 from tests.llm import corpora
 from tests.llm.corpora import documents, prose
 from tests.support import bag, frame, physical_plan
@@ -46,7 +48,18 @@ def best_score(pieces, text):
     return from_place(0)
 
 
-def test_no_other_split_scores_better(vocabulary, encode):
+def merged(scores, text):
+    symbols = list(text)
+    while True:
+        pairs = {at: a + b for at, (a, b) in enumerate(pairwise(symbols)) if a + b in scores}
+        if not pairs:
+            return symbols
+        at = max(pairs, key=lambda place: scores[pairs[place]])
+        symbols[at : at + 2] = [pairs[at]]
+
+
+def test_without_merge_rules_no_other_split_scores_better(vocabulary):
+    encode = replace(vocabulary, follows_merges=False).encoder()
     scores, draw = dict(vocabulary.pieces.values()), random.Random(5)
     for _ in range(300):
         text = "".join(draw.choices(["the", "in", "a", "tion", "ü", " ", " ", "s", "."], k=20))
@@ -77,6 +90,34 @@ def test_common_words_get_the_ids_of_the_library(encode, model):
     assert encode(text).tolist() == model.encode(text)
 
 
+@settings(deadline=None, database=None, max_examples=500)
+@given(text=st.text(st.characters(codec="utf-8", exclude_characters="▁")) | st.text(" aeinst.=\n"))
+def test_any_text_gets_the_ids_of_the_library(encode, model, text):
+    assert encode(text).tolist() == model.encode(text)
+
+
+@pytest.mark.parametrize("unit", [" ", "a", "=", "ab", " a", "-", "\n"])
+def test_runs_get_the_ids_of_the_library(encode, model, unit):
+    texts = [f"{unit * count}{end}" for count in range(70) for end in ("", "x")]
+    assert [encode(text).tolist() for text in texts] == model.encode(texts)
+
+
+@settings(deadline=None, database=None, max_examples=500)
+@given(
+    ranks=st.dictionaries(st.text("ab", min_size=2, max_size=5), st.integers(-5, 0), min_size=4),
+    text=st.text("ab", min_size=8),
+)
+def test_the_search_equals_merging_also_with_tied_and_unreachable_pieces(ranks, text):
+    vocabulary = replace(small_vocabulary(ranks | {"a": -9}), follows_merges=True)
+    found = [vocabulary.surfaces[piece_id].decode() for piece_id in vocabulary.encoder()(text)]
+    assert found == merged(ranks, text)
+
+
+def test_the_sample_corpus_gets_the_ids_of_the_library(spark, sample_dir, vocabulary, model):
+    encoded = encode_pieces(load_table(spark, sample_dir, "documents"), vocabulary).collect()
+    assert [row.token_ids for row in encoded] == model.encode([row.text for row in encoded])
+
+
 def test_round_trip_is_exact_and_needs_no_shuffle(spark, vocabulary):
     texts = [None, *ODD_TEXTS, prose(0, 50_000), "ab" * 100_000]
     rows = [*enumerate(texts), (None, "x"), (None, "x")]

@@ -73,16 +73,16 @@ def assign_shards(
 
     Shards differ by one row at most, and each one's slots run from 0 without gaps. The result
     depends on the rows and the seed, not on how they are stored. Null ids are numbered first, and
-    ties between ids go by a hash of the text. Every row gets a slot of its own: repeated rows, and
-    null, empty or very long texts too. With fewer rows than shards, the last shards stay empty.
+    ties between ids go by a hash of the whole row. Every row gets a slot of its own: repeated rows,
+    and null, empty or very long texts too. With fewer rows than shards, the last shards stay empty.
 
     Numbering takes one shuffle into ranges of ids, each of which learns the count before it.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")
-    packed = docs.select(
-        F.col(id_col).alias("id"), F.xxhash64(text_col).alias("tie"), F.struct("*").alias("row")
-    )
+    # As JSON, maps can be hashed too, and a null in one column differs from a null in another.
+    tie = F.xxhash64(text_col, F.to_json(F.struct("*").dropFields(text_col)))
+    packed = docs.select(F.col(id_col).alias("id"), tie.alias("tie"), F.struct("*").alias("row"))
     census = Census.of(packed)
     counted = Timeline.of(packed, [], ["id", "tie"], census).running(so_far=total(F.lit(1))).rows()
     permutation = FeistelPermutation(census.n_rows, seed)

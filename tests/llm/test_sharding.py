@@ -40,6 +40,13 @@ def test_places_can_be_computed_and_do_not_depend_on_the_layout(spark):
         assert bag(assigned.drop("text")) == bag(expected)
 
 
+def test_rows_that_differ_only_in_other_columns_keep_their_places(spark):
+    rows = [(1, "same", f"site{number}") for number in range(20)]
+    schema = "doc_id bigint, text string, source string"
+    forwards, backwards = (documents(spark, each, schema) for each in (rows, rows[::-1]))
+    assert bag(assign_shards(forwards, 4)) == bag(assign_shards(backwards, 4))
+
+
 def test_odd_and_repeated_rows_each_get_a_slot(spark):
     rows = [(None, None), (1, ""), (2, "x" * 2_000_000), *[(3, "copy")] * 100]
     rows += [(None, str(number)) for number in range(200)]

@@ -141,8 +141,8 @@ def fold_pieces(
     timers: Literal["EventTime", "ProcessingTime", "None"] = "EventTime",
 ) -> DataFrame:
     """Run ``step`` for each key that has new pieces or whose time has come, and return its rows."""
-    by_key = pieces.groupBy(*pieces.columns[:-2])
-    return by_key.transformWithState(_Folder(step, schema.names), schema.toNullable(), "append", timers)
+    by_key, folder = pieces.groupBy(*pieces.columns[:-2]), _Folder(step, schema.names)
+    return by_key.transformWithState(folder, schema.toNullable(), "append", timers)
 
 
 def last_marked(marks: np.ndarray, is_first: np.ndarray) -> np.ndarray:

@@ -8,15 +8,33 @@ right finds the model's own split if it allows only such neighbours.
 
 import math
 from collections.abc import Mapping
+from functools import cache, lru_cache, partial
 from itertools import pairwise
 
 _NEVER = -math.inf
+_CACHED_PAIRS = 1 << 17
 
 # For each merge inside a piece: its score, and the first and last symbol just before it.
-History = tuple[tuple[float, str, str], ...]
+_History = tuple[tuple[float, str, str], ...]
 
 
-def merge_history(piece: str, scores: Mapping[str, float]) -> History | None:
+class MergeRules:
+    """What BPE makes of the pieces with these scores. Recent answers are remembered."""
+
+    def __init__(self, scores: Mapping[str, float]):
+        self._scores = scores
+        self._history = cache(partial(_merge_history, scores=scores))
+        self.may_follow = lru_cache(_CACHED_PAIRS)(self._may_follow)
+
+    def can_form(self, piece: str) -> bool:
+        """Tell whether merging a piece's characters ends in that piece."""
+        return self._history(piece) is not None
+
+    def _may_follow(self, left: str, right: str) -> bool:
+        return _stay_apart(self._history(left), self._history(right), self._scores)
+
+
+def _merge_history(piece: str, scores: Mapping[str, float]) -> _History | None:
     """Return how a piece grows from its characters, or None if the merges never complete it."""
     symbols, history = list(piece), []
     while len(symbols) > 1:
@@ -30,7 +48,7 @@ def merge_history(piece: str, scores: Mapping[str, float]) -> History | None:
     return (*history, (_NEVER, piece, piece))
 
 
-def stay_apart(left: History, right: History, scores: Mapping[str, float]) -> bool:
+def _stay_apart(left: _History, right: _History, scores: Mapping[str, float]) -> bool:
     """Tell whether two neighbouring pieces both grow whole, with no merge across their border."""
     left_no = right_no = 0
     while True:

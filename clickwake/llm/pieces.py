@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from clickwake.llm.frames import per_document, slices, with_fields
-from clickwake.llm.merges import History, merge_history, stay_apart
+from clickwake.llm.merges import MergeRules
 
 _SPACE_MARK = "▁"
 
@@ -37,12 +37,11 @@ _FALLBACK_PENALTY = 10
 
 
 class _Step(NamedTuple):
-    """A piece as part of a path. Only pieces that grow by merges have a ``history``."""
+    """A piece as part of a path."""
 
-    length: int
+    piece: str
     score: float
     packed_ids: bytes
-    history: History | None
 
 
 class _Paths(dict):
@@ -102,7 +101,8 @@ class PieceVocabulary:
     def encoder(self) -> Callable[[str | None], np.ndarray | None]:
         """Build the automaton, and return the function from a text to its ids."""
         scores = {piece: score for piece, (_, score) in self.pieces.items()}
-        automaton, follows_merges = self._automaton(scores), self.follows_merges
+        rules = MergeRules(scores) if self.follows_merges else None
+        automaton = self._automaton(rules)
 
         def best_path(text: str) -> bytes:
             # No piece spans a position at which none ends, so scores may restart from zero there.
@@ -110,20 +110,20 @@ class PieceVocabulary:
             for last, step in automaton.iter(text):
                 end = last + 1
                 # The merges allow exactly one path to each position.
-                if follows_merges and last_step[end]:
+                if rules and last_step[end]:
                     continue
-                length, gain, _, history = step
-                before = last_step[end - length]
-                if history and before and not stay_apart(before.history, history, scores):
+                start = end - len(step.piece)
+                before = last_step[start]
+                if rules and before and not rules.may_follow(before.piece, step.piece):
                     continue
-                score = best[end - length] + gain
+                score = best[start] + step.score
                 if last_step[end] is None or score > best[end]:
                     best[end], last_step[end] = score, step
             path, end = [], len(text)
             while end:
                 step = last_step[end]
                 path.append(step.packed_ids if step else self._spelled(text[end - 1]))
-                end -= step.length if step else 1
+                end -= len(step.piece) if step else 1
             return b"".join(reversed(path))
 
         # Every path passes through the cuts that no piece spans. The segments between them can be
@@ -141,20 +141,15 @@ class PieceVocabulary:
 
         return encode
 
-    def _automaton(self, scores: dict[str, float]) -> ahocorasick.Automaton:
+    def _automaton(self, rules: MergeRules | None) -> ahocorasick.Automaton:
         """Map each piece, and each character that occurs only inside pieces, to its step."""
         automaton = ahocorasick.Automaton()
-
-        def add(piece: str, score: float, packed_ids: bytes) -> None:
-            history = merge_history(piece, scores) if self.follows_merges else None
-            if history or not self.follows_merges:
-                automaton.add_word(piece, _Step(len(piece), score, packed_ids, history))
-
-        worst = min(scores.values()) - _FALLBACK_PENALTY
-        for character in set("".join(scores)) - set(scores):
-            add(character, worst, self._spelled(character))
+        worst = min(score for _, score in self.pieces.values()) - _FALLBACK_PENALTY
+        for character in set("".join(self.pieces)) - set(self.pieces):
+            automaton.add_word(character, _Step(character, worst, self._spelled(character)))
         for piece, (piece_id, score) in self.pieces.items():
-            add(piece, score, array("i", [piece_id]).tobytes())
+            if rules is None or rules.can_form(piece):
+                automaton.add_word(piece, _Step(piece, score, array("i", [piece_id]).tobytes()))
         automaton.make_automaton()
         return automaton
 

@@ -28,6 +28,9 @@ def python_values(column: pa.Array) -> list:
         values = column.fill_null(0).to_numpy().astype(object)
         values[column.is_null().to_numpy(zero_copy_only=False)] = None
         return values.tolist()
+    if pa.types.is_struct(column.type) and column.type.num_fields and not column.null_count:
+        names = [field.name for field in column.type]
+        return [dict(zip(names, values)) for values in zip(*map(python_values, column.flatten()))]
     return column.to_pylist()
 
 

@@ -16,6 +16,7 @@ from clickwake.operators.event_time import EARLIEST_MS, END_OF_TIME_MS, LATEST_M
 from clickwake.session import changed_settings, default_settings, shuffle_width
 from clickwake.sources.tables import Feed
 from clickwake.storage import Bookmark, create_text, exists, make_folder, qualified, read_text
+from clickwake.streaming.state import KEY_GROUPS_SETTING, key_groups
 
 _STREAMING = "org.apache.spark.sql.execution.streaming"
 
@@ -103,6 +104,7 @@ class StreamJob:
         ``watch`` is called with each query about once a second, and after its end. With ``settle``,
         a drain first lets the input's own watermark close all that it can.
         """
+        self._check_key_groups()
         was_drained = self._was_drained()
         if len(self._newest_times) > 1 and not was_drained:
             for name, newest in self._newest_times.items():
@@ -126,6 +128,7 @@ class StreamJob:
         Unless it keeps running, the job does one micro-batch. A drain waits for the timers that are
         then pending, and fires them in another. It leaves the watermark alone, so it is not final.
         """
+        self._check_key_groups()
         trigger = self._trigger() if self.options.every_seconds is not None else {"once": True}
         for pause_ms in (0, longest_timer_ms) if self.options.drain else (0,):
             sleep(pause_ms / SECOND_MS)
@@ -134,6 +137,19 @@ class StreamJob:
                 self._tick(name, EARLIEST_MS)
             self._run_queries(outputs, trigger, None)
 
+    def _check_key_groups(self) -> None:
+        """Refuse to resume with another number of key groups, as keys would lose their state."""
+        record, wanted = self.state_path("key-groups"), key_groups(self.spark)
+        if exists(self.spark, record):
+            saved = int(read_text(self.spark, record))
+        elif wanted and not exists(self.spark, self.state_path("checkpoints")):
+            create_text(self.spark, record, str(wanted))
+            saved = wanted
+        else:
+            saved = 0
+        if saved != wanted:
+            raise RuntimeError(f"{self._state} needs {KEY_GROUPS_SETTING}={saved}, not {wanted}")
+
     def _was_drained(self) -> bool:
         """Tell whether a drain has begun. Only finishing it, on the same input, may follow."""
         record = self.state_path("drained")

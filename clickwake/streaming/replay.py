@@ -19,10 +19,16 @@ from clickwake.session import (
 )
 from clickwake.storage import make_folder, move_files, scratch_folder, temporary_folder
 from clickwake.streaming.job import RunOptions
+from clickwake.streaming.state import KEY_GROUPS_SETTING
 
 # A watermark moves only between micro-batches, so a job's state can be as large as one part.
 ROWS_PER_TASK = 2_000_000
 
+# A part touches most keys, so they share state values. A longer history gets more groups of keys
+# rather than larger ones, and a short one still gets enough to load the tasks evenly.
+ROWS_PER_KEY_GROUP = 50_000
+_KEY_GROUPS_PER_TASK = 16
+
 # Without a class loader of its own, a restarted query reuses the code compiled for the last one.
 _RESTART_SETTINGS = {"spark.sql.artifact.isolation.enabled": "false"}
 
@@ -55,9 +61,11 @@ def replay(
     spark = histories[0].sparkSession
     work = scratch_folder(spark, job.__name__)
     output, state = f"{work}/output", f"{work}/state"
-    starts = _part_starts(histories, by, parts)
+    values = reduce(DataFrame.union, (history.select(by) for history in histories))
+    n_rows = values.count()
+    starts = _part_starts(values, by, n_rows, parts)
 
-    with temporary_folder(spark, "replay") as feeds, _replay_settings(spark, work):
+    with temporary_folder(spark, "replay") as feeds, _replay_settings(spark, work, n_rows):
         inputs = [make_folder(spark, f"{feeds}/input-{n}") for n in range(len(histories))]
         for history, folder in zip(histories, inputs):
             numbered = with_rank(history, _PART, F.coalesce(by, F.lit(MIN_MS)), starts)
@@ -77,26 +85,27 @@ def replay(
     return output
 
 
-def _part_starts(histories: tuple[DataFrame, ...], by: str, parts: int | None) -> list[int]:
-    values = reduce(DataFrame.union, (history.select(by) for history in histories))
+def _part_starts(values: DataFrame, by: str, n_rows: int, parts: int | None) -> list[int]:
     if parts is None:
         rows_per_part = ROWS_PER_TASK * shuffle_width(values.sparkSession)
-        parts = max(2, math.ceil(values.count() / rows_per_part))
+        parts = max(2, math.ceil(n_rows / rows_per_part))
     shares = [part / parts for part in range(1, parts)]
     cuts = shares and values.agg(F.percentile_approx(by, shares, 100 * parts)).first()[0]
     return sorted({MIN_MS, *(min(cut + 1, MAX_MS) for cut in cuts or ())})
 
 
 @contextmanager
-def _replay_settings(spark: SparkSession, work: str) -> Iterator[None]:
+def _replay_settings(spark: SparkSession, work: str, n_rows: int) -> Iterator[None]:
     """Settings that suit a replay's throwaway state, but that a live job should not assume."""
     width = shuffle_width(spark)
     if is_local(spark):
         # Every partition has its own state store, and one machine gains nothing from more.
         width = min(width, spark.sparkContext.defaultParallelism)
     on_local_disk = LOCAL_CHECKPOINT_SETTINGS if work.startswith("file:") else {}
+    n_groups = max(_KEY_GROUPS_PER_TASK * width, math.ceil(n_rows / ROWS_PER_KEY_GROUP))
+    grouped = {KEY_GROUPS_SETTING: str(n_groups)}
     with (
         changed_settings(spark, {"spark.sql.shuffle.partitions": str(width)}),
-        default_settings(spark, _RESTART_SETTINGS | on_local_disk),
+        default_settings(spark, _RESTART_SETTINGS | on_local_disk | grouped),
     ):
         yield

@@ -4,13 +4,17 @@
 :func:`cut_into_pieces` first lets many tasks condense them, and :func:`fold_pieces` then passes
 only the condensed pieces through the key's state. A micro-batch touches just the keys that have
 new pieces or a due timer.
+
+Each state value and timer costs several calls from Python to the JVM. Where micro-batches touch
+most keys, as in a replay, ``KEY_GROUPS_SETTING`` lets a group of keys share those calls.
 """
 
 import math
 import pickle
-from collections import namedtuple
+from collections import defaultdict, namedtuple
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 from itertools import groupby
 from operator import itemgetter
 from typing import Any, Literal
@@ -22,7 +26,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
 from clickwake.functions.rows import batch_rows, extended_schema
 from clickwake.functions.time import MAX_MS, MIN_MS, SECOND_MS, floor_to
@@ -34,13 +38,20 @@ COPIES = "copies"
 # One task holds a key's rows of one slice of time. The denser a key, the shorter slices should be.
 SLICE_SETTING = "spark.clickwake.maxSliceMs"
 
-_SLICE, _CONTENT = "slice_ms", "content"
+# Keys are hashed into this many state values, each of which must fit in memory. With 0 every key
+# has its own. A state folder keeps the number that it started with.
+KEY_GROUPS_SETTING = "spark.clickwake.keyGroups"
+
+_KEY_GROUP, _SLICE, _CONTENT = "_key_group", "slice_ms", "content"
 _GROUPS_PER_TASK = 8
+_CHUNK_BYTES = 8 << 20
+_ROWS_PER_ARRAY = 1_000
 _PIECE_BYTES_IN_MEMORY = 32 << 20
 
 _SAVED_SCHEMA = StructType().add("memory", "binary").add("timer_ms", "long")
 _NUMBER_SCHEMA = StructType().add("number", "long")
 _CONTENT_SCHEMA = StructType().add(_CONTENT, "binary")
+_BUNDLE_SCHEMA = StructType().add(_KEY_GROUP, "long").add(_CONTENT, "binary")
 
 # Given rows sorted into pieces and a mark on each piece's first row, marks the rows that matter.
 Selector = Callable[[pa.RecordBatch, np.ndarray], np.ndarray]
@@ -72,6 +83,11 @@ def slice_length(spark: SparkSession, dividing_ms: int = 0) -> int:
     return math.gcd(int(spark.conf.get(SLICE_SETTING, str(SECOND_MS))), dividing_ms)
 
 
+def key_groups(spark: SparkSession) -> int:
+    """Return the number of state values that the keys share, or 0 if each has its own."""
+    return int(spark.conf.get(KEY_GROUPS_SETTING, "0"))
+
+
 def in_time_order(stream: DataFrame) -> DataFrame:
     """Hold rows back until the watermark passes them, so that micro-batches follow event time.
 
@@ -99,13 +115,16 @@ def cut_into_pieces(
     """Condense each key's rows of a micro-batch, in parallel pieces, for :func:`fold_pieces`.
 
     With ``slice_ms`` a piece has all of the key's rows in one slice of the time ``order[0]``.
-    Without it a piece has whichever of them are in one Arrow batch, which needs no shuffle.
+    Without it a piece has whichever of them are in a few MB of a task's rows, with no shuffle.
     ``condense`` gets the rows that ``select`` left, as named tuples in order, and returns a value
-    that can be pickled.
+    that can be pickled. With key groups, a row of the result bundles many pieces of one group.
     """
     rows = stream.drop(EVENT_TIME)
     names, piece_key = rows.columns, [*keys, _SLICE]
     schema = extended_schema(rows, keys, f"{_SLICE} bigint, {_CONTENT} binary").toNullable()
+    if n_key_groups := key_groups(rows.sparkSession):
+        rows = rows.withColumn(_KEY_GROUP, F.pmod(F.xxhash64(*keys), F.lit(n_key_groups)))
+        piece_key, schema = [_KEY_GROUP, *piece_key], _BUNDLE_SCHEMA
     arrow_schema = to_arrow_schema(schema)
 
     def pieces(batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -113,17 +132,20 @@ def cut_into_pieces(
         batch = batch.sort_by(by, null_placement="at_start")
         if select:
             batch = batch.filter(select(batch, _first_rows(batch.select(piece_key))))
-        named = map(namedtuple("Row", names, rename=True)._make, batch_rows(batch.select(names)))
+        as_row = partial(tuple.__new__, namedtuple("Row", names, rename=True))
+        named = map(as_row, batch_rows(batch.select(names)))
         labelled = zip(batch_rows(batch.select(piece_key)), named)
-        condensed = [
+        condensed = (
             (*piece, pickle.dumps(condense(row for _, row in members)))
             for piece, members in groupby(labelled, itemgetter(0))
-        ]
+        )
+        if n_key_groups:
+            condensed = _bundled(condensed)
         return pa.record_batch(list(zip(*condensed)) or [[]] * len(schema), schema=arrow_schema)
 
     if slice_ms is None:
         unsliced = rows.withColumn(_SLICE, F.lit(0))
-        return unsliced.mapInArrow(lambda batches: map(pieces, filter(len, batches)), schema)
+        return unsliced.mapInArrow(lambda batches: map(pieces, _chunks(batches)), schema)
 
     def pieces_of_group(group: pa.Table) -> pa.Table:
         return pa.table(pieces(pa.concat_batches(group.to_batches())))
@@ -141,6 +163,11 @@ def fold_pieces(
     timers: Literal["EventTime", "ProcessingTime", "None"] = "EventTime",
 ) -> DataFrame:
     """Run ``step`` for each key that has new pieces or whose time has come, and return its rows."""
+    if _KEY_GROUP in pieces.columns:
+        arrays = StructType().add("rows", ArrayType(schema.toNullable()))
+        folder = _GroupFolder(_for_each_key(step, timers), arrays.names)
+        folded = pieces.groupBy(_KEY_GROUP).transformWithState(folder, arrays, "append", timers)
+        return folded.select(F.inline("rows"))
     by_key, folder = pieces.groupBy(*pieces.columns[:-2]), _Folder(step, schema.names)
     return by_key.transformWithState(folder, schema.toNullable(), "append", timers)
 
@@ -159,9 +186,66 @@ def _first_rows(ordered: pa.RecordBatch) -> np.ndarray:
     return is_first
 
 
+def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    held, n_bytes = [], 0
+    for batch in filter(len, batches):
+        held.append(batch)
+        n_bytes += batch.nbytes
+        if n_bytes >= _CHUNK_BYTES:
+            yield pa.concat_batches(held)
+            held, n_bytes = [], 0
+    if held:
+        yield pa.concat_batches(held)
+
+
+def _bundled(pieces: Iterator[tuple]) -> Iterator[tuple[int, bytes]]:
+    """Pack the key, slice and content of pieces, which begin with their group and come by group."""
+    for group, members in groupby(pieces, itemgetter(0)):
+        yield group, pickle.dumps([(piece[1:-2], piece[-2], piece[-1]) for piece in members])
+
+
+def _timer_time(wake_ms: int | None) -> int | None:
+    return None if wake_ms is None else min(max(wake_ms, EARLIEST_MS), LATEST_MS)
+
+
+def _for_each_key(step: Step, timers: str) -> Step:
+    """Turn a key's step into that of a group, which wakes when the first of its keys wants to.
+
+    Memories stay pickled, so an idle key costs only the copying of its bytes.
+    """
+
+    def group_step(group: tuple, saved: tuple | None, by_key: Iterator, clock: Clock) -> Outcome:
+        (memories, wake_times), rows = saved or ({}, {}), []
+
+        def run(key: tuple, pieces: Iterator) -> None:
+            memory = memories.pop(key, None)
+            wake_times.pop(key, None)
+            outcome = step(key, memory and pickle.loads(memory), pieces, clock)
+            if outcome.memory is not None:
+                memories[key] = pickle.dumps(outcome.memory)
+            if outcome.wake_ms is not None:
+                wake_times[key] = _timer_time(outcome.wake_ms)
+            rows.extend(outcome.rows)
+
+        for key, pieces in by_key:
+            run(key, pieces)
+        reached_ms = clock.now_ms if timers == "ProcessingTime" else clock.watermark_ms
+        for key in [key for key, wake_ms in wake_times.items() if wake_ms <= reached_ms]:
+            run(key, iter(()))
+
+        starts = range(0, len(rows), _ROWS_PER_ARRAY)
+        arrays = [(list(map(tuple, rows[start : start + _ROWS_PER_ARRAY])),) for start in starts]
+        kept = (memories, wake_times) if memories or wake_times else None
+        return Outcome(arrays, kept, min(wake_times.values(), default=None))
+
+    return group_step
+
+
 class _Folder(StatefulProcessor):
     """Keeps a step's memory as the key's value state, and its wake-up time as the key's timer."""
 
+    _NEVER_PARKED_BYTES = 0
+
     def __init__(self, step: Step, names: list[str]):
         self._step = step
         self._names = names
@@ -185,9 +269,7 @@ class _Folder(StatefulProcessor):
 
         saved, timer_ms = self._saved.get() or (None, None)
         outcome = self._step(tuple(key), saved and pickle.loads(saved), pieces, clock)
-        wake_ms = outcome.wake_ms
-        if wake_ms is not None:
-            wake_ms = min(max(wake_ms, EARLIEST_MS), LATEST_MS)
+        wake_ms = _timer_time(outcome.wake_ms)
         if timer_ms not in (None, wake_ms, fired_ms):
             self._handle.deleteTimer(timer_ms)
         if wake_ms not in (None, timer_ms):
@@ -200,15 +282,33 @@ class _Folder(StatefulProcessor):
         return (named(*row) for row in outcome.rows)
 
     def _in_order(self, pieces: Iterator[Row]) -> Iterator:
-        """Sort a key's pieces by time. What exceeds a fixed budget waits in the state store."""
-        held, n_bytes = [], 0
-        for number, piece in enumerate(pieces):
-            n_bytes += len(piece[_CONTENT])
-            fits = n_bytes <= _PIECE_BYTES_IN_MEMORY
+        for _, contents in self._by_key(((), piece[_SLICE], piece[_CONTENT]) for piece in pieces):
+            yield from contents
+
+    def _by_key(self, pieces: Iterator[tuple]) -> Iterator[tuple[tuple, Iterator]]:
+        """Sort each key's pieces by time. What exceeds a fixed budget waits in the state store."""
+        held, n_bytes = defaultdict(list), 0
+        for number, (key, slice_ms, content) in enumerate(pieces):
+            n_bytes += len(content)
+            fits = n_bytes <= _PIECE_BYTES_IN_MEMORY or len(content) <= self._NEVER_PARKED_BYTES
             if not fits:
-                self._parked.updateValue((number,), (piece[_CONTENT],))
-            held.append((piece[_SLICE], number, piece[_CONTENT] if fits else None))
-        for _, number, content in sorted(held):
-            yield pickle.loads(content or self._parked.getValue((number,))[0])
+                self._parked.updateValue((number,), (content,))
+            held[key].append((slice_ms, number, content if fits else None))
+        for key, places in held.items():
+            yield key, map(self._content, sorted(places))
         if n_bytes > _PIECE_BYTES_IN_MEMORY:
             self._parked.clear()
+
+    def _content(self, place: tuple) -> Any:
+        _, number, content = place
+        return pickle.loads(content or self._parked.getValue((number,))[0])
+
+
+class _GroupFolder(_Folder):
+    """Takes a group of keys as one key. Its step gets each key together with that key's pieces."""
+
+    # Parking so small a piece would save no more than its place in the order takes.
+    _NEVER_PARKED_BYTES = 200
+
+    def _in_order(self, bundles: Iterator[Row]) -> Iterator:
+        return self._by_key(piece for bundle in bundles for piece in pickle.loads(bundle[_CONTENT]))

@@ -11,10 +11,10 @@ from clickwake.functions.time import floor_to, shifted
 from clickwake.operators.event_time import (
     EVENT_TIME,
     count_equal_rows,
-    due_at,
     group_when_due,
     has_event_time,
 )
+from clickwake.streaming.ticks import steady_counts
 
 WINDOW_START = "window_start_ms"
 WINDOW_END = "window_end_ms"
@@ -104,27 +104,28 @@ def early_window_counts(
 
     A row counts toward every tick at or after its time. Rows are counted by their first tick, and
     only those counts are repeated for the later ones. A stream emits each tick as the watermark
-    passes it, without waiting for the window to close.
+    passes it, without waiting for the window to close, and repeats counts only after its state.
     """
     last = windows.size_ms - 1
     offset = F.col(time) - F.col(WINDOW_START)
     first_tick = F.least(offset + F.pmod(-offset, F.lit(tick_ms)), F.lit(last))
     placed = windows.assign(rows, time).withColumn("_first", first_tick)
-    timing = [EVENT_TIME] if has_event_time(rows) else []
-    firsts = due_at(placed, WINDOW_START).select(*keys, WINDOW_START, "_first", *timing)
+    firsts = placed.select(*keys, WINDOW_START, "_first")
+    is_timed = has_event_time(rows)
+    counts = steady_counts(firsts, keys, tick_ms, last) if is_timed else count_equal_rows(firsts)
     offsets = F.array_union(F.sequence("_first", F.lit(last), F.lit(tick_ms)), F.lit([last]))
     ticks = (
-        count_equal_rows(firsts)
-        .withColumn("_offset", F.explode(offsets))
+        counts.withColumn("_offset", F.explode(offsets))
         .withColumn("tick_ms", F.try_add(WINDOW_START, "_offset"))
         .where(F.col("tick_ms").isNotNull())
     )
-    return (
-        group_when_due(ticks, [*keys, WINDOW_START, "tick_ms"], "tick_ms")
-        .agg(F.sum("count").alias("view_count"))
-        .withColumn("is_final", F.col("tick_ms") == windows.last_ms())
-        .drop(EVENT_TIME)
-    )
+    tick = [*keys, WINDOW_START, "tick_ms"]
+    if is_timed:
+        passed = ticks.where(F.col("_offset") <= F.col("_until"))
+        totals = passed.select(*tick, F.col("count").alias("view_count"))
+    else:
+        totals = ticks.groupBy(*tick).agg(F.sum("count").alias("view_count"))
+    return totals.withColumn("is_final", F.col("tick_ms") == windows.last_ms())
 
 
 def _with_bounds(aggregated: DataFrame, windows: Windows, keys: Sequence[str]) -> DataFrame:

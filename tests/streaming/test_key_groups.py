@@ -3,6 +3,7 @@
 import pytest
 
 from clickwake.jobs.custom.folds import count_reloads, custom_reduce_stream
+from clickwake.jobs.traffic.streams import early_url_counts_stream, publish_early_url_counts
 from clickwake.session import changed_settings
 from clickwake.sources import tables
 from clickwake.streaming.job import StreamJob
@@ -51,3 +52,20 @@ def test_a_job_refuses_to_resume_with_another_number_of_groups(spark, live):
         refused = pytest.raises(RuntimeError, match=f"{KEY_GROUPS_SETTING}=2")
         with changed_settings(spark, {KEY_GROUPS_SETTING: other}), refused:
             job.run()
+
+
+def test_replayed_early_counts_keep_no_state_per_tick(replayed):
+    views = [("ann", key, ts_ms) for key in KEYS for ts_ms in (6_500, 7_500, 9_500)]
+    counts, writes = replayed(early_url_counts_stream, tables.PAGE_VIEWS, views, operators="")
+    ticks = [(7_000, 1, False), (8_000, 2, False), (9_000, 2, False), (9_999, 3, True)]
+    assert bag(counts) == bag((key, 0, *tick) for key in KEYS for tick in ticks)
+    assert 0 < writes < len(KEYS) / 2
+
+
+def test_a_late_view_counts_toward_later_ticks_and_closed_windows_are_released(spark, live):
+    job = live(publish_early_url_counts, tables.PAGE_VIEWS)
+    job.run([(1, 1, "ann", "/a", 7_500), (2, 2, "ann", None, 8_500)])
+    job.run([(3, 3, "ann", "/a", 1_000), (4, 4, "ann", "/b", 10_500)])
+    ticks = spark.read.parquet(job.output).select("url", "tick_ms", "view_count")
+    assert bag(ticks) == bag([("/a", 8_000, 1), ("/a", 9_000, 2), ("/a", 9_999, 2)])
+    assert job.remembered("ticks") == {"/b": {(10_000, 1_000): 1}}

@@ -2,7 +2,11 @@
 
 import pytest
 
-from clickwake.jobs.custom.folds import count_reloads, custom_reduce_stream
+from clickwake.jobs.custom.folds import (
+    count_reloads,
+    custom_reduce_stream,
+    custom_window_fold_stream,
+)
 from clickwake.jobs.traffic.streams import early_url_counts_stream, publish_early_url_counts
 from clickwake.session import changed_settings
 from clickwake.sources import tables
@@ -69,3 +73,11 @@ def test_a_late_view_counts_toward_later_ticks_and_closed_windows_are_released(s
     ticks = spark.read.parquet(job.output).select("url", "tick_ms", "view_count")
     assert bag(ticks) == bag([("/a", 8_000, 1), ("/a", 9_000, 2), ("/a", 9_999, 2)])
     assert job.remembered("ticks") == {"/b": {(10_000, 1_000): 1}}
+
+
+def test_replayed_accumulators_are_written_by_groups(replayed):
+    logins = [(user, key, "fail", ts_ms) for key in KEYS for user, ts_ms in (("ann", 1), ("bo", 2))]
+    tallies, writes = replayed(custom_window_fold_stream, tables.LOGIN_EVENTS, logins)
+    windows = [(start, start + 10_000, 2, 2, 2, None) for start in range(-8_000, 1, 2_000)]
+    assert bag(tallies) == bag((key, *window) for key in KEYS for window in windows)
+    assert 0 < writes < len(KEYS) / 2

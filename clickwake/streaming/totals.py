@@ -1,5 +1,6 @@
 """Reports on totals that never reset, on streams. The totals are in Spark's state store."""
 
+import struct
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -60,11 +61,12 @@ def stream_periodic_totals(
     counts as arrays, and takes one step per report, however many events there were.
     """
 
-    def as_array(counts: Iterator[tuple]) -> np.ndarray:
-        return np.array([row[-2:] for row in counts], np.int64)
+    def packed(counts: Iterator[tuple]) -> bytes:
+        # Most pieces have a row or two, and bytes pickle far smaller and faster than an array.
+        return b"".join([struct.pack("<qq", *row[-2:]) for row in counts])
 
     def step(key: tuple, saved: tuple | None, pieces: Iterator, clock: Clock) -> Outcome:
-        counts = np.concatenate([np.empty((0, 2), np.int64), *pieces])
+        counts = np.frombuffer(b"".join(pieces), "<i8").reshape(-1, 2)
         times, counts = counts[np.argsort(counts[:, 0])].T.copy()
         (total, report_ms), reports, counted = saved or (0, None), [], 0
         while report_ms is not None or counted < len(times):
@@ -79,6 +81,6 @@ def stream_periodic_totals(
         return Outcome(reports, (total, report_ms), report_ms)
 
     per_millisecond = in_time_order(events.select(*keys, time, EVENT_TIME))
-    pieces = cut_into_pieces(per_millisecond, keys, [], condense=as_array)
+    pieces = cut_into_pieces(per_millisecond, keys, [], condense=packed)
     schema = extended_schema(events, keys, "report_ms bigint, count bigint")
     return fold_pieces(pieces, step, schema)

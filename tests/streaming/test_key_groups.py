@@ -2,6 +2,7 @@
 
 import pytest
 
+from clickwake.jobs.activity.streams import periodic_user_totals_stream, report_user_totals
 from clickwake.jobs.custom.folds import (
     count_reloads,
     custom_reduce_stream,
@@ -9,6 +10,7 @@ from clickwake.jobs.custom.folds import (
 )
 from clickwake.jobs.traffic.streams import early_url_counts_stream, publish_early_url_counts
 from clickwake.session import changed_settings
+from clickwake.sinks.tables import AppendTable
 from clickwake.sources import tables
 from clickwake.streaming.job import StreamJob
 from clickwake.streaming.state import KEY_GROUPS_SETTING
@@ -81,3 +83,20 @@ def test_replayed_accumulators_are_written_by_groups(replayed):
     windows = [(start, start + 10_000, 2, 2, 2, None) for start in range(-8_000, 1, 2_000)]
     assert bag(tallies) == bag((key, *window) for key in KEYS for window in windows)
     assert 0 < writes < len(KEYS) / 2
+
+
+def test_replayed_totals_are_written_by_groups(replayed):
+    views = [(key, "/home", ts_ms) for key in KEYS for ts_ms in (1_000, 11_000, 11_001)]
+    totals, writes = replayed(periodic_user_totals_stream, tables.PAGE_VIEWS, views)
+    assert bag(totals) == bag((key, *each) for key in KEYS for each in ((11_000, 2), (21_001, 3)))
+    assert 0 < writes < len(KEYS) / 2
+
+
+def test_silent_users_of_one_group_are_each_reported_at_their_own_time(spark, live):
+    job = live(report_user_totals, tables.PAGE_VIEWS)
+    reports = AppendTable(spark, job.output)
+    with changed_settings(spark, {KEY_GROUPS_SETTING: "1"}):
+        job.run([(1, 1, "ann", "/", 1_000), (2, 2, "bo", "/", 5_000), (3, 3, "cy", "/", 12_000)])
+        assert bag(reports.read()) == bag([("ann", 11_000, 1)])
+        job.run([(4, 4, "cy", "/", 16_000)])
+        assert bag(reports.read()) == bag([("ann", 11_000, 1), ("bo", 15_000, 1)])

@@ -8,6 +8,7 @@ from clickwake.jobs.custom.folds import (
     custom_reduce_stream,
     custom_window_fold_stream,
 )
+from clickwake.jobs.custom.order_status import custom_clock_timer_stream
 from clickwake.jobs.traffic.streams import early_url_counts_stream, publish_early_url_counts
 from clickwake.session import changed_settings
 from clickwake.sinks.tables import AppendTable
@@ -100,3 +101,11 @@ def test_silent_users_of_one_group_are_each_reported_at_their_own_time(spark, li
         assert bag(reports.read()) == bag([("ann", 11_000, 1)])
         job.run([(4, 4, "cy", "/", 16_000)])
         assert bag(reports.read()) == bag([("ann", 11_000, 1), ("bo", 15_000, 1)])
+
+
+def test_replayed_wall_clock_timers_are_set_by_groups(replayed):
+    events = [("ann", key, *event) for key in KEYS for event in (("create", 1_000), ("pay", 5_000))]
+    status, writes = replayed(custom_clock_timer_stream, tables.ORDER_EVENTS, events)
+    assert bag(status.select("order_id", "event_type")) == bag((key, "pay") for key in KEYS)
+    assert status.where("fired_ms < set_ms + 10000").isEmpty()
+    assert 0 < writes < len(KEYS) / 2

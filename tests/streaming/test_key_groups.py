@@ -9,6 +9,7 @@ from clickwake.jobs.custom.folds import (
     custom_window_fold_stream,
 )
 from clickwake.jobs.custom.order_status import custom_clock_timer_stream
+from clickwake.jobs.logins.failures import login_failure_alerts_stream
 from clickwake.jobs.traffic.streams import early_url_counts_stream, publish_early_url_counts
 from clickwake.session import changed_settings
 from clickwake.sinks.tables import AppendTable
@@ -109,3 +110,11 @@ def test_replayed_wall_clock_timers_are_set_by_groups(replayed):
     assert bag(status.select("order_id", "event_type")) == bag((key, "pay") for key in KEYS)
     assert status.where("fired_ms < set_ms + 10000").isEmpty()
     assert 0 < writes < len(KEYS) / 2
+
+
+def test_replayed_partial_matches_are_written_by_groups(replayed):
+    logins = [(key, None, "fail", ts_ms) for key in KEYS for ts_ms in (1_000, 2_000, 3_000)]
+    alerts, writes = replayed(login_failure_alerts_stream, tables.LOGIN_EVENTS, logins)
+    spans = alerts.select("user_id", "first_ts_ms", "third_ts_ms")
+    assert bag(spans) == bag((key, 1_000, 3_000) for key in KEYS)
+    assert 0 < writes < len(KEYS) / 2

@@ -26,6 +26,7 @@ from clickwake.llm.frames import (
     never_broadcast,
     per_document,
     row_key,
+    small_batches,
     with_fields,
     with_findings,
 )
@@ -100,7 +101,8 @@ def _components(
     texts = docs.select(
         *row_key(id_col, text_col), F.col(id_col).alias("id"), utf8(text_col).alias("text")
     )
-    with temporary_tables(docs.sparkSession, "near-duplicates") as stored:
+    spark = docs.sparkSession
+    with temporary_tables(spark, "near-duplicates") as stored, small_batches(spark):
         summary = per_document(lambda: similarity.summary, _SUMMARY, "text")
         sketches = stored(with_fields(texts, summary).drop("text"))
         linkable = sketches.where("id is not null and n_shingles > 0")

@@ -9,20 +9,18 @@ only if the merges allow it after the piece before, which makes the best path th
 import math
 import re
 from array import array
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import lru_cache
 from typing import NamedTuple
 
 import ahocorasick
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from clickwake.llm.frames import per_document, slices, with_fields
+from clickwake.llm.frames import per_document, with_fields
 from clickwake.llm.merges import MergeRules
 
 _SPACE_MARK = "▁"
@@ -199,21 +197,19 @@ def decode_pieces(
 
     A null array gives null and an empty one an empty text. Control ids decode to nothing. Null ids,
     ids outside the vocabulary and byte pieces that are not valid UTF-8 decode to U+FFFD.
+
+    Decoding stays in the JVM. A task that also encodes would otherwise need two Python workers, and
+    as workers are reused in either role, each of them would come to hold an encoder.
     """
-    shared = rows.sparkSession.sparkContext.broadcast(vocabulary.surfaces)
-
-    @F.arrow_udf("binary")
-    def concatenate(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        invalid = len(shared.value)
-        surfaces = pa.array([*shared.value, "�".encode()], pa.binary())
-        for lists in slices(batches):
-            ids = lists.flatten().fill_null(invalid).to_numpy()
-            parts = surfaces.take(np.where((ids < 0) | (ids > invalid), invalid, ids))
-            offsets = pc.subtract(lists.offsets, lists.offsets[0])
-            by_row = pa.ListArray.from_arrays(offsets, parts, mask=lists.is_null())
-            yield pc.binary_join(by_row, b"")
-
-    text = F.make_valid_utf8(concatenate(ids_col).cast("string"))
+    in_hex = [surface.hex() for surface in (*vocabulary.surfaces, "�".encode())]
+    # Spark splits this once, while planning. A list would reach the JVM element by element.
+    surfaces = F.split(F.lit(",".join(in_hex)), ",")
+
+    def surface(piece_id: Column) -> Column:
+        return F.coalesce(F.get(surfaces, piece_id.try_cast("int")), F.lit(in_hex[-1]))
+
+    joined = F.unhex(F.array_join(F.transform(ids_col, surface), ""))
+    text = F.make_valid_utf8(joined.cast("string"))
     if vocabulary.adds_space:
         text = F.regexp_replace(text, r"\A ", "")
     return with_fields(rows, F.struct(text.alias(text_col)))

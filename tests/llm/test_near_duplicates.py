@@ -4,7 +4,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from clickwake.llm import near_duplicates
+from clickwake.llm import frames, near_duplicates
 from clickwake.llm.near_duplicates import group_near_duplicates, keep_one_per_group
 from clickwake.llm.similarity import Similarity
 from tests.llm import corpora
@@ -64,6 +64,20 @@ def test_a_mass_of_near_copies_or_template_pages_needs_no_block_pairs(spark, mon
     assert max(blocks) <= 48 and block_pairs == []
 
 
+def test_long_texts_reach_python_a_few_megabytes_at_a_time(spark, tmp_path, monkeypatch):
+    def checked(batches):
+        for batch in batches:
+            if batch.nbytes > 3 << 20:
+                raise MemoryError(f"a batch of {batch.nbytes} bytes")
+            yield batch
+
+    monkeypatch.setattr(frames, "slices", checked)
+    texts = spark.range(0, 100, 1, 1).selectExpr("id AS doc_id", "repeat('word ', 20000) AS text")
+    texts.write.parquet(str(tmp_path / "docs"))
+    kept = keep_one_per_group(spark.read.parquet(str(tmp_path / "docs")))
+    assert bag(kept) == bag([(0, "word " * 20_000)])
+
+
 def test_null_and_repeated_ids(spark):
     rows = [(None, "a"), (2, "a"), (2, "a"), (3, "a"), (3, "b"), (4, "b"), (5, None), (6, None)]
     docs = documents(spark, rows)

@@ -127,6 +127,11 @@ def test_round_trip_is_exact_and_needs_no_shuffle(spark, vocabulary):
     assert bag(decoded.where("doc_id < 2").select("n_tokens")) == bag([(None,), (0,)])
 
 
+def test_a_round_trip_needs_one_python_worker_per_task(spark, vocabulary):
+    decoded = decode_pieces(encode_pieces(documents(spark, ["one"]), vocabulary), vocabulary)
+    assert physical_plan(decoded).count("EvalPython") == 1
+
+
 def test_ids_from_elsewhere_are_decoded(spark, vocabulary, model):
     ids = [model.encode(text, add_bos=True, add_eos=True) for text in ODD_TEXTS]
     cases = [(each, model.decode(each)) for each in ids]

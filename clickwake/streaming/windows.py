@@ -1,5 +1,7 @@
 """A caller's own code over the windows of a stream."""
 
+import math
+import pickle
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import chain
@@ -9,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from clickwake.functions.time import MAX_MS
+from clickwake.functions.time import MAX_MS, MIN_MS
 from clickwake.operators.event_time import EVENT_TIME, group_when_due
 from clickwake.operators.user_code import Accumulator
 from clickwake.operators.windows import Windows
@@ -34,20 +36,34 @@ def accumulate_windows(
 
     Every task adds up its own rows, and Spark's state store keeps the merged accumulators of open
     windows, never rows. A row is not counted in a window that has closed.
+
+    Where windows overlap, a row is still added only once: to its pane, a stretch of time that no
+    window's bound cuts. Its ``window_start_ms`` is then the start of the pane. Each window merges
+    its own copy of the pane's accumulator.
     """
+    size_ms, slide_ms = windows.size_ms, windows.slide_ms
 
-    def add_up(rows: Iterator[tuple]) -> dict[int, Any]:
+    def add_up(rows: Iterator[tuple]) -> list[tuple[int, bytes]]:
         states = defaultdict(accumulator.create)
         for row in rows:
             states[row.window_start_ms] = accumulator.add(states[row.window_start_ms], row)
-        return dict(states)
+        return [(pane_ms, pickle.dumps(state)) for pane_ms, state in states.items()]
+
+    def by_window(panes: list[tuple[int, bytes]]) -> Iterator[tuple[int, Any]]:
+        for pane_ms, state in panes:
+            newest_ms = max(pane_ms - pane_ms % slide_ms, MIN_MS)
+            for start_ms in range(newest_ms, max(pane_ms - size_ms, MIN_MS - 1), -slide_ms):
+                yield start_ms, pickle.loads(state)
 
     def close(key: tuple, start_ms: int, end_ms: int, state: Any, watermark_ms: int | None):
         return on_close(key, start_ms, end_ms, accumulator.result(state), watermark_ms)
 
-    pieces = cut_into_pieces(windows.assign(events, time), keys, [], condense=add_up)
+    in_panes = Windows.tumbling(math.gcd(size_ms, slide_ms)).assign(events, time)
+    pieces = cut_into_pieces(in_panes, keys, [], condense=add_up)
     output = StructType.fromDDL(schema)
-    return merge_until_closed(pieces, windows, accumulator.merge, close, output, skip_late=True)
+    return merge_until_closed(
+        pieces, windows, accumulator.merge, close, output, skip_late=True, by_window=by_window
+    )
 
 
 def merge_until_closed(
@@ -57,24 +73,24 @@ def merge_until_closed(
     on_close: WindowCloser,
     schema: StructType,
     skip_late: bool,
+    by_window: Callable[[Any], Iterable[tuple[int, Any]]] = dict.items,
 ) -> DataFrame:
     """Merge pieces that map window starts to partial results, and emit each window as it closes.
 
     Pieces that were held back by the watermark arrive in time although they are behind it, so only
-    the others should ``skip_late``.
+    the others should ``skip_late``. ``by_window`` lists a piece's starts and partial results.
     """
     size_ms = windows.size_ms
 
-    def step(key: tuple, saved: dict | None, partials: Iterator[dict], clock: Clock) -> Outcome:
-        def is_closed(start_ms: int) -> bool:
-            return min(start_ms + size_ms - 1, MAX_MS) <= clock.watermark_ms
+    def step(key: tuple, saved: dict | None, partials: Iterator, clock: Clock) -> Outcome:
+        watermark_ms = None if clock.watermark_ms == MAX_MS else clock.watermark_ms
+        last_closed = MAX_MS if watermark_ms is None else watermark_ms - size_ms + 1
 
         merged, rows = saved or {}, []
-        for start, partial in chain.from_iterable(map(dict.items, partials)):
-            if not (skip_late and is_closed(start)):
+        for start, partial in chain.from_iterable(map(by_window, partials)):
+            if not (skip_late and start <= last_closed):
                 merged[start] = merge(merged[start], partial) if start in merged else partial
-        watermark_ms = None if clock.watermark_ms == MAX_MS else clock.watermark_ms
-        for start in sorted(filter(is_closed, merged)):
+        for start in sorted([start for start in merged if start <= last_closed]):
             end = min(start + size_ms, MAX_MS)
             rows += on_close(key, start, end, merged.pop(start), watermark_ms)
         return Outcome(rows, merged, min(merged) + size_ms - 1) if merged else Outcome(rows, None)

@@ -1,9 +1,9 @@
 """Order-dependent table operators on streams.
 
-Each micro-batch goes through the same segmented operator as stored history does, so its rows stay
-in the JVM and a hot key is spread over all tasks. The operator also gets the few rows that its keys
-left open before: a partial match, an unpaid order, a waiting payment. Those are kept in Spark's
-state store, with a timer for the moment at which they stop waiting.
+Each micro-batch goes through the same segmented operator as stored history does, so the work is
+done in the JVM and a hot key is spread over all tasks. The operator also gets the few rows that its
+keys left open before: a partial match, an unpaid order, a waiting payment. Those are kept in
+Spark's state store, with a timer for the moment at which they stop waiting.
 """
 
 from collections import namedtuple
@@ -21,6 +21,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from clickwake.functions.columns import holds
 from clickwake.functions.rows import extended_schema
 from clickwake.functions.time import MAX_MS
+from clickwake.operators.event_time import has_event_time
 from clickwake.operators.routing import merge_sides, split_sides
 from clickwake.streaming.outputs import MicroBatch, each_batch
 from clickwake.streaming.state import (
@@ -28,8 +29,10 @@ from clickwake.streaming.state import (
     Outcome,
     Selector,
     cut_into_pieces,
+    fold_beside_rows,
     fold_pieces,
     in_time_order,
+    key_groups,
     last_marked,
 )
 
@@ -85,10 +88,7 @@ def in_order(
     others: Sequence[DataFrame] = (),
 ) -> DataStreamWriter:
     """Give ``step`` consecutive stretches of a stream, by event time or else by arrival."""
-    ordered = in_time_order(stream)
-    carried = _carried(ordered, keys, order, open_rows)
-    main = ordered.withColumn(_EXPIRED, F.lit(False)).unionByName(carried)
-    streams = dict(enumerate([main, *others]))
+    streams = dict(enumerate([_with_carried(stream, keys, order, open_rows), *others]))
 
     def advance(batch: MicroBatch) -> None:
         rows, *beside = split_sides(batch.cached(batch.rows), streams, _STREAM_NO)
@@ -99,10 +99,11 @@ def in_order(
     return each_batch(merge_sides(streams, _STREAM_NO), advance)
 
 
-def _carried(
-    ordered: DataFrame, keys: Sequence[str], order: Sequence[str], open_rows: OpenRows
+def _with_carried(
+    stream: DataFrame, keys: Sequence[str], order: Sequence[str], open_rows: OpenRows
 ) -> DataFrame:
-    """Stream the rows that the keys of each micro-batch had open, and the rows that expire."""
+    """Put a stream in order, adding the rows that its keys had open and the rows that expire."""
+    ordered = in_time_order(stream)
     marked = ordered.withColumns({name: holds(test) for name, test in open_rows.marks.items()})
     among, wait_ms = open_rows.among, open_rows.wait_ms
     named = namedtuple("Row", marked.columns, rename=True)
@@ -120,7 +121,15 @@ def _carried(
             wake_ms = waiting[0][time] + wait_ms if waiting else None
         return Outcome(emitted, list(map(tuple, waiting)) or None, wake_ms)
 
-    pieces = cut_into_pieces(marked, keys, order, open_rows.slice_ms, open_rows.select)
+    # Each side of a fork holds every row back in a state store of its own. Key groups need no fork.
+    pass_rows = has_event_time(stream) and key_groups(stream.sparkSession) > 0
+    pieces = cut_into_pieces(
+        marked, keys, order, open_rows.slice_ms, open_rows.select, pass_rows=pass_rows
+    )
     schema = extended_schema(marked, marked.columns, f"{_EXPIRED} boolean")
     timers = "None" if wait_ms is None else "EventTime"
-    return fold_pieces(pieces, carry, schema, timers).drop(*open_rows.marks)
+    if pass_rows:
+        rows = fold_beside_rows(pieces, carry, schema, timers).drop(*open_rows.marks)
+        return rows.withColumn(_EXPIRED, holds(F.col(_EXPIRED)))
+    carried = fold_pieces(pieces, carry, schema, timers).drop(*open_rows.marks)
+    return ordered.withColumn(_EXPIRED, F.lit(False)).unionByName(carried)

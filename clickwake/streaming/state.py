@@ -11,11 +11,12 @@ most keys, as in a replay, ``KEY_GROUPS_SETTING`` lets a group of keys share tho
 
 import math
 import pickle
+import zlib
 from collections import defaultdict, namedtuple
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import groupby
+from itertools import chain, groupby
 from operator import itemgetter
 from typing import Any, Literal
 
@@ -46,6 +47,7 @@ _KEY_GROUP, _SLICE, _CONTENT = "_key_group", "slice_ms", "content"
 _GROUPS_PER_TASK = 8
 _CHUNK_BYTES = 8 << 20
 _ROWS_PER_ARRAY = 1_000
+_ROWS_PER_PARCEL = 10_000
 _PIECE_BYTES_IN_MEMORY = 32 << 20
 
 _SAVED_SCHEMA = StructType().add("memory", "binary").add("timer_ms", "long")
@@ -111,13 +113,15 @@ def cut_into_pieces(
     slice_ms: int | None = None,
     select: Selector | None = None,
     condense: Callable[[Iterator[tuple]], Any] = plain_rows,
+    pass_rows: bool = False,
 ) -> DataFrame:
     """Condense each key's rows of a micro-batch, in parallel pieces, for :func:`fold_pieces`.
 
     With ``slice_ms`` a piece has all of the key's rows in one slice of the time ``order[0]``.
     Without it a piece has whichever of them are in a few MB of a task's rows, with no shuffle.
     ``condense`` gets the rows that ``select`` left, as named tuples in order, and returns a value
-    that can be pickled. With key groups, a row of the result bundles many pieces of one group.
+    that can be pickled. With key groups, a row of the result bundles many pieces of one group, and
+    ``pass_rows`` adds the input itself in parcels, for :func:`fold_beside_rows`.
     """
     rows = stream.drop(EVENT_TIME)
     names, piece_key = rows.columns, [*keys, _SLICE]
@@ -128,6 +132,7 @@ def cut_into_pieces(
     arrow_schema = to_arrow_schema(schema)
 
     def pieces(batch: pa.RecordBatch) -> pa.RecordBatch:
+        parcels = _parcels(batch.select(names)) if pass_rows else ()
         by = [(name, "ascending") for name in (*piece_key, *order)]
         batch = batch.sort_by(by, null_placement="at_start")
         if select:
@@ -140,7 +145,7 @@ def cut_into_pieces(
             for piece, members in groupby(labelled, itemgetter(0))
         )
         if n_key_groups:
-            condensed = _bundled(condensed)
+            condensed = chain(_bundled(condensed), parcels)
         return pa.record_batch(list(zip(*condensed)) or [[]] * len(schema), schema=arrow_schema)
 
     if slice_ms is None:
@@ -172,6 +177,31 @@ def fold_pieces(
     return by_key.transformWithState(folder, schema.toNullable(), "append", timers)
 
 
+def fold_beside_rows(
+    pieces: DataFrame, step: Step, schema: StructType, timers: Literal["EventTime", "None"]
+) -> DataFrame:
+    """Like :func:`fold_pieces` with key groups, but also return the rows that were passed along.
+
+    Those fill the leading columns of ``schema``, and have nulls in the rest. A stream that forked
+    to use its rows twice would instead repeat all steps before the fork, with their state.
+    """
+    schema = schema.toNullable()
+    arrow_schema = to_arrow_schema(schema)
+
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.record_batch(batch["rows"].flatten().flatten(), schema=arrow_schema)
+            for parcel in batch[_CONTENT].drop_null().to_pylist():
+                rows = pa.ipc.open_stream(parcel).read_next_batch()
+                rest = map(partial(pa.nulls, len(rows)), arrow_schema.types[rows.num_columns :])
+                yield pa.record_batch([*rows.columns, *rest], schema=arrow_schema)
+
+    packed = StructType().add("rows", ArrayType(schema)).add(_CONTENT, "binary")
+    folder = _PassingFolder(_for_each_key(step, timers), ["rows"])
+    folded = pieces.groupBy(_KEY_GROUP).transformWithState(folder, packed, "append", timers)
+    return folded.mapInArrow(unpack, schema)
+
+
 def last_marked(marks: np.ndarray, is_first: np.ndarray) -> np.ndarray:
     """Give each row the number of its piece's last marked row, or of its first if none is."""
     numbers = np.where(marks | is_first, np.arange(len(marks)), 0)
@@ -204,6 +234,16 @@ def _bundled(pieces: Iterator[tuple]) -> Iterator[tuple[int, bytes]]:
         yield group, pickle.dumps([(piece[1:-2], piece[-2], piece[-1]) for piece in members])
 
 
+def _parcels(rows: pa.RecordBatch) -> Iterator[tuple[int, bytes]]:
+    """Pack rows under negative group numbers, which spread over the tasks whatever the keys are."""
+    for start in range(0, len(rows), _ROWS_PER_PARCEL):
+        sink = pa.BufferOutputStream()
+        with pa.ipc.new_stream(sink, rows.schema) as writer:
+            writer.write_batch(rows.slice(start, _ROWS_PER_PARCEL))
+        content = sink.getvalue().to_pybytes()
+        yield -1 - zlib.crc32(content), content
+
+
 def _timer_time(wake_ms: int | None) -> int | None:
     return None if wake_ms is None else min(max(wake_ms, EARLIEST_MS), LATEST_MS)
 
@@ -312,3 +352,16 @@ class _GroupFolder(_Folder):
 
     def _in_order(self, bundles: Iterator[Row]) -> Iterator:
         return self._by_key(piece for bundle in bundles for piece in pickle.loads(bundle[_CONTENT]))
+
+
+class _PassingFolder(_GroupFolder):
+    """Hands parcels on without touching the state, in a column beside the step's rows."""
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
+        if key[0] < 0:
+            return (Row(rows=[], content=parcel[_CONTENT]) for parcel in rows)
+        return super().handleInputRows(key, rows, timerValues)
+
+    def _run(self, key, pieces: Iterator, times, fired_ms: int | None) -> Iterator[Row]:
+        arrays = super()._run(key, pieces, times, fired_ms)
+        return (Row(rows=array.rows, content=None) for array in arrays)

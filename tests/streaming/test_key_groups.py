@@ -118,3 +118,13 @@ def test_replayed_partial_matches_are_written_by_groups(replayed):
     spans = alerts.select("user_id", "first_ts_ms", "third_ts_ms")
     assert bag(spans) == bag((key, 1_000, 3_000) for key in KEYS)
     assert 0 < writes < len(KEYS) / 2
+
+
+def test_replayed_attempts_wait_for_their_turn_in_one_store(replayed):
+    logins = [("ann", None, "fail", ts_ms) for ts_ms in range(1_000, 1_300)]
+    alerts, writes = replayed(
+        login_failure_alerts_stream, tables.LOGIN_EVENTS, logins, operators="stateStoreSave"
+    )
+    spans = alerts.select("first_ts_ms", "third_ts_ms")
+    assert bag(spans) == bag((ts_ms, ts_ms + 2) for ts_ms in range(1_000, 1_298))
+    assert writes == 2 * len(logins), "one write holds an attempt, and one releases it"

@@ -94,11 +94,11 @@ def count_reloads(
     job = StreamJob(spark, state, options)
     timed = job.with_event_time(job.read(PAGE_VIEWS, views), disorder_ms)
     one_view = F.expr("struct(url AS first_url, url AS last_url, 1L AS views, 0L AS reloads)")
-    records = timed.where(present("user_id", "url")).select(
-        "user_id", "ts_ms", "view_id", one_view.alias("record"), EVENT_TIME
+    events = timed.where(present("user_id", "url")).select(
+        "user_id", "ts_ms", "view_id", "url", EVENT_TIME
     )
-    windows = Windows.tumbling(window_ms)
-    closed = reduce_windows(records, ["user_id"], ["ts_ms", "view_id"], windows, join_stretches)
+    windows, order = Windows.tumbling(window_ms), ["ts_ms", "view_id"]
+    closed = reduce_windows(events, ["user_id"], order, windows, join_stretches, record=one_view)
     counts = reduce_running(closed, ["user_id"], [WINDOW_START], join_stretches).select(
         "user_id",
         WINDOW_START,

@@ -11,6 +11,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame
 
+from clickwake.functions.columns import ColumnOrName, as_column
 from clickwake.operators.windows import WINDOW_START, Windows
 from clickwake.streaming.state import (
     COPIES,
@@ -18,6 +19,7 @@ from clickwake.streaming.state import (
     Outcome,
     cut_into_pieces,
     fold_pieces,
+    gather_slices,
     in_time_order,
     slice_length,
 )
@@ -25,11 +27,24 @@ from clickwake.streaming.windows import merge_until_closed
 
 Combine = Callable[[Any, Any], Any]
 
+# A running reduce condenses nothing, and its key's task holds all the records in any case. Short
+# pieces would only repeat the key, the time and the field names for each record.
+_SLICES_PER_RUNNING_PIECE = 1_000
+
 
 def reduce_windows(
-    events: DataFrame, keys: Sequence[str], order: Sequence[str], windows: Windows, combine: Combine
+    events: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    windows: Windows,
+    combine: Combine,
+    record: ColumnOrName = "record",
 ) -> DataFrame:
-    """Stream the keys, ``window_start_ms`` and reduced ``record`` of each window as it closes."""
+    """Stream the keys, ``window_start_ms`` and reduced ``record`` of each window as it closes.
+
+    If a record is wider than the columns that it is made from, pass its expression as ``record``.
+    It is then computed only after the events have been held back and shuffled.
+    """
 
     def reduce_piece(rows: Iterator[tuple]) -> dict[int, Any]:
         reduced = {}
@@ -42,8 +57,11 @@ def reduce_windows(
     def close(key: tuple, start_ms: int, end_ms: int, record: Any, watermark_ms: int | None):
         return [(*key, start_ms, record)]
 
-    placed = windows.assign(in_time_order(events), order[0])
     slice_ms = slice_length(events.sparkSession)
+    gathered = gather_slices(in_time_order(events), keys, order[0], slice_ms)
+    needed = dict.fromkeys([*keys, *order, "record", COPIES])
+    records = gathered.withColumn("record", as_column(record)).select(*needed)
+    placed = windows.assign(records, order[0])
     pieces = cut_into_pieces(placed, keys, order, slice_ms, condense=reduce_piece)
     schema = placed.select(*keys, WINDOW_START, "record").schema
     return merge_until_closed(pieces, windows, combine, close, schema, skip_late=False)
@@ -69,5 +87,7 @@ def reduce_running(
                 rows.append((*row[:width], *saved))
         return Outcome(rows, saved)
 
-    pieces = cut_into_pieces(ordered, keys, order, slice_length(records.sparkSession))
+    slice_ms = _SLICES_PER_RUNNING_PIECE * slice_length(records.sparkSession)
+    gathered = gather_slices(ordered, keys, order[0], slice_ms)
+    pieces = cut_into_pieces(gathered, keys, order, slice_ms)
     return fold_pieces(pieces, step, shown.withColumn("running", shown["record"]).schema, "None")

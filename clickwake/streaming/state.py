@@ -23,7 +23,7 @@ from typing import Any, Literal
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
@@ -101,6 +101,11 @@ def in_time_order(stream: DataFrame) -> DataFrame:
     return stream.groupBy(*stream.columns).agg(F.count("*").alias(COPIES)).drop(EVENT_TIME)
 
 
+def gather_slices(stream: DataFrame, keys: Sequence[str], time: str, slice_ms: int) -> DataFrame:
+    """Do the shuffle of :func:`cut_into_pieces` early, so that it carries nothing derived later."""
+    return stream.repartition(_slice_group(stream.sparkSession, keys, time, slice_ms))
+
+
 def plain_rows(rows: Iterator[tuple]) -> list[tuple]:
     """Keep all rows of a piece, without their field names."""
     return list(map(tuple, rows))
@@ -155,9 +160,8 @@ def cut_into_pieces(
     def pieces_of_group(group: pa.Table) -> pa.Table:
         return pa.table(pieces(pa.concat_batches(group.to_batches())))
 
-    n_groups = _GROUPS_PER_TASK * shuffle_width(rows.sparkSession)
     sliced = rows.withColumn(_SLICE, floor_to(order[0], slice_ms))
-    groups = sliced.groupBy(F.pmod(F.xxhash64(*piece_key), F.lit(n_groups)))
+    groups = sliced.groupBy(_slice_group(rows.sparkSession, keys, order[0], slice_ms))
     return groups.applyInArrow(pieces_of_group, schema)
 
 
@@ -208,6 +212,11 @@ def last_marked(marks: np.ndarray, is_first: np.ndarray) -> np.ndarray:
     return np.maximum.reduceat(numbers, np.flatnonzero(is_first))[np.cumsum(is_first) - 1]
 
 
+def _slice_group(spark: SparkSession, keys: Sequence[str], time: str, slice_ms: int) -> Column:
+    n_groups = _GROUPS_PER_TASK * shuffle_width(spark)
+    return F.pmod(F.xxhash64(*keys, floor_to(time, slice_ms)), F.lit(n_groups))
+
+
 def _first_rows(ordered: pa.RecordBatch) -> np.ndarray:
     is_first = np.zeros(len(ordered), bool)
     for column in ordered.columns:

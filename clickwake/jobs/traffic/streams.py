@@ -31,6 +31,7 @@ from clickwake.sources.tables import PAGE_VIEWS
 from clickwake.streaming.job import RunOptions, StreamJob
 from clickwake.streaming.outputs import MicroBatch, appended, each_batch
 from clickwake.streaming.replay import replay
+from clickwake.streaming.state import key_groups
 
 
 def timed_views(job: StreamJob, views: str, key: str, disorder_ms: int) -> DataFrame:
@@ -116,7 +117,9 @@ def track_views_per_visitor(
 ) -> None:
     """Append views, distinct visitors and their ratio per window, as a measure of engagement."""
     job = StreamJob(spark, state, options)
-    ratios = window_visitors(timed_views(job, views, "user_id", disorder_ms), windows)
+    stream = timed_views(job, views, "user_id", disorder_ms)
+    n_shares = job.first_width() if key_groups(spark) else 0
+    ratios = window_visitors(stream, windows, n_shares=n_shares)
     job.run({"ratios": appended(ratios, output)})
 
 

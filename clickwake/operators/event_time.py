@@ -7,11 +7,13 @@ nothing, so the same operator serves tables and streams.
 """
 
 from collections.abc import Iterator, Sequence
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from clickwake.functions.columns import ColumnOrName, as_column
 from clickwake.functions.rows import extended_schema
@@ -24,6 +26,8 @@ EARLIEST_MS = 1
 LATEST_MS = 221_845_392_000_000  # 9000-01-01
 END_OF_TIME_MS = 253_402_214_400_000  # 9999-12-31
 
+_BATCHES_PER_LISTING = 10
+
 
 def _instant(time: ColumnOrName) -> Column:
     bounded = F.least(F.greatest(as_column(time), F.lit(EARLIEST_MS)), F.lit(LATEST_MS))
@@ -97,6 +101,24 @@ def count_equal_rows(rows: DataFrame) -> DataFrame:
     return rows.mapInArrow(merge, extended_schema(rows, names, "count bigint"))
 
 
+def list_distinct(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Merge rows with equal keys into one with their ``count`` and their distinct ``values``.
+
+    Like :func:`count_equal_rows` on a stream, this merges only within a few Arrow batches and holds
+    no row back. The aggregate that follows must expect a key, and a value of it, more than once.
+    """
+    values = ArrayType(rows.schema[value].dataType)
+    schema = extended_schema(rows, keys, "count bigint").add("values", values)
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        while held := list(islice(batches, _BATCHES_PER_LISTING)):
+            groups = pa.Table.from_batches(held).group_by(keys, use_threads=False)
+            lists = groups.aggregate([([], "count_all"), (value, "distinct")])
+            yield from lists.rename_columns(schema.names).to_batches()
+
+    return rows.select(*keys, value).mapInArrow(merge, schema)
+
+
 def drop_copies(rows: DataFrame, identity: list[str]) -> DataFrame:
     """Keep one of each set of rows that are equal in all columns, told apart by ``identity``.
 

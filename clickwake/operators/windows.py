@@ -1,24 +1,34 @@
 """Aggregates over time windows, for tables and for streams with event time."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, LongType, StringType
 
 from clickwake.functions.columns import whole_quotient
 from clickwake.functions.time import floor_to, shifted
 from clickwake.operators.event_time import (
     EVENT_TIME,
     count_equal_rows,
+    due_at,
     group_when_due,
     has_event_time,
+    list_distinct,
 )
 from clickwake.streaming.ticks import steady_counts
 
 WINDOW_START = "window_start_ms"
 WINDOW_END = "window_end_ms"
 
+# A window lists a visitor once per pane, so with many panes a row per visitor is the smaller state.
+_MAX_LISTED_PANES = 8
+
+# The types of visitor id that Arrow tells apart exactly as Spark does.
+_LISTED_TYPES = (StringType(), LongType(), IntegerType())
+
 
 @dataclass(frozen=True)
 class Windows:
@@ -36,6 +46,11 @@ class Windows:
         """Windows that do not overlap."""
         return cls(size_ms, size_ms)
 
+    @property
+    def pane_ms(self) -> int:
+        """The length of a pane: a stretch of time that no window's bound cuts."""
+        return math.gcd(self.size_ms, self.slide_ms)
+
     def assign(self, rows: DataFrame, time: str = "ts_ms") -> DataFrame:
         """Return each row once per window that holds its time, with ``WINDOW_START``."""
         rows = rows.where(F.col(time).isNotNull())
@@ -79,16 +94,29 @@ def window_counts(
 
 
 def window_visitors(
-    rows: DataFrame, windows: Windows, visitor: str = "user_id", time: str = "ts_ms"
+    rows: DataFrame,
+    windows: Windows,
+    visitor: str = "user_id",
+    time: str = "ts_ms",
+    n_shares: int = 0,
 ) -> DataFrame:
     """Count views and exact distinct visitors per window, with their whole and true ratio.
 
     Grouping by visitor first spreads a window over all tasks and never builds a set of users.
+    Overlapping windows multiply those groups. Given ``n_shares``, a stream spreads such a window
+    by that many shares of its visitors instead, and saves each share as one value. This suits
+    large micro-batches. The number must stay the same for as long as the state does.
     """
-    placed = windows.assign(rows.where(F.col(visitor).isNotNull()), time)
-    per_visitor = group_when_due(placed, [WINDOW_START, visitor], windows.last_ms()).count()
-    per_window = group_when_due(per_visitor, [WINDOW_START], windows.last_ms()).agg(
-        F.sum("count").alias("view_count"), F.count("*").alias("visitor_count")
+    known = rows.where(F.col(visitor).isNotNull())
+    if n_shares and _suits_shares(known, windows, visitor):
+        parts = _count_by_share(known, windows, visitor, time, n_shares)
+        visitor_count = F.sum("visitors")
+    else:
+        placed = windows.assign(known, time)
+        parts = group_when_due(placed, [WINDOW_START, visitor], windows.last_ms()).count()
+        visitor_count = F.count("*")
+    per_window = group_when_due(parts, [WINDOW_START], windows.last_ms()).agg(
+        F.sum("count").alias("view_count"), visitor_count.alias("visitor_count")
     )
     ratios = {
         "whole_ratio": whole_quotient("view_count", "visitor_count"),
@@ -128,6 +156,36 @@ def early_window_counts(
     return totals.withColumn("is_final", F.col("tick_ms") == windows.last_ms())
 
 
+def _suits_shares(rows: DataFrame, windows: Windows, visitor: str) -> bool:
+    return (
+        has_event_time(rows)
+        and 1 < windows.size_ms // windows.pane_ms <= _MAX_LISTED_PANES
+        and rows.select(visitor).schema[0].dataType in _LISTED_TYPES
+    )
+
+
+def _count_by_share(
+    rows: DataFrame, windows: Windows, visitor: str, time: str, n_shares: int
+) -> DataFrame:
+    """Count the rows and the distinct ``visitors`` in each share of a window.
+
+    A visitor always falls into the same share, so the shares add up exactly. Rows are merged by
+    pane first, and only the merged rows are repeated for each window.
+    """
+    in_panes = rows.select(
+        floor_to(time, windows.pane_ms).alias("pane"),
+        F.pmod(F.xxhash64(visitor), F.lit(n_shares)).alias("share"),
+        F.col(visitor).alias("visitor"),
+        EVENT_TIME,
+    )
+    lists = list_distinct(due_at(in_panes, "pane"), ["pane", "share", EVENT_TIME], "visitor")
+    placed = windows.assign(lists, "pane")
+    visitors = F.size(F.array_distinct(F.flatten(F.collect_list("values"))))
+    return group_when_due(placed, [WINDOW_START, "share"], windows.last_ms()).agg(
+        F.sum("count").alias("count"), visitors.alias("visitors")
+    )
+
+
 def _with_bounds(aggregated: DataFrame, windows: Windows, keys: Sequence[str]) -> DataFrame:
     values = [name for name in aggregated.columns if name not in (*keys, WINDOW_START, EVENT_TIME)]
     return aggregated.select(*keys, WINDOW_START, windows.end_ms().alias(WINDOW_END), *values)

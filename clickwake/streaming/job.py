@@ -67,6 +67,13 @@ class StreamJob:
         """Return the place for something that the job keeps between runs."""
         return f"{self._state}/{name}"
 
+    def first_width(self) -> int:
+        """Return the shuffle width of the first run, for state that is laid out by it."""
+        record = self.state_path("width")
+        if not exists(self.spark, record):
+            create_text(self.spark, record, str(shuffle_width(self.spark)))
+        return int(read_text(self.spark, record))
+
     def read(self, feed: Feed, folder: str, throttled: bool = True) -> DataFrame:
         """Stream the Parquet files that arrive in a folder."""
         self._input_folders.append(folder)

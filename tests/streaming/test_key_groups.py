@@ -2,6 +2,7 @@
 
 import pytest
 
+from clickwake.functions.time import MAX_MS, MIN_MS
 from clickwake.jobs.activity.streams import periodic_user_totals_stream, report_user_totals
 from clickwake.jobs.custom.folds import (
     count_reloads,
@@ -10,13 +11,20 @@ from clickwake.jobs.custom.folds import (
 )
 from clickwake.jobs.custom.order_status import custom_clock_timer_stream
 from clickwake.jobs.logins.failures import login_failure_alerts_stream
-from clickwake.jobs.traffic.streams import early_url_counts_stream, publish_early_url_counts
+from clickwake.jobs.traffic.streams import (
+    early_url_counts_stream,
+    publish_early_url_counts,
+    track_views_per_visitor,
+    views_per_visitor_stream,
+)
+from clickwake.operators.windows import Windows, window_visitors
 from clickwake.session import changed_settings
 from clickwake.sinks.tables import AppendTable
 from clickwake.sources import tables
 from clickwake.streaming.job import StreamJob
 from clickwake.streaming.state import KEY_GROUPS_SETTING
-from tests.support import bag, write_feed
+from tests.awkward_feeds import USERS
+from tests.support import bag, frame, write_feed
 
 KEYS = [f"key-{number}" for number in range(2_000)]
 
@@ -79,6 +87,41 @@ def test_a_late_view_counts_toward_later_ticks_and_closed_windows_are_released(s
     assert job.remembered("ticks") == {"/b": {(10_000, 1_000): 1}}
 
 
+def test_replayed_visitors_of_overlapping_windows_are_written_by_shares(replayed):
+    views = [(key, "/home", ts_ms) for key in KEYS for ts_ms in (1_000, 1_500, 3_000)]
+    ratios, writes = replayed(views_per_visitor_stream, tables.PAGE_VIEWS, views, operators="")
+    each = {start: 3 for start in range(-6_000, 1, 2_000)} | {-8_000: 2, 2_000: 1}
+    assert bag(ratios) == bag(
+        (start, start + 10_000, n * len(KEYS), len(KEYS), n, float(n)) for start, n in each.items()
+    )
+    assert 0 < writes < len(KEYS) / 2
+
+
+def test_shares_count_odd_views_as_a_table_does_even_if_resumed_wider(spark, live):
+    windows = Windows(15, 6)
+    times = [None, *range(-20, 20), *range(MIN_MS, MIN_MS + 20), *range(MAX_MS - 20, MAX_MS + 1)]
+    views = [(1, 1, user, None, ms) for n, ms in enumerate(times) for user in USERS[n % 7 :: 7]]
+    job = live(track_views_per_visitor, tables.PAGE_VIEWS, windows=windows)
+    with changed_settings(spark, {KEY_GROUPS_SETTING: "2"}):
+        job.run(views[:80])
+        with changed_settings(spark, {"spark.sql.shuffle.partitions": "5"}):
+            job.run(views, drain=True)
+    stored = window_visitors(frame(spark, tables.PAGE_VIEWS.schema, views[:80] + views), windows)
+    assert bag(spark.read.parquet(job.output)) == bag(stored)
+
+
+def test_shares_take_a_late_view_into_open_windows_and_release_closed_ones(spark, live):
+    job = live(track_views_per_visitor, tables.PAGE_VIEWS, windows=Windows(4_000, 2_000))
+    with changed_settings(spark, {KEY_GROUPS_SETTING: "1"}):
+        job.run([(1, 1, "ann", "/", 3_000), (2, 2, None, "/", 4_000)])
+        job.run([(3, 3, "ann", "/", 3_000), (4, 4, "bo", "/", 2_000), (5, 5, "cy", "/", 6_000)])
+    closed = [(0, 4_000, 1, 1, 1, 1.0), (2_000, 6_000, 3, 2, 1, 1.5)]
+    assert bag(spark.read.parquet(job.output)) == bag(closed)
+    read = spark.read.format("statestore").option("operatorId", 1)
+    still_open = read.load(f"{job.state}/checkpoints/ratios").select("key.window_start_ms")
+    assert bag(still_open) == bag([(4_000,), (6_000,)])
+
+
 def test_replayed_accumulators_are_written_by_groups(replayed):
     logins = [(user, key, "fail", ts_ms) for key in KEYS for user, ts_ms in (("ann", 1), ("bo", 2))]
     tallies, writes = replayed(custom_window_fold_stream, tables.LOGIN_EVENTS, logins)

periodic_user_totals_stream: hold views back by the second

Symptom: Reporting users' totals cost 1,817 CPU seconds per input GB, three quarters of it in the JVM.
Evidence: Waiting for the watermark took a state row per user and millisecond, 2.3 million for 2.4 million views, and the four stages that save and release them took 42 of 59 task seconds.
Fix: The new option slack_ms, which the replay turns on, lets a second's views wait as one state value per task. No report comes later. With it a view that is late by under a second may count instead of being dropped, so it is off by default for live jobs; a replay has no late views.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1569 -> 1464 s, shuffle 0.84 -> 1.16 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.43 GB, longest task 8 -> 14 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 9511 -> 4263 s, shuffle 7.22 -> 7.81 GB, spill 0.00 -> 0.18 GB, read 2.72 -> 2.97 GB, longest task 68 -> 51 s, peak JVM execution memory of a task 772 -> 537 MB; with hot keys, at 1 GB of input CPU 1465 -> 1321 s, shuffle 0.78 -> 1.09 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.42 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 235 -> 201 MB.

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickwake.functions.columns import present
+from clickwake.functions.time import SECOND_MS
 from clickwake.jobs.activity.history import (
     REPORT_EVERY_VIEWS,
     REPORT_PERIOD_MS,
@@ -120,15 +121,20 @@ def report_user_totals(
     period_ms: int = REPORT_PERIOD_MS,
     disorder_ms: int = 0,
     options: RunOptions = RunOptions(),
+    slack_ms: int = 0,
 ) -> None:
     """Append a user's cumulative views one period after each view that finds no report pending.
 
     Active users are thus reported once per period at most, and idle users not at all.
+
+    For large micro-batches, ``slack_ms`` lets the views of that much time wait together. No report
+    comes later for it, but a view that is late by less may be counted instead of dropped. Turning
+    it on or off needs a new state folder.
     """
     job, reports = StreamJob(spark, state, options), AppendTable(spark, output)
     stream = job.read(PAGE_VIEWS, views).select("user_id", "ts_ms")
     events = user_views(job.with_event_time(stream, disorder_ms))
-    totals = stream_periodic_totals(events, ["user_id"], "ts_ms", period_ms)
+    totals = stream_periodic_totals(events, ["user_id"], "ts_ms", period_ms, slack_ms)
 
     def publish(batch: MicroBatch) -> None:
         reports.append(batch.rows.withColumnRenamed("count", "view_count"), batch.id)
@@ -139,4 +145,5 @@ def report_user_totals(
 def periodic_user_totals_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten-second reports of cumulative views, as issued live."""
     views = PAGE_VIEWS.load(spark, data_dir).select("user_id", "ts_ms")
-    return AppendTable(spark, replay(report_user_totals, views, by="ts_ms")).read()
+    output = replay(report_user_totals, views, by="ts_ms", slack_ms=SECOND_MS)
+    return AppendTable(spark, output).read()

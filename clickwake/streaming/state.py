@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import ArrayType, LongType, StructType
 
 from clickwake.functions.rows import batch_rows, extended_schema
 from clickwake.functions.time import MAX_MS, MIN_MS, SECOND_MS, floor_to
@@ -44,6 +44,7 @@ SLICE_SETTING = "spark.clickwake.maxSliceMs"
 KEY_GROUPS_SETTING = "spark.clickwake.keyGroups"
 
 _KEY_GROUP, _SLICE, _CONTENT = "_key_group", "slice_ms", "content"
+_DUE, _SHARE = "_due_ms", "_share"
 _GROUPS_PER_TASK = 8
 _CHUNK_BYTES = 8 << 20
 _ROWS_PER_ARRAY = 1_000
@@ -90,14 +91,22 @@ def key_groups(spark: SparkSession) -> int:
     return int(spark.conf.get(KEY_GROUPS_SETTING, "0"))
 
 
-def in_time_order(stream: DataFrame) -> DataFrame:
+def in_time_order(stream: DataFrame, slack_ms: int = 0) -> DataFrame:
     """Hold rows back until the watermark passes them, so that micro-batches follow event time.
 
     Equal rows become one, with their number in ``COPIES``. They wait in Spark's state store under
     their whole content, so no key is hot. A stream without event time is left as it is.
+
+    With ``slack_ms``, the rows of so long a stretch of time share one state value per task, which
+    is far cheaper for large micro-batches. A row that is on time leaves in the same micro-batch as
+    without it, provided that the query has no other watermark. One that is late by less than
+    ``slack_ms`` may pass instead of being dropped. Equal rows are merged only in part, and columns
+    must not be nested.
     """
     if not has_event_time(stream):
         return stream
+    if slack_ms:
+        return _held_in_lists(stream, slack_ms)
     return stream.groupBy(*stream.columns).agg(F.count("*").alias(COPIES)).drop(EVENT_TIME)
 
 
@@ -212,6 +221,36 @@ def last_marked(marks: np.ndarray, is_first: np.ndarray) -> np.ndarray:
     return np.maximum.reduceat(numbers, np.flatnonzero(is_first))[np.cumsum(is_first) - 1]
 
 
+def _held_in_lists(stream: DataFrame, slack_ms: int) -> DataFrame:
+    """Hold rows back in lists that are due at their time, rounded up to a multiple of the slack."""
+    names, watermark = stream.drop(EVENT_TIME).columns, stream.schema[EVENT_TIME].metadata
+    listed = [*names, COPIES]
+    rows = stream.select(
+        F.unix_millis(EVENT_TIME).alias(_DUE),
+        F.pmod(F.xxhash64(*names), F.lit(shuffle_width(stream.sparkSession))).alias(_SHARE),
+        *names,
+    )
+    arrays = [F.array(name).alias(name) for name in names]
+    schema = rows.select(_DUE, _SHARE, *arrays).schema.add(COPIES, ArrayType(LongType()))
+
+    def make_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in _chunks(batches):
+            equal = pa.table(chunk).group_by(chunk.column_names, use_threads=False)
+            counts = equal.aggregate([([], "count_all")]).rename_columns(schema.names)
+            times = counts[_DUE].to_numpy()
+            # These rows take the watermark at least this far. Rounding past it would delay some.
+            reached_ms = times.max() - watermark["spark.watermarkDelayMs"]
+            due = np.maximum(times, np.minimum(times + -times % slack_ms, reached_ms))
+            groups = counts.set_column(0, _DUE, [due]).group_by([_DUE, _SHARE], use_threads=False)
+            lists = groups.aggregate([(name, "list") for name in listed])
+            yield from lists.rename_columns(schema.names).to_batches()
+
+    lists = rows.mapInArrow(make_lists, schema.toNullable())
+    timed = lists.select(F.timestamp_millis(_DUE).alias(EVENT_TIME, metadata=watermark), "*")
+    held = timed.groupBy(EVENT_TIME, _SHARE).agg(F.collect_list(F.struct(*listed)).alias("lists"))
+    return held.select(F.inline("lists")).select(F.inline(F.arrays_zip(*listed)))
+
+
 def _slice_group(spark: SparkSession, keys: Sequence[str], time: str, slice_ms: int) -> Column:
     n_groups = _GROUPS_PER_TASK * shuffle_width(spark)
     return F.pmod(F.xxhash64(*keys, floor_to(time, slice_ms)), F.lit(n_groups))

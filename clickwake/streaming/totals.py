@@ -53,17 +53,22 @@ def stream_every_nth_mean(
 
 
 def stream_periodic_totals(
-    events: DataFrame, keys: Sequence[str], time: str, period_ms: int
+    events: DataFrame, keys: Sequence[str], time: str, period_ms: int, slack_ms: int = 0
 ) -> DataFrame:
     """``periodic_totals`` on a stream with event time. Reports follow the watermark.
 
     All tasks share the counting of a key's events per millisecond. The key's own task gets those
     counts as arrays, and takes one step per report, however many events there were.
+    ``slack_ms`` is that of :func:`~clickwake.streaming.state.in_time_order`.
     """
 
-    def packed(counts: Iterator[tuple]) -> bytes:
+    def packed(rows: Iterator[tuple]) -> bytes:
+        counts = {}
+        for row in rows:
+            time_ms, copies = row[-2:]
+            counts[time_ms] = counts.get(time_ms, 0) + copies
         # Most pieces have a row or two, and bytes pickle far smaller and faster than an array.
-        return b"".join([struct.pack("<qq", *row[-2:]) for row in counts])
+        return b"".join([struct.pack("<qq", *count) for count in counts.items()])
 
     def step(key: tuple, saved: tuple | None, pieces: Iterator, clock: Clock) -> Outcome:
         counts = np.frombuffer(b"".join(pieces), "<i8").reshape(-1, 2)
@@ -80,7 +85,7 @@ def stream_periodic_totals(
             report_ms = None
         return Outcome(reports, (total, report_ms), report_ms)
 
-    per_millisecond = in_time_order(events.select(*keys, time, EVENT_TIME))
+    per_millisecond = in_time_order(events.select(*keys, time, EVENT_TIME), slack_ms)
     pieces = cut_into_pieces(per_millisecond, keys, [], condense=packed)
     schema = extended_schema(events, keys, "report_ms bigint, count bigint")
     return fold_pieces(pieces, step, schema)

@@ -137,6 +137,30 @@ def test_replayed_totals_are_written_by_groups(replayed):
     assert 0 < writes < len(KEYS) / 2
 
 
+def test_replayed_views_wait_for_their_totals_in_few_state_values(replayed):
+    views = [(key, "/home", 1_000 + n) for n, key in enumerate(KEYS)]
+    totals, writes = replayed(periodic_user_totals_stream, tables.PAGE_VIEWS, views, operators="")
+    assert bag(totals) == bag((key, ts_ms + 10_000, 1) for key, _, ts_ms in views)
+    assert 0 < writes < len(KEYS) / 2
+
+
+def test_replayed_totals_leave_out_nulls_and_count_copies_and_odd_times(replayed):
+    times = [None, MIN_MS, -10_001, -1, -1, 0, 10_000, 10_000, 10_001, MAX_MS - 1, MAX_MS]
+    views = [(user, None, ts_ms) for user in ("", None) for ts_ms in times]
+    totals, _ = replayed(periodic_user_totals_stream, tables.PAGE_VIEWS, views)
+    reports = [(MIN_MS + 10_000, 1), (-1, 4), (10_000, 7), (20_001, 8), (MAX_MS, 10)]
+    assert bag(totals) == bag(("", *report) for report in reports)
+
+
+def test_slack_delays_no_report_and_drops_views_that_exceed_it(spark, live):
+    job = live(report_user_totals, tables.PAGE_VIEWS, disorder_ms=100, slack_ms=1_000)
+    reports = AppendTable(spark, job.output)
+    job.run([(1, 1, "ann", "/", 1_250), (2, 2, "ann", "/", 11_250), (3, 3, "bo", "/", 11_350)])
+    assert reports.read().isEmpty()
+    job.run([(2, 4, "ann", "/", 11_250), (5, 5, "ann", "/", 10_249), (6, 6, "bo", "/", 11_351)])
+    assert bag(reports.read()) == bag([("ann", 11_250, 3)])
+
+
 def test_silent_users_of_one_group_are_each_reported_at_their_own_time(spark, live):
     job = live(report_user_totals, tables.PAGE_VIEWS)
     reports = AppendTable(spark, job.output)
